@@ -1,0 +1,89 @@
+"""Joins that stay balanced when one mailbox, category or meeting holds most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hourbook.sources.scratch import materialize
+
+Names = str | Sequence[str]
+
+SHARES = 4096
+"""A key that holds more than one of this many equal shares of the rows is split."""
+
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "inner", *, spread_by: Names
+) -> DataFrame:
+    """Joins ``rows``, whose keys may be hot, to ``table`` (inner, left, left_semi or left_anti).
+
+    A table within the session's broadcast limit is broadcast; beyond it the hot keys are salted.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), _as_list(on), how)
+    return Salted(rows, on, spread_by).join(table, how)
+
+
+class Salted:
+    """Rows made ready for shuffle joins on keys that may be hot.
+
+    Only hot keys are split, by the ``spread_by`` columns and in proportion to their rows, so the
+    other side of a join grows by at most twice ``SHARES`` keys.
+    """
+
+    def __init__(self, rows: DataFrame, on: Names, spread_by: Names) -> None:
+        self._rows, self._keys, self._spread_by = rows, _as_list(on), _as_list(spread_by)
+        self._hot = None if fits_broadcast(rows) else materialize(_hot_keys(rows, self._keys))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The same rows as a plain join to ``table`` would give."""
+        if self._hot is None:
+            return self._rows.join(table, self._keys, how)
+        splits = F.coalesce("_splits", F.lit(1))
+        rows = self._with_salt(self._rows, F.pmod(F.xxhash64(*self._spread_by), splits))
+        copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), splits - 1)))
+        return rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(self._hot), self._keys, "left")
+        return marked.withColumn("_salt", salt).drop("_splits")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Sizes follow from the files that are read. A join counts as the product of its sides, so
+    materialize a small result of joins before looking rows up in it.
+    """
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def fan_out(rows: DataFrame, by: Names) -> DataFrame:
+    """Spreads an input that is too small to give each core a split, ahead of heavy work per row.
+
+    Larger inputs are returned as they are, unshuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _size_in_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *_as_list(by))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with the number of shares they hold, if above one: fewer than ``SHARES`` rows."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    splits = F.ceil(F.col("_rows") / total * SHARES)
+    return counts.select(*keys, splits.alias("_splits")).where("_splits > 1")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _as_list(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
