@@ -5,6 +5,7 @@ zoneless input, so nothing here uses them: every result is the same in any sessi
 """
 
 import re
+from collections.abc import Callable
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -20,6 +21,9 @@ MINUTES_PER_DAY = 24 * 60
 # A Monday before any real date, so that offsets from it are never negative.
 _FIRST_DAY = "0001-01-01"
 
+# The zone that the service is asked to answer in, and so that of most times and mailboxes.
+HOME_ZONE = "Europe/Amsterdam"
+
 
 def as_utc(moment: datetime | date) -> datetime:
     """A parameter as naive UTC. A date means its midnight; a naive time is taken as UTC."""
@@ -44,12 +48,12 @@ def instant(moment: datetime | date) -> Column:
 
 def to_local(utc: ColumnOrName, zone: Zone) -> Column:
     """What clocks in ``zone`` show at a UTC instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return _shifted(F.from_utc_timestamp, utc, zone)
 
 
 def to_utc(local: ColumnOrName, zone: Zone) -> Column:
     """The UTC instant of a clock time. A skipped or repeated time takes the earlier offset."""
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+    return _shifted(F.to_utc_timestamp, local, zone)
 
 
 def local_date(utc: ColumnOrName, zone: Zone) -> Column:
@@ -135,3 +139,17 @@ def workday_date(index: ColumnOrName) -> Column:
     index = as_column(index)
     days = F.floor(index / 5) * 7 + index % 5
     return F.date_add(F.expr(f"DATE '{_FIRST_DAY}'"), days.cast("int"))
+
+
+def _shifted(convert: Callable[[Column, Zone], Column], moment: ColumnOrName, zone: Zone) -> Column:
+    """Applies a zone conversion to a zoneless timestamp, by way of its microseconds.
+
+    ``convert_timezone`` would do the same, but it parses both zone names again for every row,
+    which is most of its cost. These conversions parse a constant name once.
+    """
+    epoch, tick = F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND")
+    zoned = F.timestamp_micros(F.call_function("div", as_column(moment) - epoch, tick))
+    converted = convert(zoned, zone)
+    if isinstance(zone, Column):
+        converted = F.when(zone == HOME_ZONE, convert(zoned, HOME_ZONE)).otherwise(converted)
+    return epoch + F.unix_micros(converted) * tick

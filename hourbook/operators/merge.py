@@ -48,16 +48,17 @@ class BatchMerge:
     """The effect of a batch on the three stored tables."""
 
     stored: Calendar
+    ids: DataFrame
     events: DataFrame
     relinking: Relinking
 
     def changes(self) -> list[Merge]:
         """The changes to commit."""
-        return [Merge(EVENTS, self.events), *self.relinking.changes()]
+        return [Merge(EVENTS, self.events, removing=self.ids), *self.relinking.changes()]
 
     def before(self) -> Calendar:
         """Only the batch's events and their links, as they were stored."""
-        events = self.stored.events.join(self.events, "event_id", "left_semi")
+        events = self.stored.events.join(self.ids, "event_id", "left_semi")
         links = self.relinking.links.where("action <> 'added'")
         return Calendar(events, self.stored.categories, links)
 
@@ -71,6 +72,7 @@ def merge_batch(calendar: Calendar, winners: DataFrame) -> BatchMerge:
     """Each winner replaces or adds its event and that event's categories. Other rows stay."""
     return BatchMerge(
         stored=calendar,
+        ids=winners.select("event_id"),
         events=upserted_events(calendar.events, winners),
         relinking=relink(calendar.categories, calendar.links, winners),
     )

@@ -6,9 +6,10 @@ Jobs never read the clock, so that a run can be repeated exactly. The command li
 
 from datetime import date, datetime, timedelta
 
+from hourbook.functions.times import HOME_ZONE
 from hourbook.operators.sync_windows import RADIUS_DAYS
 
-REPORT_ZONE = "Europe/Amsterdam"
+REPORT_ZONE = HOME_ZONE
 
 TODAY = date(2025, 1, 15)
 NOW = datetime(2025, 2, 1)

@@ -186,11 +186,11 @@ class Store:
         if table.month_of is None:
             rows.hint("rebalance").write.parquet(folder)
             return {_WHOLE: folder}
-        # Rebalancing gathers each small month into one file and splits a large one over many.
+        # Sorting shares out a crowded month evenly, keeps a quiet one in one file, and lets
+        # readers skip row groups by time.
         (
             rows.withColumn("month", month_label(table.month_of))
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", table.month_of)
+            .orderBy("month", table.month_of, *table.key)
             .write.partitionBy("month")
             .parquet(folder)
         )

@@ -65,5 +65,5 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
         .join(backdated.selectExpr("event_id", "created_at AS earlier"), "event_id", "left")
         .withColumn("created_at", F.coalesce("earlier", "created_at"))
     )
-    changes = [Merge(EVENTS, events), *news.relinking.changes(), Merge(ledger, entries)]
-    return OrderedMerge(news, changes)
+    upsert = Merge(EVENTS, events, removing=entries.select("event_id"))
+    return OrderedMerge(news, [upsert, *news.relinking.changes(), Merge(ledger, entries)])
