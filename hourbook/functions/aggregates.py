@@ -1,6 +1,8 @@
 """Small helpers for totals."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourbook.functions import ColumnOrName, as_column
@@ -14,3 +16,8 @@ def sum_if(condition: ColumnOrName, value: ColumnOrName) -> Column:
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under the same name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def earlier_rows(keys: Sequence[str], *order: str) -> WindowSpec:
+    """The window of a group's rows before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

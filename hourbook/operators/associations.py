@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import lookup
+from hourbook.operators.joins import lookup
 from hourbook.sources.scratch import materialize
 
 WIDE_BASKET = 32

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key, is_activity, is_project
-from hourbook.operators.skew import lookup
+from hourbook.operators.joins import lookup, of_events
 from hourbook.sources.tables import Calendar
 
 NAME_SEPARATOR = ", "
@@ -85,8 +85,7 @@ def list_all(calendar: Calendar, listing: Column) -> DataFrame:
 
 def list_for(events: DataFrame, calendar: Calendar, listing: Column) -> DataFrame:
     """As :func:`list_all` for a selection of events, listing only the links that they need."""
-    needed = linked_categories(calendar).join(events, "event_id", "left_semi")
-    return _attach(events, needed, listing)
+    return _attach(events, of_events(linked_categories(calendar), events), listing)
 
 
 def _attach(events: DataFrame, linked: DataFrame, listing: Column) -> DataFrame:

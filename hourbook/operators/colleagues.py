@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.aggregates import sums
 from hourbook.functions.fingerprints import set_fingerprint
+from hourbook.operators.joins import fan_out, lookup
 from hourbook.operators.ordering import top_per_group
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 
 TIER_RATIO = 32
@@ -72,18 +72,13 @@ def colleague_counts(seats: DataFrame) -> DataFrame:
 def _tiers(seats: DataFrame) -> list[_Tier]:
     seats = seats.withColumn("tier", F.floor(F.log(float(TIER_RATIO), F.col("attendees") - 0.5)))
     levels = sorted(row.tier for row in seats.select("tier").distinct().collect()) or [0]
-    circles = materialize(
-        seats.groupBy("user_email").agg(
-            *(
-                set_fingerprint(F.expr(f"IF(tier >= {level}, roster, NULL)")).alias(f"circle{level}")
-                for level in levels
-            )
-        )
+    attended = (
+        set_fingerprint(F.expr(f"IF(tier >= {level}, roster, NULL)")).alias(f"circle{level}")
+        for level in levels
     )
+    circles = materialize(seats.groupBy("user_email").agg(*attended))
     placed = lookup(seats, circles, "user_email", spread_by="roster")
-    shared = {
-        level: _shared_in_tier(placed, levels[index:]) for index, level in enumerate(levels)
-    }
+    shared = {level: _shared_in_tier(placed, levels[index:]) for index, level in enumerate(levels)}
     return [
         _Tier(
             members=circles.selectExpr("user_email", f"circle{level} AS circle"),
@@ -103,7 +98,7 @@ def _shared_in_tier(placed: DataFrame, levels: list[int]) -> DataFrame:
     )
     across = present.select("roster", *own).toDF("roster", *other)
     return materialize(
-        lookup(present, across, "roster", spread_by=own[0])
+        lookup(fan_out(present, own[0]), across, "roster", spread_by=own[0])
         .groupBy(*own, *other)
         .agg(*sums("meetings", "minutes"))
     )

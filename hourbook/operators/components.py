@@ -8,7 +8,7 @@ only a logarithmic number of them, and the total work is linear in the number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import fits_broadcast, lookup
+from hourbook.operators.joins import fits_broadcast, lookup
 from hourbook.sources.scratch import materialize
 
 

@@ -19,7 +19,8 @@ WITH texts AS (
     SELECT *, timezone('UTC', timezone(zone, written - INTERVAL 1 DAY)) + INTERVAL 1 DAY AS early,
            CASE WHEN stated = 'Z' THEN written
                 WHEN stated <> '' THEN written - to_minutes(
-                    TRY_CAST(stated[1:3] AS INTEGER) * 60 + TRY_CAST(stated[1] || stated[5:6] AS INTEGER))
+                    TRY_CAST(stated[1:3] AS INTEGER) * 60
+                    + TRY_CAST(stated[1] || stated[5:6] AS INTEGER))
                 WHEN timezone(zone, timezone('UTC', early)) = written THEN early
                 ELSE timezone('UTC', timezone(zone, written)) END AS utc
     FROM clocks

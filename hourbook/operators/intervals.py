@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.aggregates import sum_if
+from hourbook.functions.aggregates import earlier_rows, sum_if
 from hourbook.functions.times import Zone, local_date, minute_index, minute_start, utc_at
+from hourbook.operators.joins import lookup
 from hourbook.operators.ordering import running_sums
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 
 MAILBOX_DAY = ("user_email", "local_date")
@@ -101,9 +101,7 @@ def fair_shares(pieces: DataFrame, claims: DataFrame, by: Sequence[str]) -> Data
     """
     # A meter that runs at 1/n of the clock's speed while n pieces overlap. A piece's share is
     # the reading at its end minus the reading at its start.
-    earlier = (
-        Window.partitionBy(*MAILBOX_DAY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(MAILBOX_DAY, "minute")
     reading = F.coalesce(F.sum(F.try_divide("length", "running")).over(earlier), F.lit(0.0))
     meter = load_segments(pieces).select(*MAILBOX_DAY, "minute", reading.alias("reading"))
     return (
@@ -166,11 +164,7 @@ def free_stretches(hours: DataFrame, busy: DataFrame, shortest_minutes: int) ->
     bounds = hours.selectExpr(
         *MAILBOX_DAY, "stack(2, opens, opens, closes, closes) AS (start_date, end_date)"
     )
-    earlier = (
-        Window.partitionBy(*MAILBOX_DAY)
-        .orderBy("start_date", "end_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(MAILBOX_DAY, "start_date", "end_date")
     return (
         stretches.unionByName(bounds)
         .select(

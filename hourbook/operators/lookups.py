@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
 from hourbook.functions.times import as_utc, instant, lies_within
-from hourbook.operators.categories import linked_categories
+from hourbook.operators.joins import lookup, measured, of_events
 from hourbook.sources.tables import EVENT_FIELDS, Calendar
 
 
@@ -32,8 +32,10 @@ def wholly_inside(events: DataFrame, start: datetime, end: datetime) -> DataFram
 
 def in_category(calendar: Calendar, name: str) -> DataFrame:
     """The events linked to a category of this name, ignoring case and trailing spaces."""
-    matching = linked_categories(calendar, category_key() == category_key(F.lit(name)))
-    return calendar.events.join(matching, "event_id", "left_semi")
+    named = calendar.categories.where(category_key() == category_key(F.lit(name)))
+    ids = measured(named.select("category_id"))
+    links = lookup(calendar.links, ids, "category_id", "left_semi", spread_by="event_id")
+    return of_events(calendar.events, links)
 
 
 @dataclass(frozen=True)

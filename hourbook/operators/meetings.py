@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hourbook.functions.aggregates import sums
 from hourbook.functions.fingerprints import fingerprint, set_fingerprint
 from hourbook.functions.times import minutes_between
+from hourbook.operators.joins import lookup, measured
 from hourbook.operators.lookups import active
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 
 MEETING_FIELDS = ("user_name", "subject", "start_date", "end_date")
@@ -30,7 +30,7 @@ def meeting_copies(events: DataFrame) -> DataFrame:
         .where("is_shared")
         .select("meeting")
     )
-    return lookup(copies, materialize(shared), "meeting", "left_semi", spread_by="event_id")
+    return lookup(copies, measured(shared), "meeting", "left_semi", spread_by="event_id")
 
 
 def meeting_seats(events: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
+from hourbook.operators.joins import lookup, of_events
 from hourbook.operators.ordering import number_rows
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge
 from hourbook.sources.tables import CATEGORIES, EVENTS, LINKS, Calendar
@@ -58,7 +58,7 @@ class BatchMerge:
 
     def before(self) -> Calendar:
         """Only the batch's events and their links, as they were stored."""
-        events = self.stored.events.join(self.ids, "event_id", "left_semi")
+        events = of_events(self.stored.events, self.ids)
         links = self.relinking.links.where("action <> 'added'")
         return Calendar(events, self.stored.categories, links)
 
@@ -85,7 +85,7 @@ def upserted_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 def beside_stored(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners as they will be stored, with ``is_new`` and the ``old_<field>`` they replace."""
-    old = stored.selectExpr(
+    old = of_events(stored, winners).selectExpr(
         "event_id", *(f"{name} AS old_{name}" for name in (*TRACKED_FIELDS, "created_at"))
     )
     return winners.join(old, "event_id", "left").withColumns(
@@ -127,7 +127,7 @@ def new_categories(categories: DataFrame, spellings: DataFrame) -> DataFrame:
     """Category rows for the unknown keys, numbered on from the highest stored id in key order."""
     known = categories.select(category_key().alias("category_key"))
     unknown = spellings.join(known, "category_key", "left_anti")
-    highest = categories.agg(F.greatest(F.max("category_id"), F.lit(0))).first()[0]
+    highest = categories.selectExpr("greatest(max(category_id), 0)").first()[0]
     return number_rows(unknown, ["category_key"]).select(
         (F.col("row_no") + highest).alias("category_id"),
         "name",
@@ -150,7 +150,7 @@ def relink(categories: DataFrame, links: DataFrame, winners: DataFrame) -> Relin
         spread_by="event_id",
     )
     # The batch's ids come from its events, not from `wanted`, which lacks those with no category.
-    linked = links.join(winners, "event_id", "left_semi")
+    linked = of_events(links, winners)
     compared = linked.join(wanted, list(LINKS.key), "full").selectExpr(
         *LINKS.key,
         "coalesce(created_at, at) AS created_at",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions import ColumnOrName
 from hourbook.functions.aggregates import sums
+from hourbook.operators.joins import matching
 from hourbook.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
@@ -85,18 +86,16 @@ def runs_of_equal_values(
     Adds ``run_no`` from 1, ``run_length`` and ``next_run_at``, the order of the next run's first
     row. Neighbours are found by joining on row numbers, which no group can skew.
     """
-    position = [*keys, "row_no"]
     numbered = number_in_groups(rows, keys, [order])
     followers = numbered.selectExpr(*keys, "row_no + 1 AS row_no", *values)
-    same = F.expr(" AND ".join(f"own.{name} <=> prior.{name}" for name in (*position, *values)))
-    openers = numbered.alias("own").join(followers.alias("prior"), same, "left_anti")
+    openers = matching(numbered, followers, "left_anti")
     runs = number_in_groups(
         openers.withColumnsRenamed({"row_no": "_opens", "group_size": "_total"}), keys, [order]
     )
     later = runs.selectExpr(
         *keys, "row_no - 1 AS row_no", "_opens AS _closes", f"{order} AS next_run_at"
     )
-    return runs.join(later, position, "left").selectExpr(
+    return runs.join(later, [*keys, "row_no"], "left").selectExpr(
         *rows.columns,
         "row_no AS run_no",
         "coalesce(_closes, _total + 1) - _opens AS run_length",

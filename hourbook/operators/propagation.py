@@ -5,19 +5,18 @@ when the whole organisation sits in one meeting.
 """
 
 import logging
-from collections.abc import Iterator
-from itertools import islice
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.fingerprints import fingerprint
-from hourbook.operators.skew import Salted
+from hourbook.operators.joins import Salted
 from hourbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_PASSES_PER_CHECK = 6
+_PASSES_PER_CHECK = 3
 _SMALLEST_PRESENCE = 1 / 32
 
 
@@ -25,11 +24,10 @@ def page_rank(seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each mailbox's ``total_weight`` and weighted PageRank ``score``; scores average 1.
 
     The weight between two mailboxes is their number of shared meetings. Passes go on until every
-    score provably lies within the relative ``tolerance`` of the exact one: that holds once no
-    pass moves any score by more than ``tolerance * (1 - damping)``.
+    score provably lies within the relative ``tolerance`` of the exact one.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("Damping must be at least 0 and below 1, and the tolerance positive")
+    if not (0 <= damping < 1 and 1e-6 <= tolerance < 1):
+        raise ValueError("Damping must be from 0 to below 1, the tolerance from 1e-6 to below 1")
     mailboxes = seats.groupBy("user_email").agg(
         F.expr("sum(meetings * (attendees - 1)) AS total_weight"),
         F.expr("-sum(meetings) AS meetings"),
@@ -42,39 +40,59 @@ def page_rank(seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
     receivers = Salted(seats, "roster", spread_by="user_email")
 
     scores = mailboxes.selectExpr("user_email", "total_weight", "1D AS score", "1D AS previous")
-    boosts = _chebyshev_boosts(damping)
     while True:
-        for boost in islice(boosts, _PASSES_PER_CHECK):
-            pools = senders.join(scores).groupBy("roster").agg(
-                F.expr("sum(score / total_weight) AS pool"),
-                F.expr("max(score) AS score"),
-                F.expr("max(previous) AS previous"),
-            )
-            received = receivers.join(pools).groupBy("user_email").agg(
-                F.expr(f"{1 - damping}D + {damping}D * sum(meetings * pool) AS estimate"),
-                F.expr("max(total_weight) AS total_weight"),
-                F.expr("max_by(score, total_weight) AS current"),
-                F.expr("max_by(previous, total_weight) AS earlier"),
-            )
-            scores = received.selectExpr(
-                "user_email",
-                "total_weight",
-                "estimate",
-                f"earlier + {boost}D * (estimate - earlier) AS score",
-                "current AS previous",
-            )
+        for _ in range(_PASSES_PER_CHECK):
+            scores = _pass_on(scores, senders, receivers, damping)
         scores = materialize(scores)
-        if scores.where(F.expr("abs(estimate - previous)") > tolerance * (1 - damping)).isEmpty():
+        if _is_within(scores, damping, tolerance):
             return scores.selectExpr("user_email", "total_weight", "estimate AS score")
 
 
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """Over-relaxation factors. On a symmetric network they save two passes out of three."""
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+def _pass_on(scores: DataFrame, senders: Salted, receivers: Salted, damping: float) -> DataFrame:
+    """One pass: ``estimate`` is the plain update of what was the score and becomes ``previous``.
+
+    The new ``score`` overshoots the estimate by the factor that is best for a symmetric network
+    (second-order Richardson iteration), which saves two passes out of three.
+    """
+    boost = 2 / (1 + sqrt(1 - damping**2))
+    pools = (
+        senders.join(scores)
+        .groupBy("roster")
+        .agg(
+            F.expr("sum(score / total_weight) AS pool"),
+            F.expr("max(score) AS score"),
+            F.expr("max(previous) AS previous"),
+        )
+    )
+    return (
+        receivers.join(pools)
+        .groupBy("user_email")
+        .agg(
+            F.expr(f"{1 - damping}D + {damping}D * sum(meetings * pool) AS estimate"),
+            F.expr("max(total_weight) AS total_weight"),
+            F.expr("max_by(score, total_weight) AS current"),
+            F.expr("max_by(previous, total_weight) AS earlier"),
+        )
+        .selectExpr(
+            "user_email",
+            "total_weight",
+            "estimate",
+            f"earlier + {boost}D * (estimate - earlier) AS score",
+            "current AS previous",
+        )
+    )
+
+
+def _is_within(scores: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether the last pass moved so little that all remaining passes cannot add up to much.
+
+    If no score moved by more than ``(1 - damping) * (a + b * weight)``, then none is off by more
+    than ``a * score + b * weight``. Each of the two terms gets half of the tolerance.
+    """
+    half = tolerance / (2 + tolerance)
+    score_per_weight = scores.agg(F.expr("min(estimate / total_weight)")).scalar()
+    allowed = (1 - damping) * half * (1 + score_per_weight * F.col("total_weight"))
+    return scores.where(F.expr("abs(estimate - previous)") > allowed).isEmpty()
 
 
 def propagate_labels(seats: DataFrame, most_passes: int) -> DataFrame:

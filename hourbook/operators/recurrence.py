@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import to_utc
-from hourbook.operators.skew import fan_out
+from hourbook.operators.joins import fan_out
 from hourbook.sources.zones import is_known_zone
 
 FREQUENCIES = ("daily", "weekly", "monthly")

@@ -1,6 +1,6 @@
 -- The local start of every occurrence up to 2030-01-15, counted off from each series' first.
 WITH numbered AS (
-    SELECT *, unnest(range(date_diff('day', local_start, DATE '2030-01-15') // repeat_every + 1)) AS n
+    SELECT *, unnest(range((DATE '2030-01-15' - local_start::DATE) // repeat_every + 1)) AS n
     FROM recurring_series
     WHERE frequency IN ('daily', 'weekly', 'monthly') AND repeat_every >= 1
       AND duration_minutes >= 0 AND zone_name IN (SELECT name FROM pg_timezone_names())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.fingerprints import fingerprint, set_fingerprint
+from hourbook.operators.joins import fan_out, lookup
 from hourbook.operators.ordering import number_in_groups
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 
 
@@ -53,18 +53,19 @@ def similar_sets(members: DataFrame, threshold: float, least_size: int) -> DataF
         .join(elements.selectExpr("set_id AS other_id", "item"), ["other_id", "item"], "left_semi")
         .groupBy("set_id", "other_id", "size", "other_size")
         .agg(F.count("*").alias("shared"))
-        .selectExpr("set_id", "other_id", "shared", "shared / (size + other_size - shared) AS score")
-        .where(F.col("score") >= threshold)
+        .withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+        .where(F.col("similarity") >= threshold)
+        .select("set_id", "other_id", "shared", "similarity")
     )
     repeated = owners.groupBy("set_id", "size").count().where("count > 1")
     pairs = materialize(matches.union(repeated.selectExpr("set_id", "set_id", "size", "1D")))
-    one_side = lookup(owners, pairs, "set_id", spread_by="owner")
+    one_side = lookup(fan_out(owners, "owner"), pairs, "set_id", spread_by="owner")
     other_side = owners.selectExpr("set_id AS other_id", "owner AS other")
     return (
         lookup(one_side, other_side, "other_id", spread_by="owner")
         .where("set_id <> other_id OR owner < other")
         .selectExpr(
-            "least(owner, other) AS a", "greatest(owner, other) AS b", "shared", "score AS similarity"
+            "least(owner, other) AS a", "greatest(owner, other) AS b", "shared", "similarity"
         )
     )
 
@@ -83,7 +84,7 @@ def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
     # sets must share at least p / (p + q) of their sizes' sum.
     p, q = threshold.numerator, threshold.denominator
     prefixes = materialize(ranked.where(f"rest * {q} >= size * {p}"))
-    larger = prefixes.toDF("item", "other_id", "other_size", "other_rest")
+    larger = fan_out(prefixes, "set_id").toDF("item", "other_id", "other_size", "other_rest")
     smaller = prefixes.where(f"rest * {p + q} >= size * {2 * p}")
     return materialize(
         lookup(larger, smaller, "item", spread_by="other_id")

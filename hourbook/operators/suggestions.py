@@ -2,18 +2,18 @@
 
 The model is naive Bayes reduced to telling words, and lives in tables rather than in memory, so
 neither the number of labels nor that of words is limited. A label's odds are its share of the
-event's ``scope`` (a mailbox, say), multiplied by the lift of the event's most telling word for it.
+event's ``scope`` (a mailbox, say), multiplied by the odds ratio of the event's best word for it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.aggregates import sums
-from hourbook.operators.skew import lookup
+from hourbook.operators.joins import lookup
 from hourbook.sources.scratch import materialize
 
 # A word tells of a label that has at least this share of its uses (so of twenty labels at most),
-# and is at least this many times likelier with the word than without.
+# and is at least this many times likelier with the word than overall.
 _LEAST_SHARE = 0.05
 _LEAST_LIFT = 2
 
@@ -35,7 +35,7 @@ def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
     evidence = (
         lookup(hints, counts, ["scope", "label"], spread_by="event_id")
         .groupBy("event_id", "label", "uses")
-        .agg((F.col("uses") * F.max("lift")).alias("odds"))
+        .agg((F.col("uses") * F.max("ratio")).alias("odds"))
         .groupBy("event_id")
         .agg(
             F.min_by("label", F.struct(-F.col("odds"), "label")).alias("hinted"),
@@ -56,7 +56,7 @@ def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, counts: DataFrame) -> DataFrame:
-    """(``word``, ``label``, ``lift``) for the words that make a label clearly likelier."""
+    """The words that make a label clearly likelier, with the ``ratio`` they raise its odds by."""
     pairs = materialize(
         examples.select("label", F.explode("words").alias("word"))
         .groupBy("word", "label")
@@ -73,6 +73,7 @@ def _telling_words(examples: DataFrame, counts: DataFrame) -> DataFrame:
     )
     return materialize(
         lookup(shares, per_label, "label", spread_by="word")
-        .select("word", "label", (F.col("share") * everything / F.col("uses")).alias("lift"))
-        .where(F.col("lift") >= _LEAST_LIFT)
+        .withColumn("prior", F.col("uses") / everything)
+        .where(F.col("share") >= _LEAST_LIFT * F.col("prior"))
+        .selectExpr("word", "label", "share / (1 - share) * (1 - prior) / prior AS ratio")
     )

@@ -15,6 +15,7 @@ from hourbook.functions.aggregates import sums
 from hourbook.functions.names import is_activity, is_project
 from hourbook.functions.times import local_date, minutes_between, quarter_hours
 from hourbook.operators.categories import activity_links, key_links, project_links
+from hourbook.operators.joins import matching, measured
 from hourbook.operators.lookups import active
 from hourbook.operators.merge import BatchMerge
 from hourbook.sources.scratch import materialize
@@ -93,26 +94,22 @@ class Timesheet:
         """
         taken_back, added = (
             self.entries(side, zone).selectExpr(
-                *self.line, f"{sign} AS more_entries", f"{sign} * minutes AS more_minutes"
+                *self.line, f"{sign} AS entries", f"{sign} * minutes AS total_minutes"
             )
             for side, sign in ((batch.before(), -1), (batch.after(), 1))
         )
-        shifts = (
+        shifts = measured(
             taken_back.union(added)
             .groupBy(*self.line)
-            .agg(*sums("more_entries", "more_minutes"))
-            .where("more_entries <> 0 OR more_minutes <> 0")
+            .agg(*sums("entries", "total_minutes"))
+            .where("entries <> 0 OR total_minutes <> 0")
         )
-        same_line = F.expr(" AND ".join(f"shift.{name} <=> old.{name}" for name in self.line))
+        published = matching(store.read(self.table(zone)), shifts.select(*self.line))
         corrected = (
-            shifts.alias("shift")
-            .join(store.read(self.table(zone)).alias("old"), same_line, "left")
-            .selectExpr(
-                *(f"shift.{name}" for name in self.line),
-                "coalesce(old.entries, 0) + more_entries AS entries",
-                "coalesce(old.total_minutes, 0) + more_minutes AS total_minutes",
-                "old.total_minutes AS old_minutes",
-            )
+            published.withColumn("old_minutes", F.col("total_minutes"))
+            .unionByName(shifts, allowMissingColumns=True)
+            .groupBy(*self.line)
+            .agg(*sums("entries", "total_minutes", "old_minutes"))
         )
         return materialize(corrected.withColumn("total_hours", quarter_hours("total_minutes")))
 

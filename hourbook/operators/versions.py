@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.rules import reject_reason
 from hourbook.functions.times import instant
+from hourbook.operators.joins import lookup
 from hourbook.operators.normalize import normalize
-from hourbook.operators.skew import lookup
 from hourbook.operators.sync_windows import SyncDays, in_window, with_window
 from hourbook.sources.directory import listed_mailboxes
 from hourbook.sources.pages import ENTRY_KEY, PAGE_KEY, page_entries
@@ -54,7 +54,8 @@ class Screened:
 def page_versions(pages: DataFrame, inputs: Store, days: SyncDays) -> DataFrame:
     """The versions on the pages of listed mailboxes that overlap the window or are rejected."""
     listed = lookup(pages, listed_mailboxes(inputs), "user_email", "left_semi", spread_by=PAGE_KEY)
-    windowed = with_window(with_mailbox_zone(listed, inputs, spread_by=PAGE_KEY), days)
+    zoned = with_mailbox_zone(listed, inputs, spread_by=PAGE_KEY)
+    windowed = with_window(zoned, days).select(*pages.columns, "window_start", "window_end")
     return (
         normalize(page_entries(windowed), zone_names(inputs))
         .where(F.isnotnull("reject_reason") | in_window())

@@ -2,7 +2,8 @@ WITH requested AS (
     SELECT lower(rtrim(spelling, ' ')) AS category_key,
            first(spelling ORDER BY arrival_no, place) AS first_spelling
     FROM (
-        SELECT arrival_no, unnest(categories) AS spelling, generate_subscripts(categories, 1) AS place
+        SELECT arrival_no, unnest(categories) AS spelling,
+               generate_subscripts(categories, 1) AS place
         FROM staged_events
     )
     WHERE length(spelling) <= 255

@@ -11,8 +11,8 @@ from hourbook.operators.categories import (
     names_as_text,
     with_flags,
 )
+from hourbook.operators.joins import lookup
 from hourbook.operators.lookups import active
-from hourbook.operators.skew import lookup
 from hourbook.sources.store import Store
 from hourbook.sources.tables import CATEGORIES, LINKS
 

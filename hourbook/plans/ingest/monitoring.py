@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourbook.operators.joins import lookup
 from hourbook.operators.normalize import normalize
 from hourbook.operators.ordering import number_rows
-from hourbook.operators.skew import lookup
 from hourbook.sources.directory import listed_mailboxes
 from hourbook.sources.pages import (
     FETCH_KEY,

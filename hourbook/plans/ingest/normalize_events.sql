@@ -13,7 +13,7 @@ SELECT *, CASE
     WHEN coalesce(event_id, '') = '' THEN 'missing_id'
     WHEN start_date IS NULL OR end_date IS NULL OR last_modified IS NULL THEN 'missing_time'
     WHEN list_count(categories) < len(categories) THEN 'null_category'
-    WHEN list_max([length(text) FOR text IN categories || [event_id, user_email, user_name, subject]])
-         > 255 THEN 'too_long'
+    WHEN list_max([length(text) FOR text IN
+                   categories || [event_id, user_email, user_name, subject]]) > 255 THEN 'too_long'
     WHEN end_date < start_date THEN 'ends_before_start' END AS reject_reason
 FROM flat

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.operators.categories import activity_links
+from hourbook.operators.joins import lookup
 from hourbook.operators.lookups import active
 from hourbook.operators.ordering import number_rows
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 
@@ -16,7 +16,7 @@ _MAILBOXES_PER_TASK = 100_000
 
 
 def cluster_work_patterns(
-    spark: SparkSession, data_dir: str, *, clusters: int = 5, attempts: int = 4
+    spark: SparkSession, data_dir: str, *, clusters: int = 5, attempts: int = 3
 ) -> DataFrame:
     """Sorts mailboxes into ways of working by each activity's share of their activity links.
 

@@ -2,8 +2,9 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,16 +13,18 @@ from hourbook.functions.aggregates import sums
 from hourbook.functions.text import words
 from hourbook.functions.times import MINUTES_PER_DAY, instant, minutes_between
 from hourbook.operators.categories import activity_links, linked_categories
-from hourbook.operators.skew import fan_out
+from hourbook.operators.joins import fan_out
 from hourbook.operators.timesheets import timed_events
 from hourbook.plans.defaults import LEARN_BEFORE, REPORT_ZONE
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.tables import Calendar
 
-_HASHED_FEATURES = 2**16
-# The ridge penalty on the summed loss; it weighs less the more events there are to learn from.
-_RIDGE = 60.0
+# Deletions are rare, so a trait says little until it has been seen on this many events, or on
+# this share of a small history.
+_TRAIT_EVENTS = 500
+_TRAIT_SHARE = 0.01
+_RIDGE = 0.02
 
 
 def forecast_activity_hours(
@@ -71,21 +74,22 @@ def predict_cancellations(
     organizer, timing and length, and from how far ahead they were booked.
     """
     events = materialize(_with_traits(Store.open(spark, data_dir).calendar()))
-    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
     is_past = F.col("start_date") < instant(learn_before)
-    past, coming = (hashed.transform(events.where(side)) for side in (is_past, ~is_past))
-
+    past, coming = events.where(is_past), events.where(~is_past)
     known, deleted = past.agg(F.count("*"), F.count_if("is_deleted")).first()
     if deleted in (0, known):
         # With a single outcome there is nothing to fit, so all get the same cautious estimate.
-        scored = coming.withColumn("probability", F.lit((deleted + 1) / (known + 2)))
+        chance = F.lit((deleted + 1) / (known + 2))
     else:
-        regression = LogisticRegression(regParam=_RIDGE / known, standardization=False, tol=1e-4)
-        model = regression.fit(past.withColumn("label", F.col("is_deleted").cast("double")))
-        scored = model.transform(coming).withColumn(
-            "probability", vector_to_array("probability")[1]
-        )
-    return scored.select("event_id", "is_deleted", "probability")
+        least_events = max(1, min(_TRAIT_EVENTS, int(_TRAIT_SHARE * known)))
+        stages = [
+            CountVectorizer(inputCol="traits", outputCol="features", minDF=least_events),
+            LogisticRegression(regParam=_RIDGE, tol=1e-4),
+        ]
+        labelled = past.withColumn("label", F.col("is_deleted").cast("double"))
+        coming = Pipeline(stages=stages).fit(labelled).transform(coming)
+        chance = vector_to_array("probability")[1]
+    return coming.select("event_id", "is_deleted", chance.alias("probability"))
 
 
 def _with_traits(calendar: Calendar) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hourbook.functions.text import words
 from hourbook.functions.times import instant
 from hourbook.operators.categories import activity_links, project_links
+from hourbook.operators.joins import fan_out
 from hourbook.operators.lookups import active
-from hourbook.operators.skew import fan_out
 from hourbook.operators.suggestions import suggest_labels
 from hourbook.plans.defaults import LEARN_BEFORE
 from hourbook.sources.scratch import materialize

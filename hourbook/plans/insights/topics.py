@@ -1,73 +1,52 @@
 """Recurring themes in the time that no project accounts for."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import words
 from hourbook.functions.times import minutes_between
 from hourbook.operators.categories import NAME_SEPARATOR, without_project
+from hourbook.operators.joins import fan_out, lookup
 from hourbook.operators.lookups import active
 from hourbook.operators.ordering import top_per_group
-from hourbook.operators.skew import fan_out, lookup
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
+from hourbook.sources.tables import Calendar
 
 NO_TOPIC = "(other)"
 
+# What mail programs put before a subject that is answered or passed on.
+_REPLY_MARKS = ("re", "fw", "fwd")
+
+# A keyword is in this share of its topic's events, and this many times likelier there than overall.
+_KEYWORD_SHARE = 0.05
+_KEYWORD_LIFT = 1.5
+
 
 def untagged_topics(
     spark: SparkSession, data_dir: str, *, least_share: float = 0.005, keywords: int = 5
 ) -> DataFrame:
     """The themes of active events without a project, with their hours, to propose new categories.
 
-    A word can anchor a topic if it recurs in at least ``least_share`` of these events' subjects.
-    Each event goes to one topic: that of the most telling anchor in its subject or, failing that,
-    in its description. Events with neither fall under ``(other)``, so the hours add up. A topic
-    shows its commonest subject and the ``keywords`` that set its texts apart from the rest.
+    A topic is a whole subject, or else a word of subjects, that recurs in ``least_share`` of these
+    events. Each event goes to one topic, by its subject or, failing that, by its description; the
+    rest fall under ``(other)``, so the hours add up. A topic shows its commonest subject and the
+    ``keywords`` that set its texts apart.
     """
-    calendar = Store.open(spark, data_dir).calendar()
-    events = materialize(
-        without_project(fan_out(active(calendar.events), "event_id"), calendar).select(
-            "event_id",
-            "user_email",
-            F.trim("subject").alias("subject"),
-            F.greatest(minutes_between(), F.lit(0)).alias("minutes"),
-            words("subject").alias("subject_words"),
-            words("subject", "description").alias("words"),
-        )
-    )
+    events = _untagged_texts(Store.open(spark, data_dir).calendar())
     total = events.count()
-    uses = events.select("*", F.explode("words").alias("word")).select(
-        "event_id", "word", F.array_contains("subject_words", F.col("word")).alias("in_subject")
-    )
-    vocabulary = materialize(
-        uses.groupBy("word")
-        .agg(F.count("*").alias("texts"), F.count_if("in_subject").alias("subjects"))
-        .where(~F.array_contains(_stop_words(), F.col("word")) & (F.length("word") > 1))
-    )
-    uses = lookup(uses, vocabulary, "word", spread_by="event_id")
-
-    # A word tells more the more subjects it heads, and the less it is mere filler in descriptions.
-    anchors = (
-        uses.where(F.col("subjects") >= max(2.0, least_share * total))
-        .groupBy("event_id")
-        .agg(F.expr("max_by(word, struct(in_subject, subjects / texts * subjects, word)) AS topic"))
-    )
-    assigned = materialize(
-        events.drop("words", "subject_words")
-        .join(anchors, "event_id", "left")
-        .fillna(NO_TOPIC, "topic")
-    )
-    topics = assigned.groupBy("topic").agg(
-        F.count("*").alias("events"),
-        F.count_distinct("user_email").alias("mailboxes"),
-        (F.sum("minutes") / 60).alias("hours"),
+    least_events = max(2.0, least_share * total)
+    assigned = _by_word(_by_whole_subject(events, least_events), least_events)
+    topics = materialize(
+        assigned.groupBy("topic").agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_email").alias("mailboxes"),
+            (F.sum("minutes") / 60).alias("hours"),
+        )
     )
-    all_hours = assigned.agg(F.sum("minutes") / 60).scalar()
-    descriptions = _keywords(uses.join(assigned, "event_id"), topics, total, keywords)
     return (
-        topics.join(descriptions, "topic", "left")
+        topics.join(_keywords(assigned, topics, total, keywords), "topic", "left")
         .join(_commonest_subjects(assigned), "topic", "left")
         .select(
             "topic",
@@ -76,27 +55,85 @@ def untagged_topics(
             "events",
             "mailboxes",
             "hours",
-            F.try_divide("hours", all_hours).alias("share_of_hours"),
+            F.try_divide("hours", topics.agg(F.sum("hours")).scalar()).alias("share_of_hours"),
         )
         .orderBy(F.desc("hours"), "topic")
     )
 
 
-def _stop_words() -> Column:
-    return F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+def _untagged_texts(calendar: Calendar) -> DataFrame:
+    """The events without a project, with the meaningful words of their ``head`` and ``body``."""
+    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *_REPLY_MARKS])
+    meaningless = F.split(F.lit(stop_words), " ")
+    return materialize(
+        without_project(fan_out(active(calendar.events), "event_id"), calendar).select(
+            "event_id",
+            "user_email",
+            F.trim("subject").alias("subject"),
+            F.greatest(minutes_between(), F.lit(0)).alias("minutes"),
+            F.array_except(words("subject"), meaningless).alias("head"),
+            F.array_except(words("description"), meaningless).alias("body"),
+        )
+    )
+
+
+def _by_whole_subject(events: DataFrame, least_events: float) -> DataFrame:
+    """Adds the ``topic`` of events whose subject recurs word for word; null for the others."""
+    phrased = events.withColumn("phrase", F.array_join("head", " "))
+    recurring = phrased.groupBy("phrase").count().where(F.col("count") >= least_events)
+    topics = materialize(recurring.where("phrase <> ''").selectExpr("phrase", "phrase AS topic"))
+    return lookup(phrased, topics, "phrase", "left", spread_by="event_id").drop("phrase")
+
 
+def _by_word(events: DataFrame, least_events: float) -> DataFrame:
+    """Gives each event that has no ``topic`` yet the most telling recurring word of its texts.
 
-def _keywords(uses: DataFrame, topics: DataFrame, total: int, count: int) -> DataFrame:
+    A word tells more the more subjects have it, and the more often their descriptions take it up.
+    """
+    uses = (
+        events.where("topic IS NULL")
+        .withColumn("word", F.explode(F.array_union("head", "body")))
+        .selectExpr(
+            "event_id",
+            "word",
+            "array_contains(head, word) AS in_head",
+            "array_contains(body, word) AS in_body",
+        )
+    )
+    anchors = (
+        uses.where("in_head")
+        .groupBy("word")
+        .agg(F.count("*").alias("subjects"), F.count_if("in_body").alias("echoes"))
+        .where(F.col("subjects") >= least_events)
+    )
+    chosen = (
+        lookup(uses, materialize(anchors), "word", spread_by="event_id")
+        .groupBy("event_id")
+        .agg(F.expr("max_by(word, struct(in_head, subjects + echoes, word)) AS word"))
+    )
+    topic = F.coalesce("topic", "word", F.lit(NO_TOPIC))
+    return materialize(events.join(chosen, "event_id", "left").withColumn("topic", topic))
+
+
+def _keywords(assigned: DataFrame, topics: DataFrame, total: int, count: int) -> DataFrame:
     """Per topic, the words that are both common in it and commoner than elsewhere, best first."""
-    counts = uses.groupBy("topic", "word", "texts").agg(F.count("*").alias("here"))
-    scored = (
-        lookup(counts, topics.select("topic", "events"), "topic", spread_by="word")
-        .withColumn("score", F.expr(f"here * ln(here / events * {total} / texts)"))
-        .where("score >= 0")
+    counts = materialize(
+        assigned.select("topic", F.explode(F.array_union("head", "body")).alias("word"))
+        .groupBy("topic", "word")
+        .agg(F.count("*").alias("here"))
+    )
+    overall = counts.groupBy("word").agg((F.sum("here") / total).alias("overall_share"))
+    telling = (
+        lookup(counts, topics, "topic", spread_by="word")
+        .withColumn("share", F.expr("here / events"))
+        .where(F.col("share") >= _KEYWORD_SHARE)
+        .join(overall, "word")
+        .where(F.col("share") >= _KEYWORD_LIFT * F.col("overall_share"))
     )
+    best_first = [F.expr("share * ln(share / overall_share)").desc(), "word"]
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
-        top_per_group(scored, ["topic"], [F.desc("score"), "word"], count)
+        top_per_group(telling, ["topic"], best_first, count)
         .groupBy("topic")
         .agg(F.array_join(in_order, NAME_SEPARATOR).alias("keywords"))
     )

@@ -4,7 +4,8 @@ SELECT event_id, subject,
            strftime(timezone('Europe/Amsterdam', timezone('UTC', moment)), '%Y-%m-%d %H:%M')
            FOR moment IN [start_date, end_date]], ' to ') AS local_time,
        array_to_string([
-           strftime(moment, '%Y-%m-%d %H:%M') FOR moment IN [start_date, end_date]], ' to ') AS utc_time,
+           strftime(moment, '%Y-%m-%d %H:%M')
+           FOR moment IN [start_date, end_date]], ' to ') AS utc_time,
        coalesce(user_name, 'None') || ' (' || user_email || ')' AS user_label,
        coalesce(categories, 'None') AS categories,
        left(nullif(description, ''), 100) || '...' AS description_start

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from hourbook.functions import ColumnOrName
 from hourbook.functions.times import as_utc, instant, minute_label, overlaps, to_local
 from hourbook.operators.categories import list_for, names_as_json, names_as_text
+from hourbook.operators.joins import lookup
 from hourbook.operators.lookups import active, starting_between, wholly_inside
 from hourbook.operators.ordering import number_in_groups, top_per_group
-from hourbook.operators.skew import lookup
 from hourbook.plans.defaults import REPORT_ZONE, TODAY
 from hourbook.sources.directory import listed_mailboxes
 from hourbook.sources.scratch import materialize
@@ -32,8 +32,9 @@ def events_on_day(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """The agenda: active events that start on one UTC day, in local time, with JSON categories."""
-    calendar = Store.open(spark, data_dir).calendar()
-    events = starting_between(active(calendar.events), today, today + timedelta(days=1))
+    day = (today, today + timedelta(days=1))
+    calendar = Store.open(spark, data_dir).calendar(*day)
+    events = starting_between(active(calendar.events), *day)
     return (
         list_for(events, calendar, names_as_json())
         .orderBy(*START_ORDER)
@@ -56,7 +57,7 @@ def events_on_day(
 
 def events_in_year(spark: SparkSession, data_dir: str, *, year: int = 2023) -> DataFrame:
     """Every event that starts in a UTC year, deleted or not, with its categories as one string."""
-    calendar = Store.open(spark, data_dir).calendar()
+    calendar = Store.open(spark, data_dir).calendar(date(year, 1, 1), date(year, 12, 31))
     events = starting_between(calendar.events, date(year, 1, 1), date(year + 1, 1, 1))
     return list_for(events, calendar, names_as_text())
 
@@ -69,7 +70,7 @@ def events_in_range(
     end: datetime = datetime(2023, 1, 31),
 ) -> DataFrame:
     """The events that lie wholly inside a range, with their categories. Logs how many there are."""
-    calendar = Store.open(spark, data_dir).calendar()
+    calendar = Store.open(spark, data_dir).calendar(since=start)
     events = wholly_inside(calendar.events, start, end).select(*EVENT_FIELDS)
     log.info("%d events lie between %s and %s", events.count(), start, end)
     listed = list_for(events, calendar, names_as_text())
@@ -86,7 +87,7 @@ def event_digest(
     preview_length: int = 100,
 ) -> DataFrame:
     """The events inside a range as display text, with a preview of each description."""
-    calendar = Store.open(spark, data_dir).calendar()
+    calendar = Store.open(spark, data_dir).calendar(since=start)
     preview = F.concat(F.substring("description", 1, preview_length), F.lit("..."))
     organizer = F.coalesce("user_name", F.lit(NO_VALUE))
     events = wholly_inside(calendar.events, start, end).withColumn(
@@ -113,9 +114,9 @@ def recent_events(spark: SparkSession, data_dir: str, *, count: int = 5) -> Data
     shown = ("event_id", "subject", "user_email", "start_date", "end_date", "created_at")
     newest_first = (F.desc("created_at"), "event_id")
     place = F.row_number().over(Window.orderBy(*newest_first))
-    newest = calendar.events.orderBy(*newest_first).limit(count).select(place.alias("place"), *shown)
-    listed = list_for(materialize(newest), calendar, names_as_text())
-    return listed.select("place", *shown, "categories").orderBy("place")
+    newest = materialize(calendar.events.select(*shown).orderBy(*newest_first).limit(count))
+    listed = list_for(newest, calendar, names_as_text())
+    return listed.select(place.alias("place"), *shown, "categories")
 
 
 def upcoming_events(

@@ -62,7 +62,8 @@ def events_since(
     spark: SparkSession, data_dir: str, *, since: datetime = as_utc(TODAY)
 ) -> DataFrame:
     """All stored columns of the events that start at or after an instant, deleted or not."""
-    return Store.open(spark, data_dir).read(EVENTS).where(F.col("start_date") >= instant(since))
+    events = Store.open(spark, data_dir).read(EVENTS, since)
+    return events.where(F.col("start_date") >= instant(since))
 
 
 def events_by_id(
@@ -102,7 +103,7 @@ def first_event_dates(
     count: int = 5,
 ) -> DataFrame:
     """The earliest UTC dates on which events inside a range start, with their numbers."""
-    events = wholly_inside(Store.open(spark, data_dir).read(EVENTS), start, end)
+    events = wholly_inside(Store.open(spark, data_dir).read(EVENTS, since=start), start, end)
     days = events.groupBy(F.to_date("start_date").alias("event_date")).agg(
         F.count("*").alias("events")
     )

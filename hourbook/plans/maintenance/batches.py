@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.aggregates import sums
 from hourbook.functions.rules import reject_reason
 from hourbook.operators.categories import list_all, names_as_text
+from hourbook.operators.joins import lookup, measured
 from hourbook.operators.merge import (
     beside_stored,
     category_mentions,
@@ -14,7 +16,6 @@ from hourbook.operators.merge import (
     merge_batch,
     relink,
 )
-from hourbook.operators.skew import lookup
 from hourbook.operators.versions import REJECTED_STAGED, screen, staged_versions, winners
 from hourbook.plans.defaults import NOW
 from hourbook.sources.scratch import materialize
@@ -46,7 +47,7 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_event_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that a merge would link to each staged event, repeats and respellings folded."""
+    """The categories that a merge would link to each staged event, each key once."""
     return (
         category_mentions(_staged_winners(Store.open(spark, data_dir)))
         .groupBy("event_id", "category_key")
@@ -57,26 +58,20 @@ def distinct_event_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previews how the staged batch changes the number of events, per mailbox and in total."""
     inputs = Store.open(spark, data_dir)
-    old, new = (
-        events.select("event_id", F.struct("user_email", "is_deleted").alias(name))
-        for events, name in ((inputs.read(EVENTS), "old"), (_staged_winners(inputs), "new"))
-    )
-    # An event counts before in its old mailbox and afterwards in its new one; the two may differ.
+    stored = inputs.read(EVENTS)
+    incoming = _staged_winners(inputs).select("event_id", "user_email", "is_deleted", "created_at")
+    upserts = beside_stored(stored, materialize(incoming))
+    # All stored events count on both sides. A winner then adds itself to its mailbox, and takes
+    # the version that it replaces out of that one's, which may be another.
     figures = ("events_before", "events_after", "active_after", "inserted")
     tallies = (
-        old.join(new, "event_id", "full")
-        .selectExpr("old", "coalesce(new, old) AS new")
-        .selectExpr(
-            f"""stack(2,
-                old.user_email, true, false, false, false,
-                new.user_email, false, true, NOT new.is_deleted, old IS NULL
-            ) AS (user_email, {', '.join(figures)})"""
-        )
+        stored.selectExpr("user_email", "1", "1", "int(NOT is_deleted)", "0")
+        .union(upserts.selectExpr("user_email", "0", "1", "int(NOT is_deleted)", "int(is_new)"))
+        .union(upserts.selectExpr("old_user_email", "0", "-1", "-int(NOT old_is_deleted)", "0"))
+        .toDF("user_email", *figures)
         .where("user_email IS NOT NULL")
     )
-    mailboxes = materialize(
-        tallies.groupBy("user_email").agg(*(F.count_if(name).alias(name) for name in figures))
-    )
+    mailboxes = materialize(tallies.groupBy("user_email").agg(*sums(*figures)))
     total = mailboxes.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in figures))
     return mailboxes.unionByName(total, allowMissingColumns=True).withColumn(
         "net_change", F.expr("events_after - events_before")
@@ -89,7 +84,7 @@ def upsert_events(
     """Writes the latest staged versions to the event table; returns what each one changed."""
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(EVENTS)
-    latest = winners(staged_versions(_distinct_staged(inputs), now))
+    latest = measured(winners(staged_versions(_distinct_staged(inputs), now)))
     upserts = materialize(
         beside_stored(store.read(EVENTS), latest).select(
             *EVENTS.columns,

@@ -14,7 +14,7 @@ from hourbook.functions.rules import (
     ends_before_start,
     has_long_text,
 )
-from hourbook.operators.skew import lookup
+from hourbook.operators.joins import lookup
 from hourbook.sources.store import Store
 from hourbook.sources.tables import LINKS, STAGED_EVENTS
 

@@ -27,7 +27,8 @@ WITH event_rows AS (
     FROM (VALUES ('events'), ('staged')) AS s(scope)
     UNION ALL SELECT 'categories', unnest(['repeated_name', 'too_long']), count(*)
     FROM calendar_category
-    UNION ALL SELECT 'links', unnest(['repeated_pair', 'unknown_event', 'unknown_category']), count(*)
+    UNION ALL SELECT 'links', unnest(['repeated_pair', 'unknown_event', 'unknown_category']),
+                     count(*)
     FROM links
 )
 SELECT r.scope, r.rule, count(b.rule) AS violations, rows_checked

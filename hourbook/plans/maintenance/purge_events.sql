@@ -1,6 +1,6 @@
--- uses: listed_mailboxes
+-- uses: read_users
 WITH remaining AS (
-    SELECT event_id FROM calendar_event JOIN listed_mailboxes USING (user_email)
+    SELECT event_id FROM calendar_event SEMI JOIN read_users ON user_email = mail
     WHERE NOT starts_with(event_id, 'trial_')
 )
 SELECT 'link' AS kind, event_id, category_id

@@ -7,11 +7,11 @@ from hourbook.functions.aggregates import sums
 from hourbook.operators.categories import project_links
 from hourbook.operators.colleagues import colleague_counts
 from hourbook.operators.components import connected_components
+from hourbook.operators.joins import lookup
 from hourbook.operators.lookups import active
 from hourbook.operators.meetings import meeting_seats
 from hourbook.operators.propagation import page_rank, propagate_labels
 from hourbook.operators.similarity import similar_sets
-from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENTS

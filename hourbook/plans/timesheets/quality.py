@@ -1,4 +1,4 @@
-"""Checks on the timesheet: what it misses, repeats, rounds away or got late."""
+"""Checks on the timesheet: time that is missing, repeated, lost to rounding or tagged late."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -8,5 +8,7 @@ WITH busy AS (
 )
 SELECT user_email, event_date, sum(events)::BIGINT AS booked_minutes, count(*) AS busy_minutes,
        max(events) AS peak_events, max(block_minutes) AS longest_block_minutes
-FROM (SELECT *, count(*) OVER (PARTITION BY user_email, event_date, block) AS block_minutes FROM busy)
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY user_email, event_date, block) AS block_minutes FROM busy
+)
 GROUP BY ALL

@@ -5,7 +5,7 @@ WITH hours AS (
            timezone('UTC', timezone(zone_name, day + INTERVAL 9 HOURS)) AS opens,
            timezone('UTC', timezone(zone_name, day + INTERVAL 17 HOURS)) AS closes
     FROM resolve_user_timezones,
-         generate_series(TIMESTAMP '2025-01-15', TIMESTAMP '2025-02-11', INTERVAL 1 DAY) AS days(day)
+         generate_series(DATE '2025-01-15', DATE '2025-02-11', INTERVAL 1 DAY) AS days(day)
     WHERE isodow(day) <= 5
 ), busy AS (
     SELECT * FROM hours JOIN calendar_event USING (user_email)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hourbook.functions.aggregates import sum_if
 from hourbook.functions.times import is_workday, local_date, minute_index, utc_at, week_start
 from hourbook.operators.intervals import busy_days, clashing_events, day_pieces, free_stretches
+from hourbook.operators.joins import lookup
 from hourbook.operators.lookups import active
-from hourbook.operators.skew import lookup
 from hourbook.operators.sync_windows import SyncDays
 from hourbook.plans.defaults import REPORT_ZONE, TODAY
 from hourbook.sources.directory import listed_mailboxes

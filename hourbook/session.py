@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Event ids are long and start alike, so they sort slowly. Hash them where partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A stream runs the same few hundred pieces of generated code in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

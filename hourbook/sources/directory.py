@@ -24,14 +24,18 @@ def with_mailbox(users: DataFrame) -> DataFrame:
     return users.where("mail <> ''")
 
 
+def directory_addresses(inputs: Store) -> DataFrame:
+    """Each value of ``mail`` in the directory once, as ``user_email``; even a null or empty one."""
+    return inputs.read(USER_PAGES).selectExpr("explode(users.mail) AS user_email").distinct()
+
+
 def listed_mailboxes(inputs: Store) -> DataFrame:
-    """Each address in the directory once, as ``user_email``."""
-    users = inputs.read(USER_PAGES).select(F.explode("users.mail").alias("mail"))
-    return with_mailbox(users).select(F.col("mail").alias("user_email")).distinct()
+    """The addresses that are synced: all that are neither null nor empty."""
+    return directory_addresses(inputs).where("user_email <> ''")
 
 
 def calendars_per_mailbox(inputs: Store) -> DataFrame:
-    """Each mailbox's number of calendars and its default one: the lowest id, if several claim it."""
+    """Each mailbox's number of calendars and its default one; of several, the lowest id."""
     default = F.min(F.when(F.col("is_default"), F.struct("calendar_id", "name")))
     return (
         inputs.read(MAILBOX_CALENDARS)

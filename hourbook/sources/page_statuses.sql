@@ -2,5 +2,8 @@
 SELECT run_id, user_email, page_no, fetched_at,
        TRY_CAST(document ->> '$.responses[0].status' AS INTEGER) AS status,
        coalesce(status = 200, false) AS good,
-       CASE WHEN good THEN json_extract(document, '$.responses[0].body.value[*]') ELSE [] END AS items
-FROM (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM event_pages)
+       CASE WHEN good THEN json_extract(document, '$.responses[0].body.value[*]')
+            ELSE [] END AS items
+FROM (
+    SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM event_pages
+)

@@ -7,7 +7,7 @@ all pages of one run and mailbox; it is *usable* only if every one of them is go
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import fan_out, lookup
+from hourbook.operators.joins import fan_out, lookup
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENT_PAGES

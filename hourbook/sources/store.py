@@ -1,26 +1,36 @@
 """A folder of Parquet tables that jobs read, and change together.
 
-A plain folder holds each table as ``<name>.parquet``, a file or a folder of files. A job never
-touches those. It writes the months it changes to new folders, and then publishes one small
-listing, ``_revisions/<n>.json``, that names the current folders of every changed table. Readers
-follow the newest listing, so they see all of a job's tables or none, and a job that stops half
-way leaves the tables as they were. One job at a time may write to a store.
+A store starts from a plain folder of tables, its *base*, which jobs never touch. A job writes the
+months that it changes to new folders, and then publishes one small listing,
+``_revisions/<n>.json``, that names the current folders of every changed table. Readers follow the
+newest listing, so they see all of a job's tables or none, and a job that stops half way leaves the
+tables as they were. One job at a time may write to a store.
 """
 
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from datetime import date
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hourbook.functions.times import month_label
+from hourbook.functions.times import as_utc, month_label
+from hourbook.operators.joins import matching
 from hourbook.sources.files import SharedPath
+from hourbook.sources.landing import Landing
 from hourbook.sources.scratch import fresh_path
-from hourbook.sources.tables import STORED_TABLES, Calendar, Table
+from hourbook.sources.tables import (
+    CATEGORIES,
+    EVENTS,
+    LINKS,
+    STORED_TABLES,
+    Calendar,
+    Table,
+    literal_rows,
+)
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +73,7 @@ class Merge:
 
     def _matched(self, stored: DataFrame, how: str) -> DataFrame:
         gone = self.rows.select(*self.table.key) if self.removing is None else self.removing
-        same = F.expr(" AND ".join(f"stored.{name} <=> gone.{name}" for name in gone.columns))
-        return stored.alias("stored").join(gone.alias("gone"), same, how)
+        return matching(stored, gone, how)
 
 
 Change = Overwrite | Merge
@@ -99,31 +108,39 @@ class Store:
         target = Store.open(self.spark, path or fresh_path(self.spark, "store"))
         return target if target.revision else replace(self, path=target.path)
 
+    @property
+    def landing(self) -> Landing:
+        """The base folder, which supplies every table that no job has written."""
+        return Landing(self.spark, self.base)
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, with or without rows."""
         if table.name in self.folders:
             return self.folders[table.name] is not None
-        return SharedPath(self.spark, self._plain_path(table)).exists()
+        return self.landing.format_of(table) is not None
+
+    def read(self, table: Table, since: date = date.min, until: date = date.max) -> DataFrame:
+        """A table's rows, with its declared schema.
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of a table, with its declared schema."""
-        return self._scan(table, self._folders_of(table))
+        A caller that only needs the rows between two moments says so, to leave the folders of
+        other months unopened. It must still filter the rows.
+        """
+        if table.name not in self.folders:
+            return self.landing.read(table)
+        folders = self.folders[table.name]
+        if folders is None:
+            raise LookupError(f"Table {table.name} was dropped from {self.path}")
+        first, last = (as_utc(bound).isoformat()[:7] for bound in (since, until))
+        wanted = [month for month in folders if month == _WHOLE or first <= month <= last]
+        return self._scan(table, [folders[month] for month in wanted])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """As :meth:`read`, but a table that does not exist has no rows."""
-        return self.read(table) if self.has(table) else self._scan(table, {})
-
-    def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The files of an input table as they land."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the name may stand for a single file as well as for a folder.
-        return reader.parquet(f"{self.base}/{{{table.name}.parquet}}")
+        return self.read(table) if self.has(table) else self._scan(table, [])
 
-    def calendar(self) -> Calendar:
-        """The three stored tables."""
-        return Calendar(*(self.read(table) for table in STORED_TABLES))
+    def calendar(self, since: date = date.min, until: date = date.max) -> Calendar:
+        """The three stored tables. The bounds are those of :meth:`read`, on the events' start."""
+        return Calendar(self.read(EVENTS, since, until), self.read(CATEGORIES), self.read(LINKS))
 
     def is_current(self, derived: Table) -> bool:
         """Whether a table derived from the stored ones was written with or after all of them."""
@@ -149,32 +166,35 @@ class Store:
             }
         return self._publish({name: write.result() for name, write in writes.items()})
 
-    def _plain_path(self, table: Table) -> str:
-        return f"{self.base}/{table.name}.parquet"
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier revisions, or jobs that did not finish, have a use for.
 
-    def _folders_of(self, table: Table) -> Folders:
-        folders = self.folders.get(table.name, {_WHOLE: self._plain_path(table)})
-        if folders is None:
-            raise LookupError(f"Table {table.name} was dropped from {self.path}")
-        return folders
-
-    def _scan(self, table: Table, folders: Folders) -> DataFrame:
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(table.schema).parquet(*folders.values())
+        Nothing here removes them: only their owner knows when the last reader is done.
+        """
+        in_use = {path for folders in self.folders.values() for path in (folders or {}).values()}
+        written = []
+        for name in self.folders:
+            for attempt in SharedPath(self.spark, f"{self.path}/{name}/*").matches():
+                folder = f"{self.path}/{name}/{attempt}"
+                written += self._months_in(folder).values() or [folder]
+        return sorted(set(written) - in_use)
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, table.columns).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _write(self, change: Change) -> Folders:
         table = change.table
         if isinstance(change, Overwrite) or not self.has(table):
             return self._write_rows(table, change.rows)
-        folders = self._folders_of(table)
+        folders = self.folders.get(table.name)
         if not folders or _WHOLE in folders:
             return self._write_rows(table, change.applied_to(self.read(table)))
         months = change.touched_months(self.read(table))
         if not months:
             return folders
-        touched = {month: path for month, path in folders.items() if month in months}
+        touched = [path for month, path in folders.items() if month in months]
         untouched = {month: path for month, path in folders.items() if month not in months}
         return untouched | self._write_rows(table, change.applied_to(self._scan(table, touched)))
 
@@ -194,6 +214,9 @@ class Store:
             .write.partitionBy("month")
             .parquet(folder)
         )
+        return self._months_in(folder)
+
+    def _months_in(self, folder: str) -> Folders:
         names = SharedPath(self.spark, f"{folder}/month=*").matches()
         return {name.removeprefix("month="): f"{folder}/{name}" for name in names}
 

@@ -1,8 +1,24 @@
 """The declared shape of the stored tables and of the inputs. Timestamps hold UTC."""
 
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ddl(columns: dict[str, str]) -> str:
+    """Column names and types in the form that Spark takes as a schema."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def literal_rows(
+    spark: SparkSession, columns: dict[str, str], rows: Iterable[Sequence] = ()
+) -> DataFrame:
+    """A few given rows. Unlike ``createDataFrame``, it needs no Python on the executors."""
+    text = json.dumps([dict(zip(columns, row)) for row in rows])
+    arguments = {"text": text, "type": f"array<struct<{ddl(columns)}>>"}
+    return spark.sql("SELECT inline(from_json(:text, :type))", args=arguments)
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,7 +36,7 @@ class Table:
     @property
     def schema(self) -> str:
         """The columns in Spark's DDL form."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return ddl(self.columns)
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import Names, lookup
+from hourbook.operators.joins import Names, lookup
 from hourbook.sources.store import Store
-from hourbook.sources.tables import MAILBOX_SETTINGS, ZONE_PRIMARY, ZONE_XML
+from hourbook.sources.tables import MAILBOX_SETTINGS, ZONE_PRIMARY, ZONE_XML, literal_rows
 
 # Windows names whose zone is fixed, whatever the maps say.
 ZONE_OVERRIDES = {"W. Europe Standard Time": "Europe/Amsterdam"}
@@ -17,6 +17,9 @@ WORLD_TERRITORY = "001"
 # IANA zones that Spark accepts although Java does not list them.
 _UNLISTED_ZONES = ("EST", "HST", "MST")
 
+# Zone maps do not grow with the data, so they are broadcast even where other tables are not.
+_ZONE_MAP_BYTES = 10 * 1024 * 1024
+
 _FRAGMENT_SCHEMA = (
     "mapZone array<struct<_other: string, _territory: string, _type: string>>,"
     " _VALUE string, malformed string"
@@ -51,29 +54,26 @@ def zone_names(inputs: Store) -> DataFrame:
 
     ``resolved_by`` says which. Entries that do not name one known zone are passed over.
     """
-    spark = inputs.spark
-    overrides = F.create_map(*(F.lit(name) for pair in ZONE_OVERRIDES.items() for name in pair))
-    maps = {
-        "override": spark.sql("SELECT 1").select(
-            F.explode(overrides).alias("windows_name", "iana_name")
-        ),
-        "primary": inputs.read(ZONE_PRIMARY),
-        "xml": xml_zone_entries(inputs.read(ZONE_XML)),
-    }
-    override, primary, xml = (
-        entries.selectExpr("*", f"{rank} AS rank", f"'{source}' AS resolved_by")
-        for rank, (source, entries) in enumerate(maps.items())
-    )
+    overrides = literal_rows(inputs.spark, ZONE_PRIMARY.columns, ZONE_OVERRIDES.items())
     return (
-        override.unionByName(primary)
-        .unionByName(xml, allowMissingColumns=True)
-        .where(is_known_zone(spark, "iana_name"))
+        xml_zone_entries(inputs.read(ZONE_XML))
+        .selectExpr("*", "3 AS rank", "'xml' AS resolved_by")
+        .union(inputs.read(ZONE_PRIMARY).selectExpr("*", "NULL", "2", "'primary'"))
+        .union(overrides.selectExpr("*", "NULL", "1", "'override'"))
+        .where(is_known_zone(inputs.spark, "iana_name"))
         .groupBy("windows_name")
-        .agg(F.min(F.struct("rank", "line_no", "iana_name", "resolved_by")).alias("best"))
+        .agg(F.expr("min(struct(rank, line_no, iana_name, resolved_by)) AS best"))
         .selectExpr("windows_name", "best.iana_name AS zone_name", "best.resolved_by")
     )
 
 
+def with_zone_name(rows: DataFrame, zones: DataFrame, spread_by: Names) -> DataFrame:
+    """Adds the columns of :func:`zone_names` for each row's ``windows_name``; null if unknown."""
+    return lookup(
+        rows, zones, "windows_name", "left", spread_by=spread_by, broadcast_limit=_ZONE_MAP_BYTES
+    )
+
+
 def zone_settings(inputs: Store) -> DataFrame:
     """Each mailbox's zone setting, once, as ``windows_name``."""
     settings = inputs.read(MAILBOX_SETTINGS)
@@ -86,5 +86,5 @@ def with_mailbox_zone(rows: DataFrame, inputs: Store, spread_by: Names) -> DataF
     A mailbox whose setting is missing or unknown gets the default zone.
     """
     named = lookup(rows, zone_settings(inputs), "user_email", "left", spread_by=spread_by)
-    resolved = lookup(named, zone_names(inputs), "windows_name", "left", spread_by=spread_by)
+    resolved = with_zone_name(named, zone_names(inputs), spread_by)
     return resolved.fillna({"zone_name": DEFAULT_ZONE, "resolved_by": "default"})

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.rules import reject_reason
 from hourbook.operators.categories import keys_as_text, list_all
+from hourbook.operators.joins import lookup
 from hourbook.operators.ordering import runs_of_equal_values
-from hourbook.operators.skew import lookup
 from hourbook.operators.timesheets import PROJECT_DAYS
 from hourbook.operators.versions import REJECTED_STAGED, screen, staged_versions
 from hourbook.plans.defaults import REPORT_ZONE
@@ -63,7 +63,7 @@ def stream_apply_changes(
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(*STORED_TABLES)
-    source = inputs.read_stream(STAGED_EVENTS, pace.files_per_batch)
+    source = inputs.landing.stream(STAGED_EVENTS, pace.files_per_batch)
     store = run_stream("apply_changes", source, store, step, pace)
     return list_all(store.calendar(), keys_as_text())
 
@@ -95,7 +95,7 @@ def stream_timesheet(
 
     inputs = Store.open(spark, data_dir)
     store = PROJECT_DAYS.publish(inputs.continued_in(store_dir).create(*STORED_TABLES), zone)
-    source = inputs.read_stream(STAGED_EVENTS, pace.files_per_batch)
+    source = inputs.landing.stream(STAGED_EVENTS, pace.files_per_batch)
     store = run_stream(table.name, source, store, step, pace)
     return store.read(table).select(PROJECT_DAYS.report_columns)
 
@@ -108,7 +108,7 @@ def stream_deletions(
     The table also holds notices whose event has not turned up yet; the result leaves those out.
     """
     inputs = Store.open(spark, data_dir)
-    notices = inputs.read_stream(DELETION_NOTICES, pace.files_per_batch)
+    notices = inputs.landing.stream(DELETION_NOTICES, pace.files_per_batch)
     edits = _valid_edits(inputs, pace)
     flags = (
         notices.where("event_id IS NOT NULL")
@@ -163,5 +163,5 @@ def stream_change_log(
 
 
 def _valid_edits(inputs: Store, pace: Pace) -> DataFrame:
-    staged = inputs.read_stream(STAGED_EVENTS, pace.files_per_batch)
+    staged = inputs.landing.stream(STAGED_EVENTS, pace.files_per_batch)
     return staged.where(reject_reason().isNull()).select(*EDIT_HISTORY.columns)

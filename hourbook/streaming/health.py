@@ -1,8 +1,9 @@
 """Watching the fetches while pages land."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.aggregates import earlier_rows
 from hourbook.sources.pages import (
     FETCH_KEY,
     STATUS_THROTTLED,
@@ -57,7 +58,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keeps page volume, failures and throttling per five minutes of fetch time."""
     inputs = Store.open(spark, data_dir)
-    landed = inputs.read_stream(EVENT_PAGES, pace.files_per_batch).withColumn(
+    landed = inputs.landing.stream(EVENT_PAGES, pace.files_per_batch).withColumn(
         "window_start", F.window("fetched_at", HEALTH_INTERVAL)["start"]
     )
     pages = distinct_pages(page_outcomes(landed, count_entries=True))
@@ -108,16 +109,14 @@ def stream_failure_alerts(
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(FETCH_HISTORY, FAILURE_ALERTS)
-    source = inputs.read_stream(EVENT_PAGES, pace.files_per_batch)
+    source = inputs.landing.stream(EVENT_PAGES, pace.files_per_batch)
     return run_stream(FAILURE_ALERTS.name, source, store, step, pace).read(FAILURE_ALERTS)
 
 
 def _failure_streaks(history: DataFrame) -> DataFrame:
     # A streak and the success that ends it have the same number of successes before them. The
     # window holds one row per run, however many pages the mailbox has.
-    earlier = (
-        Window.partitionBy("user_email").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(["user_email"], "run_id")
     failed_run = F.when(~F.col("usable"), F.col("run_id"))
     return (
         history.withColumn("streak", F.count_if("usable").over(earlier))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.operators.joins import of_events
 from hourbook.operators.merge import BatchMerge, merge_batch
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge, Store
@@ -37,11 +38,11 @@ class OrderedMerge:
 def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMerge:
     """Merges those of a batch's winners that arrived after whatever the ledger has seen."""
     calendar = store.calendar()
-    known = store.read_or_empty(ledger).selectExpr("event_id", "struct(*) AS known")
-    stored = calendar.events.selectExpr("event_id", "true AS is_stored")
+    known = of_events(store.read_or_empty(ledger), winners)
+    stored = of_events(calendar.events, winners)
     seen = materialize(
-        winners.join(known, "event_id", "left")
-        .join(stored, "event_id", "left")
+        winners.join(known.selectExpr("event_id", "struct(*) AS known"), "event_id", "left")
+        .join(stored.selectExpr("event_id", "true AS is_stored"), "event_id", "left")
         .withColumns(
             {
                 "is_news": F.expr("known IS NULL OR arrival > known.arrival"),
@@ -59,7 +60,7 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
 
     # A late version, even a superseded one, can show that an id came into being earlier.
     backdated = seen.where("is_backdated")
-    only_backdated = calendar.events.join(backdated.where("NOT is_news"), "event_id", "left_semi")
+    only_backdated = of_events(calendar.events, backdated.where("NOT is_news"))
     events = (
         news.events.unionByName(only_backdated)
         .join(backdated.selectExpr("event_id", "created_at AS earlier"), "event_id", "left")

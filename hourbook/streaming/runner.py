@@ -68,7 +68,7 @@ def run_stream(name: str, source: DataFrame, store: Store, step: Step, pace: Pac
 
 
 def mirror_stream(updates: DataFrame, store: Store, table: Table, pace: Pace) -> Store:
-    """Keeps a table equal to a streaming aggregate, by upserting the rows that each batch alters."""
+    """Keeps a table equal to a streaming aggregate, by upserting the rows a batch alters."""
     return run_stream(
         table.name,
         updates,

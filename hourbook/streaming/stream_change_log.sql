@@ -2,7 +2,8 @@
 WITH marked AS (
     SELECT *, lag({'start': start_date, 'end': end_date, 'deleted': is_deleted})
                   OVER (PARTITION BY event_id ORDER BY arrival_no)
-              IS DISTINCT FROM {'start': start_date, 'end': end_date, 'deleted': is_deleted} AS opens
+              IS DISTINCT FROM {'start': start_date, 'end': end_date, 'deleted': is_deleted}
+              AS opens
     FROM valid_staged
 ), numbered AS (
     SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY event_id ORDER BY arrival_no))::INTEGER AS n

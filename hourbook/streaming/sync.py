@@ -104,5 +104,5 @@ def _follow_pages(inputs: Store, store: Store, ledger: Table, days: SyncDays, pa
             Merge(FAILED_FETCHES, failed),
         ]
 
-    source = inputs.read_stream(EVENT_PAGES, pace.files_per_batch)
+    source = inputs.landing.stream(EVENT_PAGES, pace.files_per_batch)
     return run_stream(ledger.name, source, store.create(*STORED_TABLES, ledger), step, pace)

@@ -51,14 +51,16 @@ FRAGMENTS = [
 SETTINGS = [*ZONES, "Peak & Pass", "Unknown", "", None]
 
 ODD_TIME_TEXTS = [None, "", "2025", "soon", "2025-02-30T09:00:00", "2025-01-15 09:00:00"]
+MODIFIED_TEXTS = [None] * 8 + ["2025-01-02T03:04:05.1234567Z"] * 4 + [""]
 BROKEN_PAYLOADS = [None, "", "<html>", '{"responses":[]}', '{"responses":[{"status":200,"bo']
 
 
 def awkward_tables(seed=7):
     random = Random(seed)
-    ids = [f"e{number}" for number in range(330)] + ["E1", "trial_1", "trial_2", "trialX", "Trial_3"]
+    ids = [*(f"e{n}" for n in range(330)), "E1", "trial_1", "trial_2", "trialX", "Trial_3"]
     events = [_event(random, event_id) for event_id in ids]
-    tables = stored(events + _copies(random, events), unused=["Unused"])
+    nameless = event("in a mailbox without an address", categories=NAMES[:3], user_email="")
+    tables = stored([*events, *_copies(random, events), nameless], unused=["Unused"])
     audit = {"created_at": STORED_AT, "updated_at": STORED_AT}
     tables[LINKS.name] += [
         {"event_id": "never stored", "category_id": 20, **audit},
@@ -169,7 +171,7 @@ def _entry(random, event_id):
         body=random.choice([{"content": texts["description"]}, None]),
         organizer={"emailAddress": {"name": texts["user_name"]}},
         categories=_incoming_names(random),
-        lastModifiedDateTime=random.choice([None] * 8 + ["2025-01-02T03:04:05.1234567Z"] * 4 + [""]),
+        lastModifiedDateTime=random.choice(MODIFIED_TEXTS),
         showAs="busy",
     )
 

@@ -151,8 +151,10 @@ def in_any_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, _sortable(value)) for value in row])
 
 
-def assert_matches_definition(frame, folder, name):
-    actual, expected = frame.toArrow(), run_sql(folder, definition(name))
+def assert_matches_definition(result, folder, name):
+    """Compares a DataFrame, or the Arrow table of one, with what a SQL definition gives."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(folder, definition(name))
     assert actual.column_names == expected.column_names
     assert _comparable(actual) == _comparable(expected)
 

@@ -1,35 +1,65 @@
-"""Every job that SQL can state gives exactly what its SQL gives."""
+"""Every job that SQL can state gives exactly what its SQL gives; every job copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hourbook.definitions import has_definition
 from hourbook.jobs import all_jobs
-from tests.support import assert_matches_definition, defined_rows, write_folder
+from tests.support import assert_matches_definition, write_folder
 
 JOBS = all_jobs()
 DEFINED = sorted(filter(has_definition, JOBS))
 
 
+@pytest.fixture(scope="class")
+def results(request, spark, data):
+    """The futures of the jobs selected in a class. Small jobs mostly wait, so they run together."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+
+    def run(name):
+        return JOBS[name](spark, data).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    names = (item.callspec.params["name"] for item in selected)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def data(request):
+    return request.getfixturevalue(request.cls.tables)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_definition(JOBS[name](spark, sample_dir), sample_dir, name)
+class TestSampleTables:
+    tables = "sample_dir"
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches_its_sql(self, results, data, name):
+        assert_matches_definition(results[name].result(), data, name)
+
+
+class TestAwkwardRows:
+    tables = "awkward_dir"
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_finds_rows_and_matches_its_sql(self, results, data, name):
+        assert results[name].result().num_rows > 0
+        assert_matches_definition(results[name].result(), data, name)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert defined_rows(awkward_dir, name), "the awkward tables should give every job some work"
-    assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
+class TestEmptyTables:
+    tables = "empty_dir"
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches_its_sql(self, results, data, name):
+        assert_matches_definition(results[name].result(), data, name)
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_definition(name):
-        assert_matches_definition(result, empty_dir, name)
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED)))
+    def test_gives_no_rows(self, results, name):
+        assert results[name].result().num_rows == 0

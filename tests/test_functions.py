@@ -109,7 +109,7 @@ def test_other_time_text_is_null(spark):
     assert evaluate(spark, iso.utc_time, texts) == [None] * len(texts)
 
 
-@pytest.mark.parametrize("text", ["20241101", "2024-11-1", "01-11-2024", "2024-13-01", "2024-W44-5"])
+@pytest.mark.parametrize("text", ["20241101", "2024-11-1", "1-11-2024", "2024-13-01", "2024-W44-5"])
 def test_a_day_must_be_written_in_full(text):
     with pytest.raises(ValueError):
         times.parse_day(text)

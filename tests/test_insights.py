@@ -121,11 +121,11 @@ def test_suggested_projects_beat_each_mailbox_s_commonest_one(spark, large_dir,
 
 def test_suggestions_use_own_history_whole_texts_and_no_later_label(spark, folder):
     usual, rare, foreign = "[PROJECT] Usual", "[PROJECT] Rare", "[PROJECT] Foreign"
-    past = "2024-05-01"
+    past, elsewhere = "2024-05-01", {"user_email": BO, "categories": [foreign]}
     events = [
         *(event(f"u{n}", past, subject="Routine", categories=[usual]) for n in range(6)),
         *(event(f"r{n}", past, subject="Harbour", categories=[rare]) for n in range(3)),
-        *(event(f"f{n}", past, subject="Moon", categories=[foreign], user_email=BO) for n in range(3)),
+        *(event(f"f{n}", past, subject="Moon", **elsewhere) for n in range(3)),
         event("blank", subject=None, description=None),
         event("deep", subject="", description="word " * 10_000 + "<b>harbour</b>"),
         event("later", subject="Moon", categories=[foreign]),
@@ -133,7 +133,8 @@ def test_suggestions_use_own_history_whole_texts_and_no_later_label(spark, folde
         event("two projects", categories=[usual, rare]),
     ]
     data = folder(**stored(events))
-    assert values(suggest_project(spark, data), "event_id", "actual_project", "suggested_project") == [
+    suggestions = suggest_project(spark, data)
+    assert values(suggestions, "event_id", "actual_project", "suggested_project") == [
         ("blank", None, usual),
         ("deep", None, rare),
         ("later", foreign, usual),
@@ -166,7 +167,8 @@ def test_cancellation_chances_rank_well_and_add_up(spark, large_dir):
 @pytest.mark.parametrize("past_flags", [[], [False] * 3, [True, False, False]])
 def test_later_flags_never_influence_cancellation_chances(spark, folder, past_flags):
     past = [event(f"p{n}", "2024-05-01", is_deleted=flag) for n, flag in enumerate(past_flags)]
-    coming = [event(str(flag), is_deleted=flag, subject=None, user_name=None) for flag in (True, False)]
+    no_text = {"subject": None, "user_name": None}
+    coming = [event(str(flag), is_deleted=flag, **no_text) for flag in (True, False)]
     chances = column(predict_cancellations(spark, folder(**stored(past + coming))), "probability")
     assert len(chances) == 2 and 0 < chances[0] == chances[1] < 1
 
@@ -178,7 +180,8 @@ def test_work_patterns_are_tight_clusters(spark, organisation):
     counts = np.array([[links[mailbox, name] for name in activities] for mailbox in mailboxes])
     profiles = counts / counts.sum(axis=1, keepdims=True)
 
-    emails, totals, clusters, distances = map(np.array, zip(*values(cluster_work_patterns(spark, data))))
+    result = values(cluster_work_patterns(spark, data))
+    emails, totals, clusters, distances = map(np.array, zip(*result))
 
     assert list(emails) == mailboxes and list(totals) == list(counts.sum(axis=1))
     assert set(clusters) == set(range(5))

@@ -2,10 +2,10 @@ from datetime import datetime
 
 import pytest
 
+from hourbook.operators.versions import REJECTED_STAGED
 from hourbook.plans.categories.upkeep import consolidate_categories, get_or_create_categories
 from hourbook.plans.maintenance.batches import VALID_STAGED, apply_batch, validate_events
 from hourbook.plans.maintenance.integrity import integrity_violations
-from hourbook.operators.versions import REJECTED_STAGED
 from hourbook.sources.store import Store
 from hourbook.sources.tables import CATEGORIES, EVENTS, LINKS, STORED_TABLES
 from tests.support import BO, STORED_AT, at, column, event, staged, stored, values, write_folder
@@ -127,7 +127,10 @@ def test_asking_for_categories_again_gives_the_same_ids(spark, data, store_dir):
 
 
 def test_consolidating_keeps_the_oldest_spelling_and_can_be_repeated(spark, folder, store_dir):
-    events = [event("a", categories=["On call", "oncall", "Ön call"]), event("b", categories=["oncall"])]
+    events = [
+        event("a", categories=["On call", "oncall", "Ön call"]),
+        event("b", categories=["oncall"]),
+    ]
     data = folder(**stored(events))
     for _ in range(2):
         consolidate_categories(spark, data, store_dir=store_dir)

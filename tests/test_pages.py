@@ -34,7 +34,7 @@ def test_only_valid_json_with_a_first_status_of_200_is_good(spark, folder):
 
 
 def test_an_entry_of_the_wrong_shape_costs_no_other_entry(spark, folder):
-    entries = [entry("a"), 5, entry("b", categories="text", body=[1]), None, {"id": "c", "start": 1}]
+    entries = [entry("a"), 5, entry("b", categories="x", body=[1]), None, {"id": "c", "start": 1}]
     events = normalize_events(spark, folder(event_pages=[page(1, 0, entries)]))
     assert values(events, "position", "event_id", "reject_reason") == [
         (0, "a", None),

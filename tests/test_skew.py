@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook.jobs import all_jobs
+from hourbook.operators.joins import fits_broadcast, lookup
 from hourbook.operators.ordering import (
     exact_median,
     number_in_groups,
@@ -16,7 +17,6 @@ from hourbook.operators.ordering import (
     running_sums,
     runs_of_equal_values,
 )
-from hourbook.operators.skew import fits_broadcast, lookup
 from hourbook.sources.scratch import materialize
 from tests.support import assert_matches_definition, values
 

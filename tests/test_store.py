@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from hourbook.plans.lookups.search import events_since
 from hourbook.plans.maintenance.storage import jdbc_tables, sql_views, write_tables
 from hourbook.sources import catalog
 from hourbook.sources.files import SharedPath
@@ -57,6 +58,22 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(store):
     ]
 
 
+def test_a_lookup_by_time_opens_only_its_months(spark, store):
+    events = events_since(spark, store.path, since=at("2024-02-20"))
+    assert column(events, "event_id") == ["e3"]
+    assert not any("month=2024-01" in file for file in events.inputFiles())
+
+
+def test_the_folders_that_a_merge_replaced_are_listed_as_unused(store):
+    assert store.unused_folders() == []
+    after = store.commit(
+        Merge(EVENTS, store.read(EVENTS).where("event_id = 'e2'")),
+        Overwrite(CATEGORIES, store.read(CATEGORIES)),
+    )
+    replaced = [*store.folders[CATEGORIES.name].values(), store.folders[EVENTS.name]["2024-02"]]
+    assert after.unused_folders() == replaced
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     broken = store.read(LINKS).withColumn("event_id", F.raise_error(F.lit("made to fail")))
     with pytest.raises(Exception, match="made to fail"):

@@ -34,7 +34,9 @@ def test_the_window_is_whole_days_in_the_mailbox_zone(spark, folder):
 
 def test_a_first_sync_creates_the_tables_and_a_second_changes_nothing(spark, tmp_path, store_dir):
     newer = entry("a", subject="First", lastModifiedDateTime="2025-01-10T00:00:00Z")
-    stale = entry("a", subject="Last", lastModifiedDateTime="2020-01-01", categories=["[PROJECT] P"])
+    stale = entry(
+        "a", subject="Last", lastModifiedDateTime="2020-01-01", categories=["[PROJECT] P"]
+    )
     inputs = {
         "event_pages": [page(1, 0, [newer]), page(2, 0, [stale, entry("b", end="2025-01-01")])],
         "user_pages": directory(ANN),
@@ -42,11 +44,11 @@ def test_a_first_sync_creates_the_tables_and_a_second_changes_nothing(spark, tmp
     for table in INPUT_TABLES:
         land(tmp_path / "landing", table.name, inputs.get(table.name, ()))
 
-    snapshots = []
+    snapshots, tables = [], (*STORED_TABLES, REJECTED_ENTRIES)
     for _ in range(2):
         synced = sync_calendars(spark, str(tmp_path / "landing"), store_dir=store_dir)
         store = Store.open(spark, store_dir)
-        snapshots.append([values(store.read(table)) for table in (*STORED_TABLES, REJECTED_ENTRIES)])
+        snapshots.append([values(store.read(table)) for table in tables])
 
     assert snapshots[0] == snapshots[1]
     assert values(synced, "subject", "created_at", "updated_at", "category_keys") == [
@@ -63,6 +65,7 @@ def test_a_rebuild_keeps_nothing_and_leaves_its_input_alone(spark, folder, store
         event_pages=[page(1, 0, [entry("new", categories=["New", "NEW"])])],
         user_pages=directory(ANN),
     )
-    assert values(rebuild_store(spark, data, store_dir=store_dir)) == [("new", "New", 1, 0, 0, 1, 1)]
+    categories = rebuild_store(spark, data, store_dir=store_dir)
+    assert values(categories) == [("new", "New", 1, 0, 0, 1, 1)]
     assert column(Store.open(spark, store_dir).read(EVENTS), "event_id") == ["new"]
     assert column(Store.open(spark, data).read(EVENTS), "event_id") == ["old"]
