@@ -16,14 +16,20 @@ from hourbook.functions import ColumnOrName, as_column
 Zone = Column | str
 """An IANA zone name, or a column of such names."""
 
-MINUTES_PER_DAY = 24 * 60
-
-# A Monday before any real date, so that offsets from it are never negative.
-_FIRST_DAY = "0001-01-01"
-
 # The zone that the service is asked to answer in, and so that of most times and mailboxes.
 HOME_ZONE = "Europe/Amsterdam"
 
+MINUTES_PER_DAY = 24 * 60
+
+# Inside this module a time is a count of ticks, microseconds since a Monday before any real date.
+# Such counts are never negative, and much cheaper to compute with than timestamps.
+_FIRST_DAY = date.min
+_TICK = "INTERVAL '0.000001' SECOND"
+_MINUTE = 60_000_000
+_HOUR = 60 * _MINUTE
+_DAY = 24 * _HOUR
+_UNIX_EPOCH = (date(1970, 1, 1) - _FIRST_DAY).days * _DAY
+
 
 def as_utc(moment: datetime | date) -> datetime:
     """A parameter as naive UTC. A date means its midnight; a naive time is taken as UTC."""
@@ -48,34 +54,37 @@ def instant(moment: datetime | date) -> Column:
 
 def to_local(utc: ColumnOrName, zone: Zone) -> Column:
     """What clocks in ``zone`` show at a UTC instant."""
-    return _shifted(F.from_utc_timestamp, utc, zone)
+    return _timestamp(_shifted(F.from_utc_timestamp, _ticks(utc), zone))
 
 
 def to_utc(local: ColumnOrName, zone: Zone) -> Column:
     """The UTC instant of a clock time. A skipped or repeated time takes the earlier offset."""
-    return _shifted(F.to_utc_timestamp, local, zone)
+    return _timestamp(_shifted(F.to_utc_timestamp, _ticks(local), zone))
 
 
 def local_date(utc: ColumnOrName, zone: Zone) -> Column:
     """The date in ``zone`` at a UTC instant."""
-    return to_local(utc, zone).cast("date")
+    return _date_at(_ticks(utc), zone)
 
 
 def utc_at(day: ColumnOrName, zone: Zone, hour: int = 0) -> Column:
     """The UTC instant at which clocks in ``zone`` strike ``hour`` on ``day``."""
-    clock = as_column(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {hour:d} HOURS")
-    return to_utc(clock, zone)
+    return _timestamp(_ticks_at(day, zone, hour))
 
 
 def minute_index(moment: ColumnOrName) -> Column:
     """The number of the minute that holds a timestamp, on one continuous scale."""
-    elapsed = as_column(moment) - F.expr(f"TIMESTAMP_NTZ '{_FIRST_DAY}'")
-    return elapsed.cast("interval minute").cast("bigint")
+    return _whole(_ticks(moment), _MINUTE)
 
 
-def minute_start(index: ColumnOrName) -> Column:
-    """The timestamp at which a numbered minute begins; the inverse of :func:`minute_index`."""
-    return F.expr(f"TIMESTAMP_NTZ '{_FIRST_DAY}'") + as_column(index) * F.expr("INTERVAL 1 MINUTE")
+def minute_date(index: ColumnOrName, zone: Zone) -> Column:
+    """The date in ``zone`` on which a numbered minute begins."""
+    return _date_at(as_column(index) * _MINUTE, zone)
+
+
+def minute_at(day: ColumnOrName, zone: Zone, hour: int = 0) -> Column:
+    """The number of the minute in which clocks in ``zone`` strike ``hour`` on ``day``."""
+    return _whole(_ticks_at(day, zone, hour), _MINUTE)
 
 
 def minutes_between(start: ColumnOrName = "start_date", end: ColumnOrName = "end_date") -> Column:
@@ -85,7 +94,7 @@ def minutes_between(start: ColumnOrName = "start_date", end: ColumnOrName = "end
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time that passes, in hours, to the microsecond."""
-    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double") / 3600
+    return (_ticks(end) - _ticks(start)) / _HOUR
 
 
 def overlaps(low: ColumnOrName, high: ColumnOrName) -> Column:
@@ -141,15 +150,40 @@ def workday_date(index: ColumnOrName) -> Column:
     return F.date_add(F.expr(f"DATE '{_FIRST_DAY}'"), days.cast("int"))
 
 
-def _shifted(convert: Callable[[Column, Zone], Column], moment: ColumnOrName, zone: Zone) -> Column:
-    """Applies a zone conversion to a zoneless timestamp, by way of its microseconds.
+def _ticks(moment: ColumnOrName) -> Column:
+    return _whole(as_column(moment) - F.expr(f"TIMESTAMP_NTZ '{_FIRST_DAY}'"), F.expr(_TICK))
+
+
+def _timestamp(ticks: Column) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{_FIRST_DAY}'") + ticks * F.expr(_TICK)
+
 
-    ``convert_timezone`` would do the same, but it parses both zone names again for every row,
-    which is most of its cost. These conversions parse a constant name once.
+def _date_at(ticks: Column, zone: Zone) -> Column:
+    days = _whole(_shifted(F.from_utc_timestamp, ticks, zone), _DAY)
+    return F.date_add(F.expr(f"DATE '{_FIRST_DAY}'"), days.cast("int"))
+
+
+def _ticks_at(day: ColumnOrName, zone: Zone, hour: int) -> Column:
+    clock = F.datediff(day, F.expr(f"DATE '{_FIRST_DAY}'")) * _DAY + hour * _HOUR
+    return _shifted(F.to_utc_timestamp, clock, zone)
+
+
+def _shifted(convert: Callable[[Column, Zone], Column], ticks: Column, zone: Zone) -> Column:
+    """Converts to or from a zone.
+
+    Most of the cost lies in parsing the zone's name. These conversions do that once for a constant
+    name, whereas ``convert_timezone`` does it twice for every row.
     """
-    epoch, tick = F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND")
-    zoned = F.timestamp_micros(F.call_function("div", as_column(moment) - epoch, tick))
-    converted = convert(zoned, zone)
-    if isinstance(zone, Column):
-        converted = F.when(zone == HOME_ZONE, convert(zoned, HOME_ZONE)).otherwise(converted)
-    return epoch + F.unix_micros(converted) * tick
+
+    def converted(name: Zone) -> Column:
+        return F.unix_micros(convert(F.timestamp_micros(ticks - _UNIX_EPOCH), name)) + _UNIX_EPOCH
+
+    if isinstance(zone, str):
+        return converted(zone)
+    at_home = F.when(zone == HOME_ZONE, converted(HOME_ZONE))
+    return at_home.when(zone == "UTC", ticks).otherwise(converted(zone))
+
+
+def _whole(amount: Column, unit: Column | int) -> Column:
+    """How many whole units the amount holds."""
+    return F.call_function("div", amount, F.lit(unit))

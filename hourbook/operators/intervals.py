@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.aggregates import earlier_rows, sum_if
-from hourbook.functions.times import Zone, local_date, minute_index, minute_start, utc_at
+from hourbook.functions.aggregates import earlier_rows, sum_if, sums
+from hourbook.functions.times import Zone, minute_at, minute_date, minute_index
 from hourbook.operators.joins import lookup
 from hourbook.operators.ordering import running_sums
 from hourbook.sources.scratch import materialize
@@ -26,18 +26,13 @@ def day_pieces(events: DataFrame, zone: Zone) -> DataFrame:
     """
     spans = (
         events.withColumns({"_start": minute_index("start_date"), "_end": minute_index("end_date")})
-        .where("_end > _start")
-        .withColumns(
-            {
-                "_first_day": local_date(minute_start("_start"), zone),
-                "_last_day": local_date(minute_start(F.col("_end") - 1), zone),
-            }
-        )
+        .withColumn("_first_day", minute_date("_start", zone))
+        .withColumn("_last_day", minute_date(F.col("_end") - 1, zone))
     )
     day = F.col("local_date")
 
     def midnight(of: Column) -> Column:
-        return F.least(F.greatest(minute_index(utc_at(of, zone)), "_start"), "_end")
+        return F.least(F.greatest(minute_at(of, zone), "_start"), "_end")
 
     begins = F.when(day > F.col("_first_day"), midnight(day)).otherwise(F.col("_start"))
     ends = F.when(day < F.col("_last_day"), midnight(F.date_add(day, 1))).otherwise(F.col("_end"))
@@ -51,31 +46,12 @@ def day_pieces(events: DataFrame, zone: Zone) -> DataFrame:
     )
 
 
-def load_segments(pieces: DataFrame) -> DataFrame:
-    """Cuts each mailbox's day wherever an event starts or ends.
-
-    A segment begins at ``minute``, is ``length`` minutes long and has ``running`` events. A day
-    has at most one segment per minute, however many events it holds.
-    """
-    in_order = Window.partitionBy(*MAILBOX_DAY).orderBy("minute")
-    return (
-        _edges(pieces)
-        .groupBy(*MAILBOX_DAY, "minute")
-        .agg(F.sum("step").alias("step"))
-        .select(
-            *MAILBOX_DAY,
-            "minute",
-            F.sum("step").over(in_order).alias("running"),
-            F.coalesce(F.lead("minute").over(in_order) - F.col("minute"), F.lit(0)).alias("length"),
-        )
-    )
-
-
 def busy_days(pieces: DataFrame) -> DataFrame:
     """Per mailbox and day: minutes with and without overlaps, peak load and the longest block."""
     in_order = Window.partitionBy(*MAILBOX_DAY).orderBy("minute")
+    steps = _edges(pieces).groupBy(*MAILBOX_DAY, "minute").agg(*sums("step"))
     blocks = (
-        load_segments(pieces)
+        _segments(steps)
         .withColumn("block", F.count_if(F.col("running") == 0).over(in_order))
         .where("running > 0")
         .groupBy(*MAILBOX_DAY, "block")
@@ -93,30 +69,30 @@ def busy_days(pieces: DataFrame) -> DataFrame:
     )
 
 
-def fair_shares(pieces: DataFrame, claims: DataFrame, by: Sequence[str]) -> DataFrame:
+def fair_shares(claims: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shares each minute equally among the pieces that run in it, and totals the shares.
 
-    ``claims`` are the same pieces, repeated for each value of ``by`` with the ``weight`` that it
-    has in them. Returns ``booked_minutes`` and ``shared_minutes`` per mailbox and ``by``.
+    ``claims`` repeats each piece for its values of ``by``, with ``weight``s that add up to 1.
+    Returns ``booked_minutes`` and ``shared_minutes`` per mailbox and ``by``.
     """
-    # A meter that runs at 1/n of the clock's speed while n pieces overlap. A piece's share is
-    # the reading at its end minus the reading at its start.
-    earlier = earlier_rows(MAILBOX_DAY, "minute")
-    reading = F.coalesce(F.sum(F.try_divide("length", "running")).over(earlier), F.lit(0.0))
-    meter = load_segments(pieces).select(*MAILBOX_DAY, "minute", reading.alias("reading"))
-    return (
+    moment = [*MAILBOX_DAY, "minute"]
+    edges = materialize(
         _edges(claims)
-        .groupBy(*MAILBOX_DAY, "minute", *by)
+        .groupBy(*moment, *by)
         .agg(
-            F.sum(F.expr("-step * weight")).alias("weight"),
-            sum_if(F.col("step") > 0, "minutes").alias("booked"),
+            F.expr("sum(step * weight) AS weight"),
+            sum_if(F.col("step") > 0, "minutes").alias("booked_minutes"),
         )
-        .join(meter, [*MAILBOX_DAY, "minute"])
+    )
+    steps = edges.groupBy(*moment).agg(F.expr("round(sum(weight)) AS step"))
+    # A meter that runs at 1/n of the clock's speed while n pieces overlap. A piece's share is
+    # the reading at its end minus the reading at its start.
+    reading = F.sum(F.try_divide("length", "running")).over(earlier_rows(MAILBOX_DAY, "minute"))
+    meter = _segments(steps).select(*moment, F.coalesce(reading, F.lit(0.0)).alias("reading"))
+    return (
+        edges.join(meter, moment)
         .groupBy("user_email", *by)
-        .agg(
-            F.sum("booked").alias("booked_minutes"),
-            F.sum(F.expr("weight * reading")).alias("shared_minutes"),
-        )
+        .agg(*sums("booked_minutes"), F.expr("-sum(weight * reading) AS shared_minutes"))
     )
 
 
@@ -179,3 +155,14 @@ def free_stretches(hours: DataFrame, busy: DataFrame, shortest_minutes: int) ->
 def _edges(pieces: DataFrame) -> DataFrame:
     """Each piece twice: with ``step`` 1 at its first ``minute``, and -1 at its end."""
     return pieces.selectExpr("*", "stack(2, first_minute, 1, end_minute, -1) AS (minute, step)")
+
+
+def _segments(steps: DataFrame) -> DataFrame:
+    """Cuts each mailbox's day wherever events start or end, given the net ``step`` there.
+
+    A segment begins at ``minute``, is ``length`` minutes long and has ``running`` events. A day
+    has at most one segment per minute, however many events it holds.
+    """
+    in_order = Window.partitionBy(*MAILBOX_DAY).orderBy("minute")
+    length = F.lead("minute").over(in_order) - F.col("minute")
+    return steps.withColumns({"running": F.sum("step").over(in_order), "length": length})

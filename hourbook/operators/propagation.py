@@ -10,6 +10,7 @@ from math import sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.functions.aggregates import sum_if
 from hourbook.functions.fingerprints import fingerprint
 from hourbook.operators.joins import Salted
 from hourbook.sources.scratch import materialize
@@ -17,7 +18,9 @@ from hourbook.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _PASSES_PER_CHECK = 3
-_SMALLEST_PRESENCE = 1 / 32
+_CROWD = 32
+# A few mailboxes on the border between teams may never settle.
+_UNDECIDED_SHARE = 0.001
 
 
 def page_rank(seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -100,20 +103,23 @@ def propagate_labels(seats: DataFrame, most_passes: int) -> DataFrame:
 
     A meeting's weight is shared among the other attendees, so small meetings count most. A mailbox
     speaks more softly the more meetings it has, so that one which sits in on everybody's does not
-    pull them into a single team. A label is heard in a meeting once it holds a real part of it.
+    pull them into a single team. In a crowd, a label is only heard if it holds a real part of it.
     """
     seats = seats.withColumn("tie", F.expr("meetings / (attendees - 1)"))
     speakers = Salted(seats, "user_email", spread_by="roster")
     listeners = Salted(seats, "roster", spread_by="user_email")
+    # Outside crowds a mailbox is sure to hear itself, which must not count.
+    echo = sum_if(F.col("attendees") <= _CROWD, "tie")
     members = materialize(
         seats.groupBy("user_email")
-        .agg(F.expr("1 / sqrt(sum(meetings)) AS voice"), F.sum("tie").alias("ties"))
+        .agg(F.expr("1 / sqrt(sum(meetings)) AS voice"), echo.alias("echo"))
         .withColumns({"label": F.col("user_email"), "moved_in": F.lit(-1)})
     )
+    undecided = _UNDECIDED_SHARE * members.count()
     for number in range(most_passes):
         # Labels may only fall in one pass and only rise in the next, so that no two swap forever.
         members = materialize(_listen(members, speakers, listeners, number))
-        if number % 2 and members.where(F.col("moved_in") >= number - 1).isEmpty():
+        if number % 2 and members.where(F.col("moved_in") >= number - 1).count() <= undecided:
             break
     else:
         log.warning("Some mailboxes were still changing teams after %d passes", most_passes)
@@ -125,17 +131,17 @@ def _listen(members: DataFrame, speakers: Salted, listeners: Salted, number: int
         speakers.join(members)
         .groupBy("roster", "label")
         .agg(F.sum("voice").alias("volume"), F.expr("count(*) / max(attendees) AS presence"))
-        .where(F.col("presence") >= _SMALLEST_PRESENCE)
+        .where(F.col("presence") >= 1 / _CROWD)
     )
     heard = listeners.join(said).selectExpr("user_email", "label", "tie * volume AS support")
-    own_echo = members.withColumn("support", F.expr("-ties * voice"))
+    own_echo = members.withColumn("support", F.expr("-echo * voice"))
     # Support is rounded so that the order of a sum cannot decide a tie.
     ballots = (
         own_echo.unionByName(heard, allowMissingColumns=True)
         .groupBy("user_email", "label")
         .agg(
             F.expr("round(sum(support), 9) AS support"),
-            *(F.max(name).alias(name) for name in ("voice", "ties", "moved_in")),
+            *(F.max(name).alias(name) for name in ("voice", "echo", "moved_in")),
         )
     )
     moves = f"favourite {'>' if number % 2 else '<'} label"
@@ -144,12 +150,12 @@ def _listen(members: DataFrame, speakers: Salted, listeners: Salted, number: int
         .agg(
             F.expr("min_by(label, struct(-support, voice IS NULL, label)) AS favourite"),
             F.expr("max_by(label, voice) AS label"),
-            *(F.max(name).alias(name) for name in ("voice", "ties", "moved_in")),
+            *(F.max(name).alias(name) for name in ("voice", "echo", "moved_in")),
         )
         .selectExpr(
             "user_email",
             "voice",
-            "ties",
+            "echo",
             f"IF({moves}, favourite, label) AS label",
             f"IF({moves}, {number}, moved_in) AS moved_in",
         )

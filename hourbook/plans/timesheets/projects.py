@@ -57,14 +57,10 @@ def allocated_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     equally among its projects.
     """
     calendar = Store.open(spark, data_dir).calendar()
-    events, projects = active(calendar.events), project_links(calendar)
-    weighted = projects.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("event_id")))
-    shares = fair_shares(
-        day_pieces(events.join(projects, "event_id", "left_semi"), "UTC"),
-        day_pieces(events.join(weighted, "event_id"), "UTC"),
-        by=["project_name"],
-    )
-    return shares.selectExpr(
+    weight = 1 / F.count("*").over(Window.partitionBy("event_id"))
+    claims = active(calendar.events).join(project_links(calendar), "event_id")
+    pieces = day_pieces(claims.withColumn("weight", weight), "UTC")
+    return fair_shares(pieces, by=["project_name"]).selectExpr(
         "user_email", "project_name", "booked_minutes", "shared_minutes / 60 AS allocated_hours"
     )
 

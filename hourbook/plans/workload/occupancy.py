@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.aggregates import sum_if
-from hourbook.functions.times import is_workday, local_date, minute_index, utc_at, week_start
+from hourbook.functions.times import is_workday, local_date, minute_at, utc_at, week_start
 from hourbook.operators.intervals import busy_days, clashing_events, day_pieces, free_stretches
 from hourbook.operators.joins import lookup
 from hourbook.operators.lookups import active
@@ -45,15 +45,20 @@ def free_slots(
     closing_hour: int = CLOSING_HOUR,
 ) -> DataFrame:
     """Each listed mailbox's free stretches within its local office hours on the coming days."""
+    _check_office_hours(opening_hour, closing_hour)
     inputs = Store.open(spark, data_dir)
     period = SyncDays.between(today, today + timedelta(days=days - 1))
     zone = F.col("zone_name")
+    office_hours = {
+        "opens": utc_at("local_date", zone, opening_hour),
+        "closes": utc_at("local_date", zone, closing_hour),
+    }
 
     def office_days(rows: DataFrame) -> DataFrame:
         """Each row once per working day from its ``first_day`` to its ``last_day``."""
         each_day = F.expr("explode(IF(first_day <= last_day, sequence(first_day, last_day), NULL))")
         workdays = rows.withColumn("local_date", each_day).where(is_workday("local_date"))
-        return _with_office_hours(workdays, opening_hour, closing_hour)
+        return workdays.withColumns(office_hours)
 
     mailboxes = listed_mailboxes(inputs)
     hours = office_days(
@@ -90,15 +95,17 @@ def after_hours_load(
     closing_hour: int = CLOSING_HOUR,
 ) -> DataFrame:
     """Booked minutes per mailbox and week: in office hours, outside them, and at the weekend."""
+    _check_office_hours(opening_hour, closing_hour)
     inputs = Store.open(spark, data_dir)
     events = with_mailbox_zone(active(inputs.read(EVENTS)), inputs, spread_by="event_id")
-    pieces = _with_office_hours(day_pieces(events, F.col("zone_name")), opening_hour, closing_hour)
-    arrives = F.greatest("first_minute", minute_index("opens"))
-    leaves = F.least("end_minute", minute_index("closes"))
+    zone = F.col("zone_name")
+    arrives = F.greatest("first_minute", minute_at("local_date", zone, opening_hour))
+    leaves = F.least("end_minute", minute_at("local_date", zone, closing_hour))
     workday = is_workday("local_date")
     outside = F.expr("off_hours_minutes + weekend_minutes")
     return (
-        pieces.withColumn("inside", F.greatest(leaves - arrives, F.lit(0)))
+        day_pieces(events, zone)
+        .withColumn("inside", F.greatest(leaves - arrives, F.lit(0)))
         .groupBy("user_email", week_start("local_date").alias("week_start"))
         .agg(
             sum_if(workday, "inside").alias("office_minutes"),
@@ -109,14 +116,6 @@ def after_hours_load(
     )
 
 
-def _with_office_hours(days: DataFrame, opening_hour: int, closing_hour: int) -> DataFrame:
-    """Adds when the office ``opens`` and ``closes``, in UTC, on each ``local_date``."""
+def _check_office_hours(opening_hour: int, closing_hour: int) -> None:
     if not 0 <= opening_hour < closing_hour <= 24:
         raise ValueError("Office hours must open and then close within one day")
-    zone = F.col("zone_name")
-    return days.withColumns(
-        {
-            "opens": utc_at("local_date", zone, opening_hour),
-            "closes": utc_at("local_date", zone, closing_hour),
-        }
-    )

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -17,8 +18,8 @@ def literal_rows(
 ) -> DataFrame:
     """A few given rows. Unlike ``createDataFrame``, it needs no Python on the executors."""
     text = json.dumps([dict(zip(columns, row)) for row in rows])
-    arguments = {"text": text, "type": f"array<struct<{ddl(columns)}>>"}
-    return spark.sql("SELECT inline(from_json(:text, :type))", args=arguments)
+    parsed = F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 @dataclass(frozen=True, eq=False)

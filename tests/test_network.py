@@ -108,6 +108,13 @@ def test_teams_are_found_despite_a_hub_an_all_hands_and_stray_meetings(spark, fo
     assert partition(members) == [[f"m{n:03d}" for n in team] for team in (*teams, range(19, 24))]
 
 
+def test_a_mailbox_torn_between_two_teams_settles(spark, folder, caplog):
+    teams, torn, crowd = [[1, 2, 3], [4, 5, 6]] * 5, [[3, 7], [4, 7]], [list(range(1, 200))]
+    found = meeting_communities(spark, folder(**meetings(teams + torn + crowd)), most_passes=10)
+    assert found.where("user_email = 'm007'").first().team_size == 4
+    assert "still changing" not in caplog.text
+
+
 def test_teams_in_the_sample_are_far_tighter_than_chance(spark, sample_dir):
     team_of = dict(values(meeting_communities(spark, sample_dir), "user_email", "team_id"))
     inside, volume = 0, defaultdict(int)

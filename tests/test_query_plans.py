@@ -5,7 +5,8 @@ import re
 import pytest
 
 from hourbook.jobs import all_jobs
-from tests.support import session_settings
+from hourbook.sources.tables import LINKS
+from tests.support import event, land, session_settings, stored
 
 
 @pytest.fixture
@@ -60,3 +61,21 @@ def test_payloads_are_parsed_once_for_their_entries(plan_of):
 
 def test_the_next_events_are_cut_off_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("upcoming_events"))
+
+
+def test_adaptive_execution_splits_a_hot_category_in_plain_sql(spark, folder):
+    events = [event(f"e{n}", categories=["Hot" if n % 10 else f"c{n}"]) for n in range(20_000)]
+    tables = stored(events)
+    links = tables.pop(LINKS.name)
+    data = folder(**tables)
+    for part in range(4):
+        land(data, LINKS.name, links[part::4])
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30k",
+    }
+    with session_settings(spark, scaled_down):
+        result = all_jobs()["sql_views"](spark, data)
+        assert result.collect()[0].events == len(events)
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
