@@ -11,7 +11,7 @@ from hourbook.operators.timesheets import PROJECT_DAYS
 from hourbook.operators.versions import REJECTED_STAGED, screen, staged_versions
 from hourbook.plans.defaults import REPORT_ZONE
 from hourbook.sources.scratch import materialize
-from hourbook.sources.store import Change, Merge, Store
+from hourbook.sources.store import Merge, Store
 from hourbook.sources.tables import DELETION_NOTICES, EVENTS, STAGED_EVENTS, STORED_TABLES, Table
 from hourbook.streaming.ledger import ledger_table, merge_in_order
 from hourbook.streaming.runner import CATCH_UP, Pace, mirror_stream, run_stream
@@ -56,10 +56,10 @@ def stream_apply_changes(
     go to ``rejected_staged_events``.
     """
 
-    def step(staged: DataFrame, current: Store) -> list[Change]:
+    def step(staged: DataFrame, current: Store) -> Store:
         batch = screen(staged_versions(staged))
         merged = merge_in_order(current, STAGED_ARRIVALS, batch.winners)
-        return [*merged.changes, Merge(REJECTED_STAGED, batch.rejects)]
+        return current.commit(*merged.changes, Merge(REJECTED_STAGED, batch.rejects))
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(*STORED_TABLES)
@@ -79,24 +79,26 @@ def stream_timesheet(
     """As :func:`stream_apply_changes`, and keeps hours per mailbox, day and project current.
 
     Each batch takes back the time of the events it replaces and adds that of their new versions,
-    in the same revision as the events themselves. Returns the timesheet when it ends.
+    in the same revision as the events themselves. The timesheet is computed in full at the start,
+    and whenever another job has changed the events. It is returned when the stream ends.
     """
     table = PROJECT_DAYS.table(zone)
 
-    def step(staged: DataFrame, current: Store) -> list[Change]:
+    def step(staged: DataFrame, current: Store) -> Store:
+        current = PROJECT_DAYS.publish(current, zone)
         batch = screen(staged_versions(staged))
         merged = merge_in_order(current, STAGED_ARRIVALS, batch.winners)
         corrections = PROJECT_DAYS.corrections(current, merged.news, zone)
-        return [
+        return current.commit(
             *merged.changes,
             Merge(REJECTED_STAGED, batch.rejects),
             PROJECT_DAYS.change(corrections, zone),
-        ]
+        )
 
     inputs = Store.open(spark, data_dir)
-    store = PROJECT_DAYS.publish(inputs.continued_in(store_dir).create(*STORED_TABLES), zone)
+    store = inputs.continued_in(store_dir).create(*STORED_TABLES)
     source = inputs.landing.stream(STAGED_EVENTS, pace.files_per_batch)
-    store = run_stream(table.name, source, store, step, pace)
+    store = PROJECT_DAYS.publish(run_stream(table.name, source, store, step, pace), zone)
     return store.read(table).select(PROJECT_DAYS.report_columns)
 
 
@@ -143,7 +145,7 @@ def stream_change_log(
     works out the trail again for the ids that it touches.
     """
 
-    def step(edits: DataFrame, current: Store) -> list[Change]:
+    def step(edits: DataFrame, current: Store) -> Store:
         edits = materialize(edits.distinct())
         touched = edits.select("event_id").distinct()
         earlier = lookup(
@@ -154,7 +156,8 @@ def stream_change_log(
         versions = trail.withColumnsRenamed(
             {"run_no": "version_no", "run_length": "arrivals", "next_run_at": "replaced_by"}
         )
-        return [Merge(EDIT_HISTORY, edits), Merge(CHANGE_LOG, materialize(versions))]
+        # More edits never mean fewer versions, so an upsert leaves none of the old ones behind.
+        return current.commit(Merge(EDIT_HISTORY, edits), Merge(CHANGE_LOG, materialize(versions)))
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(EDIT_HISTORY, CHANGE_LOG)

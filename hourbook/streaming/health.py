@@ -13,7 +13,7 @@ from hourbook.sources.pages import (
     spread_pages,
 )
 from hourbook.sources.scratch import materialize
-from hourbook.sources.store import Change, Merge, Store
+from hourbook.sources.store import Merge, Store
 from hourbook.sources.tables import EVENT_PAGES, Table
 from hourbook.streaming.runner import CATCH_UP, Pace, mirror_stream, run_stream
 
@@ -89,7 +89,7 @@ def stream_failure_alerts(
     kept, and each batch works out the alerts again for the mailboxes that it touches.
     """
 
-    def step(pages: DataFrame, current: Store) -> list[Change]:
+    def step(pages: DataFrame, current: Store) -> Store:
         landed = materialize(fetches(spread_pages(pages)).select(*FETCH_HISTORY.columns))
         touched = landed.select("user_email").distinct()
         earlier = current.read(FETCH_HISTORY).join(touched, "user_email", "left_semi")
@@ -102,10 +102,10 @@ def stream_failure_alerts(
                 F.bool_or("landed").alias("landed"),
             )
         )
-        return [
+        return current.commit(
             Merge(FETCH_HISTORY, history.where("landed")),
             Merge(FAILURE_ALERTS, _failure_streaks(history), removing=touched),
-        ]
+        )
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(FETCH_HISTORY, FAILURE_ALERTS)

@@ -1,17 +1,17 @@
 """Running a stream into a store."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.sources.scratch import materialize, short_lived_tables
-from hourbook.sources.store import Change, Merge, Store
+from hourbook.sources.store import Merge, Store
 from hourbook.sources.tables import Table
 
-Step = Callable[[DataFrame, Store], Sequence[Change]]
-"""Turns a micro-batch into changes to the current tables. Repeating a batch must change nothing."""
+Step = Callable[[DataFrame, Store], Store]
+"""Commits a micro-batch to the current tables. Repeating a batch must change nothing."""
 
 DEFAULT_INTERVAL_MINUTES = 15
 
@@ -41,7 +41,7 @@ CATCH_UP = Pace(interval_minutes=None)
 
 
 def run_stream(name: str, source: DataFrame, store: Store, step: Step, pace: Pace) -> Store:
-    """Commits one revision per micro-batch until the stream ends; returns the last revision.
+    """Runs the step on each micro-batch until the stream ends; returns the last revision.
 
     The checkpoint lies in the store, so a stream of the same name resumes where it stopped. Spark
     may then deliver the last batch again, which a :data:`Step` makes harmless.
@@ -49,8 +49,7 @@ def run_stream(name: str, source: DataFrame, store: Store, step: Step, pace: Pac
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with short_lived_tables(store.spark):
-            current = store.continued_in(store.path)
-            current.commit(*step(batch, current))
+            step(batch, store.continued_in(store.path))
 
     writer = (
         source.writeStream.outputMode("update")
@@ -73,7 +72,7 @@ def mirror_stream(updates: DataFrame, store: Store, table: Table, pace: Pace) ->
         table.name,
         updates,
         store.create(table),
-        lambda batch, _current: [Merge(table, materialize(batch))],
+        lambda batch, current: current.commit(Merge(table, materialize(batch))),
         pace,
     )
 

@@ -10,7 +10,7 @@ from hourbook.operators.categories import keys_as_text, list_all, list_for
 from hourbook.operators.sync_windows import RADIUS_DAYS, SyncDays
 from hourbook.operators.versions import REJECTED_ENTRIES, page_versions, screen
 from hourbook.sources.pages import FETCH_KEY, failed_fetches, spread_pages, without_fetches
-from hourbook.sources.store import Change, Merge, Store
+from hourbook.sources.store import Merge, Store
 from hourbook.sources.tables import EVENT_PAGES, STORED_TABLES, Table
 from hourbook.streaming.ledger import ledger_table, merge_in_order
 from hourbook.streaming.runner import CATCH_UP, DEFAULT_INTERVAL_MINUTES, Pace, run_stream
@@ -92,17 +92,17 @@ def backfill_sync(
 
 
 def _follow_pages(inputs: Store, store: Store, ledger: Table, days: SyncDays, pace: Pace) -> Store:
-    def step(landed: DataFrame, current: Store) -> list[Change]:
+    def step(landed: DataFrame, current: Store) -> Store:
         pages = spread_pages(landed)
         # Failures are remembered, because a good page of a failed fetch may land again on its own.
         failed = failed_fetches(pages)
         usable = without_fetches(pages, failed.union(current.read_or_empty(FAILED_FETCHES)))
         batch = screen(page_versions(usable, inputs, days))
-        return [
+        return current.commit(
             *merge_in_order(current, ledger, batch.winners).changes,
             Merge(REJECTED_ENTRIES, batch.rejects),
             Merge(FAILED_FETCHES, failed),
-        ]
+        )
 
     source = inputs.landing.stream(EVENT_PAGES, pace.files_per_batch)
     return run_stream(ledger.name, source, store.create(*STORED_TABLES, ledger), step, pace)

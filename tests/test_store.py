@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourbook.plans.lookups.search import events_since
@@ -43,6 +44,18 @@ def test_tables_survive_being_copied_to_a_database_twice(spark, awkward_dir):
     assert_same_tables(Database(url).read(spark), Store.open(spark, awkward_dir).calendar())
 
 
+def test_a_database_copy_is_made_again_if_rows_arrived_twice(spark, store, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, ["append"]
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if repeats:
+            write(writer, url, table, repeats.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    assert values(jdbc_tables(spark, store.path), "events", "links") == [(3, 3)]
+
+
 def test_a_merge_rewrites_only_the_months_that_it_touches(store):
     moved = store.read(EVENTS).where("event_id = 'e1'")
     moved = moved.withColumn("start_date", F.expr("start_date + INTERVAL 31 DAYS"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourbook.jobs import all_jobs
+from hourbook.plans.maintenance.deletions import mark_events_deleted
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENTS
 from hourbook.streaming.edits import stream_apply_changes, stream_timesheet
@@ -84,6 +85,18 @@ def test_a_crash_around_a_commit_loses_and_repeats_nothing(
     assert column(stream_timesheet(spark, data, store_dir=store_dir), "total_minutes") == [60, 60]
 
 
+def test_the_timesheet_takes_in_what_another_job_changed(spark, folder, store_dir):
+    project = ["[PROJECT] A"]
+    data = folder(
+        staged_events=[staged(1, "a", categories=project)],
+        deletion_notices=[{"event_id": "a", "noticed_at": at("2025-01-21")}],
+    )
+    stream_timesheet(spark, data, store_dir=store_dir)
+    mark_events_deleted(spark, data, store_dir=store_dir)
+    land(data, "staged_events", [staged(2, "b", end="2025-01-15 09:30", categories=project)])
+    assert column(stream_timesheet(spark, data, store_dir=store_dir), "total_minutes") == [30]
+
+
 def test_a_late_version_backdates_a_new_event_but_does_not_replace_it(spark, folder, store_dir):
     data = folder(staged_events=[staged(5, "a", subject="Newer")])
     stream_apply_changes(spark, data, store_dir=store_dir)
