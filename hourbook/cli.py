@@ -2,28 +2,48 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from hourbook.functions.times import as_utc, parse_day
 from hourbook.jobs import Job, all_jobs
 from hourbook.operators.lookups import EventRequest
 from hourbook.operators.sync_windows import RADIUS_DAYS
 from hourbook.session import build_session
+from hourbook.sources.tables import MissingTableError
 from hourbook.streaming.runner import DEFAULT_INTERVAL_MINUTES, Pace
 
+# Quotes are doubled and spaces kept, as spreadsheets expect.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 _READERS = {
     str: {},
     str | None: {},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
-    date: {"type": parse_day, "metavar": "YYYY-MM-DD"},
-    date | str: {"type": parse_day, "metavar": "YYYY-MM-DD"},
-    Sequence[date]: {"type": parse_day, "metavar": "YYYY-MM-DD", "nargs": "+"},
+    date: {"type": _day, "metavar": "YYYY-MM-DD"},
+    date | str: {"type": _day, "metavar": "YYYY-MM-DD"},
+    Sequence[date]: {"type": _day, "metavar": "YYYY-MM-DD", "nargs": "+"},
     datetime: {"type": datetime.fromisoformat, "metavar": "UTC_TIME"},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "UTC_TIME"},
 }
@@ -31,12 +51,16 @@ _READERS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Runs one job, then writes its result to ``--output`` or shows its first rows."""
-    args = build_parser(as_utc(datetime.now(timezone.utc))).parse_args(argv)
+    parser = build_parser(as_utc(datetime.now(timezone.utc)))
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hourbook").setLevel(args.log_level)
-    result = args.job(build_session(args.master), args.data_dir, **job_arguments(args))
+    try:
+        result = args.job(build_session(args.master), args.data_dir, **job_arguments(args))
+    except (ValueError, MissingTableError) as refusal:
+        parser.error(str(refusal))
     if args.output:
-        result.write.format(args.format).option("header", True).save(args.output)
+        _save(result, args.output, args.format)
     else:
         result.show(args.rows, truncate=60)
 
@@ -83,6 +107,14 @@ def job_arguments(args: Namespace) -> dict[str, Any]:
     return {parameter.name: value(parameter.name) for parameter in _keywords(args.job)}
 
 
+def _save(result: DataFrame, folder: str, file_format: str) -> None:
+    if file_format != "csv":
+        result.write.save(folder, file_format)
+        return
+    lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+    result.withColumns(lists).write.csv(folder, **_CSV)
+
+
 def _keywords(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
@@ -93,6 +125,8 @@ def _add_options(
 ) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     match parameter.name:
+        case "store_dir":
+            command.add_argument(flag, required=True, help="the store to change; it may be new")
         case "pace":
             command.add_argument("--once", action="store_true", help="stop when caught up")
             command.add_argument("--interval-minutes", type=float, default=DEFAULT_INTERVAL_MINUTES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
-from hourbook.operators.joins import lookup, of_events
+from hourbook.operators.joins import lookup, measured, of_events
 from hourbook.operators.ordering import number_rows
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge
@@ -39,28 +39,27 @@ class Relinking:
     def changes(self) -> list[Merge]:
         """The changes to the category and link tables. Kept links are not touched."""
         added = self.links.where("action = 'added'")
-        removed = self.links.where("action = 'removed'").select(*LINKS.key)
+        removed = self.links.where("action = 'removed'").select(*LINKS.key, LINKS.month_of)
         return [Merge(CATEGORIES, self.new_categories), Merge(LINKS, added, removing=removed)]
 
 
 @dataclass(frozen=True)
 class BatchMerge:
-    """The effect of a batch on the three stored tables."""
+    """The effect of a batch: the stored events that it ``replaced``, its own, and their links."""
 
-    stored: Calendar
-    ids: DataFrame
+    replaced: DataFrame
     events: DataFrame
     relinking: Relinking
 
     def changes(self) -> list[Merge]:
-        """The changes to commit."""
-        return [Merge(EVENTS, self.events, removing=self.ids), *self.relinking.changes()]
+        """The changes to the three stored tables."""
+        leaving = self.replaced.select("event_id", EVENTS.month_of)
+        return [Merge(EVENTS, self.events, removing=leaving), *self.relinking.changes()]
 
     def before(self) -> Calendar:
         """Only the batch's events and their links, as they were stored."""
-        events = of_events(self.stored.events, self.ids)
         links = self.relinking.links.where("action <> 'added'")
-        return Calendar(events, self.stored.categories, links)
+        return Calendar(self.replaced, self.relinking.categories, links)
 
     def after(self) -> Calendar:
         """Only the batch's events and their links, as they will be stored."""
@@ -69,18 +68,23 @@ class BatchMerge:
 
 
 def merge_batch(calendar: Calendar, winners: DataFrame) -> BatchMerge:
-    """Each winner replaces or adds its event and that event's categories. Other rows stay."""
-    return BatchMerge(
-        stored=calendar,
-        ids=winners.select("event_id"),
-        events=upserted_events(calendar.events, winners),
-        relinking=relink(calendar.categories, calendar.links, winners),
+    """Each winner replaces or adds its event and that event's categories. Other rows stay.
+
+    All of a stored event is overwritten, nulls included, except the time it was created.
+    """
+    replaced = replaced_events(calendar.events, winners)
+    first_stored = replaced.selectExpr("event_id", "created_at AS first_stored_at")
+    events = (
+        winners.join(first_stored, "event_id", "left")
+        .withColumn("created_at", F.coalesce("first_stored_at", "created_at"))
+        .select(*EVENTS.columns)
     )
+    return BatchMerge(replaced, events, relink(calendar.categories, calendar.links, winners))
 
 
-def upserted_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners as rows of the event table: all is theirs, but a known id's ``created_at``."""
-    return beside_stored(stored, winners).select(*EVENTS.columns)
+def replaced_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored events that have a winner. Their texts are left out, so as not to be read."""
+    return measured(of_events(stored.drop("subject", "description"), winners))
 
 
 def beside_stored(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.sources.files import SharedPath
-from hourbook.sources.tables import ZONE_XML, Table
+from hourbook.sources.tables import ZONE_XML, MissingTableError, Table
 
 # Payloads are text inside a JSON line. A line that is itself broken means a damaged file, and to
 # skip it could make a fetch with a failed page look complete.
@@ -51,7 +51,7 @@ class Landing:
     def _required_format(self, table: Table) -> str:
         kind = self.format_of(table)
         if kind is None:
-            raise LookupError(f"There is no table {table.name} in {self.path}")
+            raise MissingTableError(f"There is no table {table.name} in {self.path}")
         return kind
 
 

@@ -28,6 +28,7 @@ from hourbook.sources.tables import (
     LINKS,
     STORED_TABLES,
     Calendar,
+    MissingTableError,
     Table,
     literal_rows,
 )
@@ -53,7 +54,8 @@ class Merge:
     """Takes rows out of a table and puts ``rows`` in.
 
     A stored row goes if it equals a row of ``removing`` in all of that frame's columns, nulls
-    included. The default is the keys of ``rows``, which makes the merge an upsert.
+    included. The default is the keys of ``rows``, which makes the merge an upsert. If ``removing``
+    has the table's month column, the table need not be searched for the months to rewrite.
     """
 
     table: Table
@@ -68,7 +70,9 @@ class Merge:
     def touched_months(self, stored: DataFrame) -> set[str]:
         """The months that lose or gain a row. A row that moves touches two."""
         column = self.table.month_of
-        moments = self._matched(stored, "left_semi").select(column).union(self.rows.select(column))
+        is_located = self.removing is not None and column in self.removing.columns
+        leaving = self.removing if is_located else self._matched(stored, "left_semi")
+        moments = leaving.select(column).union(self.rows.select(column))
         return {month for (month,) in moments.select(month_label(column)).distinct().collect()}
 
     def _matched(self, stored: DataFrame, how: str) -> DataFrame:
@@ -129,7 +133,7 @@ class Store:
             return self.landing.read(table)
         folders = self.folders[table.name]
         if folders is None:
-            raise LookupError(f"Table {table.name} was dropped from {self.path}")
+            raise MissingTableError(f"Table {table.name} was dropped from {self.path}")
         first, last = (as_utc(bound).isoformat()[:7] for bound in (since, until))
         wanted = [month for month in folders if month == _WHOLE or first <= month <= last]
         return self._scan(table, [folders[month] for month in wanted])

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that its folder does not have."""
+
+
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types in the form that Spark takes as a schema."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -4,16 +4,16 @@ A ledger remembers, for each id of one feed, the last arrival that was merged an
 first seen. That is all it takes to keep a late or repeated version from undoing a newer one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.joins import of_events
-from hourbook.operators.merge import BatchMerge, merge_batch
+from hourbook.operators.joins import measured, of_events
+from hourbook.operators.merge import BatchMerge, merge_batch, replaced_events
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge, Store
-from hourbook.sources.tables import EVENTS, Table
+from hourbook.sources.tables import Table
 
 
 def ledger_table(name: str, arrival_type: str) -> Table:
@@ -39,7 +39,7 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
     """Merges those of a batch's winners that arrived after whatever the ledger has seen."""
     calendar = store.calendar()
     known = of_events(store.read_or_empty(ledger), winners)
-    stored = of_events(calendar.events, winners)
+    stored = replaced_events(calendar.events, winners)
     seen = materialize(
         winners.join(known.selectExpr("event_id", "struct(*) AS known"), "event_id", "left")
         .join(stored.selectExpr("event_id", "true AS is_stored"), "event_id", "left")
@@ -50,21 +50,26 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
             }
         )
     )
-    news = merge_batch(calendar, seen.where("is_news"))
-    entries = seen.where("is_news OR is_backdated").selectExpr(
+    news = merge_batch(replace(calendar, events=stored), seen.where("is_news"))
+    changed = seen.where("is_news OR is_backdated")
+    entries = changed.selectExpr(
         "event_id",
         "greatest(arrival, known.arrival) AS arrival",
         "least(created_at, known.first_seen_at) AS first_seen_at",
         "coalesce(known.inserted, is_stored IS NULL) AS inserted",
     )
+    outdated = changed.where("known IS NOT NULL").select("event_id", "known.first_seen_at")
+    merged = _with_backdating(news, calendar.events, seen.where("is_backdated"))
+    return OrderedMerge(news, [*merged.changes(), Merge(ledger, entries, removing=outdated)])
 
-    # A late version, even a superseded one, can show that an id came into being earlier.
-    backdated = seen.where("is_backdated")
-    only_backdated = of_events(calendar.events, backdated.where("NOT is_news"))
+
+def _with_backdating(news: BatchMerge, stored: DataFrame, backdated: DataFrame) -> BatchMerge:
+    """A late version, even a superseded one, can show that an id came into being earlier."""
+    superseded = measured(of_events(stored, backdated.where("NOT is_news")))
     events = (
-        news.events.unionByName(only_backdated)
+        news.events.unionByName(superseded)
         .join(backdated.selectExpr("event_id", "created_at AS earlier"), "event_id", "left")
         .withColumn("created_at", F.coalesce("earlier", "created_at"))
     )
-    upsert = Merge(EVENTS, events, removing=entries.select("event_id"))
-    return OrderedMerge(news, [upsert, *news.relinking.changes(), Merge(ledger, entries)])
+    replaced = news.replaced.unionByName(superseded, allowMissingColumns=True)
+    return replace(news, replaced=replaced, events=events)

@@ -1,3 +1,4 @@
+import csv
 import inspect
 from datetime import date, datetime
 
@@ -16,29 +17,52 @@ def arguments(*argv):
     return job_arguments(build_parser(NOW).parse_args(argv))
 
 
+def writing(job, *options):
+    return arguments(job, "in", "--store-dir", "out", *options)
+
+
 def test_every_job_explains_itself():
     assert all(inspect.getdoc(job) for job in all_jobs().values())
 
 
 def test_dates_default_to_the_clock():
-    assert arguments("sync_calendars", "in") == {
-        "store_dir": None,
+    assert writing("sync_calendars") == {
+        "store_dir": "out",
         "first_day": date(2026, 3, 3),
         "last_day": date(2026, 8, 30),
     }
-    assert arguments("apply_batch", "in")["now"] == NOW
+    assert writing("apply_batch")["now"] == NOW
 
 
 def test_a_stream_runs_every_quarter_of_an_hour_unless_told_otherwise():
-    assert arguments("continuous_sync", "in")["pace"] == Pace(15)
-    assert arguments("continuous_sync", "in", "--interval-minutes", "5")["pace"] == Pace(5)
-    assert arguments("continuous_sync", "in", "--once")["pace"] == Pace(None)
+    assert writing("continuous_sync")["pace"] == Pace(15)
+    assert writing("continuous_sync", "--interval-minutes", "5")["pace"] == Pace(5)
+    assert writing("continuous_sync", "--once")["pace"] == Pace(None)
 
 
 @pytest.mark.parametrize("options", [[], ["--centre-date", "01/11/2024"]])
 def test_a_backfill_needs_a_well_formed_date(options):
     with pytest.raises(SystemExit):
-        arguments("backfill_sync", "in", *options)
+        writing("backfill_sync", *options)
+
+
+def test_a_job_that_writes_must_be_told_where():
+    with pytest.raises(SystemExit):
+        arguments("apply_batch", "in")
+
+
+def test_a_refused_request_ends_with_its_reason(spark, folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["get_events", folder()])
+    assert "needs a category" in capsys.readouterr().err
+
+
+def test_csv_keeps_lists_quotes_and_spaces(spark, folder, tmp_path):
+    data = folder(event_pages=[page(1, 0, [entry("a", subject=' Say "yes" ', categories=["x"])])])
+    main(["normalize_events", data, "--output", str(tmp_path / "out"), "--format", "csv"])
+    files = (tmp_path / "out").glob("*.csv")
+    (row,) = (row for file in files for row in csv.DictReader(file.read_text().splitlines()))
+    assert (row["subject"], row["categories"]) == (' Say "yes" ', '["x"]')
 
 
 def test_searches_and_connection_options_are_assembled():
