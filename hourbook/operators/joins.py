@@ -14,7 +14,9 @@ Names = str | Sequence[str]
 _HOT_KEYS_PER_PARTITION = 4
 _PIECES_PER_PARTITION = 64
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Spark's smallest split of a file by default, and the least that is worth a task of heavy work.
+_SPLIT_BYTES = 4 * 1024 * 1024
+_TASK_BYTES = 8 * 1024
 
 
 def lookup(
@@ -96,10 +98,10 @@ def fan_out(rows: DataFrame, by: Names) -> DataFrame:
 
     Larger inputs are returned as they are, unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _size_in_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _size_in_bytes(rows)
+    if not 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *_as_list(by))
+    return rows.repartition(min(cores, size // _TASK_BYTES), *_as_list(by))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

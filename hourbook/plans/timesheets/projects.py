@@ -29,11 +29,13 @@ def project_month_rollup(
         }
     )
     groups = ("project_name", "month", "activity_name")
-    per_mailbox = entries.groupingSets(
-        [("user_email", *groups[:depth]) for depth in range(len(groups) + 1)], "user_email", *groups
-    ).agg(
-        F.expr("element_at(array('activity', 'month', 'project', 'total'),"
-               " bit_count(grouping_id()) + 1) AS level"),
+    levels = [("user_email", *groups[:depth]) for depth in range(len(groups) + 1)]
+    level = F.expr(
+        "CASE WHEN grouping(project_name) = 1 THEN 'total' WHEN grouping(month) = 1 THEN 'project'"
+        " WHEN grouping(activity_name) = 1 THEN 'month' ELSE 'activity' END"
+    )
+    per_mailbox = entries.groupingSets(levels, "user_email", *groups).agg(
+        level.alias("level"),
         F.sum("minutes").alias("total_minutes"),
         F.expr("count_if(NOT prior <=> struct(project_name, activity_name)) AS in_activity"),
         F.expr("count_if(NOT prior.project_name <=> project_name) AS in_project"),

@@ -16,11 +16,13 @@ def register_views(calendar: Calendar) -> None:
         rows.createOrReplaceTempView(table.name)
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> None:
+def create_tables(
+    spark: SparkSession, database: str, location: str, buckets: int | None = None
+) -> None:
     """Creates the database and those of the three tables that it lacks, empty.
 
-    Each table gets a new folder under ``location``, so one that is dropped and created again
-    does not find its old rows.
+    Each table gets a new folder under ``location``, so one that is dropped and created again does
+    not find its old rows. With ``buckets``, events and links can be joined without a shuffle.
     """
     location = SharedPath(spark, location).qualified()
     spark.sql(
@@ -28,9 +30,11 @@ def create_tables(spark: SparkSession, database: str, location: str) -> None:
         args={"database": database, "location": location},
     )
     for table in STORED_TABLES:
+        is_bucketed = buckets and "event_id" in table.key
+        layout = f"CLUSTERED BY (event_id) INTO {buckets:d} BUCKETS" if is_bucketed else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema})"
-            " USING parquet LOCATION :folder",
+            f" USING parquet {layout} LOCATION :folder",
             args={
                 "name": f"{database}.{table.name}",
                 "folder": f"{location}/{table.name}-{uuid4().hex[:8]}",
@@ -38,10 +42,17 @@ def create_tables(spark: SparkSession, database: str, location: str) -> None:
         )
 
 
-def load_tables(calendar: Calendar, database: str) -> None:
-    """Appends all rows of the three tables to their catalog tables."""
+def load_tables(calendar: Calendar, database: str, buckets: int | None = None) -> None:
+    """Appends all rows of the three tables to their catalog tables, one file per bucket if any."""
     for table, rows in calendar.by_table().items():
-        rows.select(*table.columns).write.insertInto(f"{database}.{table.name}")
+        is_bucketed = buckets and "event_id" in table.key
+        arranged = rows.repartition(buckets, "event_id") if is_bucketed else rows
+        arranged.select(*table.columns).write.insertInto(f"{database}.{table.name}")
+
+
+def read_tables(spark: SparkSession, database: str) -> Calendar:
+    """The three catalog tables."""
+    return Calendar(*(spark.table(f"{database}.{table.name}") for table in STORED_TABLES))
 
 
 def drop_tables(spark: SparkSession, database: str) -> None:

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from hourbook.jobs import all_jobs
+from hourbook.operators.timesheets import DAY_OVERVIEW
+from hourbook.plans.defaults import REPORT_ZONE
+from hourbook.plans.maintenance.storage import publish_to_catalog
+from hourbook.sources import catalog
 from hourbook.sources.tables import LINKS
-from tests.support import event, land, session_settings, stored
+from tests.support import assert_matches_definition, event, land, session_settings, stored
 
 
 @pytest.fixture
@@ -55,6 +59,16 @@ def test_the_timesheet_never_shuffles_on_a_mailbox_or_category_alone(plan_of):
     assert all(key.startswith("event_id") or "event_date" in key for key in keys)
 
 
+def test_bucketed_catalog_tables_join_without_a_shuffle(spark, sample_dir, tmp_path, capsys):
+    for _ in range(2):
+        publish_to_catalog(spark, sample_dir, database="bucketed", location=str(tmp_path))
+    lines = DAY_OVERVIEW.lines(catalog.read_tables(spark, "bucketed"), REPORT_ZONE)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines.explain()
+    assert "hashpartitioning(event_id" not in capsys.readouterr().out
+    assert_matches_definition(lines.drop("entries"), sample_dir, "day_overview")
+
+
 def test_payloads_are_parsed_once_for_their_entries(plan_of):
     assert plan_of("normalize_events").count("from_json(") == 1
 

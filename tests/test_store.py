@@ -7,7 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourbook.plans.lookups.search import events_since
-from hourbook.plans.maintenance.storage import jdbc_tables, sql_views, write_tables
+from hourbook.plans.maintenance.storage import (
+    create_tables,
+    drop_tables,
+    jdbc_tables,
+    sql_views,
+    write_tables,
+)
 from hourbook.sources import catalog
 from hourbook.sources.files import SharedPath
 from hourbook.sources.jdbc import Database, embedded_url
@@ -118,6 +124,14 @@ def test_creating_and_dropping_can_be_repeated(store):
     assert store.read(EVENTS).count() == 3
 
 
+def test_dropped_tables_come_back_empty(spark, store):
+    def counts_from(job):
+        return column(job(spark, store.base, store_dir=store.path), "row_count")
+
+    assert counts_from(create_tables) == counts_from(drop_tables) == [1, 3, 3]
+    assert counts_from(drop_tables) == counts_from(create_tables) == [0, 0, 0]
+
+
 def test_a_catalog_table_is_empty_when_created_again(spark, store, tmp_path):
     catalog.create_tables(spark, "trial", str(tmp_path / "catalog"))
     catalog.load_tables(store.calendar(), "trial")
