@@ -1,21 +1,21 @@
-"""Suggesting a label for an event from the words of labelled ones.
+"""Suggesting a label for an event from the words of labelled ones in its ``scope``.
 
-The model is naive Bayes reduced to telling words, and lives in tables rather than in memory, so
-neither the number of labels nor that of words is limited. A label's odds are its share of the
-event's ``scope`` (a mailbox, say), multiplied by the odds ratio of the event's best word for it.
+A label's odds are its share of the scope (a mailbox, say), raised by the event's most telling word
+for it. What a word points to is learnt within the scope, because the same name can mean different
+projects to different people. How far a word can be trusted is learnt across all scopes. The model
+lives in tables, so neither the number of labels nor that of words is limited.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.aggregates import sums
-from hourbook.operators.joins import lookup
+from hourbook.operators.joins import lookup, measured
 from hourbook.sources.scratch import materialize
 
 # A word tells of a label that has at least this share of its uses (so of twenty labels at most),
-# and is at least this many times likelier with the word than overall.
+# and whose odds it multiplies by at least this ratio.
 _LEAST_SHARE = 0.05
-_LEAST_LIFT = 2
+_LEAST_RATIO = 2
 
 
 def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
@@ -28,17 +28,20 @@ def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
     scopes = counts.groupBy("scope").agg(
         F.sum("uses").alias("scope_uses"),
         F.max("uses").alias("usual_uses"),
-        F.min_by("label", F.struct(-F.col("uses"), "label")).alias("usual"),
+        F.expr("min_by(label, struct(-uses, label)) AS usual"),
     )
+    priors = lookup(counts, scopes, "scope", spread_by="label").selectExpr(
+        "scope", "label", "uses", "uses / scope_uses AS prior"
+    )
+    cues = _telling_words(examples, measured(priors))
     asked = questions.select("event_id", "scope", F.explode("words").alias("word"))
-    hints = lookup(asked, _telling_words(examples, counts), "word", spread_by="event_id")
     evidence = (
-        lookup(hints, counts, ["scope", "label"], spread_by="event_id")
+        lookup(asked, cues, ["scope", "word"], spread_by="event_id")
         .groupBy("event_id", "label", "uses")
         .agg((F.col("uses") * F.max("ratio")).alias("odds"))
         .groupBy("event_id")
         .agg(
-            F.min_by("label", F.struct(-F.col("odds"), "label")).alias("hinted"),
+            F.expr("min_by(label, struct(-odds, label)) AS hinted"),
             F.max("odds").alias("odds"),
             F.expr("sum(odds - uses) AS extra_odds"),
         )
@@ -55,25 +58,32 @@ def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(examples: DataFrame, counts: DataFrame) -> DataFrame:
-    """The words that make a label clearly likelier, with the ``ratio`` they raise its odds by."""
-    pairs = materialize(
-        examples.select("label", F.explode("words").alias("word"))
-        .groupBy("word", "label")
-        .agg(F.count("*").alias("together"))
+def _telling_words(examples: DataFrame, priors: DataFrame) -> DataFrame:
+    """Per scope, the words that make a label clearly likelier, and the ``ratio`` of its odds."""
+    counts = (
+        examples.select("scope", "label", F.explode("words").alias("word"))
+        .groupBy("scope", "word", "label")
+        .agg(F.count("*").cast("double").alias("together"))
     )
-    per_word = pairs.groupBy("word").agg(F.sum("together").alias("word_uses"))
-    everything = counts.agg(F.sum("uses")).scalar()
-    per_label = counts.groupBy("label").agg(*sums("uses"))
-    # One imagined use without any label keeps a word that was seen once from seeming certain.
-    shares = (
-        lookup(pairs, per_word, "word", spread_by="label")
-        .withColumn("share", F.expr("together / (word_uses + 1)"))
-        .where(F.col("share") >= _LEAST_SHARE)
+    pairs = materialize(lookup(counts, priors, ["scope", "label"], spread_by="word"))
+    # Of all pairs of a word's uses in a scope: how many have the same label, and how many would
+    # by chance. Trust is the part of the room above chance that the word fills, over all scopes.
+    per_scope = materialize(
+        pairs.groupBy("scope", "word").agg(
+            F.expr("sum(together) AS word_uses"),
+            F.expr("sum(together * (together - 1)) AS agreeing"),
+            F.expr("sum(together * prior) * (sum(together) - 1) AS by_chance"),
+        )
     )
+    trust = F.expr("sum(agreeing - by_chance) / (sum(word_uses * (word_uses - 1) - by_chance) + 1)")
+    trusted = measured(per_scope.groupBy("word").agg(trust.alias("trust")).where("trust > 0"))
+    # The less a word is trusted, the more uses it takes to move a label away from its prior.
+    share = F.expr("(trust * together + (1 - trust) * prior) / (trust * word_uses + 1 - trust)")
     return materialize(
-        lookup(shares, per_label, "label", spread_by="word")
-        .withColumn("prior", F.col("uses") / everything)
-        .where(F.col("share") >= _LEAST_LIFT * F.col("prior"))
-        .selectExpr("word", "label", "share / (1 - share) * (1 - prior) / prior AS ratio")
+        lookup(pairs, trusted, "word", spread_by=["scope", "label"])
+        .join(per_scope, ["scope", "word"])
+        .withColumn("share", share)
+        .withColumn("ratio", F.expr("try_divide(share * (1 - prior), (1 - share) * prior)"))
+        .where((F.col("share") >= _LEAST_SHARE) & (F.col("ratio") >= _LEAST_RATIO))
+        .select("scope", "word", "label", "uses", "ratio")
     )

@@ -143,6 +143,20 @@ def test_suggestions_use_own_history_whole_texts_and_no_later_label(spark, folde
     assert values(untrained, "suggested_activity", "confidence") == [(None, None)] * len(events)
 
 
+def test_one_word_can_mean_another_project_in_every_mailbox(spark, folder):
+    events = []
+    for n in range(40):
+        history = [("Routine", "[PROJECT] Usual")] * 4 + [("Launch", f"[PROJECT] m{n}")] * 2
+        events += [
+            event(f"{n} {place}", "2024-05-01", None, [name], subject=subject, user_email=f"m{n}")
+            for place, (subject, name) in enumerate(history)
+        ]
+        events.append(event(f"{n} asked", subject="Launch", user_email=f"m{n}"))
+    rows = suggest_project(spark, folder(**stored(events))).collect()
+    assert len(rows) == 40
+    assert all(row.suggested_project == f"[PROJECT] {row.user_email}" for row in rows)
+
+
 def test_the_forecast_beats_the_recent_daily_mean(spark, large_dir, many_events):
     today = date(2024, 12, 16)
     recent_hours = Counter()
