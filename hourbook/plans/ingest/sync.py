@@ -90,4 +90,4 @@ def _sync(inputs: Store, store: Store, days: SyncDays) -> Store:
     store = store.create(*STORED_TABLES)
     batch = screen(page_versions(usable_pages(read_pages(inputs)), inputs, days))
     merged = merge_batch(store.calendar(), batch.winners)
-    return store.commit(*merged.changes(), Merge(REJECTED_ENTRIES, batch.rejects))
+    return store.commit(*merged.changes(), Merge.record(REJECTED_ENTRIES, batch.rejects))

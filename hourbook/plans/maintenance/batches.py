@@ -33,7 +33,7 @@ def validate_events(
     checked = _distinct_staged(inputs).withColumn("reject_reason", reject_reason())
     inputs.continued_in(store_dir).commit(
         Overwrite(VALID_STAGED, checked.where("reject_reason IS NULL")),
-        Merge(REJECTED_STAGED, checked.where("reject_reason IS NOT NULL")),
+        Merge.record(REJECTED_STAGED, checked.where("reject_reason IS NOT NULL")),
     )
     return checked.selectExpr(
         "arrival_no", "event_id", "user_email", "reject_reason IS NULL AS is_valid", "reject_reason"
@@ -125,7 +125,7 @@ def apply_batch(
     store = inputs.continued_in(store_dir).create(EVENTS, CATEGORIES, LINKS)
     batch = screen(staged_versions(inputs.read(STAGED_EVENTS), now))
     merged = merge_batch(store.calendar(), batch.winners)
-    store = store.commit(*merged.changes(), Merge(REJECTED_STAGED, batch.rejects))
+    store = store.commit(*merged.changes(), Merge.record(REJECTED_STAGED, batch.rejects))
     return list_all(store.calendar(), names_as_text())
 
 

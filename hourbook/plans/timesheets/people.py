@@ -104,7 +104,7 @@ def refresh_timesheet(
     corrections = DAY_OVERVIEW.corrections(store, merged, zone)
     store.commit(
         *merged.changes(),
-        Merge(REJECTED_STAGED, batch.rejects),
+        Merge.record(REJECTED_STAGED, batch.rejects),
         DAY_OVERVIEW.change(corrections, zone),
     )
     old_hours = quarter_hours(F.coalesce("old_minutes", F.lit(0)))

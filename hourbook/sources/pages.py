@@ -101,11 +101,6 @@ def latest_usable_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def failed_fetches(pages: DataFrame) -> DataFrame:
-    """The fetches that are not usable."""
-    return materialize(fetches(pages).where("NOT usable").select(*FETCH_KEY, "began_at"))
-
-
 def without_fetches(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The pages that belong to none of the given fetches."""
     return lookup(pages, unwanted.select(*FETCH_KEY), FETCH_KEY, "left_anti", spread_by="page_no")
@@ -113,7 +108,8 @@ def without_fetches(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """The pages of usable fetches: one failed page discards its fetch, and no other."""
-    return without_fetches(pages, failed_fetches(pages))
+    failed = fetches(pages).where("NOT usable").select(*FETCH_KEY)
+    return without_fetches(pages, materialize(failed))
 
 
 def _with_first_response(pages: DataFrame, response: str) -> DataFrame:

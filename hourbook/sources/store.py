@@ -62,6 +62,11 @@ class Merge:
     rows: DataFrame
     removing: DataFrame | None = None
 
+    @classmethod
+    def record(cls, table: Table, rows: DataFrame) -> "Merge":
+        """Adds rows that never change to a log. Adding them again changes nothing."""
+        return cls(table, rows, removing=rows.select(*table.key, table.month_of))
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """What the table holds after the merge."""
         kept = self._matched(stored, "left_anti")

@@ -1,5 +1,6 @@
 """Jobs that follow files as they land and keep tables in a store up to date.
 
 They take the same arguments as batch jobs, and a ``pace``. None uses a watermark: a row counts
-however late it lands. Results do not depend on delivery order, batch boundaries or restarts.
+however late it lands. Results do not depend on delivery order, batch boundaries or restarts,
+except that the two syncs need all pages of a fetch in one batch.
 """

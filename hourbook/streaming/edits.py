@@ -59,7 +59,7 @@ def stream_apply_changes(
     def step(staged: DataFrame, current: Store) -> Store:
         batch = screen(staged_versions(staged))
         merged = merge_in_order(current, STAGED_ARRIVALS, batch.winners)
-        return current.commit(*merged.changes, Merge(REJECTED_STAGED, batch.rejects))
+        return current.commit(*merged.changes, Merge.record(REJECTED_STAGED, batch.rejects))
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(*STORED_TABLES)
@@ -91,7 +91,7 @@ def stream_timesheet(
         corrections = PROJECT_DAYS.corrections(current, merged.news, zone)
         return current.commit(
             *merged.changes,
-            Merge(REJECTED_STAGED, batch.rejects),
+            Merge.record(REJECTED_STAGED, batch.rejects),
             PROJECT_DAYS.change(corrections, zone),
         )
 
@@ -157,7 +157,8 @@ def stream_change_log(
             {"run_no": "version_no", "run_length": "arrivals", "next_run_at": "replaced_by"}
         )
         # More edits never mean fewer versions, so an upsert leaves none of the old ones behind.
-        return current.commit(Merge(EDIT_HISTORY, edits), Merge(CHANGE_LOG, materialize(versions)))
+        upsert = Merge(CHANGE_LOG, materialize(versions))
+        return current.commit(Merge.record(EDIT_HISTORY, edits), upsert)
 
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(EDIT_HISTORY, CHANGE_LOG)

@@ -34,7 +34,7 @@ FETCH_HEALTH = Table(
 FETCH_HISTORY = Table(
     "fetch_history",
     {"run_id": "bigint", "user_email": "string", "usable": "boolean", "began_at": "timestamp_ntz"},
-    key=FETCH_KEY,
+    key=(*FETCH_KEY, "usable"),
     month_of="began_at",
 )
 FAILURE_ALERTS = Table(
@@ -86,24 +86,25 @@ def stream_failure_alerts(
     """Keeps an alert for each streak of failed fetches of a mailbox, closed by its next success.
 
     A late page can turn a success into a failure and so join two streaks. Outcomes are therefore
-    kept, and each batch works out the alerts again for the mailboxes that it touches.
+    kept, and each batch works out the alerts again for the mailboxes where they can have changed.
     """
 
     def step(pages: DataFrame, current: Store) -> Store:
         landed = materialize(fetches(spread_pages(pages)).select(*FETCH_HISTORY.columns))
-        touched = landed.select("user_email").distinct()
-        earlier = current.read(FETCH_HISTORY).join(touched, "user_email", "left_semi")
-        history = materialize(
-            earlier.unionByName(landed.withColumn("landed", F.lit(True)), allowMissingColumns=True)
+        # A success matters only to an alert that it comes in time to end or to split.
+        in_time = F.expr("user_email = alerted AND coalesce(run_id < recovered_run_id, true)")
+        alerts = current.read(FAILURE_ALERTS).withColumnRenamed("user_email", "alerted")
+        relevant = landed.where("NOT usable").union(landed.join(alerts, in_time, "left_semi"))
+        touched = materialize(relevant.select("user_email").distinct())
+        history = (
+            current.read(FETCH_HISTORY)
+            .union(landed)
+            .join(touched, "user_email", "left_semi")
             .groupBy(*FETCH_KEY)
-            .agg(
-                F.bool_and("usable").alias("usable"),
-                F.min("began_at").alias("began_at"),
-                F.bool_or("landed").alias("landed"),
-            )
+            .agg(F.bool_and("usable").alias("usable"))
         )
         return current.commit(
-            Merge(FETCH_HISTORY, history.where("landed")),
+            Merge.record(FETCH_HISTORY, landed),
             Merge(FAILURE_ALERTS, _failure_streaks(history), removing=touched),
         )
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.times import parse_day
 from hourbook.operators.categories import keys_as_text, list_all, list_for
+from hourbook.operators.joins import matching, measured
 from hourbook.operators.sync_windows import RADIUS_DAYS, SyncDays
 from hourbook.operators.versions import REJECTED_ENTRIES, page_versions, screen
-from hourbook.sources.pages import FETCH_KEY, failed_fetches, spread_pages, without_fetches
+from hourbook.sources.pages import FETCH_KEY, fetches, spread_pages, without_fetches
+from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge, Store
 from hourbook.sources.tables import EVENT_PAGES, STORED_TABLES, Table
 from hourbook.streaming.ledger import ledger_table, merge_in_order
@@ -95,13 +97,15 @@ def _follow_pages(inputs: Store, store: Store, ledger: Table, days: SyncDays, pa
     def step(landed: DataFrame, current: Store) -> Store:
         pages = spread_pages(landed)
         # Failures are remembered, because a good page of a failed fetch may land again on its own.
-        failed = failed_fetches(pages)
-        usable = without_fetches(pages, failed.union(current.read_or_empty(FAILED_FETCHES)))
+        outcomes = materialize(fetches(pages))
+        failed = outcomes.where("NOT usable").select(*FAILED_FETCHES.columns)
+        failed_before = matching(current.read_or_empty(FAILED_FETCHES), outcomes.select(*FETCH_KEY))
+        usable = without_fetches(pages, measured(failed.union(failed_before)))
         batch = screen(page_versions(usable, inputs, days))
         return current.commit(
             *merge_in_order(current, ledger, batch.winners).changes,
-            Merge(REJECTED_ENTRIES, batch.rejects),
-            Merge(FAILED_FETCHES, failed),
+            Merge.record(REJECTED_ENTRIES, batch.rejects),
+            Merge.record(FAILED_FETCHES, failed),
         )
 
     source = inputs.landing.stream(EVENT_PAGES, pace.files_per_batch)

@@ -11,6 +11,7 @@ from hourbook.plans.maintenance.deletions import mark_events_deleted
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENTS
 from hourbook.streaming.edits import stream_apply_changes, stream_timesheet
+from hourbook.streaming.health import stream_failure_alerts
 from hourbook.streaming.runner import Pace
 from hourbook.streaming.sync import backfill_sync, continuous_sync, keep_in_sync
 from tests.awkward import awkward_tables
@@ -115,6 +116,21 @@ def test_a_page_of_a_failed_fetch_stays_discarded_when_it_lands_again(spark, fol
     assert continuous_sync(spark, data, store_dir=store_dir).count() == 0
 
 
+def test_alerts_close_split_and_join_as_late_pages_land(spark, folder, store_dir):
+    data = folder()
+
+    def alerts_after(*pages):
+        land(data, "event_pages", pages)
+        return values(stream_failure_alerts(spark, data, store_dir=store_dir).drop("user_email"))
+
+    failures = [page(run_id, 0, status=503) for run_id in (1, 2, 4)]
+    assert alerts_after(*failures) == [(1, 4, 3, None)]
+    assert alerts_after(page(6, 0)) == [(1, 4, 3, 6)]
+    assert alerts_after(page(3, 0)) == [(1, 2, 2, 3)]
+    assert alerts_after(page(3, 1, status=429)) == [(1, 4, 4, 6)]
+    assert alerts_after(page(3, 0)) == [(1, 4, 4, 6)]
+
+
 def test_a_backfill_refuses_other_date_text(spark, folder):
     with pytest.raises(ValueError, match="YYYY-MM-DD"):
         backfill_sync(spark, folder(), centre_date="1 November 2024")
