@@ -98,7 +98,7 @@ def _shared_in_tier(placed: DataFrame, levels: list[int]) -> DataFrame:
     )
     across = present.select("roster", *own).toDF("roster", *other)
     return materialize(
-        lookup(fan_out(present, own[0]), across, "roster", spread_by=own[0])
+        lookup(fan_out(present, ["roster", own[0]]), across, "roster", spread_by=own[0])
         .groupBy(*own, *other)
         .agg(*sums("meetings", "minutes"))
     )

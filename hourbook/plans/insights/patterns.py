@@ -12,6 +12,7 @@ from hourbook.operators.ordering import number_rows
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 
+_LEAST_TASKS = 8
 _MAILBOXES_PER_TASK = 100_000
 
 
@@ -70,7 +71,7 @@ def _clustered(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
     # The seeds draw per partition, so the layout must follow from the data and not the cluster.
     points = (
-        profiles.repartition(mailboxes // _MAILBOXES_PER_TASK + 1, "user_email")
+        profiles.repartition(_LEAST_TASKS + mailboxes // _MAILBOXES_PER_TASK, "user_email")
         .sortWithinPartitions("user_email")
         .withColumn("features", array_to_vector("profile"))
     )
