@@ -40,14 +40,15 @@ class SharedPath:
     def publish_text(self, text: str, draft_suffix: str) -> None:
         """Makes a new small file appear whole. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path.suffix(draft_suffix)
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write_new(draft, text.encode())
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.qualified())
 
+    def write_temporary(self, content: bytes) -> None:
+        """Creates this file, which must be new, to last no longer than the application."""
+        self._write_new(self._path, content)
+        self._system.deleteOnExit(self._path)
+
     def make_temporary(self) -> None:
         """Creates this folder, which must be new, to last no longer than the application."""
         if self.exists():
@@ -59,3 +60,10 @@ class SharedPath:
         """Removes this folder now if :meth:`make_temporary` made it; otherwise does nothing."""
         if self._system.cancelDeleteOnExit(self._path):
             self._system.delete(self._path, True)
+
+    def _write_new(self, path: object, content: bytes) -> None:
+        stream = self._system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
