@@ -33,6 +33,13 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shifts + np.arange(len(shifts))
 
 
+def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
+    """For every element, whether ``width`` elements from it on lie in its own sequence."""
+    lengths = np.diff(offsets)
+    fitting = np.maximum(lengths - width + 1, 0)
+    return np.tile([True, False], len(lengths)).repeat(np.c_[fitting, lengths - fitting].ravel())
+
+
 def runs_from(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of runs, given which elements open one."""
     starts = opens.nonzero()[0]

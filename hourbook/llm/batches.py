@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -57,6 +57,19 @@ def map_chunks(
     return map_partitions(rows, each_chunk, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Applies ``work`` to each group. The caller must have bounded the size of a group."""
+    ship_package(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_table(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(dict(work(group)), arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(as_table, schema)
+
+
 def chunks(batches: Batches, text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> Batches:
     """Cuts batches by the size of a string or binary column that has no nulls."""
     for batch in batches:

@@ -1,10 +1,14 @@
 """DataFrame steps that all corpus operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import fan_out, fits_broadcast
-from hourbook.sources.scratch import materialize
+from hourbook.sources.files import SharedPath
+from hourbook.sources.scratch import fresh_path, materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,6 +42,20 @@ def working_table(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+@contextmanager
+def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A working table that is too large to keep: it is discarded when the block is left."""
+    spark = rows.sparkSession
+    path = fresh_path(spark, "work")
+    folder = SharedPath(spark, path)
+    folder.make_temporary()
+    try:
+        rows.write.parquet(f"{path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{path}/rows")
+    finally:
+        folder.discard_temporary()
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Joins a working table with at most one narrow row per document, without sorting texts."""
     side = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("shuffle_hash")

@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.llm.decontamination import contamination_report
+from hourbook.llm.embeddings import embedding_classes
+from hourbook.llm.main_text import extract_main_text
 from hourbook.llm.packing import pack_documents
 from hourbook.llm.quality import QualityModel, train_quality_model
 from hourbook.llm.simhash import simhash_classes
+from hourbook.llm.substring_dedup import remove_repeated_words
+from hourbook.llm.suffix_dedup import remove_repeated_bytes
 from hourbook.llm.token_matrices import pack_token_matrices, write_token_matrices
 from hourbook.sources.scratch import fresh_path
 
@@ -29,6 +34,35 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, at a cosine of 0.95, and the first of its class."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in characters."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings that occurred before, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 35 words that also occur elsewhere, and a digest of the rest."""
+    return remove_repeated_words(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def token_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Writes the documents as packed id matrices; returns every row, read back, with checksums.
 
@@ -40,6 +74,12 @@ def token_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return written.withColumns(checksums).drop("input_ids", "position_ids")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether training could not see its label."""
     docs = read_table(spark, data_dir, "documents")

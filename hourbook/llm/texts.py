@@ -25,6 +25,26 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+@dataclass(frozen=True)
+class Bytes:
+    """The bytes of some texts, for code that works on bytes and :class:`Words` alike."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> Self:
+        return cls(*flat_bytes(column))
+
+    def hashes(self) -> np.ndarray:
+        """A byte is its own hash."""
+        return self.data
+
+    def joined(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Ranges of bytes."""
+        return _slices(self.data, firsts, ends)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: their runs of anything but ASCII white space.
@@ -61,6 +81,9 @@ class Words:
 
     def joined(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Non-empty ranges of words, each joined by single spaces."""
-        data = self.data.tobytes()
-        bounds = zip(self.starts[firsts].tolist(), (self.starts[ends] - 1).tolist())
-        return [data[start:end] for start, end in bounds]
+        return _slices(self.data, self.starts[firsts], self.starts[ends] - 1)
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    whole = data.tobytes()
+    return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
