@@ -34,7 +34,7 @@ def pack_documents(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 16
+    pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 8
 ) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 

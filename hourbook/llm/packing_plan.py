@@ -33,9 +33,10 @@ def plan_packing(counts: np.ndarray, groups: int, largest_small: int) -> list[Pl
     capacity = len(counts) - 1
     large = counts[:capacity] * (np.arange(capacity) > largest_small)
     sizes, demands = round_up_in_groups(large, groups)
+    size_below = dict(zip(sizes.tolist(), [largest_small, *sizes.tolist()]))
     plan = _Plan(counts)
-    for slots, sequences in best_configurations(sizes, demands, capacity):
-        plan.substitute(slots, sequences, largest_small)
+    for slots, sequences in sorted(best_configurations(sizes, demands, capacity), reverse=True):
+        plan.substitute(slots, sequences, size_below)
     for length in range(capacity, 0, -1):
         plan.best_fit(length)
     return plan.placements
@@ -121,18 +122,15 @@ class _Plan:
         self._by_room: list[list[_Stack]] = [[] for _ in counts]
         self._sequences = 0
 
-    def substitute(self, slots: list[int], sequences: int, largest_small: int) -> None:
-        """Opens sequences and gives each slot the longest waiting large piece that fits it."""
-        stacks = [self._open(sequences)]
-        for slot in slots:
-            filled = []
-            for length in range(slot, largest_small, -1):
-                while stacks and self._waiting[length]:
-                    taken, rest = self._place(stacks.pop(), length, 1)
-                    filled.append(taken)
-                    stacks.extend(rest)
-            stacks += filled
-        self._shelve(stacks)
+    def substitute(self, slots: list[int], sequences: int, size_below: dict[int, int]) -> None:
+        """Opens up to so many sequences of a configuration, while all its slots find pieces."""
+        while sequences and (lengths := self._actual_lengths(slots, size_below)):
+            alike = min(sequences, *(self._waiting[n] // lengths.count(n) for n in lengths))
+            stack = self._open(alike)
+            for length in lengths:
+                stack, _ = self._place(stack, length, 1)
+            self._shelve([stack])
+            sequences -= alike
 
     def best_fit(self, length: int) -> None:
         """Puts each waiting piece of a length into the fullest sequence that has room for it."""
@@ -143,6 +141,19 @@ class _Plan:
             taken, rest = self._place(stack, length, min(stack.room // length, waiting))
             self._shelve([taken, *rest])
 
+    def _actual_lengths(self, slots: list[int], size_below: dict[int, int]) -> list[int]:
+        """The longest waiting piece for each slot, or nothing if a slot's group has run out.
+
+        What a piece leaves of its slot is added to the next, which wins back most of the rounding.
+        """
+        lengths: list[int] = []
+        for place, slot in enumerate(slots):
+            fitting = range(sum(slots[: place + 1]) - sum(lengths), size_below[slot], -1)
+            if not (length := next((n for n in fitting if self._waiting[n] > lengths.count(n)), 0)):
+                return []
+            lengths.append(length)
+        return lengths
+
     def _open(self, sequences: int) -> _Stack:
         self._sequences += sequences
         return _Stack(self._sequences - sequences, sequences, self._capacity)

@@ -175,7 +175,7 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     """A hash of each word's length, its outer characters' classes and whether it is a stutter."""
     starts, ends = words.starts[:-1], words.ends
     shapes = np.minimum((ends - starts) // 2, 6).astype(np.uint64) << 1
-    shapes[1:] |= hashes[1:] == hashes[:-1]
+    shapes[1:] |= (hashes[1:] == hashes[:-1]) & (np.diff(owners(words.offsets)) == 0)
     for places in (starts, np.maximum(ends - 2, starts), ends - 1):
         shapes = shapes << 8 | _BYTE_CLASSES[words.data[places]]
     return mix(shapes)

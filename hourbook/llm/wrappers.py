@@ -34,7 +34,7 @@ class Text(NamedTuple):
     """What pages had at one place for text.
 
     ``constant`` is a hash of it while all agree, and None once it is a slot. ``story`` does the
-    same for their longest blocks. ``blocks`` are those of a page that is being extracted.
+    same for their three longest blocks. ``blocks`` are those of a page that is being extracted.
     """
 
     pages: int
@@ -69,7 +69,7 @@ class Wrapper(NamedTuple):
     def of_page(cls, html: str) -> tuple[Self, list[str]]:
         """The wrapper of one page, with its lists folded, and the page's blocks of text."""
         root, blocks = outline(html)
-        return _fold([root], blocks, _hash(max(blocks, key=len, default=""))), blocks
+        return _fold([root], blocks, _hash("".join(sorted(blocks, key=len)[-3:]))), blocks
 
     @classmethod
     def from_json(cls, text: str) -> Self:
@@ -152,18 +152,19 @@ def align(left: Pattern, right: Pattern) -> Pattern:
             # Both sides go on until neither has an element that the other brings only later.
             ends, reached = (i, j), None
             while ends != reached:
-                reached, met = ends, (*left[i : ends[0] + 1], *right[j : ends[1] + 1])
-                keys = [key for part in met for key in part.keys]
+                reached, met = ends, (left[i : ends[0] + 1], right[j : ends[1] + 1])
+                keys = [key for side in met for part in side for key in part.keys]
                 ends = tuple(max(side.get(k, -1) for k in keys) for side in (in_left, in_right))
             parts.append(_reconciled(met, tuple(dict.fromkeys(keys))))
             i, j = ends[0] + 1, ends[1] + 1
     return tuple(parts)
 
 
-def _reconciled(parts: Pattern, keys: tuple[str, ...]) -> Part:
-    """One part for several that share elements. If they disagree, it repeats in any order."""
-    _, optional, repeated, loose = map(any, zip(*parts))
-    mixed = any(part.keys != keys for part in parts)
+def _reconciled(sides: tuple[Pattern, Pattern], keys: tuple[str, ...]) -> Part:
+    """One part for two stretches that share elements. If they disagree, it repeats in any order."""
+    _, optional, repeated, loose = map(any, zip(*sides[0], *sides[1]))
+    once = tuple(Part((key,)) for key in keys)
+    mixed = any(side != once and side[0].keys != keys for side in sides)
     return Part(keys, optional, repeated or mixed, loose or mixed)
 
 
