@@ -143,7 +143,7 @@ def train_quality_model(
     examples = working_table(texts.join(F.broadcast(chosen), "doc_id"))
     dealt = examples.repartitionById(tasks, F.pmod(F.hash("doc_id"), F.lit(tasks)))
     state = np.zeros((2, features.size))
-    for epoch in range(epochs):
+    for epoch in range(epochs if count else 0):
         start = docs.sparkSession.sparkContext.broadcast(state)
         work = partial(_learn_share, start=start, features=features, learner=learner)
         ordered = dealt.sortWithinPartitions(F.xxhash64("doc_id", F.lit(epoch)), "doc_id")

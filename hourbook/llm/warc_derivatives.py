@@ -5,6 +5,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from html import unescape
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
@@ -215,6 +216,6 @@ def _read_html(html: str) -> tuple[str, dict]:
         elif tag == "meta":
             metas.append(attributes(rest))
         elif tag == "title" and title is None:
-            title = squeezed("".join(text for text, _, _ in tokens(rest)))
+            title = squeezed(unescape(rest))
     lines.append(squeezed("".join(pieces)))
     return "\n".join(filter(None, lines)), {"Title": title, "Metas": metas, "Links": links}
