@@ -2,5 +2,5 @@
 
 They share three rules for odd input. A row without an id is left out, because no result could
 name it. Rows that share an id are one item, the one whose content sorts last. A null text is an
-empty one. Columns that an operator does not name are ignored or passed on, whatever they are called.
+empty one. Columns that an operator does not name are ignored or passed on, whatever their names.
 """

@@ -51,7 +51,7 @@ def _is_misnamed(key: str, region: Wrapper, all_prose: float) -> bool:
     return (
         tag_of(key) in ("div", "form", "main", "article", "section")
         and _prose(region) > all_prose / 2
-        and any(_is_title(path) or "main" in map(tag_of, path) for path, _ in _texts(region, (key,)))
+        and ("main" in map(tag_of, (key, *region.children)) or _has_title(region))
     )
 
 

@@ -56,9 +56,11 @@ def benchmark_matches(
     )
     widths = [row.width for row in known.select("width").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
-    windows = map_partitions(texts_of(docs), partial(_windows, widths=widths, wanted=wanted), _WINDOWS)
+    screen = partial(_windows, widths=widths, wanted=wanted)
+    windows = map_partitions(texts_of(docs), screen, _WINDOWS)
     hits = lookup(working_table(windows), known, ["hash", "reading", "width"], spread_by="doc_id")
-    consistent = f"""least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))
+    consistent = f"""
+        least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))
         >= {least_consistency} * size(pairs)"""
     union = "array_distinct(flatten(collect_list({})))".format
     pair = ["doc_id", "item_id"]
@@ -107,7 +109,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return without(docs, benchmark_matches(docs, benchmark, **options).select("doc_id").distinct())
 
 
-def _windows(batches: Batches, widths: Sequence[int], wanted: Broadcast | None) -> Iterator[Columns]:
+def _windows(
+    batches: Batches, widths: Sequence[int], wanted: Broadcast | None
+) -> Iterator[Columns]:
     """The template windows of all readings, or only those that pass a Bloom filter."""
     for batch in batches:
         found = []

@@ -74,7 +74,9 @@ def embedding_classes(
     pair of tiles is one unit of work that returns counts and a spanning forest, never pairs. The
     work grows with the square of the distinct vectors; only int8 codes are replicated for it.
     """
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    rows = vectors.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+    )
     rows = one_row_per_id(rows, "vec_id", "vector")
     comparable = F.coalesce(F.expr(_COMPARABLE), F.lit(False))
     equal = rows.where(comparable).groupBy("vector")
@@ -100,8 +102,10 @@ def embedding_classes(
 
 
 def _link_tiles(distinct: DataFrame, threshold: float, tiles: int) -> DataFrame:
-    """Per pair of tiles, each linked ``node`` with its ``links`` there and its forest's ``centre``."""
-    dealt = distinct.selectExpr("*", "size(vector) AS dims", f"pmod(xxhash64(node), {tiles}) AS tile")
+    """Per pair of tiles, each linked ``node`` with its ``links`` and its tree's ``centre``."""
+    dealt = distinct.selectExpr(
+        "*", "size(vector) AS dims", f"pmod(xxhash64(node), {tiles}) AS tile"
+    )
     paired = (
         map_groups(dealt, ["dims", "tile"], _pack_tile, _TILE)
         .withColumn("other", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
@@ -158,7 +162,8 @@ def _verify(rows: pa.Table, threshold: float) -> Columns:
         for here, there in possible:
             pairs = np.stack((own[here], other[there]))
             pairs = pairs[:, (pairs[0] < pairs[1]) | (tiles[pairs[0]] != tiles[pairs[1]])]
-            for a, b in np.array_split(pairs, pairs.size * vectors.shape[1] // _CELLS_AT_ONCE + 1, 1):
+            parts = pairs.size * vectors.shape[1] // _CELLS_AT_ONCE + 1
+            for a, b in np.array_split(pairs, parts, axis=1):
                 close = np.vecdot(vectors[a], vectors[b]) / (lengths[a] * lengths[b]) >= threshold
                 np.add.at(links, a[close], copies[b[close]])
                 np.add.at(links, b[close], copies[a[close]])

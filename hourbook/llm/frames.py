@@ -11,6 +11,8 @@ from hourbook.sources.files import SharedPath
 from hourbook.sources.scratch import fresh_path, materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A broadcast of some millions of ids still costs far less than a shuffle of all texts.
+_ID_LIST_BYTES = 16 << 20
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -65,4 +67,7 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Each document once, with all its columns, unless its id is among the rejected."""
     ids = working_table(rejected.select("doc_id"))
-    return join_findings(one_row_per_id(docs, "doc_id", "text"), ids, "left_anti")
+    docs = one_row_per_id(docs, "doc_id", "text")
+    if fits_broadcast(ids, _ID_LIST_BYTES):
+        return docs.join(F.broadcast(ids), "doc_id", "left_anti")
+    return join_findings(docs, ids, "left_anti")

@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     to broadcast, and large hosts are then salted.
     """
     hosted = _with_hosts(pages)
-    wrappers = working_table(_infer(hosted) if wrappers is None else wrappers.select("host", "wrapper"))
+    wrappers = _infer(hosted) if wrappers is None else wrappers
+    wrappers = working_table(wrappers.select("host", "wrapper"))
     return map_chunks(
         lookup(hosted, wrappers, "host", "left", spread_by="page_id"),
         _extract,
@@ -69,7 +70,8 @@ def _infer(hosted: DataFrame, most_elements: int = 1000) -> DataFrame:
             .repartition("host", "whole")
             .sortWithinPartitions("host", "whole", "part")
         )
-        rows = map_partitions(ordered, partial(_align_parts, most_elements=most_elements), _WRAPPERS)
+        align = partial(_align_parts, most_elements=most_elements)
+        rows = map_partitions(ordered, align, _WRAPPERS)
     return rows.drop("part")
 
 

@@ -43,7 +43,7 @@ def pack_pieces(
     any left over, go where they fit best. Equal lengths are dealt by ``doc_id`` and ``piece``.
 
     Only the count of each length is collected, and the plan that is broadcast is bounded by the
-    capacity. Pieces find their place by rank, which a range sort spreads however common a length is.
+    capacity. Pieces find their place by rank, and a range sort spreads even the commonest length.
     """
     pieces = working_table(pieces)
     counts = np.zeros(capacity + 1, np.int64)

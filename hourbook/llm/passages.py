@@ -82,7 +82,7 @@ class Windows:
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, find_repeats: RepeatFinder) -> DataFrame:
-    """For each document with repeats, the maximal ``spans`` (``start``, ``end``) that they cover."""
+    """Per document with repeats, the maximal ``spans`` (``start``, ``end``) that they cover."""
     suspects = _suspects(texts, windows)
     cut = partial(_cut_passages, windows=windows)
     passages = map_chunks(join_findings(texts, suspects, "inner"), cut, _PASSAGES)
@@ -110,7 +110,8 @@ def _suspects(texts: DataFrame, windows: Windows) -> DataFrame:
         )
         # No more than four anchors per partition can be this common, so they fit a broadcast.
         hot = F.broadcast(shards.where(F.col("total") > anchors.count() / partitions / 4))
-        others = anchors.join(hot, "anchor", "left_anti").join(shards.hint("shuffle_hash"), "anchor")
+        others = anchors.join(hot, "anchor", "left_anti")
+        others = others.join(shards.hint("shuffle_hash"), "anchor")
         ranges = (
             others.unionByName(anchors.join(hot, "anchor"))
             .select("doc_id", "shard", "start", "count")

@@ -78,7 +78,9 @@ class Ftrl:
         beyond = pull - pull.clip(-self.l1, self.l1)
         return -beyond / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Updates the two rows of the state, pull and squares, with one example."""
         pull, squares = state[0][features], state[1][features]
         weights = self.weights(pull, squares)

@@ -46,7 +46,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 100-byte strings that occurred before, and a digest of the rest."""
+    """What each document loses to 100-byte strings seen before, and a digest of the rest."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",

@@ -12,7 +12,8 @@ from hourbook.llm.passages import Windows, repeated_spans
 from hourbook.llm.texts import Words, binary_column
 
 _SCHEMA = """
-    doc_id long, n_words long, n_removed long, spans array<struct<start: int, end: int>>, kept string
+    doc_id long, n_words long, n_removed long,
+    spans array<struct<start: int, end: int>>, kept string
 """
 
 
@@ -42,7 +43,8 @@ def matched_elsewhere(passages: pa.RecordBatch, width: int) -> np.ndarray:
     words = Words.of(passages["text"])
     symbols = binary_column(words.data, words.starts).dictionary_encode().indices.to_numpy()
     least = np.where(passages["copies"].to_numpy() > 1, 1, 2)
-    return FmIndex(symbols, words.offsets).matching_statistics(symbols, words.offsets, least) >= width
+    index = FmIndex(symbols, words.offsets)
+    return index.matching_statistics(symbols, words.offsets, least) >= width
 
 
 def _cut_words(chunk: pa.RecordBatch) -> Columns:

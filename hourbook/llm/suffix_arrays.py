@@ -52,7 +52,8 @@ class _Grouping:
 
     def __init__(self, symbols: np.ndarray, roots: np.ndarray) -> None:
         size = len(symbols)
-        order = np.concatenate([symbols[a:b].argsort(kind="stable") + a for a, b in pairwise(roots)])
+        texts = pairwise(roots)
+        order = np.concatenate([symbols[a:b].argsort(kind="stable") + a for a, b in texts])
         self._roots = roots
         self._before = np.arange(-1, size, dtype=np.int32)
         self._after = np.arange(1, size + 2, dtype=np.int32)

@@ -39,7 +39,9 @@ def remove_repeated_bytes(
     )
 
 
-def cut_repeated_text(docs: DataFrame, *, width: int = 100, shard_bytes: int = 1 << 13) -> DataFrame:
+def cut_repeated_text(
+    docs: DataFrame, *, width: int = 100, shard_bytes: int = 1 << 13
+) -> DataFrame:
     """The documents, with all their columns, and a ``text`` without its repeated bytes.
 
     A character of which any byte is removed goes altogether, so the text stays valid. A document
@@ -49,7 +51,8 @@ def cut_repeated_text(docs: DataFrame, *, width: int = 100, shard_bytes: int = 1
     spans = _spans(texts_of(docs), width, shard_bytes)
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("bytes"), rest)
-    boundary = "filter(sequence({0}), i -> substring(bytes, i + 1, 1) NOT BETWEEN X'80' AND X'BF')[0]"
+    opens_character = "substring(bytes, i + 1, 1) NOT BETWEEN X'80' AND X'BF'"
+    boundary = f"filter(sequence({{}}), i -> {opens_character})[0]"
     kept = _between_spans(
         boundary.format("gap.start, gap.start + 3"), boundary.format("gap.end, gap.end - 3")
     )
@@ -57,7 +60,7 @@ def cut_repeated_text(docs: DataFrame, *, width: int = 100, shard_bytes: int = 1
         join_findings(rows, spans, "left")
         .select("row", "bytes", F.explode(F.array(kept)).alias("kept"))
         .where("kept IS NULL OR kept <> ''")
-        .select(F.col("row").withField("text", F.expr("coalesce(kept, string(bytes))")).alias("row"))
+        .withColumn("row", F.col("row").withField("text", F.expr("coalesce(kept, string(bytes))")))
         .select("row.*")
     )
 

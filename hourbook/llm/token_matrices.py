@@ -98,7 +98,8 @@ def as_matrices(rows: pa.Table) -> TokenMatrices:
         data, _ = flat_bytes(rows[name].combine_chunks())
         return data.view(f"<u{len(data) // (shape[0] * shape[1])}").reshape(shape)
 
-    return TokenMatrices(matrix("input_ids"), matrix("position_ids"), rows["cu_seqlens"].to_pylist())
+    ends = rows["cu_seqlens"].to_pylist()
+    return TokenMatrices(matrix("input_ids"), matrix("position_ids"), ends)
 
 
 class RoomTree:

@@ -44,7 +44,7 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 def token_pieces(texts: DataFrame, definition: str, form: PieceFormat) -> DataFrame:
-    """One row per piece: its number and ``start`` in the document, ``length`` and binary ``ids``."""
+    """Each piece with its number and ``start`` in the document, ``length`` and binary ``ids``."""
     if form.capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     shared = texts.sparkSession.sparkContext.broadcast(definition)
@@ -114,7 +114,7 @@ class Encoder:
         return is_cut
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encodes words in lines, which is faster, and parts the ids again by their byte lengths."""
+        """Encodes words in lines, which is faster, and parts the ids by their byte lengths."""
         data, offsets = flat_bytes(words)
         opens_line = ~self._cuts(data)[offsets]
         opens_line[:-1] |= np.diff(offsets) == 1
@@ -148,7 +148,8 @@ def _splits_before_spaces(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings["normalizer"]
-        and not any(map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not (model.get("unk_token") or model.get("continuing_subword_prefix"))
+        and not model.get("end_of_word_suffix")
         and not any(
             token["lstrip"] or token["rstrip"] or " " in token["content"]
             for token in settings["added_tokens"]

@@ -33,7 +33,8 @@ class Message(NamedTuple):
             text = head.decode("latin-1")
         first_line, *lines = _FOLD.sub(" ", text).split("\n")
         named = (line.partition(":") for line in lines)
-        return cls(first_line.strip(), [(n.strip(), v.strip()) for n, colon, v in named if colon], body)
+        fields = [(name.strip(), value.strip()) for name, colon, value in named if colon]
+        return cls(first_line.strip(), fields, body)
 
     def by_name(self) -> dict[str, str]:
         """The first value of each field, by lower-case name."""

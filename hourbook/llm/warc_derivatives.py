@@ -83,7 +83,8 @@ def _derivatives(record: bytes, most_bytes: int) -> Iterator[dict]:
     warc = Message.parse(record)
     fields = warc.by_name()
     length = stated_length(fields)
-    if not warc.first_line.startswith("WARC/") or length is None or not fields.get("warc-record-id"):
+    is_named = warc.first_line.startswith("WARC/") and fields.get("warc-record-id")
+    if not is_named or length is None:
         raise UnreadableError("not a record")
     if len(warc.body) < length:
         raise UnreadableError("cut short")
@@ -93,7 +94,8 @@ def _derivatives(record: bytes, most_bytes: int) -> Iterator[dict]:
     is_http = block.startswith(b"HTTP/")
     http = Message.parse(block) if is_http else Message("", [], block)
     headers = http.by_name() if is_http else fields
-    payload = _dechunked(http.body) if "chunked" in headers.get("transfer-encoding", "") else http.body
+    is_chunked = "chunked" in headers.get("transfer-encoding", "").lower()
+    payload = _dechunked(http.body) if is_chunked else http.body
     stated = fields.get("warc-payload-digest")
     checks = {
         "Block-Digest-Holds": digest_holds(fields.get("warc-block-digest"), block),

@@ -139,7 +139,10 @@ def align(left: Pattern, right: Pattern) -> Pattern:
     """The pattern that accepts what either does, found by walking along both."""
     if left == right:
         return left
-    in_left, in_right = ({k: n for n, p in enumerate(side) for k in p.keys} for side in (left, right))
+    in_left, in_right = (
+        {key: place for place, part in enumerate(side) for key in part.keys}
+        for side in (left, right)
+    )
     parts, i, j = [], 0, 0
     while i < len(left) or j < len(right):
         if i < len(left) and in_right.keys().isdisjoint(left[i].keys):

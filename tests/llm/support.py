@@ -13,7 +13,7 @@ ODD_ROWS = [
     (-4, ""),
     (-3, " \t\n\v\f\r "),
     (-2, "one"),
-    (-1, "Größe 大小 🎂 no break \x00 nul"),
+    (-1, "Größe 大小 🎂\u00a0no\u2003break \x00 nul"),
     (2**62, "The Same Words In Other Case"),
     (2**62 + 1, "the same words\tin other\n\ncase"),
 ]
@@ -35,7 +35,8 @@ def prose(seed, words):
     """So many words of a made-up language. Different seeds share no long stretch."""
     random = Random(seed)
     syllables = ["ka", "lo", "mé", "nu", "pi", "ro", "sü", "te", "va", "zo"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    chosen = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, chosen))
 
 
 def by_id(frame, *columns):

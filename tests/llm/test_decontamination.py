@@ -10,7 +10,7 @@ QUESTION = (
     " How much farther does {c} walk than {d}?"
 )
 ORIGINAL = QUESTION.format(a="Tom", b="Ann", c="Tom", d="Ann", x=12, y=7, unit="km")
-ITEMS = [(1, ORIGINAL), (2, "Name the largest ocean of Earth."), (3, "Yes or no?"), (4, None), (5, "")]
+ITEMS = list(enumerate([ORIGINAL, "Name the largest ocean of Earth.", "Yes or no?", None, ""], 1))
 
 
 def report(spark, rows, items=ITEMS):
@@ -53,7 +53,8 @@ def test_a_match_cannot_span_two_documents(spark):
 
 
 def test_exactly_the_documents_with_planted_items_are_flagged(spark, sample_dir):
-    items = [(key, text.casefold()) for key, text in table_rows(sample_dir, "benchmark", "item_id", "text")]
+    benchmark = table_rows(sample_dir, "benchmark", "item_id", "text")
+    items = [(key, text.casefold()) for key, text in benchmark]
     expected = {
         doc_id: ([key for key, item in items if item in text.casefold()],)
         for doc_id, text in table_rows(sample_dir, "documents", "doc_id", "text")

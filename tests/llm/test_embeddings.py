@@ -62,7 +62,8 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     fine = [[1.0, 0.0], [1e300, 1e298], [1e-300, -0.0], [1.0, 0.0, 0.0]]
     rows = list(enumerate([*fine, *odd]))
-    found = by_id(embedding_classes(frame(spark, [*rows, rows[0], (None, fine[0])]), tile_rows=1), *RESULT)
+    vectors = frame(spark, [*rows, rows[0], (None, fine[0])])
+    found = by_id(embedding_classes(vectors, tile_rows=1), *RESULT)
     alone = {key: (0, key, True) for key in range(3, len(rows))}
     assert found == {0: (2, 0, True), 1: (2, 0, False), 2: (2, 0, False), **alone}
 

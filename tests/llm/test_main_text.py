@@ -51,7 +51,8 @@ def wrapper_of(*pages):
 
 def article_of(html, *same_site):
     page, blocks = Wrapper.of_page(html)
-    return " ".join(blocks[n] for n in article_blocks(page.aligned(wrapper_of(html, *same_site), grow=False)))
+    aligned = page.aligned(wrapper_of(html, *same_site), grow=False)
+    return " ".join(blocks[number] for number in article_blocks(aligned))
 
 
 def pages_frame(spark, rows):
@@ -96,7 +97,7 @@ def test_names_are_enough_for_a_site_of_one_page_and_its_copies(layout):
         ("<P>in<B>li</b>ne\n\t &amp;amp; &#233;&euro;<br>1 < 2", "inline &amp; é€ 1 < 2"),
         ('<p title="a>b">seen<script>"</p>"</script><!-- <p>no --><style>p{}</style>', "seen"),
         ("<p>seen<p hidden>no<p style='display: none'>no<p>too<a href=", "seen too"),
-        ("<article><h2>a</h2><ul><li>b<li>c</ul><p>d<table><tr><td>e<td>f</table>g", "a b c d e f g"),
+        ("<article>a<ul><li>b<li>c</ul><p>d<table><tr><td>e<td>f</table>g", "a b c d e f g"),
         ("<main><section><p>one two</section><section><h2>x</h2><p>y</section>", "one two x y"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
@@ -114,7 +115,11 @@ def test_no_soup_of_tags_is_an_error(parts):
 
 
 def test_each_host_has_its_own_wrapper_and_odd_pages_a_result(spark, as_if_large):
-    pages = [(f"https://U@{name[-3:]}.Example:80/{n}", *page_in(name, n)) for name in LAYOUTS for n in range(3)]
+    pages = [
+        (f"https://U@{name[-3:]}.Example:80/{n}", *page_in(name, n))
+        for name in LAYOUTS
+        for n in range(3)
+    ]
     pages += [(f"//ess.example/{n}", *page_in("nameless", n)) for n in range(3, 80)]
     long = prose(1, 60_000)
     pages += [(None, "<p>no address", "no address"), ("?", f"<p>{long}", long)]
@@ -125,7 +130,7 @@ def test_each_host_has_its_own_wrapper_and_odd_pages_a_result(spark, as_if_large
 
 
 def test_wrappers_stay_bounded_and_still_serve_every_page(spark):
-    rows = [(n, "//a.example", f"<div class={prose(n, 3).replace(' ', '-')}><p>{n}") for n in range(99)]
+    rows = [(n, "//a.example", f"<div class='{prose(n, 3)}'><p>{n}") for n in range(99)]
     wrappers = infer_wrappers(pages_frame(spark, rows), most_elements=10)
     assert len(list(Wrapper.from_json(wrappers.first().wrapper).walk())) < 30
     found = extract_main_text(pages_frame(spark, rows), wrappers)

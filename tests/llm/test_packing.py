@@ -16,7 +16,7 @@ from hourbook.llm.token_matrices import best_fit
 from hourbook.llm.tokens import Encoder, tokenizer_definition
 from tests.llm.support import ODD_ROWS, documents, prose, table_rows
 
-FRAGMENTS = [*" \n\t  　\x85\x1c'sé大1<.", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003\u3000\x85\x1c'sé大1<.", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -111,7 +111,8 @@ def test_odd_long_and_equal_documents_are_packed_losslessly(spark, token_ids, as
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, corpus_dir, token_ids):
     pieces = packed_sequences(spark, corpus_dir).collect()
     rows = table_rows(corpus_dir, "documents", "doc_id", "text")
-    assert assert_packs(pieces, rows, token_ids, 1024) <= 1.02 * sum(p.length for p in pieces) / 1024
+    tokens = sum(piece.length for piece in pieces)
+    assert assert_packs(pieces, rows, token_ids, 1024) <= 1.02 * tokens / 1024
 
 
 def test_no_documents_give_no_pieces(spark):

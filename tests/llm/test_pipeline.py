@@ -22,7 +22,9 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
         304: f"{prose(5, 200)} {item}",
     }
     labels = [*((n, 1) for n in range(100, 120)), *((n, 0) for n in range(200, 210)), (-4, 1)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
         f"{tmp_path}/benchmark.parquet"
     )
@@ -52,4 +54,5 @@ def test_the_sample_loses_its_junk_and_keeps_most_else(spark, corpus_dir):
 
 
 def test_an_empty_table_passes_through_every_stage(spark, corpus_dir):
-    assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), corpus_dir))
+    results = stage_results(spark, documents(spark, []), corpus_dir)
+    assert all(result.isEmpty() for result in results)

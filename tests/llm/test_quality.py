@@ -58,7 +58,8 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
 def test_held_out_labels_do_not_influence_the_model(spark):
     honest = [(n, 1 - n % 2) for n, _ in ROWS]
     misleading = [(n, quality ^ is_held_out(n)) for n, quality in honest]
-    one, other = (quality_model(documents(spark, ROWS), labels(spark, x)) for x in (honest, misleading))
+    docs = documents(spark, ROWS)
+    one, other = (quality_model(docs, labels(spark, known)) for known in (honest, misleading))
     assert (one.weights == other.weights).all()
 
 

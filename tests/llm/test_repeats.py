@@ -32,7 +32,7 @@ def end_to_end(texts):
 @given(SHORT_TEXTS)
 def test_grouping_sorts_the_suffixes_of_every_text(texts):
     data, offsets = end_to_end(texts)
-    suffixes = [(n, text[at:], offsets[n] + at) for n, text in enumerate(texts) for at in range(len(text))]
+    suffixes = [(n, t[at:], offsets[n] + at) for n, t in enumerate(texts) for at in range(len(t))]
     assert suffix_arrays(data, offsets).tolist() == [place for _, _, place in sorted(suffixes)]
 
 
@@ -120,8 +120,10 @@ def test_narrow_windows_over_two_symbols(spark, width):
     random = Random(width)
     rows = [(n, " ".join(random.choices("ab", k=random.randrange(60)))) for n in range(30)]
     docs = documents(spark, rows)
-    assert by_id(remove_repeated_bytes(docs, width=width), "spans", "kept") == bytes_removed(rows, width)
-    assert by_id(remove_repeated_words(docs, width=width), "spans", "kept") == words_removed(rows, width)
+    found = remove_repeated_bytes(docs, width=width)
+    assert by_id(found, "spans", "kept") == bytes_removed(rows, width)
+    found = remove_repeated_words(docs, width=width)
+    assert by_id(found, "spans", "kept") == words_removed(rows, width)
 
 
 def test_no_shard_outgrows_its_bound_however_common_a_passage_is(spark):

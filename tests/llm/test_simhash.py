@@ -73,7 +73,8 @@ def test_components_are_the_same_in_one_task_and_by_joins(spark, links_per_task)
 
 def test_odd_long_and_copied_documents(spark, as_if_large):
     base = prose(1, 400)
-    rows = [*ODD_ROWS, (1, prose(2, 30_000)), (2, f"{base} end"), *((n, base) for n in range(3, 60))]
+    copies = [(n, base) for n in range(3, 60)]
+    rows = [*ODD_ROWS, (1, prose(2, 30_000)), (2, f"{base} end"), *copies]
     prints = {doc_id: fingerprint(text) for doc_id, text in rows}
     found = by_id(simhash_classes(documents(spark, rows)), "fingerprint", "component_id")
     assert {key: value % 2**64 for key, (value, _) in found.items()} == prints

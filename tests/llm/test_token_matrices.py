@@ -47,7 +47,7 @@ def test_written_shards_give_back_every_document(spark, token_ids, tmp_path):
         assert matrices.input_ids.dtype == "uint16"
         for ids, positions, ends, row in zip(*matrices, shard.to_pylist()):
             assert ends[-1] == row["n_tokens"] and set(ids[ends[-1] :]) <= {END}
-            assert positions.tolist() == [n for a, b in pairwise([*ends, 128]) for n in range(b - a)]
+            assert list(positions) == [n for a, b in pairwise([*ends, 128]) for n in range(b - a)]
             for doc_id, start, (a, b) in zip(row["doc_ids"], row["doc_starts"], pairwise(ends)):
                 assert start not in pieces[doc_id]
                 pieces[doc_id][start] = ids[a:b].tolist()

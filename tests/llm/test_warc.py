@@ -78,20 +78,21 @@ def test_derivatives_are_linked_to_their_response_and_keep_its_headers(spark):
 
 
 def test_every_kind_of_record_has_a_defined_result(spark):
-    html, zipped = "Content-Type: text/html", gzip.compress(PAGE.encode())
+    html, gzipped = "Content-Type: text/html", "Content-Encoding: gzip"
+    zipped = gzip.compress(PAGE.encode())
     chunked = b"5\r\n%b\r\n%x;x\r\n%b\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
     long = "word " * 1_000_000
     cases = [
-        (response(chunked, html, "Transfer-Encoding: chunked", "Content-Encoding: gzip"), TEXT, None),
+        (response(chunked, html, "Transfer-Encoding: chunked", gzipped), TEXT, None),
         (response(PAGE.encode("latin-1"), f"{html}; charset=ISO-8859-1"), TEXT, None),
         (response(b"<meta charset=cp1252>\x80", f"{html}; charset=nonsense"), "€", None),
-        (response(b"a <b>\xff", "Content-Type: text/plain"), "a <b>\N{REPLACEMENT CHARACTER}", None),
+        (response(b"a <b>\xff", "Content-Type: text/plain"), "a <b>\ufffd", None),
         (response(long.encode(), html), long.strip(), None),
         (response(b"", html), "", None),
         (response(b"x", html, digest=sha1(b"y")), "x", "digest mismatch"),
         (response(b"\x89PNG", "Content-Type: image/png"), None, None),
-        (response(b"\xff\xff", html, "Content-Encoding: gzip"), None, "unreadable content encoding"),
-        (response(gzip.compress(b"x" * 2000), "Content-Encoding: gzip"), None, "inflates beyond the limit"),
+        (response(b"\xff\xff", html, gzipped), None, "unreadable content encoding"),
+        (response(gzip.compress(b"x" * 2000), gzipped), None, "inflates beyond the limit"),
     ]
     broken = {None: "not a record", b"": "not a record", b"\xff": "not a record"}
     broken[response(b"long enough")[:-9]] = "cut short"
@@ -103,7 +104,7 @@ def test_every_kind_of_record_has_a_defined_result(spark):
         if text is not None:
             assert parsed(found.pop((number, "conversion")).record)[1].decode() == text
     assert {key: (row.problem, row.record) for key, row in found.items()} == {
-        (number, None): (problem, None) for number, problem in enumerate(broken.values(), len(cases))
+        (n, None): (problem, None) for n, problem in enumerate(broken.values(), len(cases))
     }
 
 
