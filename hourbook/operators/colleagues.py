@@ -1,16 +1,12 @@
-"""Exact figures on who meets whom, without pairing up the attendees of large meetings.
+"""Exact figures on who meets whom, without writing out the pairs of large meetings.
 
-Meetings fall into tiers by size: up to 32 attendees, up to 32 times that, and so on. In a tier,
-the mailboxes that attend exactly the same meetings of that tier and of all larger ones form a
-*circle*. Its members are interchangeable there, so circles are paired instead of mailboxes. An
-all-hands meeting thus costs a single pair, however varied its attendees' smaller meetings are.
-
-For two mailboxes, the tier of the smallest meeting that they share knows their full totals, and
-the tier of the largest is the only one with nothing shared above it.
+Attendees of small meetings are paired, which makes a bounded number of rows per seat. For large
+meetings, the mailboxes that attend exactly the same ones form a *circle*, and circles are numbered
+into blocks. Two blocks that share a meeting are compared inside one task, which passes on only a
+total, or a few best matches, per circle.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,106 +14,122 @@ from pyspark.sql import functions as F
 from hourbook.functions.aggregates import sums
 from hourbook.functions.fingerprints import set_fingerprint
 from hourbook.operators.joins import fan_out, lookup
-from hourbook.operators.ordering import top_per_group
+from hourbook.operators.ordering import number_rows, top_per_group
 from hourbook.sources.scratch import materialize
 
-TIER_RATIO = 32
+SMALL_MEETING = 32
+BLOCK_CIRCLES = 1024
 
-_PAIR = ("circle", "other")
+_BLOCKS = ("block", "other_block")
+_SHARED = ("meetings", "minutes")
 
 
 @dataclass(frozen=True)
-class _Tier:
-    """Each mailbox's ``circle``, and what two circles share in this tier and the larger ones."""
+class _Circles:
+    """The ``circle`` of each mailbox with a large meeting, and each circle's ``seats`` in those.
+
+    A seat also has its circle's ``size`` and ``first`` address.
+    """
 
     members: DataFrame
-    pairs: DataFrame
+    seats: DataFrame
+
+    @classmethod
+    def of(cls, seats: DataFrame) -> "_Circles | None":
+        """None if no meeting is large."""
+        large = seats.where(F.col("attendees") > SMALL_MEETING)
+        if large.isEmpty():
+            return None
+        attended = materialize(
+            large.groupBy("user_email").agg(
+                set_fingerprint("roster").alias("rosters"),
+                F.min(F.struct("attendees", "roster")).alias("home"),
+            )
+        )
+        circles = attended.groupBy("home", "rosters").agg(
+            F.count("*").alias("size"), F.min("user_email").alias("first")
+        )
+        # Numbering by their smallest large meeting keeps those who meet in few blocks.
+        numbered = number_rows(circles, ["home", "rosters"]).withColumnRenamed("row_no", "circle")
+        members = lookup(attended, numbered.drop("home"), "rosters", spread_by="user_email")
+        delegates = numbered.selectExpr("first AS user_email", "circle", "size", "first")
+        return cls(
+            materialize(members.select("user_email", "circle")),
+            materialize(lookup(large, delegates, "user_email", spread_by="roster")),
+        )
+
+    def comparisons(self) -> DataFrame:
+        """What each circle shares with each ``other``, still partitioned by pair of blocks."""
+        lists = materialize(
+            self.seats.withColumn("block", F.expr(f"circle DIV {BLOCK_CIRCLES}"))
+            .groupBy("roster", "block", *_SHARED)
+            .agg(F.collect_list(F.struct("circle", "size", "first")).alias("present"))
+        )
+        across = lists.selectExpr("roster", "block AS other_block", "present AS others")
+        tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            lookup(lists, across, "roster", spread_by="block")
+            .repartition(tasks, *_BLOCKS)
+            .selectExpr(*_BLOCKS, *_SHARED, "others", "explode(present.circle) AS circle")
+            .selectExpr(*_BLOCKS, *_SHARED, "circle", "inline(others) AS (other, size, first)")
+            .groupBy(*_BLOCKS, "circle", "other", "size", "first")
+            .agg(*sums(*_SHARED))
+        )
+
+    def shared_by(self, pairs: DataFrame) -> DataFrame:
+        """The totals of the large meetings of those pairs of mailboxes that share any."""
+        own = lookup(pairs.drop(*_SHARED), self.members, "user_email", spread_by="colleague_email")
+        theirs = self.members.toDF("colleague_email", "other")
+        placed = materialize(lookup(own, theirs, "colleague_email", spread_by="user_email"))
+        asked = placed.select("circle", "other").distinct()
+        attended = lookup(asked, self.seats, "circle", spread_by="other")
+        present = self.seats.selectExpr("circle AS other", "roster")
+        both = lookup(attended, present, ["other", "roster"], "left_semi", spread_by="circle")
+        totals = materialize(both.groupBy("circle", "other").agg(*sums(*_SHARED)))
+        found = lookup(placed, totals, ["circle", "other"], spread_by=pairs.columns[:2])
+        return found.select(*pairs.columns)
 
 
 def closest_colleagues(seats: DataFrame, count: int) -> DataFrame:
-    """Each mailbox's ``count`` colleagues with the most shared ``minutes``, by ``place``."""
-    closest_first = (F.desc("minutes"), "colleague_email")
+    """Each mailbox's ``count`` colleagues with the most shared ``minutes``, by ``place``.
 
-    def shortlist(tier: _Tier) -> DataFrame:
+    Whoever is among them shares a small meeting with it, or is among the best by large ones alone.
+    """
+    closest_first = (F.desc("minutes"), "colleague_email")
+    candidates = _pairs_of_small_meetings(seats)
+    if circles := _Circles.of(seats):
         # One more than asked for, because a mailbox finds itself on its own circle's list.
-        delegates = top_per_group(tier.members, ["circle"], ["user_email"], count + 1).selectExpr(
-            "circle AS other", "user_email AS colleague_email"
-        )
-        offers = lookup(tier.pairs, delegates, "other", spread_by="circle")
+        nearest_first = (F.desc("minutes"), "first")
+        nearest = top_per_group(circles.comparisons(), ["circle"], nearest_first, count + 1)
+        delegates = top_per_group(circles.members, ["circle"], ["user_email"], count + 1)
+        delegates = delegates.selectExpr("circle AS other", "user_email AS colleague_email")
+        offers = lookup(materialize(nearest), delegates, "other", spread_by="circle")
         best = materialize(top_per_group(offers, ["circle"], closest_first, count + 1))
-        return lookup(tier.members, best, "circle", spread_by="user_email")
-
-    totals = (
-        reduce(DataFrame.unionByName, map(shortlist, _tiers(seats)))
-        .where("user_email <> colleague_email")
-        .groupBy("user_email", "colleague_email")
-        .agg(F.max("meetings").alias("meetings"), F.max("minutes").alias("minutes"))
-    )
-    return top_per_group(totals, ["user_email"], closest_first, count)
+        shortlists = lookup(circles.members, best, "circle", spread_by="user_email")
+        in_large = circles.shared_by(candidates).union(shortlists.select(*candidates.columns))
+        both = candidates.union(in_large.where("user_email <> colleague_email").distinct())
+        candidates = both.groupBy("user_email", "colleague_email").agg(*sums(*_SHARED))
+    return top_per_group(candidates, ["user_email"], closest_first, count)
 
 
 def colleague_counts(seats: DataFrame) -> DataFrame:
     """Each mailbox's number of ``colleagues``: the others with whom it shares any meeting."""
-
-    def newly_met(tier: _Tier) -> DataFrame:
-        sizes = tier.members.groupBy(F.col("circle").alias("other")).agg(F.count("*").alias("met"))
-        reach = lookup(tier.pairs.where("NOT met_above"), sizes, "other", spread_by="circle")
-        per_circle = materialize(reach.groupBy("circle").agg(*sums("met")))
-        return lookup(tier.members, per_circle, "circle", spread_by="user_email")
-
-    met = reduce(DataFrame.unionByName, map(newly_met, _tiers(seats)))
-    return met.groupBy("user_email").agg((F.sum("met") - 1).alias("colleagues"))
-
-
-def _tiers(seats: DataFrame) -> list[_Tier]:
-    seats = seats.withColumn("tier", F.floor(F.log(float(TIER_RATIO), F.col("attendees") - 0.5)))
-    levels = sorted(row.tier for row in seats.select("tier").distinct().collect()) or [0]
-    attended = (
-        set_fingerprint(F.expr(f"IF(tier >= {level}, roster, NULL)")).alias(f"circle{level}")
-        for level in levels
-    )
-    circles = materialize(seats.groupBy("user_email").agg(*attended))
-    placed = lookup(seats, circles, "user_email", spread_by="roster")
-    shared = {level: _shared_in_tier(placed, levels[index:]) for index, level in enumerate(levels)}
-    return [
-        _Tier(
-            members=circles.selectExpr("user_email", f"circle{level} AS circle"),
-            pairs=_shared_from_tier(shared, levels[index:]),
-        )
-        for index, level in enumerate(levels)
-    ]
-
-
-def _shared_in_tier(placed: DataFrame, levels: list[int]) -> DataFrame:
-    """What two circles share in the first of the tiers, with their circles in all of them."""
-    own, other = ([f"{side}{level}" for level in levels] for side in _PAIR)
-    present = materialize(
-        placed.where(F.col("tier") == levels[0])
-        .select("roster", "meetings", "minutes", *own)
-        .distinct()
-    )
-    across = present.select("roster", *own).toDF("roster", *other)
+    pairs = _pairs_of_small_meetings(seats)
+    met = pairs.selectExpr("user_email", "1L AS colleagues")
+    if circles := _Circles.of(seats):
+        reach = materialize(circles.comparisons().groupBy("circle").agg(*sums("size")))
+        in_large = lookup(circles.members, reach, "circle", spread_by="user_email")
+        counted_twice = circles.shared_by(pairs).selectExpr("user_email", "-1")
+        met = met.union(in_large.selectExpr("user_email", "size - 1")).union(counted_twice)
+    return met.groupBy("user_email").agg(*sums("colleagues"))
+
+
+def _pairs_of_small_meetings(seats: DataFrame) -> DataFrame:
+    small = seats.where(F.col("attendees") <= SMALL_MEETING)
+    across = small.selectExpr("roster", "user_email AS colleague_email")
     return materialize(
-        lookup(fan_out(present, ["roster", own[0]]), across, "roster", spread_by=own[0])
-        .groupBy(*own, *other)
-        .agg(*sums("meetings", "minutes"))
+        lookup(fan_out(small, ["roster", "user_email"]), across, "roster", spread_by="user_email")
+        .where("user_email <> colleague_email")
+        .groupBy("user_email", "colleague_email")
+        .agg(*sums(*_SHARED))
     )
-
-
-def _shared_from_tier(shared: dict[int, DataFrame], levels: list[int]) -> DataFrame:
-    """Adds to the pairs of the first tier what they share in the others."""
-    lowest, *larger = levels
-    pair = [f"{side}{lowest}" for side in _PAIR]
-    pairs = shared[lowest].withColumn("met_above", F.lit(False))
-    for level in larger:
-        keys = [f"{side}{level}" for side in _PAIR]
-        above = shared[level].selectExpr(*keys, "meetings AS _meetings", "minutes AS _minutes")
-        additions = {
-            "meetings": F.expr("meetings + coalesce(_meetings, 0)"),
-            "minutes": F.expr("minutes + coalesce(_minutes, 0)"),
-            "met_above": F.expr("met_above OR _meetings IS NOT NULL"),
-        }
-        found = lookup(pairs, above, keys, "left", spread_by=pair)
-        pairs = found.withColumns(additions).drop("_meetings", "_minutes")
-    renamed = pairs.withColumnsRenamed(dict(zip(pair, _PAIR)))
-    return renamed.select(*_PAIR, "meetings", "minutes", "met_above")

@@ -4,23 +4,22 @@ Both pass values from mailboxes to rosters and back, so that a pass costs one ro
 when the whole organisation sits in one meeting.
 """
 
-import logging
 from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.aggregates import sum_if
 from hourbook.functions.fingerprints import fingerprint
-from hourbook.operators.joins import Salted
+from hourbook.operators.joins import Salted, lookup
+from hourbook.operators.ordering import top_per_group
 from hourbook.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _PASSES_PER_CHECK = 3
-_CROWD = 32
-# A few mailboxes on the border between teams may never settle.
-_UNDECIDED_SHARE = 0.001
+_PASSES_IN_STEP = 8
+
+
+class UnsettledError(RuntimeError):
+    """Some mailboxes would still change teams after the last pass allowed."""
 
 
 def page_rank(seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -99,64 +98,46 @@ def _is_within(scores: DataFrame, damping: float, tolerance: float) -> bool:
 
 
 def propagate_labels(seats: DataFrame, most_passes: int) -> DataFrame:
-    """Gives each mailbox a team ``label``: the one it hears most in its meetings, until settled.
+    """Gives each mailbox a team ``label``: the one it hears most in its meetings.
 
-    A meeting's weight is shared among the other attendees, so small meetings count most. A mailbox
+    A meeting weighs less the larger it is, and the other attendees share that weight. A mailbox
     speaks more softly the more meetings it has, so that one which sits in on everybody's does not
-    pull them into a single team. In a crowd, a label is only heard if it holds a real part of it.
+    pull them into a single team. A roster of any size offers its two strongest labels.
+
+    Labels have settled when no mailbox is offered one more strongly than it hears its own. If they
+    have not after ``most_passes``, :class:`UnsettledError` is raised.
     """
-    seats = seats.withColumn("tie", F.expr("meetings / (attendees - 1)"))
-    speakers = Salted(seats, "user_email", spread_by="roster")
-    listeners = Salted(seats, "roster", spread_by="user_email")
-    # Outside crowds a mailbox is sure to hear itself, which must not count.
-    echo = sum_if(F.col("attendees") <= _CROWD, "tie")
-    members = materialize(
-        seats.groupBy("user_email")
-        .agg(F.expr("1 / sqrt(sum(meetings)) AS voice"), echo.alias("echo"))
-        .withColumns({"label": F.col("user_email"), "moved_in": F.lit(-1)})
-    )
-    undecided = _UNDECIDED_SHARE * members.count()
+    seats = seats.withColumn("tie", F.expr("meetings / pow(attendees - 1, 1.5)"))
+    speakers = Salted(seats.select("user_email", "roster", "tie"), "user_email", spread_by="roster")
+    voices = seats.groupBy("user_email").agg(F.expr("1 / sqrt(sum(meetings)) AS voice"))
+    members = materialize(voices.withColumn("label", F.col("user_email")))
     for number in range(most_passes):
-        # Labels may only fall in one pass and only rise in the next, so that no two swap forever.
-        members = materialize(_listen(members, speakers, listeners, number))
-        if number % 2 and members.where(F.col("moved_in") >= number - 1).count() <= undecided:
-            break
-    else:
-        log.warning("Some mailboxes were still changing teams after %d passes", most_passes)
-    return members.select("user_email", "label")
-
-
-def _listen(members: DataFrame, speakers: Salted, listeners: Salted, number: int) -> DataFrame:
-    said = (
-        speakers.join(members)
-        .groupBy("roster", "label")
-        .agg(F.sum("voice").alias("volume"), F.expr("count(*) / max(attendees) AS presence"))
-        .where(F.col("presence") >= 1 / _CROWD)
-    )
-    heard = listeners.join(said).selectExpr("user_email", "label", "tie * volume AS support")
-    own_echo = members.withColumn("support", F.expr("-echo * voice"))
-    # Support is rounded so that the order of a sum cannot decide a tie.
-    ballots = (
-        own_echo.unionByName(heard, allowMissingColumns=True)
-        .groupBy("user_email", "label")
-        .agg(
-            F.expr("round(sum(support), 9) AS support"),
-            *(F.max(name).alias(name) for name in ("voice", "echo", "moved_in")),
-        )
-    )
-    moves = f"favourite {'>' if number % 2 else '<'} label"
+        wishes = materialize(_wishes(speakers.join(members)))
+        if wishes.where("favourite <> label").isEmpty():
+            return wishes.select("user_email", "label")
+        # Labels may only fall in one pass and only rise in the next, so that no two swap. Later a
+        # changing half of the mailboxes moves, which also ends any chase around a longer circle.
+        moves = f"favourite {'>' if number % 2 else '<'} label"
+        if number >= _PASSES_IN_STEP:
+            moves = f"xxhash64(user_email, {number}) < 0"
+        members = wishes.withColumn("label", F.expr(f"IF({moves}, favourite, label)"))
+    raise UnsettledError(f"Teams had not settled after {most_passes} passes")
+
+
+def _wishes(seated: DataFrame) -> DataFrame:
+    """Each mailbox with its ``label`` and the ``favourite`` that it would rather have, or keep."""
+    said = materialize(seated.groupBy("roster", "label").agg(F.sum("voice").alias("volume")))
+    # Sums are rounded so that the order of their terms cannot decide a tie.
+    strongest = top_per_group(said, ["roster"], [F.expr("float(volume)").desc(), "label"], 2)
+    offers = strongest.selectExpr("roster", "label AS choice", "volume")
+    voter = ("user_email", "voice", "label")
+    own = lookup(seated, said, ["roster", "label"], spread_by="user_email")
+    others = lookup(seated, offers, "roster", spread_by="user_email").where("choice <> label")
     return (
-        ballots.groupBy("user_email")
-        .agg(
-            F.expr("min_by(label, struct(-support, voice IS NULL, label)) AS favourite"),
-            F.expr("max_by(label, voice) AS label"),
-            *(F.max(name).alias(name) for name in ("voice", "echo", "moved_in")),
-        )
-        .selectExpr(
-            "user_email",
-            "voice",
-            "echo",
-            f"IF({moves}, favourite, label) AS label",
-            f"IF({moves}, {number}, moved_in) AS moved_in",
-        )
+        others.selectExpr(*voter, "choice", "tie * volume AS support")
+        .union(own.selectExpr(*voter, "label", "tie * (volume - voice)"))
+        .groupBy(*voter, "choice")
+        .agg(F.expr("float(sum(support)) AS support"))
+        .groupBy(*voter)
+        .agg(F.expr("min_by(choice, struct(-support, choice <> label, choice)) AS favourite"))
     )

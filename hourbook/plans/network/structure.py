@@ -24,26 +24,24 @@ def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     # Linking each attendee to one other connects a meeting as well as linking all pairs would.
     hosts = seats.groupBy("roster").agg(F.min("a").alias("b"))
     components = connected_components(lookup(seats, hosts, "roster", spread_by="a"))
-    members = (
-        events.select("user_email")
-        .distinct()
-        .join(components.withColumnRenamed("node", "user_email"), "user_email", "left")
-        .selectExpr("user_email", "coalesce(component, user_email) AS label")
-    )
-    return _named_groups(materialize(members), "group")
+    labels = components.selectExpr("node AS user_email", "component AS label")
+    return _named_groups(events, labels, "group")
 
 
-def meeting_communities(spark: SparkSession, data_dir: str, *, most_passes: int = 30) -> DataFrame:
-    """The working team of each mailbox that shares a meeting, with its own meeting load.
+def meeting_communities(spark: SparkSession, data_dir: str, *, most_passes: int = 200) -> DataFrame:
+    """The working team of every mailbox, with its own meeting load.
 
-    A team is a set of mailboxes that meet each other more than they meet anybody else. It is
-    named after its lowest address. Join on ``user_email`` to report any timesheet per team.
+    A team is a set of mailboxes that meet each other more than they meet anybody else; one that
+    shares no meeting is a team of its own. It is named after its lowest address. Join on
+    ``user_email`` to report any timesheet per team. Teams that have not settled are an error.
     """
-    seats = meeting_seats(Store.open(spark, data_dir).read(EVENTS))
+    events = Store.open(spark, data_dir).read(EVENTS)
+    seats = meeting_seats(events)
     load = seats.groupBy("user_email").agg(
         *sums("meetings"), (F.sum("minutes") / 60).alias("meeting_hours")
     )
-    return _named_groups(propagate_labels(seats, most_passes), "team").join(load, "user_email")
+    teams = _named_groups(events, propagate_labels(seats, most_passes), "team")
+    return teams.join(load, "user_email", "left").fillna(0)
 
 
 def mailbox_influence(
@@ -66,8 +64,14 @@ def similar_mailboxes(
     )
 
 
-def _named_groups(members: DataFrame, noun: str) -> DataFrame:
-    """Replaces each mailbox's ``label`` by the lowest address and the size of its group."""
+def _named_groups(events: DataFrame, labels: DataFrame, noun: str) -> DataFrame:
+    """Every mailbox with the lowest address and the size of its group. No label means alone."""
+    members = materialize(
+        events.select("user_email")
+        .distinct()
+        .join(labels, "user_email", "left")
+        .selectExpr("user_email", "coalesce(label, user_email) AS label")
+    )
     groups = members.groupBy("label").agg(
         F.min("user_email").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size")
     )

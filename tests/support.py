@@ -1,6 +1,7 @@
 """Building small tables, and comparing results. All people and addresses here are made up."""
 
 import json
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -171,6 +172,32 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def rows_written_so_far(spark):
+    """The rows that each of the latest stages wrote, to files and to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400)
+    latest = map(stages.apply, range(stages.size()))
+    return Counter({s.stageId(): s.outputRecords() + s.shuffleWriteRecords() for s in latest})
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every query run inside it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    last = max(executions(), default=-1)
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for key, run in executions().items() if key > last]
+
+
 def _comparable(table):
     rows = (row.values() for row in table.to_pylist())
     return in_any_order(

@@ -9,6 +9,8 @@ import pytest
 
 from hourbook.operators import colleagues
 from hourbook.operators.components import connected_components
+from hourbook.operators.meetings import meeting_seats
+from hourbook.operators.propagation import UnsettledError
 from hourbook.plans.categories.upkeep import category_spelling_groups
 from hourbook.plans.categories.usage import category_rules
 from hourbook.plans.network.meetings import top_collaborators
@@ -17,7 +19,17 @@ from hourbook.plans.network.structure import (
     meeting_communities,
     similar_mailboxes,
 )
-from tests.support import assert_matches_definition, defined_rows, event, stored, values
+from hourbook.sources.store import Store
+from hourbook.sources.tables import EVENTS
+from tests.support import (
+    assert_matches_definition,
+    defined_rows,
+    event,
+    rows_written_so_far,
+    stored,
+    values,
+    write_folder,
+)
 
 
 def meetings(attendee_lists):
@@ -64,17 +76,33 @@ def assert_influence_is_right(spark, data):
     assert [row[3] for row in result] == pytest.approx(scores, rel=0.01)
 
 
-@pytest.mark.parametrize("tier_ratio", [4, colleagues.TIER_RATIO])
-def test_top_collaborators_are_exact_with_large_meetings(spark, folder, monkeypatch, tier_ratio):
-    monkeypatch.setattr(colleagues, "TIER_RATIO", tier_ratio)
+@pytest.mark.parametrize("small, block", [(4, 7), (32, 1024)])
+def test_top_collaborators_are_exact_with_large_meetings(spark, folder, monkeypatch, small, block):
+    monkeypatch.setattr(colleagues, "SMALL_MEETING", small)
+    monkeypatch.setattr(colleagues, "BLOCK_CIRCLES", block)
     data = folder(**meetings_of_all_sizes())
     assert_matches_definition(top_collaborators(spark, data), data, "top_collaborators")
 
 
-def test_influence_with_large_meetings(spark, folder):
+def test_influence_with_large_meetings(spark, folder, monkeypatch):
+    monkeypatch.setattr(colleagues, "BLOCK_CIRCLES", 3)
     assert_influence_is_right(spark, folder(**meetings_of_all_sizes()))
 
 
+def test_twice_the_attendees_of_overlapping_meetings_write_twice_the_rows(spark, tmp_path):
+    def rows_written(attendees):
+        random = Random(attendees)
+        rosters = [random.sample(range(2 * attendees), attendees) for _ in range(16)]
+        data = write_folder(tmp_path / str(attendees), **meetings(rosters))
+        seats = meeting_seats(Store.open(spark, data).read(EVENTS))
+        before = rows_written_so_far(spark)
+        colleagues.closest_colleagues(seats, 5).collect()
+        colleagues.colleague_counts(seats).collect()
+        return rows_written_so_far(spark) - before
+
+    assert rows_written(400).total() < 2.2 * rows_written(200).total()
+
+
 def test_influence_on_a_star_and_a_chain(spark, folder):
     star, chain = [[0, leaf] for leaf in range(1, 60)], [[n, n + 1] for n in range(59, 90)]
     assert_influence_is_right(spark, folder(**meetings(star + chain)))
@@ -105,14 +133,30 @@ def test_teams_are_found_despite_a_hub_an_all_hands_and_stray_meetings(spark, fo
     found = meeting_communities(spark, folder(**meetings(own + one_to_ones + with_hub + strays)))
 
     members = values(found.where("user_email <> 'm000'"), "user_email", "team_id")
-    assert partition(members) == [[f"m{n:03d}" for n in team] for team in (*teams, range(19, 24))]
+    expected = (*teams, range(19, 24), [99])
+    assert partition(members) == [[f"m{n:03d}" for n in team] for team in expected]
 
 
-def test_a_mailbox_torn_between_two_teams_settles(spark, folder, caplog):
+def test_a_mailbox_torn_between_two_teams_settles(spark, folder):
     teams, torn, crowd = [[1, 2, 3], [4, 5, 6]] * 5, [[3, 7], [4, 7]], [list(range(1, 200))]
     found = meeting_communities(spark, folder(**meetings(teams + torn + crowd)), most_passes=10)
     assert found.where("user_email = 'm007'").first().team_size == 4
-    assert "still changing" not in caplog.text
+
+
+def test_groups_of_any_size_are_one_team_each_and_nobody_is_left_out(spark, folder):
+    groups = [range(32), range(100, 133), range(200, 400), [999]]
+    found = meeting_communities(spark, folder(**meetings(groups * 10)))
+    assert values(found.drop("user_email", "meeting_hours").distinct()) == [
+        ("m000", 32, 10),
+        ("m100", 33, 10),
+        ("m200", 200, 10),
+        ("m999", 1, 0),
+    ]
+
+
+def test_teams_that_have_not_settled_are_not_returned(spark, folder):
+    with pytest.raises(UnsettledError):
+        meeting_communities(spark, folder(**meetings([[1, 2, 3]])), most_passes=1)
 
 
 def test_teams_in_the_sample_are_far_tighter_than_chance(spark, sample_dir):
