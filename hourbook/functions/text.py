@@ -1,5 +1,7 @@
 """Words of subjects and descriptions."""
 
+from unicodedata import normalize
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,22 @@ from hourbook.functions import ColumnOrName
 
 _MARKUP = r"</?[A-Za-z!][^<>]*>|&#?\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}]*"
+_ACCENTS = r"[\u0300-\u036F]"
+# The Latin, Greek and Cyrillic letters that can also be written as a plain letter and accents.
+_ACCENTED = "".join(
+    letter
+    for letter in map(chr, (*range(0xC0, 0x500), *range(0x1E00, 0x1F00)))
+    if letter.isalpha() and normalize("NFD", letter) != letter
+)
 
 
 def words(*texts: ColumnOrName) -> Column:
     """The distinct lower-cased words of the whole texts, without HTML. Null text has none."""
     plain = F.regexp_replace(F.concat_ws(" ", *texts), _MARKUP, " ")
     return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_WORD), 0))
+
+
+def without_accents(text: ColumnOrName) -> Column:
+    """The text in plain letters, so that both Unicode forms of an accented word are equal."""
+    plain = "".join(normalize("NFD", letter)[0] for letter in _ACCENTED)
+    return F.regexp_replace(F.translate(text, _ACCENTED, plain), _ACCENTS, "")

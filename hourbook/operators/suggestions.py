@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from hourbook.operators.joins import lookup, measured
 from hourbook.sources.scratch import materialize
 
-# A word tells of a label that has at least this share of its uses (so of twenty labels at most),
-# and whose odds it multiplies by at least this ratio.
-_LEAST_SHARE = 0.05
-_LEAST_RATIO = 2
-
 
 def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
     """``suggested`` and ``confidence`` per ``event_id`` of the questions whose scope has examples.
@@ -59,7 +54,7 @@ def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, priors: DataFrame) -> DataFrame:
-    """Per scope, the words that make a label clearly likelier, and the ``ratio`` of its odds."""
+    """Per scope, the words that make a label likelier, and the ``ratio`` of its odds."""
     counts = (
         examples.select("scope", "label", F.explode("words").alias("word"))
         .groupBy("scope", "word", "label")
@@ -84,6 +79,6 @@ def _telling_words(examples: DataFrame, priors: DataFrame) -> DataFrame:
         .join(per_scope, ["scope", "word"])
         .withColumn("share", share)
         .withColumn("ratio", F.expr("try_divide(share * (1 - prior), (1 - share) * prior)"))
-        .where((F.col("share") >= _LEAST_SHARE) & (F.col("ratio") >= _LEAST_RATIO))
+        .where("ratio > 1")
         .select("scope", "word", "label", "uses", "ratio")
     )

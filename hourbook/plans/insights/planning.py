@@ -2,29 +2,27 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.aggregates import sums
+from hourbook.functions.aggregates import sum_if, sums
 from hourbook.functions.text import words
 from hourbook.functions.times import MINUTES_PER_DAY, instant, minutes_between
 from hourbook.operators.categories import activity_links, linked_categories
-from hourbook.operators.joins import fan_out
+from hourbook.operators.joins import fan_out, lookup
 from hourbook.operators.timesheets import timed_events
 from hourbook.plans.defaults import LEARN_BEFORE, REPORT_ZONE
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.tables import Calendar
 
-# Deletions are rare, so a trait says little until it has been seen on this many events, or on
-# this share of a small history.
-_TRAIT_EVENTS = 500
-_TRAIT_SHARE = 0.01
-_RIDGE = 0.02
+_TRAIT_KINDS = "subject description category mailbox organizer weekday hour length notice".split()
+# A trait's own rate counts for half once about this many of its events should have been deleted.
+_SMOOTHING = 25
+_FOLDS = 5
+_RIDGE = 0.001
 
 
 def forecast_activity_hours(
@@ -70,47 +68,64 @@ def predict_cancellations(
 ) -> DataFrame:
     """The chance that each event from ``learn_before`` on is deleted, beside its actual flag.
 
-    A logistic regression learns it from the earlier events' subjects, categories, mailbox,
-    organizer, timing and length, and from how far ahead they were booked.
+    It is learnt from the earlier events' traits: their words, categories, mailbox, organizer,
+    timing and length, and how far ahead they were booked. Every trait has a smoothed deletion rate
+    in a table, however many there are, and a logistic regression weighs the kinds of trait.
     """
-    events = materialize(_with_traits(Store.open(spark, data_dir).calendar()))
+    calendar = Store.open(spark, data_dir).calendar()
     is_past = F.col("start_date") < instant(learn_before)
-    past, coming = events.where(is_past), events.where(~is_past)
-    known, deleted = past.agg(F.count("*"), F.count_if("is_deleted")).first()
+    fold = F.when(is_past, F.pmod(F.xxhash64("event_id"), F.lit(_FOLDS))).otherwise(_FOLDS)
+    events = calendar.events.withColumn("fold", fold.cast("int"))
+    known, deleted = events.where(is_past).agg(F.count("*"), F.count_if("is_deleted")).first()
     if deleted in (0, known):
         # With a single outcome there is nothing to fit, so all get the same cautious estimate.
-        chance = F.lit((deleted + 1) / (known + 2))
-    else:
-        least_events = max(1, min(_TRAIT_EVENTS, int(_TRAIT_SHARE * known)))
-        stages = [
-            CountVectorizer(inputCol="traits", outputCol="features", minDF=least_events),
-            LogisticRegression(regParam=_RIDGE, tol=1e-4),
-        ]
-        labelled = past.withColumn("label", F.col("is_deleted").cast("double"))
-        coming = Pipeline(stages=stages).fit(labelled).transform(coming)
-        chance = vector_to_array("probability")[1]
-    return coming.select("event_id", "is_deleted", chance.alias("probability"))
+        chance = F.lit((deleted + 1) / (known + 2)).alias("probability")
+        return events.where(~is_past).select("event_id", "is_deleted", chance)
+    cases = materialize(_with_evidence(materialize(_traits(events, calendar)), deleted / known))
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(cases.where(F.col("fold") < _FOLDS))
+    return model.transform(cases.where(F.col("fold") == _FOLDS)).select(
+        "event_id", "is_deleted", vector_to_array("probability")[1].alias("probability")
+    )
 
 
-def _with_traits(calendar: Calendar) -> DataFrame:
-    """Each event with its ``traits``: a list of words and of ``name=value`` texts."""
-    tags = (
-        linked_categories(calendar)
-        .groupBy("event_id")
-        .agg(F.collect_set(F.concat(F.lit("category="), "category_key")).alias("tags"))
+def _traits(events: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row for each ``trait`` of each event, with its ``kind``."""
+    linked = linked_categories(calendar)
+    tags = linked.groupBy("event_id").agg(F.collect_set("category_key").alias("tags"))
+    facts = (
+        F.col("user_email"),
+        F.col("user_name"),
+        F.weekday("start_date"),
+        F.hour("start_date"),
+        F.floor(F.log2(minutes_between())),
+        F.floor(F.log2(minutes_between("created_at", "start_date"))),
     )
-    facts = {
-        "mailbox": F.col("user_email"),
-        "organizer": F.col("user_name"),
-        "weekday": F.weekday("start_date"),
-        "hour": F.hour("start_date"),
-        "length": F.floor(F.log2(minutes_between())),
-        "notice": F.floor(F.log2(minutes_between("created_at", "start_date"))),
-    }
-    named = F.array(*(F.format_string(f"{name}=%s", value) for name, value in facts.items()))
-    traits = F.concat(words("subject"), named, F.coalesce("tags", F.array()))
+    single = (F.array(F.format_string("%s", fact)) for fact in facts)
+    by_kind = F.posexplode(F.array(words("subject"), words("description"), "tags", *single))
     return (
-        fan_out(calendar.events, "event_id")
+        fan_out(events, "event_id")
         .join(tags, "event_id", "left")
-        .select("event_id", "start_date", "is_deleted", traits.alias("traits"))
+        .select("event_id", "is_deleted", "fold", by_kind.alias("kind", "traits"))
+        .select("event_id", "is_deleted", "fold", "kind", F.explode("traits").alias("trait"))
+    )
+
+
+def _with_evidence(traits: DataFrame, usual_rate: float) -> DataFrame:
+    """Each event's ``features``: per kind, how far its traits raise the log odds of a deletion.
+
+    An event is judged by the past events of other folds, so that its own flag never speaks for it.
+    """
+    surprise = F.col("is_deleted").cast("double") - usual_rate
+    variance = F.lit(usual_rate * (1 - usual_rate))
+    others = (F.col("fold") != fold for fold in range(_FOLDS + 1))
+    effects = (sum_if(other, surprise) / (sum_if(other, variance) + _SMOOTHING) for other in others)
+    past = traits.where(F.col("fold") < _FOLDS)
+    rates = materialize(past.groupBy("kind", "trait").agg(F.array(*effects).alias("effects")))
+    effect = F.expr("coalesce(effects[fold], 0)")
+    evidence = (sum_if(F.col("kind") == kind, effect) for kind in range(len(_TRAIT_KINDS)))
+    return (
+        lookup(traits, rates, ["kind", "trait"], "left", spread_by="event_id")
+        .groupBy("event_id", "is_deleted", "fold")
+        .agg(array_to_vector(F.array(*evidence)).alias("features"))
+        .withColumn("label", F.col("is_deleted").cast("double"))
     )

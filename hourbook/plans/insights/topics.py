@@ -4,7 +4,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.text import words
+from hourbook.functions.text import without_accents, words
 from hourbook.functions.times import minutes_between
 from hourbook.operators.categories import NAME_SEPARATOR, without_project
 from hourbook.operators.joins import fan_out, lookup
@@ -71,8 +71,8 @@ def _untagged_texts(calendar: Calendar) -> DataFrame:
             "user_email",
             F.trim("subject").alias("subject"),
             F.greatest(minutes_between(), F.lit(0)).alias("minutes"),
-            F.array_except(words("subject"), meaningless).alias("head"),
-            F.array_except(words("description"), meaningless).alias("body"),
+            F.array_except(words(without_accents("subject")), meaningless).alias("head"),
+            F.array_except(words(without_accents("description")), meaningless).alias("body"),
         )
     )
 
@@ -88,7 +88,8 @@ def _by_whole_subject(events: DataFrame, least_events: float) -> DataFrame:
 def _by_word(events: DataFrame, least_events: float) -> DataFrame:
     """Gives each event that has no ``topic`` yet the most telling recurring word of its texts.
 
-    A word tells more the more subjects have it, and the more often their descriptions take it up.
+    What a subject is about tends to close it, after a verb such as "continue" or "check", and to be
+    taken up by the description. A word tells more the more regularly it does so.
     """
     uses = (
         events.where("topic IS NULL")
@@ -98,19 +99,23 @@ def _by_word(events: DataFrame, least_events: float) -> DataFrame:
             "word",
             "array_contains(head, word) AS in_head",
             "array_contains(body, word) AS in_body",
+            "try_element_at(head, -1) = word AS closes",
         )
     )
     anchors = (
         uses.where("in_head")
         .groupBy("word")
-        .agg(F.count("*").alias("subjects"), F.count_if("in_body").alias("echoes"))
+        .agg(F.count("*").alias("subjects"), F.expr("avg(int(closes) + int(in_body)) AS telling"))
         .where(F.col("subjects") >= least_events)
     )
-    chosen = (
+    chosen = materialize(
         lookup(uses, materialize(anchors), "word", spread_by="event_id")
         .groupBy("event_id")
-        .agg(F.expr("max_by(word, struct(in_head, subjects + echoes, word)) AS word"))
+        .agg(F.expr("max_by(word, struct(in_head, telling, subjects, word)) AS word"))
     )
+    # A word that nearly always lost to a better one is no theme of the few events left to it.
+    themes = materialize(chosen.groupBy("word").count().where(F.col("count") >= least_events))
+    chosen = lookup(chosen, themes, "word", "left_semi", spread_by="event_id")
     topic = F.coalesce("topic", "word", F.lit(NO_TOPIC))
     return materialize(events.join(chosen, "event_id", "left").withColumn("topic", topic))
 

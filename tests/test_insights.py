@@ -236,3 +236,22 @@ def test_topics_cover_each_untagged_event_once(spark, organisation):
     topics = untagged_topics(spark, data).collect()
     assert sum(row.events for row in topics) == len(minutes)
     assert sum(row.hours for row in topics) == pytest.approx(sum(minutes) / 60)
+
+
+def test_topics_are_the_themes_and_not_the_verbs_before_them(spark, folder):
+    verbs, themes = ["Continue", "Wrap up", "Check"], ["audit", "budget", "contract", "portal"]
+    subjects = [f"{verb} {theme}" for verb in verbs for theme in themes]
+    subjects += ["Caf\u00e9 break", "Cafe\u0301 break"]
+    topics = untagged_topics(spark, folder(**stored([event(s, subject=s) for s in subjects])))
+    assert dict(values(topics, "topic", "events")) == {**dict.fromkeys(themes, 3), "cafe break": 2}
+
+
+def test_a_word_is_evidence_for_any_number_of_labels(spark, folder):
+    history = [("Routine", "Usual")] * 14 + [("Launch", "Most")] * 12
+    history += [("Launch" if n % 2 else "Routine", f"Other {n}") for n in range(60)] * 10
+    events = [
+        event(str(n), "2024-05-01", subject=subject, categories=[f"[ACTIVITY] {name}"])
+        for n, (subject, name) in enumerate(history)
+    ]
+    data = folder(**stored([*events, event("asked", subject="Launch")]))
+    assert column(suggest_activity(spark, data), "suggested_activity") == ["[ACTIVITY] Most"]
