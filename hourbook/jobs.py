@@ -24,5 +24,5 @@ def all_jobs() -> dict[str, Job]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
-        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+        and inspect.getfullargspec(inspect.unwrap(function)).args == ["spark", "data_dir"]
     }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key, is_activity, is_project
 from hourbook.operators.joins import lookup, of_events
-from hourbook.sources.tables import Calendar
+from hourbook.sources.tables import PUBLISHED_TABLES, Calendar, Table
 
 NAME_SEPARATOR = ", "
 
@@ -17,6 +17,12 @@ def with_flags(categories: DataFrame) -> DataFrame:
     )
 
 
+def published(calendar: Calendar) -> dict[Table, DataFrame]:
+    """The three tables as SQL users get them: the categories show their two flags."""
+    rows = (calendar.events, with_flags(calendar.categories), calendar.links)
+    return {table: own.select(*table.columns) for table, own in zip(PUBLISHED_TABLES, rows)}
+
+
 def linked_categories(calendar: Calendar, only: Column | None = None) -> DataFrame:
     """Each link with its category's ``name``; links to unknown categories are left out.
 

@@ -1,15 +1,19 @@
 """Selecting stored events. Conditions on time are plain ranges, so they reach the Parquet scan."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
 from hourbook.functions.times import as_utc, instant, lies_within
-from hourbook.operators.joins import lookup, measured, of_events
-from hourbook.sources.tables import EVENT_FIELDS, Calendar
+from hourbook.operators.joins import lookup, measured
+from hourbook.sources.store import Store
+from hourbook.sources.tables import EVENT_FIELDS, EVENTS, Calendar
 
 
 def active(events: DataFrame) -> DataFrame:
@@ -25,36 +29,56 @@ def starting_between(events: DataFrame, first: date, end: date) -> DataFrame:
 
 def wholly_inside(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The events that lie within a range, bounds included. Refuses a reversed range."""
-    if as_utc(end) < as_utc(start):
-        raise ValueError(f"The range ends at {end}, before it starts at {start}")
-    return events.where(lies_within(instant(start), instant(end)))
-
-
-def in_category(calendar: Calendar, name: str) -> DataFrame:
-    """The events linked to a category of this name, ignoring case and trailing spaces."""
-    named = calendar.categories.where(category_key() == category_key(F.lit(name)))
-    ids = measured(named.select("category_id"))
-    links = lookup(calendar.links, ids, "category_id", "left_semi", spread_by="event_id")
-    return of_events(calendar.events, links)
+    return events.where(_within(start, end))
 
 
 @dataclass(frozen=True)
 class EventRequest:
-    """A search by category or, failing that, by time range; in one mailbox or in all."""
+    """A search by category or, failing that, by time range; in one mailbox or in all.
+
+    Category names match whatever their case and trailing spaces.
+    """
 
     category: str | None = None
     start: datetime | None = None
     end: datetime | None = None
     mailbox: str | None = None
 
-    def answer(self, calendar: Calendar) -> DataFrame:
-        """The matching events, deleted ones included, without their audit times."""
+    def condition(self) -> Column:
+        """Whether an event matches, given which of the wanted ``category_keys`` it has."""
         if self.category:
-            events = in_category(calendar, self.category)
+            found = F.array_contains("category_keys", category_key(F.lit(self.category)))
         elif self.start and self.end:
-            events = wholly_inside(calendar.events, self.start, self.end)
+            found = _within(self.start, self.end)
         else:
             raise ValueError("A request needs a category, or both a start and an end")
-        if self.mailbox is not None:
-            events = events.where(F.col("user_email") == self.mailbox)
-        return events.select(*EVENT_FIELDS)
+        return found if self.mailbox is None else found & (F.col("user_email") == self.mailbox)
+
+
+def answer(store: Store, requests: Mapping[str, EventRequest]) -> DataFrame:
+    """Each named ``request`` with its events, deleted ones included, in one scan of each table."""
+    if not requests:
+        raise ValueError("At least one request is needed")
+    conditions = {name: request.condition() for name, request in requests.items()}
+    if names := [request.category for request in requests.values() if request.category]:
+        calendar = store.calendar()
+        events = calendar.events.join(_keys_among(calendar, names), "event_id", "left")
+    else:
+        events = store.read(EVENTS, min(as_utc(request.start) for request in requests.values()))
+    matched = F.array_compact(F.array(*(F.when(met, name) for name, met in conditions.items())))
+    wanted = events.where(reduce(or_, conditions.values()))
+    return wanted.select(F.explode(matched).alias("request"), *EVENT_FIELDS)
+
+
+def _keys_among(calendar: Calendar, names: list[str]) -> DataFrame:
+    """The events linked to a category of any of these names, with those ``category_keys``."""
+    keyed = calendar.categories.select("category_id", category_key().alias("key"))
+    named = measured(keyed.where(F.col("key").isin([category_key(F.lit(name)) for name in names])))
+    links = lookup(calendar.links, named, "category_id", spread_by="event_id")
+    return measured(links.groupBy("event_id").agg(F.collect_set("key").alias("category_keys")))
+
+
+def _within(start: datetime, end: datetime) -> Column:
+    if as_utc(end) < as_utc(start):
+        raise ValueError(f"The range ends at {end}, before it starts at {start}")
+    return lies_within(instant(start), instant(end))

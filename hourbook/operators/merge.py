@@ -1,16 +1,16 @@
 """Merging a batch of winning event versions into events, categories and links."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
-from hourbook.operators.joins import lookup, measured, of_events
+from hourbook.operators.joins import lookup, matching, measured, of_events
 from hourbook.operators.ordering import number_rows
 from hourbook.sources.scratch import materialize
-from hourbook.sources.store import Merge
-from hourbook.sources.tables import CATEGORIES, EVENTS, LINKS, Calendar
+from hourbook.sources.store import Merge, Store
+from hourbook.sources.tables import CATEGORIES, DATED_LINKS, EVENTS, LINKS, Calendar
 
 # The fields whose change is worth reporting; last_modified changes with every edit.
 TRACKED_FIELDS = (
@@ -29,7 +29,8 @@ class Relinking:
     """What it takes to make the links of a batch's events equal their incoming lists.
 
     ``links`` holds every link that those events had or will have, with an ``action``: kept, added
-    or removed. ``categories`` is the whole category table with ``new_categories`` included.
+    or removed, and with its event's ``old_start`` and new ``event_start``. ``categories`` is the
+    whole category table with ``new_categories`` included.
     """
 
     new_categories: DataFrame
@@ -37,10 +38,9 @@ class Relinking:
     links: DataFrame
 
     def changes(self) -> list[Merge]:
-        """The changes to the category and link tables. Kept links are not touched."""
-        added = self.links.where("action = 'added'")
-        removed = self.links.where("action = 'removed'").select(*LINKS.key, LINKS.month_of)
-        return [Merge(CATEGORIES, self.new_categories), Merge(LINKS, added, removing=removed)]
+        """The changes to the category and link tables. Kept links only move with their event."""
+        changed = self.links.where("NOT old_start <=> event_start")
+        return [Merge(CATEGORIES, self.new_categories), _link_moves(changed)]
 
 
 @dataclass(frozen=True)
@@ -67,19 +67,45 @@ class BatchMerge:
         return Calendar(self.events, self.relinking.categories, links)
 
 
-def merge_batch(calendar: Calendar, winners: DataFrame) -> BatchMerge:
+def merge_batch(store: Store, winners: DataFrame, replaced: DataFrame | None = None) -> BatchMerge:
     """Each winner replaces or adds its event and that event's categories. Other rows stay.
 
-    All of a stored event is overwritten, nulls included, except the time it was created.
+    All of a stored event is overwritten, nulls included, except the time it was created. A caller
+    that has looked up :func:`replaced_events` for these winners, or for more, can pass them.
     """
-    replaced = replaced_events(calendar.events, winners)
+    replaced = replaced_events(store.read(EVENTS) if replaced is None else replaced, winners)
     first_stored = replaced.selectExpr("event_id", "created_at AS first_stored_at")
     events = (
         winners.join(first_stored, "event_id", "left")
         .withColumn("created_at", F.coalesce("first_stored_at", "created_at"))
         .select(*EVENTS.columns)
     )
-    return BatchMerge(replaced, events, relink(calendar.categories, calendar.links, winners))
+    relinking = relink(store.read(CATEGORIES), store.read(DATED_LINKS), winners)
+    return BatchMerge(replaced, events, relinking)
+
+
+def real_changes(store: Store, batch: BatchMerge) -> list[Merge]:
+    """The batch's changes without the events that are stored just so, whose months then stay.
+
+    Texts are only read if some event agrees in all else.
+    """
+    if EVENTS.name not in store.folders:
+        return batch.changes()
+    alike = materialize(matching(batch.events, batch.replaced))
+    if alike.isEmpty():
+        return batch.changes()
+    same = materialize(matching(of_events(store.read(EVENTS), alike), alike).select("event_id"))
+    replaced, events = (
+        rows.join(same, "event_id", "left_anti") for rows in (batch.replaced, batch.events)
+    )
+    return replace(batch, replaced=replaced, events=events).changes()
+
+
+def links_following(links: DataFrame, events: DataFrame) -> Merge:
+    """Moves dated links to the new start of their event."""
+    starts = measured(events.selectExpr("event_id", "start_date AS event_start"))
+    found = links.withColumnRenamed("event_start", "old_start").join(starts, "event_id")
+    return _link_moves(materialize(found.where("old_start <> event_start")))
 
 
 def replaced_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -141,14 +167,16 @@ def new_categories(categories: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def relink(categories: DataFrame, links: DataFrame, winners: DataFrame) -> Relinking:
-    """Compares the winners' lists with their stored links. A null or empty list clears them."""
+    """Compares the winners' lists with their dated links. A null or empty list clears them."""
     spellings = first_spellings(category_mentions(winners), F.col("updated_at"))
     created = new_categories(categories, spellings)
     all_categories = categories.unionByName(created)
 
     keys = F.explode(F.array_distinct(F.transform("categories", category_key)))
     wanted = lookup(
-        winners.select("event_id", F.col("updated_at").alias("at"), keys.alias("category_key")),
+        winners.withColumn("category_key", keys).selectExpr(
+            "event_id", "start_date", "updated_at AS at", "category_key"
+        ),
         categories_by_key(all_categories).drop("name"),
         "category_key",
         spread_by="event_id",
@@ -159,7 +187,16 @@ def relink(categories: DataFrame, links: DataFrame, winners: DataFrame) -> Relin
         *LINKS.key,
         "coalesce(created_at, at) AS created_at",
         "coalesce(updated_at, at) AS updated_at",
+        "event_start AS old_start",
+        "start_date AS event_start",
         "CASE WHEN at IS NULL THEN 'removed' WHEN created_at IS NULL THEN 'added'"
         " ELSE 'kept' END AS action",
     )
     return Relinking(created, all_categories, materialize(compared))
+
+
+def _link_moves(links: DataFrame) -> Merge:
+    """Takes links from their ``old_start`` and puts them at their ``event_start``, if not null."""
+    placed = links.where("old_start IS NOT NULL")
+    leaving = placed.selectExpr(*LINKS.key, "old_start AS event_start")
+    return Merge(DATED_LINKS, links.where("event_start IS NOT NULL"), removing=leaving)

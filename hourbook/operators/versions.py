@@ -16,12 +16,11 @@ from hourbook.functions.times import instant
 from hourbook.operators.joins import lookup
 from hourbook.operators.normalize import normalize
 from hourbook.operators.sync_windows import SyncDays, in_window, with_window
-from hourbook.sources.directory import listed_mailboxes
-from hourbook.sources.pages import ENTRY_KEY, PAGE_KEY, page_entries
+from hourbook.sources.pages import ENTRY_KEY, FETCH_KEY, entries_of
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENT_FIELDS, STAGED_EVENTS, Table
-from hourbook.sources.zones import with_mailbox_zone, zone_names
+from hourbook.sources.zones import zone_names
 
 REJECTED_ENTRIES = Table(
     "rejected_page_entries",
@@ -51,13 +50,15 @@ class Screened:
     rejects: DataFrame
 
 
-def page_versions(pages: DataFrame, inputs: Store, days: SyncDays) -> DataFrame:
-    """The versions on the pages of listed mailboxes that overlap the window or are rejected."""
-    listed = lookup(pages, listed_mailboxes(inputs), "user_email", "left_semi", spread_by=PAGE_KEY)
-    zoned = with_mailbox_zone(listed, inputs, spread_by=PAGE_KEY)
-    windowed = with_window(zoned, days).select(*pages.columns, "window_start", "window_end")
+def page_versions(pages: DataFrame, fetches: DataFrame, inputs: Store, days: SyncDays) -> DataFrame:
+    """The versions on decoded pages that overlap the window or are rejected.
+
+    Only the given fetches count, each with its mailbox's ``zone_name``.
+    """
+    zoned = lookup(pages, fetches.select(*FETCH_KEY, "zone_name"), FETCH_KEY, spread_by="page_no")
+    windowed = with_window(zoned, days).drop("zone_name")
     return (
-        normalize(page_entries(windowed), zone_names(inputs))
+        normalize(entries_of(windowed), zone_names(inputs))
         .where(F.isnotnull("reject_reason") | in_window())
         .withColumn("is_deleted", F.lit(False))
         .select(

@@ -22,11 +22,16 @@ def classify_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_flags(Store.open(spark, data_dir).read(CATEGORIES).select("category_id", "name"))
 
 
-def event_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id and name of every category of every event."""
+def event_categories(
+    spark: SparkSession, data_dir: str, *, event_id: str | None = None
+) -> DataFrame:
+    """The id and name of every category of one event, or of all events."""
     store = Store.open(spark, data_dir)
+    links = store.read(LINKS)
+    if event_id is not None:
+        links = links.where(F.col("event_id") == event_id)
     names = store.read(CATEGORIES).select("category_id", "name")
-    named = lookup(store.read(LINKS), names, "category_id", spread_by="event_id")
+    named = lookup(links, names, "category_id", spread_by="event_id")
     return named.select("event_id", "category_id", "name")
 
 

@@ -1,21 +1,39 @@
 """Default parameters that several jobs share.
 
-Jobs never read the clock, so that a run can be repeated exactly. The command line passes the real
-``today`` and ``now``; a caller in Python should do the same.
+Reports never read the clock, so that a run can be repeated exactly, and their default dates are
+those of a worked example. The command line passes the real ones; a caller in Python should too.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
-from hourbook.functions.times import HOME_ZONE
+from hourbook.functions.times import HOME_ZONE, as_utc
+from hourbook.operators.lookups import EventRequest
 from hourbook.operators.sync_windows import RADIUS_DAYS
 
 REPORT_ZONE = HOME_ZONE
 
 TODAY = date(2025, 1, 15)
-NOW = datetime(2025, 2, 1)
+TRIAL_RUN_TIME = datetime(2025, 2, 1)
 LEARN_BEFORE = datetime(2025, 1, 1)
 
 FIRST_SYNC_DAY = TODAY - timedelta(days=RADIUS_DAYS)
 LAST_SYNC_DAY = TODAY + timedelta(days=RADIUS_DAYS)
 
 TRIAL_ID_PREFIX = "trial_"
+
+_MAILBOX = "bookings@corp.example"
+_RANGE = {"start": datetime(2024, 12, 1), "end": datetime(2025, 1, 16)}
+
+EXAMPLE_REQUESTS = {
+    "category": EventRequest("[project] internal"),
+    "category_mailbox": EventRequest("[ACTIVITY] Review", mailbox=_MAILBOX, **_RANGE),
+    "range": EventRequest(**_RANGE),
+    "range_mailbox": EventRequest(mailbox=_MAILBOX, **_RANGE),
+    "unknown": EventRequest("No such label"),
+}
+"""One search of each kind."""
+
+
+def audit_time(now: datetime | None, store_dir: str | None) -> datetime:
+    """The time for changed rows: the given one, else the clock's; in a trial run a fixed one."""
+    return now or (as_utc(datetime.now(timezone.utc)) if store_dir else TRIAL_RUN_TIME)

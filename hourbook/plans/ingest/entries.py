@@ -8,19 +8,22 @@ from hourbook.operators.normalize import TEXT_PATHS, normalize, with_utc_times
 from hourbook.sources.pages import (
     ENTRY_KEY,
     PAGE_KEY,
+    decode,
     distinct_pages,
-    page_entries,
+    entries_of,
+    page_outcomes,
     read_pages,
     usable_pages,
 )
+from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.zones import zone_names
 
 
 def read_calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every good page as raw text, even if the rest of its fetch failed."""
-    pages = distinct_pages(read_pages(Store.open(spark, data_dir)))
-    return page_entries(pages).selectExpr(
+    pages = distinct_pages(decode(read_pages(Store.open(spark, data_dir))))
+    return entries_of(pages).selectExpr(
         *ENTRY_KEY,
         "entry.id AS event_id",
         "entry.subject",
@@ -37,14 +40,14 @@ def read_calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_failed_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that a sync may use: those of fetches in which no page failed."""
-    pages = usable_pages(read_pages(Store.open(spark, data_dir)))
-    return pages.select(*PAGE_KEY, "fetched_at").distinct()
+    outcomes = materialize(page_outcomes(read_pages(Store.open(spark, data_dir))))
+    return usable_pages(outcomes).select(*PAGE_KEY, "fetched_at").distinct()
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched entry's start and end, both as the clock time written and as a UTC instant."""
     inputs = Store.open(spark, data_dir)
-    entries = page_entries(distinct_pages(read_pages(inputs)), "start", "end")
+    entries = entries_of(distinct_pages(decode(read_pages(inputs), "start", "end")))
     return with_utc_times(entries, zone_names(inputs)).select(
         *ENTRY_KEY,
         written_time("entry.start.dateTime").alias("start_written"),
@@ -57,5 +60,5 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the usable fetches as a flat event in UTC, with its reason if rejected."""
     inputs = Store.open(spark, data_dir)
-    entries = page_entries(distinct_pages(usable_pages(read_pages(inputs))))
+    entries = entries_of(distinct_pages(usable_pages(materialize(decode(read_pages(inputs))))))
     return normalize(entries.select(*ENTRY_KEY, "fetched_at", "entry"), zone_names(inputs))

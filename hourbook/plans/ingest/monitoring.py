@@ -10,20 +10,20 @@ from hourbook.sources.directory import listed_mailboxes
 from hourbook.sources.pages import (
     FETCH_KEY,
     PAGE_KEY,
+    decode,
     distinct_pages,
-    fetches,
+    entries_of,
+    fetches_of,
     latest_usable_fetches,
-    page_entries,
     page_outcomes,
     read_pages,
+    usable_pages,
 )
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENT_PAGES, EVENTS
 from hourbook.sources.zones import zone_names
 
-_MAILBOX_BUCKETS = 256
-
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run and mailbox: its pages and entries, its first failure, and if it is usable."""
@@ -46,10 +46,10 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run and listed mailbox: how its fetch went, and the events accepted and rejected."""
     inputs = Store.open(spark, data_dir)
-    pages = read_pages(inputs)
+    pages = materialize(decode(read_pages(inputs)))
     accepted_id = F.when(F.isnull("reject_reason"), F.col("event_id"))
     counts = (
-        normalize(page_entries(distinct_pages(pages)), zone_names(inputs))
+        normalize(entries_of(distinct_pages(usable_pages(pages))), zone_names(inputs))
         .groupBy(*FETCH_KEY)
         .agg(
             F.count("*").alias("fetched"),
@@ -65,7 +65,7 @@ def sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = ("fetched", "accepted", "rejected", "distinct_events")
     return (
         _expected_fetches(inputs)
-        .join(fetches(pages), list(FETCH_KEY), "left")
+        .join(fetches_of(pages), list(FETCH_KEY), "left")
         .join(counts, list(FETCH_KEY), "left")
         .withColumn("status", status)
         .selectExpr(
@@ -76,10 +76,11 @@ def sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that appeared, vanished or changed from one usable fetch to the mailbox's next."""
-    pages = read_pages(Store.open(spark, data_dir))
+    compared = ("id", "subject", "start", "end", "categories")
+    pages = materialize(decode(read_pages(Store.open(spark, data_dir)), *compared))
     by_run = Window.partitionBy("user_email").orderBy("run_id")
     chain = (
-        fetches(pages)
+        fetches_of(pages)
         .where("usable")
         .select(
             *FETCH_KEY,
@@ -89,7 +90,7 @@ def fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usable = lookup(pages, materialize(chain), FETCH_KEY, spread_by=PAGE_KEY)
     sightings = (
-        page_entries(usable, "id", "subject", "start", "end", "categories")
+        entries_of(usable)
         .where("entry.id <> ''")
         .groupBy(*FETCH_KEY, "previous_run", "next_run", F.col("entry.id").alias("event_id"))
         .agg(F.max_by("entry", F.struct("page_no", "position")).alias("entry"))
@@ -165,8 +166,9 @@ def _runs(inputs: Store) -> DataFrame:
 
 def _expected_fetches(inputs: Store) -> DataFrame:
     """Every listed mailbox in every run. Runs go to buckets of mailboxes, to share the work."""
-    bucket = F.pmod(F.xxhash64("user_email"), F.lit(_MAILBOX_BUCKETS))
-    every_bucket = F.expr(f"explode(sequence(0L, {_MAILBOX_BUCKETS - 1}L))")
+    buckets = int(inputs.spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("user_email"), F.lit(buckets))
+    every_bucket = F.expr(f"explode(sequence(0L, {buckets - 1}L))")
     return (
         listed_mailboxes(inputs)
         .withColumn("bucket", bucket)

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
 from hourbook.operators.categories import keys_as_text, list_all, with_flags
-from hourbook.operators.merge import merge_batch
+from hourbook.operators.intake import take_in
+from hourbook.operators.merge import merge_batch, real_changes
 from hourbook.operators.sync_windows import SyncDays
 from hourbook.operators.timesheets import KEYED_DAY_OVERVIEW
-from hourbook.operators.versions import REJECTED_ENTRIES, page_versions, screen
 from hourbook.plans.defaults import FIRST_SYNC_DAY, LAST_SYNC_DAY, REPORT_ZONE
-from hourbook.sources.pages import read_pages, usable_pages
-from hourbook.sources.store import Merge, Store
-from hourbook.sources.tables import STORED_TABLES
+from hourbook.sources.store import Store, again_if_overtaken
+from hourbook.sources.tables import PAGE_LINES, STORED_TABLES
 
 
+@again_if_overtaken
 def sync_calendars(
     spark: SparkSession,
     data_dir: str,
@@ -33,10 +33,11 @@ def sync_calendars(
     """
     days = SyncDays.between(first_day, last_day)
     inputs = Store.open(spark, data_dir)
-    store = _sync(inputs, inputs.continued_in(store_dir), days)
-    return list_all(store.calendar(), keys_as_text())
+    store = inputs.continued_in(store_dir).create(*STORED_TABLES)
+    return list_all(_sync(inputs, store, days).calendar(), keys_as_text())
 
 
+@again_if_overtaken
 def sync_to_timesheet(
     spark: SparkSession,
     data_dir: str,
@@ -49,10 +50,12 @@ def sync_to_timesheet(
     """Syncs, then writes the daily timesheet of the synced tables to the store and returns it."""
     days = SyncDays.between(first_day, last_day)
     inputs = Store.open(spark, data_dir)
-    store = KEYED_DAY_OVERVIEW.publish(_sync(inputs, inputs.continued_in(store_dir), days), zone)
+    store = inputs.continued_in(store_dir).create(*STORED_TABLES)
+    store = KEYED_DAY_OVERVIEW.publish(_sync(inputs, store, days), zone)
     return store.read(KEYED_DAY_OVERVIEW.table(zone)).select(KEYED_DAY_OVERVIEW.report_columns)
 
 
+@again_if_overtaken
 def rebuild_store(
     spark: SparkSession,
     data_dir: str,
@@ -61,11 +64,14 @@ def rebuild_store(
     first_day: date = FIRST_SYNC_DAY,
     last_day: date = LAST_SYNC_DAY,
 ) -> DataFrame:
-    """Drops the store's tables and fills new ones from the pages alone; returns its categories."""
+    """Drops the store's tables and fills new ones from the pages alone; returns its categories.
+
+    Ledgers, logs and timesheets go with the old tables. Both steps are published together, so a
+    rebuild that fails leaves the store as it was.
+    """
     days = SyncDays.between(first_day, last_day)
     inputs = Store.open(spark, data_dir)
-    emptied = inputs.continued_in(store_dir).drop(*reversed(STORED_TABLES))
-    calendar = _sync(inputs, emptied, days).calendar()
+    calendar = _sync(inputs, inputs.continued_in(store_dir).emptied(), days).calendar()
     usage = (
         calendar.links.join(calendar.events, "event_id")
         .groupBy("category_id")
@@ -87,7 +93,6 @@ def rebuild_store(
 
 
 def _sync(inputs: Store, store: Store, days: SyncDays) -> Store:
-    store = store.create(*STORED_TABLES)
-    batch = screen(page_versions(usable_pages(read_pages(inputs)), inputs, days))
-    merged = merge_batch(store.calendar(), batch.winners)
-    return store.commit(*merged.changes(), Merge.record(REJECTED_ENTRIES, batch.rejects))
+    intake = take_in(inputs.read(PAGE_LINES), inputs, days)
+    changes = real_changes(store, merge_batch(store, intake.versions.winners))
+    return store.commit(*changes, *intake.set_aside())

@@ -32,9 +32,8 @@ def events_on_day(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """The agenda: active events that start on one UTC day, in local time, with JSON categories."""
-    day = (today, today + timedelta(days=1))
-    calendar = Store.open(spark, data_dir).calendar(*day)
-    events = starting_between(active(calendar.events), *day)
+    calendar = Store.open(spark, data_dir).calendar(today, today)
+    events = starting_between(active(calendar.events), today, today + timedelta(days=1))
     return (
         list_for(events, calendar, names_as_json())
         .orderBy(*START_ORDER)
@@ -70,10 +69,10 @@ def events_in_range(
     end: datetime = datetime(2023, 1, 31),
 ) -> DataFrame:
     """The events that lie wholly inside a range, with their categories. Logs how many there are."""
-    calendar = Store.open(spark, data_dir).calendar(since=start)
-    events = wholly_inside(calendar.events, start, end).select(*EVENT_FIELDS)
-    log.info("%d events lie between %s and %s", events.count(), start, end)
-    listed = list_for(events, calendar, names_as_text())
+    store = Store.open(spark, data_dir)
+    events = materialize(wholly_inside(store.read(EVENTS, start), start, end).select(*EVENT_FIELDS))
+    count, listed = _counted_and_listed(store, events)
+    log.info("%d events lie between %s and %s", count, start, end)
     return listed.fillna(NO_CATEGORIES, "categories").orderBy(*START_ORDER)
 
 
@@ -110,12 +109,12 @@ def event_digest(
 
 def recent_events(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The most recently stored events with their categories, as a check after a sync."""
-    calendar = Store.open(spark, data_dir).calendar()
+    store = Store.open(spark, data_dir)
     shown = ("event_id", "subject", "user_email", "start_date", "end_date", "created_at")
     newest_first = (F.desc("created_at"), "event_id")
     place = F.row_number().over(Window.orderBy(*newest_first))
-    newest = materialize(calendar.events.select(*shown).orderBy(*newest_first).limit(count))
-    listed = list_for(newest, calendar, names_as_text())
+    newest = materialize(store.read(EVENTS).select(*shown).orderBy(*newest_first).limit(count))
+    _, listed = _counted_and_listed(store, newest)
     return listed.select(place.alias("place"), *shown, "categories")
 
 
@@ -129,8 +128,9 @@ def upcoming_events(
 ) -> DataFrame:
     """The running and next events of each listed mailbox that has a default calendar."""
     inputs = Store.open(spark, data_dir)
-    coming = overlaps(instant(now), instant(now + timedelta(days=days)))
-    events = active(inputs.read(EVENTS)).where(coming)
+    horizon = now + timedelta(days=days)
+    coming = overlaps(instant(now), instant(horizon))
+    events = active(inputs.read(EVENTS, until=horizon)).where(coming)
     with_default = inputs.read(MAILBOX_CALENDARS).where("is_default").select("user_email")
     mailboxes = listed_mailboxes(inputs).join(with_default.distinct(), "user_email", "left_semi")
     candidates = lookup(events, mailboxes, "user_email", "left_semi", spread_by="event_id")
@@ -155,5 +155,12 @@ def page_events(spark: SparkSession, data_dir: str, *, page_size: int = 20) -> D
     )
 
 
+def _counted_and_listed(store: Store, events: DataFrame) -> tuple[int, DataFrame]:
+    """How many events there are, and their categories, from the links of their own months only."""
+    count, first, last = events.agg(F.count("*"), F.min("start_date"), F.max("start_date")).first()
+    calendar = store.calendar(first or date.max, last or date.max)
+    return count, list_for(events, calendar, names_as_text())
+
+
 def _span(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.concat_ws(" to ", minute_label(start), minute_label(end))

@@ -2,44 +2,25 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import as_utc, instant
-from hourbook.operators.lookups import EventRequest, active, wholly_inside
-from hourbook.plans.defaults import TODAY, TRIAL_ID_PREFIX
+from hourbook.operators.lookups import EventRequest, active, answer, wholly_inside
+from hourbook.plans.defaults import EXAMPLE_REQUESTS, TODAY, TRIAL_ID_PREFIX
 from hourbook.sources.store import Store
 from hourbook.sources.tables import DELETION_NOTICES, EVENT_FIELDS, EVENTS
 
-_SHARED_MAILBOX = "bookings@corp.example"
-_RECENT = {"start": datetime(2024, 12, 1), "end": datetime(2025, 1, 16)}
-
-STANDING_REQUESTS = {
-    "category": EventRequest("[project] internal"),
-    "category_mailbox": EventRequest("[ACTIVITY] Review", mailbox=_SHARED_MAILBOX, **_RECENT),
-    "range": EventRequest(**_RECENT),
-    "range_mailbox": EventRequest(mailbox=_SHARED_MAILBOX, **_RECENT),
-    "unknown": EventRequest("No such label"),
-}
-
 
 def get_events(
     spark: SparkSession,
     data_dir: str,
     *,
-    requests: Mapping[str, EventRequest] = STANDING_REQUESTS,
+    requests: Mapping[str, EventRequest] = EXAMPLE_REQUESTS,
 ) -> DataFrame:
     """Answers several named searches, each by category or time range, in one result."""
-    if not requests:
-        raise ValueError("At least one request is needed")
-    calendar = Store.open(spark, data_dir).calendar()
-    answers = (
-        request.answer(calendar).select(F.lit(name).alias("request"), "*")
-        for name, request in requests.items()
-    )
-    return reduce(DataFrame.union, answers)
+    return answer(Store.open(spark, data_dir), requests)
 
 
 def events_by_category(
@@ -50,7 +31,8 @@ def events_by_category(
     mailbox: str | None = None,
 ) -> DataFrame:
     """The events in one category, in one mailbox or in all. An unknown name gives none."""
-    return EventRequest(category, mailbox=mailbox).answer(Store.open(spark, data_dir).calendar())
+    requests = {category: EventRequest(category, mailbox=mailbox)}
+    return answer(Store.open(spark, data_dir), requests).drop("request")
 
 
 def active_events(spark: SparkSession, data_dir: str) -> DataFrame:

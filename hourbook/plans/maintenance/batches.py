@@ -8,29 +8,40 @@ from pyspark.sql import functions as F
 from hourbook.functions.aggregates import sums
 from hourbook.functions.rules import reject_reason
 from hourbook.operators.categories import list_all, names_as_text
-from hourbook.operators.joins import lookup, measured
+from hourbook.operators.joins import lookup, measured, of_events
 from hourbook.operators.merge import (
     beside_stored,
     category_mentions,
     changed_fields,
+    links_following,
     merge_batch,
+    real_changes,
     relink,
 )
 from hourbook.operators.versions import REJECTED_STAGED, screen, staged_versions, winners
-from hourbook.plans.defaults import NOW
+from hourbook.plans.defaults import audit_time
 from hourbook.sources.scratch import materialize
-from hourbook.sources.store import Merge, Overwrite, Store
-from hourbook.sources.tables import CATEGORIES, EVENT_FIELDS, EVENTS, LINKS, STAGED_EVENTS, Table
+from hourbook.sources.store import Merge, Overwrite, Store, again_if_overtaken
+from hourbook.sources.tables import (
+    CATEGORIES,
+    DATED_LINKS,
+    EVENT_FIELDS,
+    EVENTS,
+    LINKS,
+    STAGED_EVENTS,
+    Table,
+)
 
 VALID_STAGED = Table("valid_staged_events", STAGED_EVENTS.columns, STAGED_EVENTS.key)
 
 
+@again_if_overtaken
 def validate_events(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Writes valid and rejected staged rows to separate tables; returns each row's verdict."""
     inputs = Store.open(spark, data_dir)
-    checked = _distinct_staged(inputs).withColumn("reject_reason", reject_reason())
+    checked = materialize(_distinct_staged(inputs).withColumn("reject_reason", reject_reason()))
     inputs.continued_in(store_dir).commit(
         Overwrite(VALID_STAGED, checked.where("reject_reason IS NULL")),
         Merge.record(REJECTED_STAGED, checked.where("reject_reason IS NOT NULL")),
@@ -78,10 +89,12 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@again_if_overtaken
 def upsert_events(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Writes the latest staged versions to the event table; returns what each one changed."""
+    now = audit_time(now, store_dir)
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(EVENTS)
     latest = measured(winners(staged_versions(_distinct_staged(inputs), now)))
@@ -94,38 +107,52 @@ def upsert_events(
             changed_fields().alias("changed_fields"),
         )
     )
-    store.commit(Merge(EVENTS, upserts))
+    changes = [Merge(EVENTS, upserts)]
+    if store.folders.get(LINKS.name):
+        changes.append(links_following(store.read(DATED_LINKS), upserts))
+    store.commit(*changes)
     return upserts.select(
         "event_id", "arrival_no", "versions", "action", "changed_fields", "created_at", "updated_at"
     )
 
 
+@again_if_overtaken
 def replace_event_links(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Makes each staged event's links equal its list; returns those kept, added and removed."""
+    now = audit_time(now, store_dir)
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(CATEGORIES, LINKS)
-    lists = _staged_winners(inputs, now).select("event_id", "categories", "arrival", "updated_at")
-    relinking = relink(store.read(CATEGORIES), store.read(LINKS), materialize(lists))
+    lists = materialize(
+        _staged_winners(inputs, now).select("event_id", "categories", "arrival", "updated_at")
+    )
+    # The events themselves stay as they are, so their links belong at their stored start.
+    starts = of_events(store.read_or_empty(EVENTS), lists).select("event_id", "start_date")
+    lists = lists.join(starts, "event_id", "left").withColumn(
+        "start_date", F.coalesce("start_date", "updated_at")
+    )
+    relinking = relink(store.read(CATEGORIES), store.read(DATED_LINKS), materialize(lists))
     names = store.commit(*relinking.changes()).read(CATEGORIES).select("category_id", "name")
     named = lookup(relinking.links, names, "category_id", spread_by="event_id")
     return named.select("event_id", "name", "action", "created_at")
 
 
+@again_if_overtaken
 def apply_batch(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Merges the staged batch into events, categories and links at once; returns all events.
 
     Invalid rows go to ``rejected_staged_events``. Categories keep their ids, links that stay keep
     their audit times, and readers see the three tables before or after the batch, never a mix.
     """
+    now = audit_time(now, store_dir)
     inputs = Store.open(spark, data_dir)
     store = inputs.continued_in(store_dir).create(EVENTS, CATEGORIES, LINKS)
     batch = screen(staged_versions(inputs.read(STAGED_EVENTS), now))
-    merged = merge_batch(store.calendar(), batch.winners)
-    store = store.commit(*merged.changes(), Merge.record(REJECTED_STAGED, batch.rejects))
+    changes = real_changes(store, merge_batch(store, batch.winners))
+    store = store.commit(*changes, Merge.record(REJECTED_STAGED, batch.rejects))
     return list_all(store.calendar(), names_as_text())
 
 

@@ -13,8 +13,8 @@ from hourbook.operators.lookups import active
 from hourbook.operators.merge import merge_batch
 from hourbook.operators.timesheets import DAY_OVERVIEW, project_entries
 from hourbook.operators.versions import REJECTED_STAGED, screen, staged_versions
-from hourbook.plans.defaults import NOW, REPORT_ZONE
-from hourbook.sources.store import Merge, Store
+from hourbook.plans.defaults import REPORT_ZONE, audit_time
+from hourbook.sources.store import Merge, Store, again_if_overtaken
 from hourbook.sources.tables import EVENTS, STAGED_EVENTS
 from hourbook.sources.zones import with_mailbox_zone
 
@@ -84,12 +84,13 @@ def local_day_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@again_if_overtaken
 def refresh_timesheet(
     spark: SparkSession,
     data_dir: str,
     *,
     store_dir: str | None = None,
-    now: datetime = NOW,
+    now: datetime | None = None,
     zone: str = REPORT_ZONE,
 ) -> DataFrame:
     """Applies the staged batch and corrects the published timesheet; returns the corrections.
@@ -97,10 +98,11 @@ def refresh_timesheet(
     The timesheet is published first if the store lacks a current one. Corrections come from the
     batch's events alone and are committed with them, so a second run finds none.
     """
+    now = audit_time(now, store_dir)
     inputs = Store.open(spark, data_dir)
     store = DAY_OVERVIEW.publish(inputs.continued_in(store_dir), zone)
     batch = screen(staged_versions(inputs.read(STAGED_EVENTS), now))
-    merged = merge_batch(store.calendar(), batch.winners)
+    merged = merge_batch(store, batch.winners)
     corrections = DAY_OVERVIEW.corrections(store, merged, zone)
     store.commit(
         *merged.changes(),

@@ -66,7 +66,8 @@ def free_slots(
             {"first_day": period.first, "last_day": period.last}
         )
     )
-    near = active(inputs.read(EVENTS)).where(period.reach())
+    stored = inputs.read(EVENTS, until=today + timedelta(days=days + 1))
+    near = active(stored).where(period.reach())
     events = lookup(near, mailboxes, "user_email", "left_semi", spread_by="event_id")
     spans = with_mailbox_zone(events, inputs, spread_by="event_id").withColumns(
         {

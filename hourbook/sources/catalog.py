@@ -1,18 +1,18 @@
 """The stored tables under their own names in Spark's catalog, for SQL and BI tools."""
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from hourbook.operators.categories import with_flags
+from hourbook.operators.categories import published
 from hourbook.sources.files import SharedPath
-from hourbook.sources.tables import CATEGORIES, STORED_TABLES, Calendar
+from hourbook.sources.tables import PUBLISHED_TABLES, Calendar
 
 
 def register_views(calendar: Calendar) -> None:
     """Makes the three tables temporary views; categories also show their two flags."""
-    views = calendar.by_table() | {CATEGORIES: with_flags(calendar.categories)}
-    for table, rows in views.items():
+    for table, rows in published(calendar).items():
         rows.createOrReplaceTempView(table.name)
 
 
@@ -29,7 +29,7 @@ def create_tables(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
         args={"database": database, "location": location},
     )
-    for table in STORED_TABLES:
+    for table in PUBLISHED_TABLES:
         is_bucketed = buckets and "event_id" in table.key
         layout = f"CLUSTERED BY (event_id) INTO {buckets:d} BUCKETS" if is_bucketed else ""
         spark.sql(
@@ -42,29 +42,32 @@ def create_tables(
         )
 
 
-def load_tables(calendar: Calendar, database: str, buckets: int | None = None) -> None:
-    """Appends all rows of the three tables to their catalog tables, one file per bucket if any."""
-    for table, rows in calendar.by_table().items():
-        is_bucketed = buckets and "event_id" in table.key
-        arranged = rows.repartition(buckets, "event_id") if is_bucketed else rows
-        arranged.select(*table.columns).write.insertInto(f"{database}.{table.name}")
+def load_tables(
+    calendar: Calendar, database: str, buckets: int | None = None, skip: Collection[str] = ()
+) -> None:
+    """Appends all rows to the catalog tables not named in ``skip``, one file per bucket if any."""
+    for table, rows in published(calendar).items():
+        if table.name not in skip:
+            is_bucketed = buckets and "event_id" in table.key
+            arranged = rows.repartition(buckets, "event_id") if is_bucketed else rows
+            arranged.write.insertInto(f"{database}.{table.name}")
 
 
 def read_tables(spark: SparkSession, database: str) -> Calendar:
     """The three catalog tables."""
-    return Calendar(*(spark.table(f"{database}.{table.name}") for table in STORED_TABLES))
+    return Calendar(*(spark.table(f"{database}.{table.name}") for table in PUBLISHED_TABLES))
 
 
 def drop_tables(spark: SparkSession, database: str) -> None:
     """Drops links, then categories, then events, where present. Their files stay."""
-    for table in reversed(STORED_TABLES):
+    for table in reversed(PUBLISHED_TABLES):
         name = f"{database}.{table.name}"
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
 
 
 def row_counts(spark: SparkSession, database: str) -> dict[str, int | None]:
     """The number of rows in each of the three tables; ``None`` for one that does not exist."""
-    names = {table.name: f"{database}.{table.name}" for table in STORED_TABLES}
+    names = {table.name: f"{database}.{table.name}" for table in PUBLISHED_TABLES}
     return {
         name: spark.table(qualified).count() if spark.catalog.tableExists(qualified) else None
         for name, qualified in names.items()

@@ -1,20 +1,27 @@
 """A plain folder of tables, as other systems leave them.
 
 Each table is ``<name>.parquet`` or, as JSON lines, ``<name>.json``: one file or a folder of files.
-The XML zone map may also be the document itself, ``zone_xml.xml``, with one element per line.
+The XML zone map may also be the published document itself, ``zone_xml.xml``.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hourbook.sources.files import SharedPath
-from hourbook.sources.tables import ZONE_XML, MissingTableError, Table
+from hourbook.sources.tables import EVENT_PAGES, ZONE_XML, MissingTableError, Table
+from hourbook.sources.zone_document import zone_elements
 
-# Payloads are text inside a JSON line. A line that is itself broken means a damaged file, and to
-# skip it could make a fetch with a failed page look complete.
-_JSON_LINES = {"mode": "FAILFAST"}
+_JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# What can be saved from a damaged line. A run number counts only if it was not itself cut.
+_SALVAGED = {
+    "run_id": r"-?\d+(?=\s*[,}])",
+    "fetched_at": _JSON_TEXT,
+    "user_email": _JSON_TEXT,
+    "page_no": r"-?\d+",
+}
 
 
 @dataclass(frozen=True)
@@ -33,20 +40,24 @@ class Landing:
         return None
 
     def read(self, table: Table) -> DataFrame:
-        """All rows that have landed."""
+        """All rows that have landed.
+
+        A damaged JSON line of pages is a failed page of its fetch. Any other damaged line is an
+        error, because to skip it could make a table look complete; but ``PAGE_LINES`` shows all.
+        """
         kind = self._required_format(table)
         path = f"{self.path}/{table.name}.{kind}"
         if kind == "xml":
-            return _lines_outside_comments(self.spark.read.text(path, wholetext=True))
-        return self.spark.read.load(path, kind, table.schema, **_JSON_LINES)
+            return zone_elements(self.spark, path)
+        return _load(self.spark.read, path, kind, table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they land."""
+        """As :meth:`read`, for the table's files as they land."""
         kind = self._required_format(table)
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # As a pattern, the name may stand for a single file as well as for a folder.
         pattern = f"{self.path}/{{{table.name}.{kind}}}"
-        return self.spark.readStream.load(pattern, kind, table.schema, **_JSON_LINES, **limit)
+        return _load(self.spark.readStream.options(**limit), pattern, kind, table)
 
     def _required_format(self, table: Table) -> str:
         kind = self.format_of(table)
@@ -55,7 +66,41 @@ class Landing:
         return kind
 
 
-def _lines_outside_comments(documents: DataFrame) -> DataFrame:
-    lines = F.split(F.regexp_replace("value", r"(?s)<!--.*?-->", ""), r"\R")
-    numbered = documents.select(F.posexplode(lines).alias("index", "fragment"))
-    return numbered.selectExpr("index + 1L AS line_no", "fragment")
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, kind: str, table: Table
+) -> DataFrame:
+    if table.name != EVENT_PAGES.name:
+        return reader.load(path, kind, table.schema, mode="FAILFAST")
+    if kind == "json":
+        pages = _pages_of_lines(reader.text(path), strict=table is EVENT_PAGES)
+        return pages.select(*table.columns)
+    pages = reader.load(path, kind, EVENT_PAGES.schema)
+    if table is EVENT_PAGES:
+        return pages
+    return pages.selectExpr("*", "_metadata.file_path AS file", "string(NULL) AS damaged_line")
+
+
+def _pages_of_lines(lines: DataFrame, strict: bool) -> DataFrame:
+    """Reads each line as a page. A damaged one keeps what is left of its key, and no payload."""
+    members = (
+        F.nullif(F.regexp_extract("value", rf'"{name}"\s*:\s*{value}', 0), F.lit(""))
+        for name, value in _SALVAGED.items()
+    )
+    salvage = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    schema = f"{EVENT_PAGES.schema}, misfit string"
+    options = {"columnNameOfCorruptRecord": "misfit"}
+    parsed = F.explode(F.array(F.from_json("value", schema, options))).alias("page")
+    is_whole = F.expr(
+        " AND ".join(["page.misfit IS NULL", *(f"page.{name} IS NOT NULL" for name in _SALVAGED)])
+    )
+    page = F.when(is_whole, F.col("page")).otherwise(F.from_json(salvage, schema, options))
+    pages = (
+        lines.where("trim(value) <> ''")
+        .select("value", F.col("_metadata.file_path").alias("file"), parsed)
+        .select(
+            F.inline(F.array(page)), "file", F.when(~is_whole, F.col("value")).alias("damaged_line")
+        )
+    )
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in _SALVAGED)
+    refusal = f"assert_true({has_key}, 'A line is damaged beyond recognition in ' || file) IS NULL"
+    return pages.where(refusal) if strict else pages

@@ -4,11 +4,12 @@ A page is *good* if its payload is valid JSON whose first response has status 20
 all pages of one run and mailbox; it is *usable* only if every one of them is good.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.joins import fan_out, lookup
-from hourbook.sources.scratch import materialize
+from hourbook.operators.joins import fan_out, lookup, measured
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENT_PAGES
 
@@ -37,6 +38,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A field name that no payload can know.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def read_pages(inputs: Store) -> DataFrame:
@@ -65,34 +68,47 @@ def page_outcomes(pages: DataFrame, count_entries: bool = False) -> DataFrame:
     return outcomes.withColumn("entries", entries).drop("body")
 
 
-def page_entries(pages: DataFrame, *fields: str) -> DataFrame:
-    """One row per ``entry`` of each good page, with its ``position`` from 0.
+def decode(pages: DataFrame, *fields: str) -> DataFrame:
+    """Replaces each payload by ``is_good`` and, if it is, the list of its ``entries``.
 
-    Name some of ``ENTRY_FIELDS`` to decode only those.
+    Name some of ``ENTRY_FIELDS`` to decode only those. A job that needs both the outcomes and the
+    entries keeps the result in a working table, so that no payload is parsed twice or shuffled.
     """
     entry = ", ".join(f"`{name}`: {ENTRY_FIELDS[name]}" for name in fields or ENTRY_FIELDS)
     response = f"struct<status: int, body: struct<value: array<struct<{entry}>>>>"
+    is_good = F.col("status").eqNullSafe(STATUS_OK)
     return (
         _with_first_response(pages, response)
-        .where(F.col("status") == STATUS_OK)
-        .select("*", F.posexplode("body.value").alias("position", "entry"))
+        .withColumns({"is_good": is_good, "entries": F.when(is_good, F.col("body.value"))})
         .drop("status", "body")
     )
 
 
-def fetches(pages: DataFrame) -> DataFrame:
-    """One row per fetch: whether it is ``usable``, and when it began and ended."""
-    return (
-        page_outcomes(pages)
-        .groupBy(*FETCH_KEY)
-        .agg(
-            F.bool_and("is_good").alias("usable"),
-            F.min("fetched_at").alias("began_at"),
-            F.max("fetched_at").alias("ended_at"),
-        )
+def entries_of(decoded: DataFrame) -> DataFrame:
+    """One row per ``entry`` of each decoded page, with its ``position`` from 0."""
+    entries = F.posexplode("entries").alias("position", "entry")
+    return decoded.select("*", entries).drop("is_good", "entries")
+
+
+def page_entries(pages: DataFrame, *fields: str) -> DataFrame:
+    """The entries of all good pages, straight from their payloads."""
+    return entries_of(decode(pages, *fields))
+
+
+def fetches_of(outcomes: DataFrame) -> DataFrame:
+    """One row per fetch of pages with ``is_good``: if it is ``usable``, when it began and ended."""
+    return outcomes.groupBy(*FETCH_KEY).agg(
+        F.bool_and("is_good").alias("usable"),
+        F.min("fetched_at").alias("began_at"),
+        F.max("fetched_at").alias("ended_at"),
     )
 
 
+def fetches(pages: DataFrame) -> DataFrame:
+    """As :func:`fetches_of`, straight from the payloads."""
+    return fetches_of(page_outcomes(pages))
+
+
 def latest_usable_fetches(pages: DataFrame) -> DataFrame:
     """Each mailbox's usable fetch with the highest run, if it has one."""
     usable = fetches(pages).where("usable")
@@ -101,33 +117,34 @@ def latest_usable_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def without_fetches(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The pages that belong to none of the given fetches."""
-    return lookup(pages, unwanted.select(*FETCH_KEY), FETCH_KEY, "left_anti", spread_by="page_no")
-
-
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """The pages of usable fetches: one failed page discards its fetch, and no other."""
-    failed = fetches(pages).where("NOT usable").select(*FETCH_KEY)
-    return without_fetches(pages, materialize(failed))
+def usable_pages(outcomes: DataFrame) -> DataFrame:
+    """Of pages with ``is_good``, those of usable fetches: a failed page discards only its own."""
+    failed = measured(outcomes.where("NOT is_good").select(*FETCH_KEY).distinct())
+    return lookup(outcomes, failed, FETCH_KEY, "left_anti", spread_by="page_no")
 
 
 def _with_first_response(pages: DataFrame, response: str) -> DataFrame:
     """Replaces ``payload`` by the fields of its first response; all null unless it is valid JSON.
 
-    Spark stops reading at the end of the first JSON value, so the payload is wrapped in an object
-    whose last field is only reached if nothing trails it. A payload that does not fit the schema
-    is read once more, leniently, so that a field of the wrong type costs that field and no more.
+    Spark stops reading at the end of the first JSON value, so the payload is put in a list, before
+    a seal that it cannot forge. The seal is the second item only if the payload is exactly one
+    value. A payload that does not fit the schema is read once more, leniently, so that a field of
+    the wrong type costs that field and no more. Only the status must be a whole number.
     """
-    document = F.concat(F.lit('{"page":'), "payload", F.lit(',"whole":true}'))
-    schema = f"struct<page: struct<responses: array<{response}>>, whole: boolean, misfit: string>"
+    document = F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    item = f"struct<responses: array<{response}>, {_SEAL}: boolean>"
+    schema = f"struct<{_SEAL}: array<{item}>, misfit: string>"
+
+    def lenient(variant: Column) -> Column:
+        status = F.try_variant_get(variant, f"$.{_SEAL}[0].responses[0].status", "variant")
+        return F.when(F.schema_of_variant(status) == "BIGINT", variant.try_cast(schema))
 
     def mended(parsed: Column) -> Column:
-        lenient = F.try_parse_json(document).try_cast(schema)
-        return F.when(parsed["misfit"].isNull(), parsed).otherwise(lenient)
+        again = F.transform(F.array(F.try_parse_json(document)), lenient)[0]
+        return F.when(parsed["misfit"].isNull(), parsed).otherwise(again)[_SEAL]
 
-    def first_response(parsed: Column) -> Column:
-        return F.when(parsed["whole"], F.get(parsed["page"]["responses"], 0))
+    def first_response(items: Column) -> Column:
+        return F.when(F.get(items, 1)[_SEAL], F.get(F.get(items, 0)["responses"], 0))
 
     # Passing the result through a generator keeps later filters from repeating the parse.
     once = F.array(F.from_json(document, schema, _STRICT_JSON))

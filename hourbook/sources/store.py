@@ -4,14 +4,17 @@ A store starts from a plain folder of tables, its *base*, which jobs never touch
 months that it changes to new folders, and then publishes one small listing,
 ``_revisions/<n>.json``, that names the current folders of every changed table. Readers follow the
 newest listing, so they see all of a job's tables or none, and a job that stops half way leaves the
-tables as they were. One job at a time may write to a store.
+tables as they were. Of two jobs that write at once, the later must start over.
 """
 
 import json
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,13 +26,17 @@ from hourbook.sources.files import SharedPath
 from hourbook.sources.landing import Landing
 from hourbook.sources.scratch import fresh_path
 from hourbook.sources.tables import (
+    ARCHIVED_PAGES,
     CATEGORIES,
+    DATED_LINKS,
     EVENTS,
+    INPUT_TABLES,
     LINKS,
     STORED_TABLES,
     Calendar,
     MissingTableError,
     Table,
+    dated,
     literal_rows,
 )
 
@@ -40,6 +47,27 @@ Folders = dict[str, str]
 
 _WHOLE = "all"
 
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
+
+
+class OvertakenError(FileExistsError):
+    """Another job published a revision after this one had read the tables."""
+
+
+def again_if_overtaken(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Lets a job that opens the newest revision start over, so that neither change is lost."""
+
+    @wraps(job)
+    def persistent(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        while True:
+            try:
+                return job(*args, **kwargs)
+            except OvertakenError as overtaken:
+                log.info("Starting over, because another job wrote %s", overtaken)
+
+    return persistent
+
 
 @dataclass(frozen=True)
 class Overwrite:
@@ -90,7 +118,10 @@ Change = Overwrite | Merge
 
 @dataclass(frozen=True)
 class Store:
-    """The tables of a folder as of one revision. Changing them returns the next revision."""
+    """The tables of a folder as of one revision. Changing them returns the next revision.
+
+    ``restarts`` counts how often the store was emptied; streams keep their checkpoints by it.
+    """
 
     spark: SparkSession
     path: str
@@ -98,6 +129,7 @@ class Store:
     revision: int = 0
     folders: dict[str, Folders | None] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
+    restarts: int = 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Store":
@@ -135,6 +167,8 @@ class Store:
         other months unopened. It must still filter the rows.
         """
         if table.name not in self.folders:
+            if table is DATED_LINKS:
+                return dated(self.read(LINKS), self.read_or_empty(EVENTS))
             return self.landing.read(table)
         folders = self.folders[table.name]
         if folders is None:
@@ -149,7 +183,7 @@ class Store:
 
     def calendar(self, since: date = date.min, until: date = date.max) -> Calendar:
         """The three stored tables. The bounds are those of :meth:`read`, on the events' start."""
-        return Calendar(self.read(EVENTS, since, until), self.read(CATEGORIES), self.read(LINKS))
+        return Calendar(*(self.read(table, since, until) for table in STORED_TABLES))
 
     def is_current(self, derived: Table) -> bool:
         """Whether a table derived from the stored ones was written with or after all of them."""
@@ -157,12 +191,35 @@ class Store:
         return self.has(derived) and self.changed_in.get(derived.name, -1) >= newest
 
     def create(self, *tables: Table) -> "Store":
-        """Creates those of the tables that are absent, without rows."""
-        return self._publish({table.name: {} for table in tables if not self.has(table)})
+        """Creates those of the tables that are absent, without rows. All can then be read here."""
+        absent = {table.name: {} for table in tables if not self.has(table)}
+        return self._publish(absent) if absent or self.is_new() else self
 
-    def drop(self, *tables: Table) -> "Store":
-        """Drops those of the tables that are present. Their files are left where they are."""
-        return self._publish({table.name: None for table in tables if self.has(table)})
+    def is_new(self) -> bool:
+        """Whether nothing has been published at this path yet."""
+        return not SharedPath(self.spark, self._listing_path(self.revision)).exists()
+
+    def emptied(self) -> "Store":
+        """The store with three empty tables and nothing else, once a commit publishes it so.
+
+        Ledgers, logs and timesheets go with the tables, and streams begin again at the first file.
+        """
+        folders = dict.fromkeys(self.folders) | {table.name: {} for table in STORED_TABLES}
+        return replace(self, folders=folders | self._own_inputs(), restarts=self.restarts + 1)
+
+    def drop(self) -> "Store":
+        """Drops the three tables and all that derives from them. Files are left where they are."""
+        if not any(map(self.has, STORED_TABLES)):
+            return self
+        return self.emptied()._publish({table.name: None for table in STORED_TABLES})
+
+    def overwrite(self, calendar: Calendar) -> "Store":
+        """Makes the three tables hold exactly these rows."""
+        return self.commit(
+            Overwrite(EVENTS, calendar.events),
+            Overwrite(CATEGORIES, calendar.categories),
+            Overwrite(DATED_LINKS, dated(calendar.links, calendar.events)),
+        )
 
     def commit(self, *changes: Change) -> "Store":
         """Writes the changes, one per table, side by side, and publishes them all at once."""
@@ -188,6 +245,13 @@ class Store:
                 written += self._months_in(folder).values() or [folder]
         return sorted(set(written) - in_use)
 
+    def _own_inputs(self) -> dict[str, Folders | None]:
+        names = {table.name for table in (*INPUT_TABLES, ARCHIVED_PAGES)}
+        return {name: folders for name, folders in self.folders.items() if name in names}
+
+    def _listing_path(self, revision: int) -> str:
+        return f"{self.path}/_revisions/{revision:08d}.json"
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, table.columns).limit(0)
@@ -230,16 +294,18 @@ class Store:
         return {name.removeprefix("month="): f"{folder}/{name}" for name in names}
 
     def _publish(self, changed: dict[str, Folders | None]) -> "Store":
-        if not changed:
-            return self
         revision = self.revision + 1
         listing = {
             "base": self.base,
             "revision": revision,
             "folders": self.folders | changed,
             "changed_in": self.changed_in | dict.fromkeys(changed, revision),
+            "restarts": self.restarts,
         }
-        target = SharedPath(self.spark, f"{self.path}/_revisions/{revision:08d}.json")
-        target.publish_text(json.dumps(listing, indent=1), draft_suffix=f".{uuid4().hex}.draft")
+        target = SharedPath(self.spark, self._listing_path(revision))
+        try:
+            target.publish_text(json.dumps(listing, indent=1), f".{uuid4().hex}.draft")
+        except FileExistsError as taken:
+            raise OvertakenError(*taken.args) from None
         log.info("Published revision %d of %s: %s", revision, self.path, ", ".join(changed))
         return replace(self, **listing)

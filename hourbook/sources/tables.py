@@ -57,6 +57,13 @@ class Calendar:
         return {EVENTS: self.events, CATEGORIES: self.categories, LINKS: self.links}
 
 
+def dated(links: DataFrame, events: DataFrame) -> DataFrame:
+    """Adds each link's ``event_start``; for a link without an event, the time it was made."""
+    starts = events.selectExpr("event_id", "start_date AS event_start")
+    found = links.join(starts, "event_id", "left")
+    return found.withColumn("event_start", F.coalesce("event_start", "created_at"))
+
+
 EVENT_FIELDS = {
     "event_id": "string",
     "user_email": "string",
@@ -84,10 +91,22 @@ LINKS = Table(
     "calendar_event_calendar_category",
     {"event_id": "string", "category_id": "bigint"} | AUDIT_FIELDS,
     key=("event_id", "category_id"),
-    month_of="created_at",
 )
 STORED_TABLES = (EVENTS, CATEGORIES, LINKS)
 
+DATED_LINKS = Table(
+    LINKS.name, LINKS.columns | {"event_start": "timestamp_ntz"}, LINKS.key, month_of="event_start"
+)
+"""The links as a store writes them: in their event's month, where lookups by time want them."""
+
+FLAGGED_CATEGORIES = Table(
+    CATEGORIES.name,
+    CATEGORIES.columns | {"is_project": "int", "is_activity": "int"},
+    CATEGORIES.key,
+)
+PUBLISHED_TABLES = (EVENTS, FLAGGED_CATEGORIES, LINKS)
+"""The three tables as SQL users get them, in views, a catalog or a database."""
+
 EVENT_PAGES = Table(
     "event_pages",
     {
@@ -99,6 +118,19 @@ EVENT_PAGES = Table(
     },
     key=("run_id", "user_email", "page_no"),
 )
+ARCHIVED_PAGES = Table(
+    "archived_pages",
+    EVENT_PAGES.columns | {"reason": "string"},
+    EVENT_PAGES.key,
+    month_of="fetched_at",
+)
+PAGE_LINES = Table(
+    EVENT_PAGES.name,
+    EVENT_PAGES.columns | {"file": "string", "damaged_line": "string"},
+    EVENT_PAGES.key,
+)
+"""The landed pages with their file, and even those lines that are too damaged to have a key."""
+
 USER_PAGES = Table(
     "user_pages",
     {

@@ -1,13 +1,3 @@
--- The worldwide entries of the XML zone map, with the predefined entities decoded.
-WITH decoded AS (
-    SELECT line_no,
-           [replace(replace(replace(replace(replace(
-                regexp_extract(fragment, '\s' || attribute || '="([^"]*)"', 1),
-                '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&')
-            FOR attribute IN ['other', 'territory', 'type']] AS found
-    FROM zone_xml
-    WHERE regexp_full_match(fragment, '\s*<mapZone(\s+\w+="([^"<&]|&\w+;)*")*\s*/>\s*')
-)
-SELECT found[1] AS windows_name, found[3] AS iana_name, line_no
-FROM decoded
-WHERE found[2] = '001' AND found[1] <> '' AND found[3] <> ''
+-- The worldwide entries of the XML zone map.
+-- uses: xml_zone_elements
+SELECT windows_name, iana_name, line_no FROM xml_zone_elements WHERE worldwide

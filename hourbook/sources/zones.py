@@ -35,20 +35,34 @@ def is_known_zone(spark: SparkSession, column: str) -> Column:
     return F.array_contains(F.split(F.lit(" ".join(known)), " "), F.col(column))
 
 
-def xml_zone_entries(fragments: DataFrame) -> DataFrame:
-    """The worldwide entries among XML fragments. Comments and malformed fragments give none."""
+def xml_zone_elements(fragments: DataFrame) -> DataFrame:
+    """The names and territory of each XML fragment that is one well-formed ``mapZone`` element.
+
+    It is ``worldwide`` if it gives a zone for a Windows name in general.
+    """
     wrapped = F.concat(F.lit("<line>"), "fragment", F.lit("</line>"))
     parsed = F.from_xml(wrapped, _FRAGMENT_SCHEMA, _FRAGMENT_OPTIONS)
+    worldwide = f"_territory = '{WORLD_TERRITORY}' AND _other <> '' AND _type <> ''"
     return (
         fragments.select("line_no", F.inline(F.array(parsed)))
         .where("malformed IS NULL AND _VALUE IS NULL AND size(mapZone) = 1")
         .select("line_no", F.inline("mapZone"))
-        .where(F.col("_territory") == WORLD_TERRITORY)
-        .where("_other <> '' AND _type <> ''")
-        .selectExpr("_other AS windows_name", "_type AS iana_name", "line_no")
+        .selectExpr(
+            "line_no",
+            "_other AS windows_name",
+            "_territory AS territory",
+            "_type AS iana_name",
+            f"coalesce({worldwide}, false) AS worldwide",
+        )
     )
 
 
+def xml_zone_entries(fragments: DataFrame) -> DataFrame:
+    """The worldwide entries among XML fragments. Comments and malformed fragments give none."""
+    entries = xml_zone_elements(fragments).where("worldwide")
+    return entries.select("windows_name", "iana_name", "line_no")
+
+
 def zone_names(inputs: Store) -> DataFrame:
     """One ``zone_name`` per ``windows_name``: an override, else the primary map, else the XML map.
 

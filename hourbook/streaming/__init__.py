@@ -2,5 +2,5 @@
 
 They take the same arguments as batch jobs, and a ``pace``. None uses a watermark: a row counts
 however late it lands. Results do not depend on delivery order, batch boundaries or restarts,
-except that the two syncs need all pages of a fetch in one batch.
+except that a sync cannot take back a fetch whose failed page lands after the others were merged.
 """

@@ -13,7 +13,7 @@ from hourbook.operators.joins import measured, of_events
 from hourbook.operators.merge import BatchMerge, merge_batch, replaced_events
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge, Store
-from hourbook.sources.tables import Table
+from hourbook.sources.tables import EVENTS, Table
 
 
 def ledger_table(name: str, arrival_type: str) -> Table:
@@ -37,9 +37,9 @@ class OrderedMerge:
 
 def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMerge:
     """Merges those of a batch's winners that arrived after whatever the ledger has seen."""
-    calendar = store.calendar()
+    events = store.read(EVENTS)
     known = of_events(store.read_or_empty(ledger), winners)
-    stored = replaced_events(calendar.events, winners)
+    stored = replaced_events(events, winners)
     seen = materialize(
         winners.join(known.selectExpr("event_id", "struct(*) AS known"), "event_id", "left")
         .join(stored.selectExpr("event_id", "true AS is_stored"), "event_id", "left")
@@ -50,7 +50,7 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
             }
         )
     )
-    news = merge_batch(replace(calendar, events=stored), seen.where("is_news"))
+    news = merge_batch(store, seen.where("is_news"), stored)
     changed = seen.where("is_news OR is_backdated")
     entries = changed.selectExpr(
         "event_id",
@@ -59,7 +59,7 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
         "coalesce(known.inserted, is_stored IS NULL) AS inserted",
     )
     outdated = changed.where("known IS NOT NULL").select("event_id", "known.first_seen_at")
-    merged = _with_backdating(news, calendar.events, seen.where("is_backdated"))
+    merged = _with_backdating(news, events, seen.where("is_backdated"))
     return OrderedMerge(news, [*merged.changes(), Merge(ledger, entries, removing=outdated)])
 
 

@@ -1,20 +1,36 @@
 """Running a stream into a store."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from hourbook.functions.times import as_utc
 from hourbook.sources.scratch import materialize, short_lived_tables
-from hourbook.sources.store import Merge, Store
-from hourbook.sources.tables import Table
+from hourbook.sources.store import Merge, Store, again_if_overtaken
+from hourbook.sources.tables import Table, literal_rows
+
+log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame, Store], Store]
 """Commits a micro-batch to the current tables. Repeating a batch must change nothing."""
 
 DEFAULT_INTERVAL_MINUTES = 15
 
+FAILED_BATCHES = Table(
+    "failed_batches",
+    {"stream": "string", "failed_at": "timestamp_ntz", "error": "string"},
+    key=("stream", "failed_at"),
+    month_of="failed_at",
+)
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,12 +39,15 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Pace:
     """When a stream looks for new files, and how many it takes at a time.
 
-    It starts at once and then looks again every ``interval_minutes`` until it is stopped. With
-    ``None`` it takes in what has landed and ends.
+    It starts at once and then looks again every ``interval_minutes`` until it is stopped, whatever
+    fails. With ``None`` it takes in what has landed and ends, or gives up after its ``retries``.
+    ``on_batch`` is told the revision that each batch is about to change, as a sign of life.
     """
 
     interval_minutes: float | None = DEFAULT_INTERVAL_MINUTES
     files_per_batch: int | None = None
+    retries: int = 0
+    on_batch: Callable[[Store], None] | None = None
 
     def trigger(self) -> dict[str, str | bool]:
         """The arguments for ``DataStreamWriter.trigger``."""
@@ -44,25 +63,32 @@ def run_stream(name: str, source: DataFrame, store: Store, step: Step, pace: Pac
     """Runs the step on each micro-batch until the stream ends; returns the last revision.
 
     The checkpoint lies in the store, so a stream of the same name resumes where it stopped. Spark
-    may then deliver the last batch again, which a :data:`Step` makes harmless.
+    may then deliver the last batch again, which a :data:`Step` makes harmless. A batch that another
+    writer overtakes is merged again at once; one that fails is recorded in ``failed_batches``.
     """
 
+    @again_if_overtaken
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with short_lived_tables(store.spark):
-            step(batch, store.continued_in(store.path))
-
-    writer = (
-        source.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
-        .trigger(**pace.trigger())
-        .foreachBatch(commit)
-    )
-    with _state_on_disk(store.spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            current = store.continued_in(store.path)
+            if current.restarts != store.restarts:
+                raise RuntimeError(f"{store.path} was emptied, so {name} must begin again")
+            if pace.on_batch:
+                pace.on_batch(current)
+            step(batch, current)
+
+    writer = source.writeStream.outputMode("update").trigger(**pace.trigger()).foreachBatch(commit)
+    for failures in count(1):
+        store = store.continued_in(store.path)
+        checkpoint = f"{store.path}/_checkpoints/{name}/{store.restarts}"
+        try:
+            _run_to_its_end(store.spark, writer.option("checkpointLocation", checkpoint))
+            break
+        except StreamingQueryException as error:
+            _record_failure(store, name, error)
+            if pace.interval_minutes is None and failures > pace.retries:
+                raise
+            time.sleep(60 * (pace.interval_minutes or 0))
     return store.continued_in(store.path)
 
 
@@ -77,6 +103,27 @@ def mirror_stream(updates: DataFrame, store: Store, table: Table, pace: Pace) ->
     )
 
 
+def _run_to_its_end(spark: SparkSession, writer: DataStreamWriter) -> None:
+    with _state_on_disk(spark):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _record_failure(store: Store, name: str, error: Exception) -> None:
+    """Logs a failure, and keeps it in the store unless it is the store that cannot be written."""
+    log.error("A batch of %s failed: %s", name, error)
+    failure = (name, as_utc(datetime.now(timezone.utc)).isoformat(), str(error))
+    row = literal_rows(store.spark, FAILED_BATCHES.columns, [failure])
+    change = Merge.record(FAILED_BATCHES, row)
+    try:
+        store.continued_in(store.path).commit(change)
+    except Exception:
+        log.exception("The failure could not be recorded in %s", store.path)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that never expires must not live on the heap, unless the session insists on it."""

@@ -1,30 +1,36 @@
-"""Syncing pages as they land. All pages of one fetch should land together, in one file."""
+"""Syncing pages as they land. A fetch's pages may lie in several files, but land together."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.times import parse_day
+from hourbook.functions.times import instant, parse_day
 from hourbook.operators.categories import keys_as_text, list_all, list_for
-from hourbook.operators.joins import matching, measured
+from hourbook.operators.intake import DAMAGED_LINES, page_verdicts, take_in, worst_outcomes
 from hourbook.operators.sync_windows import RADIUS_DAYS, SyncDays
-from hourbook.operators.versions import REJECTED_ENTRIES, page_versions, screen
-from hourbook.sources.pages import FETCH_KEY, fetches, spread_pages, without_fetches
+from hourbook.sources.pages import FETCH_KEY, page_outcomes
 from hourbook.sources.scratch import materialize
-from hourbook.sources.store import Merge, Store
-from hourbook.sources.tables import EVENT_PAGES, STORED_TABLES, Table
+from hourbook.sources.store import Merge, Overwrite, Store, again_if_overtaken
+from hourbook.sources.tables import EVENTS, PAGE_LINES, STORED_TABLES, Table
 from hourbook.streaming.ledger import ledger_table, merge_in_order
-from hourbook.streaming.runner import CATCH_UP, DEFAULT_INTERVAL_MINUTES, Pace, run_stream
+from hourbook.streaming.runner import CATCH_UP, DEFAULT_INTERVAL_MINUTES, Pace, Step, run_stream
 
-FAILED_FETCHES = Table(
-    "failed_fetches",
-    {"run_id": "bigint", "user_email": "string", "began_at": "timestamp_ntz"},
-    key=FETCH_KEY,
+_FETCH = {"run_id": "bigint", "user_email": "string"}
+_COUNTS = ("damaged_pages", "current_events", "deleted_events")
+
+FETCH_LOG = Table(
+    "fetch_log",
+    _FETCH | {"began_at": "timestamp_ntz", "outcome": "string"},
+    key=(*FETCH_KEY, "outcome"),
     month_of="began_at",
 )
+FETCH_JOURNAL = Table(
+    "fetch_journal", _FETCH | {"outcome": "string"} | dict.fromkeys(_COUNTS, "bigint"), FETCH_KEY
+)
 
 _PAGE_ARRIVAL = "struct<run_id: bigint, user_email: string, page_no: bigint, position: int>"
+_CONTINUOUS_ARRIVALS = ledger_table("continuous_sync_arrivals", _PAGE_ARRIVAL)
 
 
 def keep_in_sync(
@@ -52,11 +58,36 @@ def continuous_sync(
     """
     inputs = Store.open(spark, data_dir)
     days = SyncDays.around(F.col("fetched_at"), radius_days)
-    ledger = ledger_table("continuous_sync_arrivals", _PAGE_ARRIVAL)
-    store = _follow_pages(inputs, inputs.continued_in(store_dir), ledger, days, pace)
+    step = _merging(inputs, _CONTINUOUS_ARRIVALS, days, pace)
+    store = _follow_pages(inputs, store_dir, _CONTINUOUS_ARRIVALS, step, pace)
     return list_all(store.calendar(), keys_as_text()).drop("created_at")
 
 
+def sync_service(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    radius_days: int = RADIUS_DAYS,
+    pace: Pace = Pace(interval_minutes=None, retries=2),
+) -> DataFrame:
+    """As :func:`continuous_sync`, with a journal of what became of every fetch, which it returns.
+
+    A fetch was ``damaged``, ``failed``, ``unlisted`` or ``merged``. The journal counts its damaged
+    pages, the events that it was the last to list, and those of them that are stored as deleted.
+    It is written after each batch, and when the stream ends if another job has changed the events.
+    """
+    inputs = Store.open(spark, data_dir)
+    days = SyncDays.around(F.col("fetched_at"), radius_days)
+    merge = _merging(inputs, _CONTINUOUS_ARRIVALS, days, pace)
+
+    def step(lines: DataFrame, current: Store) -> Store:
+        return _write_journal(merge(lines, current))
+
+    store = _follow_pages(inputs, store_dir, _CONTINUOUS_ARRIVALS, step, pace)
+    return _write_journal(store).read(FETCH_JOURNAL)
+
+
 def backfill_sync(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +106,7 @@ def backfill_sync(
     days = SyncDays.around(centre, radius_days)
     ledger = ledger_table(f"backfill_{centre:%Y%m%d}_{radius_days}_arrivals", _PAGE_ARRIVAL)
     pace = Pace(interval_minutes=None, files_per_batch=files_per_batch)
-    store = _follow_pages(inputs, inputs.continued_in(store_dir), ledger, days, pace)
+    store = _follow_pages(inputs, store_dir, ledger, _merging(inputs, ledger, days, pace), pace)
     calendar = store.calendar()
     return (
         list_for(store.read(ledger), calendar, keys_as_text())
@@ -93,20 +124,58 @@ def backfill_sync(
     )
 
 
-def _follow_pages(inputs: Store, store: Store, ledger: Table, days: SyncDays, pace: Pace) -> Store:
-    def step(landed: DataFrame, current: Store) -> Store:
-        pages = spread_pages(landed)
+def _follow_pages(
+    inputs: Store, store_dir: str | None, ledger: Table, step: Step, pace: Pace
+) -> Store:
+    store = inputs.continued_in(store_dir).create(*STORED_TABLES, ledger)
+    source = inputs.landing.stream(PAGE_LINES, pace.files_per_batch)
+    return run_stream(ledger.name, source, store, step, pace)
+
+
+def _merging(inputs: Store, ledger: Table, days: SyncDays, pace: Pace) -> Step:
+    def step(lines: DataFrame, current: Store) -> Store:
+        current = current.create(*STORED_TABLES)
         # Failures are remembered, because a good page of a failed fetch may land again on its own.
-        outcomes = materialize(fetches(pages))
-        failed = outcomes.where("NOT usable").select(*FAILED_FETCHES.columns)
-        failed_before = matching(current.read_or_empty(FAILED_FETCHES), outcomes.select(*FETCH_KEY))
-        usable = without_fetches(pages, measured(failed.union(failed_before)))
-        batch = screen(page_versions(usable, inputs, days))
+        known = current.read_or_empty(FETCH_LOG).where("outcome IN ('damaged', 'failed')")
+        if pace.files_per_batch:
+            known = known.unionByName(_verdicts_on_whole_runs(lines, inputs))
+        intake = take_in(lines, inputs, days, known)
+        # A fetch of nothing but damaged lines may not tell when it ran.
+        began_at = F.coalesce("began_at", instant(date(1970, 1, 1)))
         return current.commit(
-            *merge_in_order(current, ledger, batch.winners).changes,
-            Merge.record(REJECTED_ENTRIES, batch.rejects),
-            Merge.record(FAILED_FETCHES, failed),
+            *merge_in_order(current, ledger, intake.versions.winners).changes,
+            *intake.set_aside(),
+            Merge.record(FETCH_LOG, intake.fetches.withColumn("began_at", began_at)),
         )
 
-    source = inputs.landing.stream(EVENT_PAGES, pace.files_per_batch)
-    return run_stream(ledger.name, source, store.create(*STORED_TABLES, ledger), step, pace)
+    return step
+
+
+def _verdicts_on_whole_runs(lines: DataFrame, inputs: Store) -> DataFrame:
+    """Judges all landed pages of a batch's runs, since a limit on files can split a fetch."""
+    first, last = lines.agg(F.min("run_id"), F.max("run_id")).first()
+    of_these_runs = F.coalesce(F.col("run_id").between(first, last), F.lit(True))
+    outcomes = materialize(page_outcomes(inputs.landing.read(PAGE_LINES).where(of_these_runs)))
+    return page_verdicts(outcomes, can_be_damaged=True)
+
+
+@again_if_overtaken
+def _write_journal(store: Store) -> Store:
+    store = store.continued_in(store.path)
+    if store.is_current(FETCH_JOURNAL):
+        return store
+    damaged = store.read_or_empty(DAMAGED_LINES).groupBy(*FETCH_KEY)
+    damage = damaged.agg(F.count_distinct("page_no").alias("damaged_pages"))
+    winners = (
+        store.read_or_empty(_CONTINUOUS_ARRIVALS)
+        .join(store.read(EVENTS).select("event_id", "is_deleted"), "event_id")
+        .groupBy("arrival.run_id", "arrival.user_email")
+        .agg(F.count("*").alias("current_events"), F.count_if("is_deleted").alias("deleted_events"))
+    )
+    journal = (
+        worst_outcomes(store.read_or_empty(FETCH_LOG))
+        .join(damage, list(FETCH_KEY), "left")
+        .join(winners, list(FETCH_KEY), "left")
+        .fillna(0, list(_COUNTS))
+    )
+    return store.commit(Overwrite(FETCH_JOURNAL, journal))

@@ -3,18 +3,22 @@ import json
 import pytest
 
 from hourbook.plans.ingest.sync import sync_calendars
+from hourbook.plans.mailboxes.timezones import load_zone_document
 from hourbook.sources.landing import Landing
 from hourbook.sources.tables import EVENT_PAGES
 from hourbook.streaming.sync import continuous_sync
 from tests.support import ANN, at, directory, entry, page, values
 
 ZONE_DOCUMENT = """<?xml version="1.0" encoding="UTF-8" ?>
-<mapTimezones>
+<!DOCTYPE zones SYSTEM "nowhere.dtd">
+<zones><map><mapZone other='Reef > &amp;' territory="1"></mapZone>
     <!-- Withdrawn:
     <mapZone other="Sunrise" territory="001" type="Asia/Dhaka"/>
-    -->
-    <mapZone other="Sunrise" territory="001" type="Asia/Tokyo"/> <!-- current -->
-</mapTimezones>
+    --><![CDATA[<mapZone other="Sunrise" territory="001" type="UTC"/>]]>
+    <mapZone type="Asia/Tokyo"
+        other = "Sunrise" territory="001"/></map><mapZone
+        other="Sunrise" territory="001" type="UTC"/>
+</zones>
 """
 
 
@@ -39,3 +43,19 @@ def test_inputs_can_be_json_lines_and_an_xml_document(spark, tmp_path, sync):
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="event_pages"):
         Landing(spark, str(tmp_path)).read(EVENT_PAGES)
+
+
+def test_a_zone_document_may_have_any_layout(spark, tmp_path):
+    (tmp_path / "zones.xml").write_text(ZONE_DOCUMENT)
+    assert values(load_zone_document(spark, "", document=str(tmp_path / "zones.xml"))) == [
+        (1, "Reef > &", "1", None, False),
+        (2, "Sunrise", "001", "Asia/Tokyo", True),
+        (3, "Sunrise", "001", "UTC", False),
+    ]
+
+
+@pytest.mark.parametrize("text", ["<zones><mapZone/>", "<a b=c/>", ""])
+def test_a_zone_document_that_is_not_well_formed_is_reported(spark, tmp_path, text):
+    (tmp_path / "zone_xml.xml").write_text(text)
+    with pytest.raises(ValueError, match="not well-formed"):
+        load_zone_document(spark, str(tmp_path))

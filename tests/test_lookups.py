@@ -4,13 +4,19 @@ from datetime import date, datetime
 import pytest
 
 from hourbook.operators.lookups import EventRequest
+from hourbook.plans.categories.usage import event_categories
 from hourbook.plans.lookups.listings import (
     event_digest,
     events_in_range,
     events_on_day,
     page_events,
 )
-from hourbook.plans.lookups.search import events_by_category, events_by_id, get_events
+from hourbook.plans.lookups.search import (
+    events_by_category,
+    events_by_id,
+    first_event_dates,
+    get_events,
+)
 from tests.support import ANN, BO, at, column, event, stored, values, write_folder
 
 EVENTS = [
@@ -96,3 +102,15 @@ def test_pages_have_the_size_asked_for(spark, data):
     ]
     with pytest.raises(ValueError):
         page_events(spark, data, page_size=0)
+
+
+def test_the_categories_of_one_event(spark, data):
+    assert values(event_categories(spark, data, event_id="deleted")) == [("deleted", 20, "Work")]
+
+
+def test_the_first_dates_come_in_order(spark, folder):
+    days = [9, 3, 28, 1, 17, 3, 22, 5, 12]
+    data = folder(**stored([event(str(n), f"2024-05-{day:02d}") for n, day in enumerate(days)]))
+    rows = first_event_dates(spark, data).collect()
+    listed = [(row.event_date.day, row.events) for row in rows]
+    assert listed == [(1, 1), (3, 2), (5, 1), (9, 1), (12, 1)]

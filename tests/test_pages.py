@@ -22,6 +22,13 @@ def test_only_valid_json_with_a_first_status_of_200_is_good(spark, folder):
         GOOD + "}": False,
         GOOD + " trailing": False,
         GOOD + GOOD: False,
+        f"{GOOD},{GOOD}": False,
+        GOOD + "]}": False,
+        GOOD + ',"x":1': False,
+        GOOD + ',"whole":true}junk': False,
+        '{"responses":[{"status":503}]},"page":' + GOOD: False,
+        GOOD.replace("200", "200.7"): False,
+        GOOD.replace("200", '"200"'): False,
         f"[{GOOD}]": False,
         GOOD.replace('"', "'"): False,
         "null": False,

@@ -9,8 +9,19 @@ from hourbook.operators.timesheets import DAY_OVERVIEW
 from hourbook.plans.defaults import REPORT_ZONE
 from hourbook.plans.maintenance.storage import publish_to_catalog
 from hourbook.sources import catalog
-from hourbook.sources.tables import LINKS
-from tests.support import assert_matches_definition, event, land, session_settings, stored
+from hourbook.sources.tables import LINKS, STORED_TABLES
+from tests.support import (
+    ANN,
+    assert_matches_definition,
+    directory,
+    entry,
+    event,
+    executed_plans,
+    land,
+    page,
+    session_settings,
+    stored,
+)
 
 
 @pytest.fixture
@@ -69,8 +80,21 @@ def test_bucketed_catalog_tables_join_without_a_shuffle(spark, sample_dir, tmp_p
     assert_matches_definition(lines.drop("entries"), sample_dir, "day_overview")
 
 
-def test_payloads_are_parsed_once_for_their_entries(plan_of):
-    assert plan_of("normalize_events").count("from_json(") == 1
+@pytest.mark.parametrize("name", ["sync_calendars", "normalize_events", "sync_stats"])
+def test_payloads_are_read_by_one_query_and_never_shuffled(spark, folder, as_if_large, name):
+    data = folder(event_pages=[page(1, 0, [entry("a")])], user_pages=directory(ANN))
+    with executed_plans(spark) as plans:
+        all_jobs()[name](spark, data).collect()
+    (parsing,) = (plan for plan in plans if "payload#" in plan)
+    assert parsing.count("from_json(") == 1 and "Exchange" not in parsing
+
+
+def test_several_searches_scan_each_table_once(spark, sample_dir):
+    one_plan_each = session_settings(spark, {"spark.sql.adaptive.enabled": "false"})
+    with one_plan_each, executed_plans(spark) as plans:
+        all_jobs()["get_events"](spark, sample_dir).collect()
+    scanned = re.findall(r"Location: .*/(calendar_\w+)\.parquet", "".join(plans))
+    assert sorted(scanned) == sorted(table.name for table in STORED_TABLES)
 
 
 def test_the_next_events_are_cut_off_before_the_shuffle(plan_of):

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,14 +7,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hourbook.operators.categories import with_flags
+from hourbook.plans.lookups.listings import events_in_range, events_on_day, recent_events
 from hourbook.plans.lookups.search import events_since
 from hourbook.plans.maintenance.storage import (
     create_tables,
     drop_tables,
     jdbc_tables,
+    publish_to_catalog,
     sql_views,
     write_tables,
 )
+from hourbook.plans.timesheets.people import day_overview
 from hourbook.sources import catalog
 from hourbook.sources.files import SharedPath
 from hourbook.sources.jdbc import Database, embedded_url
@@ -47,7 +52,8 @@ def test_tables_survive_being_copied_to_a_database_twice(spark, awkward_dir):
     url = embedded_url(spark)
     for _ in range(2):
         jdbc_tables(spark, awkward_dir, url=url, connections=3)
-    assert_same_tables(Database(url).read(spark), Store.open(spark, awkward_dir).calendar())
+    copy, original = Database(spark, url).read(), Store.open(spark, awkward_dir).calendar()
+    assert_same_tables(copy, replace(original, categories=with_flags(original.categories)))
 
 
 def test_a_database_copy_is_made_again_if_rows_arrived_twice(spark, store, monkeypatch):
@@ -83,6 +89,22 @@ def test_a_lookup_by_time_opens_only_its_months(spark, store):
     assert not any("month=2024-01" in file for file in events.inputFiles())
 
 
+@pytest.mark.parametrize(
+    "lookup, options",
+    [
+        (events_on_day, {"today": at("2024-01-10").date()}),
+        (events_in_range, {"start": at("2024-01-01"), "end": at("2024-01-31")}),
+        (recent_events, {"count": 1}),
+    ],
+)
+def test_a_small_lookup_opens_only_the_links_of_its_months(spark, store, lookup, options):
+    found = lookup(spark, store.path, **options)
+    link_files = [file for file in found.inputFiles() if LINKS.name in file]
+    assert "Work" in found.first().categories
+    assert link_files and all("month=2024-01" in file for file in link_files)
+    assert sorted(store.folders[LINKS.name]) == ["2024-01", "2024-02", "2024-03"]
+
+
 def test_the_folders_that_a_merge_replaced_are_listed_as_unused(store):
     assert store.unused_folders() == []
     after = store.commit(
@@ -116,8 +138,8 @@ def test_the_second_of_two_writers_is_refused(store):
 
 def test_creating_and_dropping_can_be_repeated(store):
     assert store.create(*STORED_TABLES) == store
-    dropped = store.drop(EVENTS)
-    assert dropped.drop(EVENTS) == dropped
+    dropped = store.drop()
+    assert dropped.drop() == dropped
     with pytest.raises(LookupError):
         dropped.read(EVENTS)
     assert dropped.create(EVENTS).read(EVENTS).count() == 0
@@ -125,11 +147,31 @@ def test_creating_and_dropping_can_be_repeated(store):
 
 
 def test_dropped_tables_come_back_empty(spark, store):
-    def counts_from(job):
-        return column(job(spark, store.base, store_dir=store.path), "row_count")
-
-    assert counts_from(create_tables) == counts_from(drop_tables) == [1, 3, 3]
-    assert counts_from(drop_tables) == counts_from(create_tables) == [0, 0, 0]
+    def state_after(job):
+        states = job(spark, store.base, store_dir=store.path)
+        return values(states.where(F.col("table_name") == EVENTS.name).drop("table_name"))
+
+    assert state_after(create_tables) == [(True, True, None, 3)]
+    assert state_after(create_tables) == [(True, True, 3, 3)]
+    assert state_after(drop_tables) == [(False, False, 3, None)]
+    assert state_after(drop_tables) == [(False, False, None, None)]
+    assert state_after(create_tables) == [(True, True, None, 0)]
+
+
+def test_tables_created_in_a_new_store_can_be_read_there(spark, folder, store_dir):
+    data = folder(**stored([event("a", categories=["[PROJECT] A"])]))
+    create_tables(spark, data, store_dir=store_dir)
+    assert column(day_overview(spark, store_dir), "total_hours") == [1.0]
+
+
+def test_published_categories_have_both_flags(spark, folder):
+    data = folder(**stored([event("a", categories=["[PROJECT] A", "[activity] b"])]))
+    publish_to_catalog(spark, data, database="flagged")
+    categories = catalog.read_tables(spark, "flagged").categories
+    assert values(categories, "name", "is_project", "is_activity") == [
+        ("[PROJECT] A", 1, 0),
+        ("[activity] b", 0, 1),
+    ]
 
 
 def test_a_catalog_table_is_empty_when_created_again(spark, store, tmp_path):

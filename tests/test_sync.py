@@ -3,10 +3,11 @@ from datetime import date, datetime
 import pytest
 
 from hourbook.operators.versions import REJECTED_ENTRIES
+from hourbook.plans.ingest.archive import archive_landed_pages
 from hourbook.plans.ingest.sync import rebuild_store, sync_calendars
 from hourbook.plans.timesheets.people import day_overview
 from hourbook.sources.store import Store
-from hourbook.sources.tables import EVENTS, INPUT_TABLES, STORED_TABLES
+from hourbook.sources.tables import EVENTS, INPUT_TABLES, LINKS, STORED_TABLES
 from tests.support import ANN, BO, at, column, directory, entry, event, land, page, stored, values
 
 
@@ -48,7 +49,8 @@ def test_a_first_sync_creates_the_tables_and_a_second_changes_nothing(spark, tmp
     for _ in range(2):
         synced = sync_calendars(spark, str(tmp_path / "landing"), store_dir=store_dir)
         store = Store.open(spark, store_dir)
-        snapshots.append([values(store.read(table)) for table in tables])
+        months = [store.folders[table.name] for table in (EVENTS, LINKS)]
+        snapshots.append([months, *(values(store.read(table)) for table in tables)])
 
     assert snapshots[0] == snapshots[1]
     assert values(synced, "subject", "created_at", "updated_at", "category_keys") == [
@@ -69,3 +71,32 @@ def test_a_rebuild_keeps_nothing_and_leaves_its_input_alone(spark, folder, store
     assert values(categories) == [("new", "New", 1, 0, 0, 1, 1)]
     assert column(Store.open(spark, store_dir).read(EVENTS), "event_id") == ["new"]
     assert column(Store.open(spark, data).read(EVENTS), "event_id") == ["old"]
+
+
+def test_a_rebuild_that_fails_keeps_the_old_tables(spark, folder, store_dir, tmp_path):
+    store = Store.open(spark, folder(**stored([event("old")]))).continued_in(store_dir).create()
+    with pytest.raises(LookupError, match="event_pages"):
+        rebuild_store(spark, str(tmp_path / "nothing"), store_dir=store_dir)
+    assert Store.open(spark, store_dir) == store
+    assert column(store.read(EVENTS), "event_id") == ["old"]
+
+
+def test_only_fetches_that_nothing_needs_are_archived_and_only_once(spark, folder, store_dir):
+    pages = [
+        *[page(1, 0, [entry("a")])] * 2,
+        page(2, 0, [entry("a"), entry("b")]),
+        page(3, 0, [entry("b")]),
+        page(3, 1, payload=None),
+        page(4, 0, [entry("a"), entry("b", start="soon")]),
+        page(5, 0, status=503),
+    ]
+    data = folder(event_pages=pages)
+    for _ in range(2):
+        places = archive_landed_pages(spark, data, store_dir=store_dir)
+        assert values(places.drop("user_email", "payload_chars")) == [
+            (1, "superseded", "archive", 0, 1),
+            (2, "last_version", "landing", 1, 1),
+            (3, "failed", "archive", 0, 2),
+            (4, "latest_usable", "landing", 1, 1),
+            (5, "latest", "landing", 0, 1),
+        ]
