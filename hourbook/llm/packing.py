@@ -10,6 +10,8 @@ from hourbook.llm.packing_plan import Placement, plan_packing
 from hourbook.llm.tokens import PieceFormat, token_pieces, tokenizer_definition
 from hourbook.operators.ordering import number_rows
 
+_PIECE_KEY = ["doc_id", "piece"]
+
 
 def pack_documents(
     docs: DataFrame,
@@ -52,14 +54,33 @@ def pack_pieces(
     placements = np.array(plan_packing(counts, groups, int(capacity * small_share)), np.int64)
     columns = placements.reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    return (
-        number_rows(pieces, ["length", "doc_id", "piece"])
+    narrow = pieces.drop("ids")
+    placed = (
+        number_rows(narrow, ["length", *_PIECE_KEY])
         .join(F.broadcast(plan), "length")
         .withColumn("turn", F.expr("row_no - 1 - first_rank"))
         .where("turn >= 0 AND turn < pieces")
         .selectExpr(
-            *pieces.columns,
+            *narrow.columns,
             "first_sequence + turn div per_sequence AS sequence_id",
             "first_offset + turn % per_sequence * length AS offset",
         )
     )
+    if "ids" not in pieces.columns:
+        return placed
+    return placed.hint("shuffle_hash").join(pieces.select(*_PIECE_KEY, "ids"), _PIECE_KEY)
+
+
+def as_sequences(packed: DataFrame) -> DataFrame:
+    """Joins packed pieces: each ``sequence_id`` with its ``ids``, ``doc_ids`` and ``lengths``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return (
+        packed.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"))
+        .selectExpr(
+            "sequence_id",
+            "reduce(pieces.ids, X'', (before, ids) -> concat(before, ids)) AS ids",
+            "pieces.doc_id AS doc_ids",
+            "pieces.length AS lengths",
+        )
+    )

@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hourbook.llm.packing import pack_documents
+from hourbook.llm.packing import as_sequences, pack_documents
 from hourbook.llm.packing_plan import plan_packing, round_up_in_groups
 from hourbook.llm.queries import packed_sequences
 from hourbook.llm.token_matrices import best_fit
 from hourbook.llm.tokens import Encoder, tokenizer_definition
-from tests.llm.support import ODD_ROWS, documents, prose, table_rows
+from tests.llm.support import ODD_ROWS, by_id, documents, prose, table_rows
 
 FRAGMENTS = [*" \n\t\u00a0\u2003\u3000\x85\x1c'sé大1<.", "  ", " the", "'ll", "<|endoftext|>"]
 
@@ -103,9 +103,12 @@ def assert_packs(pieces, rows, token_ids, capacity):
 def test_odd_long_and_equal_documents_are_packed_losslessly(spark, token_ids, as_if_large):
     exact = [(n, " the" * words) for n, words in enumerate((62, 63, 64, 127))]
     rows = [*ODD_ROWS, *exact, (9, prose(1, 60_000)), *((n, "a tie") for n in range(10, 400))]
-    pieces = pack_documents(documents(spark, rows), capacity=64).collect()
+    packed = pack_documents(documents(spark, rows), capacity=64)
+    pieces, sequences = packed.collect(), by_id(as_sequences(packed), "ids")
     assert_packs(pieces, rows, token_ids, 64)
-    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    for piece in pieces:
+        (ids,) = sequences[piece.sequence_id]
+        assert zlib.crc32(ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
 
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, corpus_dir, token_ids):
