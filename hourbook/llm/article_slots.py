@@ -24,7 +24,7 @@ def article_blocks(page: Wrapper) -> list[int]:
     candidates: list[tuple[float, Path]] = []
     _rate_regions(page, (), 1.0, False, candidates)
     path = _widened(page, max(candidates, key=lambda candidate: candidate[0])[1])
-    region = _at(page, path)
+    region = _without_responses(_at(page, path))
     varies = any(not text.is_template for _, text in _texts(region))
     blocks = sorted(_content(region, path[-1] if path else "", varies))
     if blocks and not _has_title(region):
@@ -47,11 +47,11 @@ def _without_furniture(wrapper: Wrapper, all_prose: float, declared: bool) -> Wr
 
 
 def _is_misnamed(key: str, region: Wrapper, all_prose: float) -> bool:
-    """Whether what is called furniture wraps the page: a title and most of the prose."""
-    return (
-        tag_of(key) in ("div", "form", "main", "article", "section")
-        and _prose(region) > all_prose / 2
-        and ("main" in map(tag_of, (key, *region.children)) or _has_title(region))
+    """Whether what is called furniture wraps the article: most of the prose, marked or titled."""
+    if tag_of(key) not in ("div", "form", "main", "article", "section"):
+        return False
+    return _prose(region) > all_prose / 2 and any(
+        _is_title(path) or "main" in map(tag_of, path) for path, _ in _texts(region, (key,))
     )
 
 
@@ -88,6 +88,29 @@ def _is_one_of_several(parent: Wrapper, key: str) -> bool:
     return (listed or tag_of(key) == "section") and not _has_title(parent.children[key])
 
 
+def _without_responses(region: Wrapper) -> Wrapper:
+    """Drops what follows a region's own paragraphs if it is a list of items without headings."""
+    own = [child for key, child in region.children.items() if tag_of(key) == "p"]
+    ends = [max(text.blocks) for paragraphs in own for _, text in _texts(paragraphs)]
+    if not ends or not any(region.repeats(key) for key in region.children if tag_of(key) == "p"):
+        return region
+    kept = {
+        key: child
+        for key, child in region.children.items()
+        if not _lists_items(region, key) or any(t.blocks[0] < max(ends) for _, t in _texts(child))
+    }
+    return Wrapper(region.pattern, kept)
+
+
+def _lists_items(parent: Wrapper, key: str) -> bool:
+    element = parent.children[key]
+    if tag_of(key) not in ("div", "section", "article"):
+        return False
+    if parent.repeats(key):
+        return not any(tag_of(inner) in ("h1", "h2", "h3", "pre") for inner in element.children)
+    return any(_lists_items(element, inner) for inner in element.children)
+
+
 def _content(region: Wrapper, own_key: str, varies: bool) -> Iterator[int]:
     """The blocks of a region, but for fixed notices, boxes of links and articles by others."""
     for key, child in region.children.items():

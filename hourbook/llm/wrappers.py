@@ -189,8 +189,9 @@ def _fold(elements: list[Element], blocks: list[str], story: int) -> Wrapper:
     """The wrapper for all occurrences of one element on a page."""
     if elements[0].block >= 0:
         numbers = tuple(element.block for element in elements)
-        text = " ".join([blocks[number] for number in numbers])
-        return Wrapper((), {}, Text(1, len(text), _hash(text), story, numbers))
+        texts = [blocks[number] for number in numbers]
+        constant = _hash("\n".join(dict.fromkeys(texts)))
+        return Wrapper((), {}, Text(1, sum(map(len, texts)), constant, story, numbers))
     occurrences, streams = defaultdict(list), {}
     for element in elements:
         keys = tuple(map(_key, element.children))

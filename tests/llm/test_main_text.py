@@ -30,6 +30,9 @@ LAYOUTS = {
         <div class=tt>{{body}}</div></div><div class=vb><a href=/x>{{other}}</a></div>
         <div class=rr><div class=c><p>{{other}}</div><div class=c><p>{{other}}</div></div></div>
         <div class=zz>{LEGAL}</div>""",
+    "remarks inside": f"""<div class=a>{MENU}</div><div class=b><h1>{{title}}</h1>{{body}}
+        <div class=c><h3>Readers say</h3><div class=d><b>Ann</b><p>{{other}}</div>
+        <div class=d><b>Bo</b><p>{{other}}</div></div></div><div class=e>{LEGAL}</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{other}}
         <tr><td>{LEGAL}</table>""",
     "in a form": f"""<form id=page><div class=menu>{MENU}</div><div><h1>{{title}}</h1>{{body}}</div>
