@@ -26,6 +26,7 @@ from hourbook.llm.arrays import even_slices, runs_of, spread
 from hourbook.llm.batches import Batches, Columns, map_chunks, map_partitions
 from hourbook.llm.components import Links, as_stars, smallest_reachable
 from hourbook.llm.frames import texts_of, without, working_table
+from hourbook.llm.grids import in_cells
 from hourbook.llm.texts import Words
 from hourbook.operators.joins import lookup
 
@@ -78,8 +79,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 def close_fingerprints(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every ``node`` to those with a close ``fingerprint``."""
+    placed = _at_anchors(distinct, max_distance)
     rows = (
-        _in_cells(_at_anchors(distinct, max_distance), cell_size)
+        in_cells(placed, ["anchor"], cell_size, cell_size * _VISITORS_PER_RESIDENT)
         .repartition("anchor", "cell")
         .sortWithinPartitions("anchor", "cell", "visitor")
     )
@@ -134,29 +136,6 @@ def _at_anchors(distinct: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _in_cells(placed: DataFrame, cell_size: int) -> DataFrame:
-    """Turns each crowded anchor into a grid: a resident fills one row of it, a visitor one column.
-
-    Crowds are estimated from a share of the fingerprints, which affects only the balance.
-    """
-    step = max(1, cell_size // 16)
-    counted = placed.where(f"pmod(xxhash64(node), {step}) = 0").groupBy("anchor")
-    grids = counted.agg(
-        F.expr(f"count_if(NOT visitor) * {step} div {cell_size} + 1 AS height"),
-        F.expr(f"count_if(visitor) * {step} div {cell_size * _VISITORS_PER_RESIDENT} + 1 AS width"),
-    )
-    crowded = working_table(grids.where("height * width > 1"))
-    own = "pmod(xxhash64(fingerprint), if(visitor, width, height))"
-    sized = placed.selectExpr("*", "1L AS height", "1L AS width")
-    if not crowded.isEmpty():
-        sized = lookup(placed, crowded, "anchor", "left", spread_by="node").fillna(1)
-    return sized.withColumn(
-        "other", F.expr("explode(sequence(0, if(visitor, height, width) - 1))")
-    ).selectExpr(
-        *placed.columns, f"if(visitor, other * width + {own}, {own} * width + other) AS cell"
-    )
-
-
 def _link_cells(batches: Batches, max_distance: int) -> Iterator[Columns]:
     """Streams the visitors of each cell past its residents, which come first and alone are held."""
     held: list[pa.RecordBatch] = []
