@@ -59,9 +59,11 @@ def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Joins a working table with at most one narrow row per document, without sorting texts."""
-    side = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("shuffle_hash")
-    return docs.join(side, "doc_id", how)
+    """Joins a table with at most one narrow row per document, without sorting the texts.
+
+    Such a table grows with the corpus, so it is never broadcast: the plan is one at every size.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
