@@ -18,7 +18,7 @@ _SCHEMA = """
 
 
 def remove_repeated_words(
-    docs: DataFrame, *, width: int = 35, shard_bytes: int = 1 << 20
+    docs: DataFrame, *, width: int = 35, shard_bytes: int = 1 << 16
 ) -> DataFrame:
     """Removes every word that lies in ``width`` consecutive words which also start elsewhere.
 
