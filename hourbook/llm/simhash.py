@@ -80,10 +80,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 def close_fingerprints(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every ``node`` to those with a close ``fingerprint``."""
     placed = _at_anchors(distinct, max_distance)
+    # The order is total, so that a task which is run again gives the very same links.
     rows = (
         in_cells(placed, ["anchor"], cell_size, cell_size * _VISITORS_PER_RESIDENT)
         .repartition("anchor", "cell")
-        .sortWithinPartitions("anchor", "cell", "visitor")
+        .sortWithinPartitions("anchor", "cell", "visitor", "node")
     )
     return map_partitions(rows, partial(_link_cells, max_distance=max_distance), "a long, b long")
 
