@@ -45,41 +45,26 @@ def benchmark_matches(
     ``reparameterised`` says that a literal comparison would have covered less.
 
     Case, punctuation and spacing do not matter. Null and empty texts match nothing, and nor do
-    items of fewer than ``shortest_item`` tokens, which any text could hold by chance.
+    items of fewer than ``shortest_item`` tokens, which any text could hold by chance. Items go by
+    their text, so one counts even if its id is null or also that of another.
     """
-    items = texts_of(benchmark.selectExpr("item_id AS doc_id", "text"))
+    named = working_table(benchmark.selectExpr("item_id", "xxhash64(text) AS item", "text"))
+    items = texts_of(named.selectExpr("item AS doc_id", "text"))
     lengths = range(min(shortest_item, width), width + 1)
     known = working_table(
         map_partitions(items, partial(_windows, widths=lengths, wanted=None), _WINDOWS)
         .where(f"width = least(tokens, {width}) AND 3 * size(slots) <= 2 * width")
-        .toDF("hash", "reading", "width", "item_id", "item_place", "item_tokens", "item_slots")
+        .toDF("hash", "reading", "width", "item", "item_place", "item_tokens", "item_slots")
     )
     widths = [row.width for row in known.select("width").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
     screen = partial(_windows, widths=widths, wanted=wanted)
     windows = map_partitions(texts_of(docs), screen, _WINDOWS)
     hits = lookup(working_table(windows), known, ["hash", "reading", "width"], spread_by="doc_id")
-    consistent = f"""
-        least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))
-        >= {least_consistency} * size(pairs)"""
-    union = "array_distinct(flatten(collect_list({})))".format
-    pair = ["doc_id", "item_id"]
-    return (
-        hits.repartition(*pair)
-        .groupBy(*pair, "reading", "item_tokens", F.col("place") - F.col("item_place"))
-        .agg(
-            F.expr(union("sequence(item_place, item_place + width - 1)")).alias("covered"),
-            F.expr(union("arrays_zip(item_slots, slots)")).alias("pairs"),
-        )
-        .where(consistent)
-        .groupBy(*pair, "reading", "item_tokens")
-        .agg(F.size(F.expr(union("covered"))).alias("tokens"))
-        .where(f"tokens >= least(item_tokens, {least_tokens})")
-        .groupBy(*pair)
-        .agg(
-            F.max("tokens").alias("matched_tokens"),
-            F.expr(f"max(tokens) > max(if(reading = {WORD}, tokens, 0)) AS reparameterised"),
-        )
+    matches = working_table(_consistent_matches(hits, least_tokens, least_consistency))
+    ids = named.select("item", "item_id").distinct()
+    return lookup(matches, ids, "item", spread_by="doc_id").select(
+        "doc_id", "item_id", "matched_tokens", "reparameterised"
     )
 
 
@@ -109,6 +94,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return without(docs, benchmark_matches(docs, benchmark, **options).select("doc_id").distinct())
 
 
+def _consistent_matches(hits: DataFrame, least_tokens: int, least_consistency: float) -> DataFrame:
+    """Gathers matching windows into alignments, and those into pairs of a document and an item."""
+    consistent = f"""
+        least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))
+        >= {least_consistency} * size(pairs)"""
+    union = "array_distinct(flatten(collect_list({})))".format
+    pair = ["doc_id", "item"]
+    return (
+        hits.repartition(*pair)
+        .groupBy(*pair, "reading", "item_tokens", F.col("place") - F.col("item_place"))
+        .agg(
+            F.expr(union("sequence(item_place, item_place + width - 1)")).alias("covered"),
+            F.expr(union("arrays_zip(item_slots, slots)")).alias("pairs"),
+        )
+        .where(consistent)
+        .groupBy(*pair, "reading", "item_tokens")
+        .agg(F.size(F.expr(union("covered"))).alias("tokens"))
+        .where(f"tokens >= least(item_tokens, {least_tokens})")
+        .groupBy(*pair)
+        .agg(
+            F.max("tokens").alias("matched_tokens"),
+            F.expr(f"max(tokens) > max(if(reading = {WORD}, tokens, 0)) AS reparameterised"),
+        )
+    )
+
+
 def _windows(
     batches: Batches, widths: Sequence[int], wanted: Broadcast | None
 ) -> Iterator[Columns]:

@@ -47,6 +47,13 @@ def test_copies_and_variants_are_caught_and_lookalikes_are_not(spark, as_if_larg
     assert report(spark, [*ODD_ROWS, *enumerate(verdicts)]) == expected
 
 
+def test_items_without_an_id_of_their_own_count(spark):
+    texts = [prose(n, 20) for n in range(3)]
+    items = [(None, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[2])]
+    found = report(spark, list(enumerate(texts)), items)
+    assert found == {0: (True, [], False), 1: (True, [1], False), 2: (True, [1, 2], False)}
+
+
 def test_a_match_cannot_span_two_documents(spark):
     found = report(spark, [(1, "name the largest"), (2, "ocean of earth")])
     assert not any(contaminated for contaminated, _, _ in found.values())
