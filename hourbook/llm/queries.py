@@ -63,15 +63,13 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Writes the documents as packed id matrices; returns every row, read back, with checksums.
+def token_shards(spark: SparkSession, data_dir: str, *, shards_dir: str | None = None) -> DataFrame:
+    """Writes the documents as packed id matrices; returns all their rows, read back.
 
-    Without an ``output_dir`` the files go to a new folder in the shared one.
+    Without an ``shards_dir`` the files go to a new folder in the shared one.
     """
     rows = pack_token_matrices(read_table(spark, data_dir, "documents"))
-    written = write_token_matrices(rows, output_dir or fresh_path(spark, "token-shards"))
-    checksums = {f"{name}_crc32": F.crc32(name) for name in ("input_ids", "position_ids")}
-    return written.withColumns(checksums).drop("input_ids", "position_ids")
+    return write_token_matrices(rows, shards_dir or fresh_path(spark, "token-shards"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

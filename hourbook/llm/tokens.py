@@ -99,13 +99,16 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         if not self._by_word or not len(data):
             return self._encode_whole(data, offsets)
+        words, first_words = self._split(data, offsets)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words].astype(np.int64)
+
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """All words as numbers into a dictionary, and the place of each text's first one."""
         is_cut = self._cuts(data)
         is_cut[offsets] = True
         cuts = is_cut.nonzero()[0]
-        words = binary_column(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        starts = encoded.offsets.to_numpy()[cuts.searchsorted(offsets)]
-        return encoded.values.to_numpy(), starts.astype(np.int64)
+        return binary_column(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """For each place up to the end, whether a space and a word start there."""

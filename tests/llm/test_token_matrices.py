@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourbook.llm.queries import token_shards
+from hourbook.llm.__main__ import main
 from hourbook.llm.token_matrices import (
     as_matrices,
     best_fit,
@@ -64,8 +64,10 @@ def test_rows_do_not_depend_on_the_layout_of_the_input(spark):
     assert first == second
 
 
-def test_the_sample_is_written_with_little_padding(spark, corpus_dir, token_ids):
-    filled = [row.n_tokens for row in token_shards(spark, corpus_dir).collect()]
+def test_the_command_writes_the_sample_with_little_padding(spark, corpus_dir, token_ids, tmp_path):
+    main(["token_shards", corpus_dir, f"{tmp_path}/report", "--shards-dir", f"{tmp_path}/shards"])
+    filled = pq.read_table(tmp_path / "report")["n_tokens"].to_pylist()
+    assert as_matrices(pq.read_table(tmp_path / "shards")).input_ids.shape == (len(filled), 2048)
     texts = table_rows(corpus_dir, "documents", "text")
     assert sum(filled) == sum(len(token_ids(text)) + 1 for (text,) in texts)
     assert sum(filled) > 0.98 * 2048 * len(filled)
