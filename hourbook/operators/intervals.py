@@ -112,10 +112,10 @@ def clashing_events(events: DataFrame) -> DataFrame:
             "stack(2, start_date, true, copies, 0L, end_date, false, 0L, copies)"
             " AS (moment, is_start, starts, ends)",
         )
-        .withColumn("day", F.col("moment").cast("date"))
+        .withColumn("hour", F.floor(minute_index("moment") / 60))
     )
     # Ends sort before starts at the same moment, so back-to-back events do not clash.
-    swept = running_sums(edges, ["user_email"], "day", ["moment", "is_start"], ["starts", "ends"])
+    swept = running_sums(edges, ["user_email"], "hour", ["moment", "is_start"], ["starts", "ends"])
     counts = swept.groupBy(*slot).agg(
         F.expr("sum(IF(is_start, -ends_so_far, starts_so_far)) - 1 AS clashes"),
         F.expr("sum(starts) - 1 AS same_time"),

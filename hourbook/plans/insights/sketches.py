@@ -1,5 +1,7 @@
 """Estimates from summaries of fixed size, which each task builds before anything is shuffled."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,13 +79,21 @@ def approx_frequent_subjects(
         raise ValueError("The sketch can vouch for shares from 0.003 to 1")
     cut_off = 0.9 * least_share
     calendar = Store.open(spark, data_dir).calendar()
+    # Sketches are merged in two steps, so that no task receives those of all others.
+    mergers = isqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    merged = f"approx_top_k_combine(sketch, {_SUBJECTS_TRACKED})"
     return (
         without_project(active(calendar.events), calendar)
         .selectExpr("lower(trim(subject)) AS subject_key")
         .where("subject_key <> ''")
+        .groupBy(F.spark_partition_id() % mergers)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(subject_key, {_SUBJECTS_TRACKED}) AS sketch"),
+            F.count("*").alias("events"),
+        )
         .selectExpr(
-            f"approx_top_k(subject_key, {int(2 / cut_off)}, {_SUBJECTS_TRACKED}) AS commonest",
-            "count(*) AS total",
+            f"approx_top_k_estimate({merged}, {int(2 / cut_off)}) AS commonest",
+            "sum(events) AS total",
         )
         .selectExpr("inline(commonest) AS (subject_key, events)", "total")
         .where(F.col("events") >= cut_off * F.col("total"))
