@@ -16,20 +16,23 @@ _FIXED, _DEEPER, _LISTED = 0.02, 0.6, 0.5
 # How much more a region counts if the markup calls it content, and if it has or follows a title.
 _DECLARED, _TITLED = 4, 3
 _CONTENT_NAMES = frozenset(("article", "main"))
+_PARTS_OF_ARTICLES = frozenset(("section", "h1", "h2", "h3", "pre", "figure", "table"))
 
 
-def article_blocks(page: Wrapper) -> list[int]:
-    """The numbers of the article's blocks, given a page's wrapper aligned with its site's."""
+def article_text(page: Wrapper, blocks: list[str]) -> str:
+    """The article among a page's blocks, given the page's wrapper aligned with its site's."""
     page = _without_furniture(page, _prose(page), declared=False)
     candidates: list[tuple[float, Path]] = []
     _rate_regions(page, (), 1.0, False, candidates)
-    path = _widened(page, max(candidates, key=lambda candidate: candidate[0])[1])
-    region = _without_responses(_at(page, path))
+    _, core = max(candidates, key=lambda candidate: candidate[0])
+    path = _widened(page, core)
+    region = _without_responses(_at(page, path), _at(page, core))
     varies = any(not text.is_template for _, text in _texts(region))
-    blocks = sorted(_content(region, path[-1] if path else "", varies))
-    if blocks and not _has_title(region):
-        return [*_title_before(page, path, blocks[0]), *blocks]
-    return blocks
+    slots = _content(region, path[-1] if path else "", varies)
+    numbers = sorted(n for text in slots for n in text.blocks if not text.is_fixed_item(blocks[n]))
+    if numbers and not _has_title(region):
+        numbers = [*_title_before(page, path, numbers[0]), *numbers]
+    return " ".join([blocks[number] for number in numbers])
 
 
 def _without_furniture(wrapper: Wrapper, all_prose: float, declared: bool) -> Wrapper:
@@ -84,20 +87,20 @@ def _widened(page: Wrapper, path: Path) -> Path:
 
 
 def _is_one_of_several(parent: Wrapper, key: str) -> bool:
-    listed = any(part.repeated and key in part.keys for part in parent.pattern)
-    return (listed or tag_of(key) == "section") and not _has_title(parent.children[key])
+    is_part = parent.repeats(key) or tag_of(key) == "section"
+    return is_part and not _has_title(parent.children[key])
 
 
-def _without_responses(region: Wrapper) -> Wrapper:
-    """Drops what follows a region's own paragraphs if it is a list of items without headings."""
-    own = [child for key, child in region.children.items() if tag_of(key) == "p"]
-    ends = [max(text.blocks) for paragraphs in own for _, text in _texts(paragraphs)]
-    if not ends or not any(region.repeats(key) for key in region.children if tag_of(key) == "p"):
+def _without_responses(region: Wrapper, core: Wrapper) -> Wrapper:
+    """Drops what follows the core's own paragraphs if it is a list of items without headings."""
+    ends = [text.blocks[-1] for path, text in _texts(core) if tag_of(path[0]) == "p"]
+    paragraphs = sum(_prose(child) for key, child in core.children.items() if tag_of(key) == "p")
+    if 3 * paragraphs <= _prose(region):
         return region
     kept = {
         key: child
         for key, child in region.children.items()
-        if not _lists_items(region, key) or any(t.blocks[0] < max(ends) for _, t in _texts(child))
+        if not _lists_items(region, key) or any(t.blocks[0] <= max(ends) for _, t in _texts(child))
     }
     return Wrapper(region.pattern, kept)
 
@@ -107,16 +110,16 @@ def _lists_items(parent: Wrapper, key: str) -> bool:
     if tag_of(key) not in ("div", "section", "article"):
         return False
     if parent.repeats(key):
-        return not any(tag_of(inner) in ("h1", "h2", "h3", "pre") for inner in element.children)
+        return _PARTS_OF_ARTICLES.isdisjoint(map(tag_of, (key, *element.children)))
     return any(_lists_items(element, inner) for inner in element.children)
 
 
-def _content(region: Wrapper, own_key: str, varies: bool) -> Iterator[int]:
-    """The blocks of a region, but for fixed notices, boxes of links and articles by others."""
+def _content(region: Wrapper, own_key: str, varies: bool) -> Iterator[Text]:
+    """The texts of a region, but for fixed notices, boxes of links and articles by others."""
     for key, child in region.children.items():
         if child.text:
             if not (varies and child.text.is_template and tag_of(own_key)[:1] != "h"):
-                yield from child.text.blocks
+                yield child.text
         elif not _is_menu(key, child) and not tag_of(key) == tag_of(own_key) == "article":
             yield from _content(child, key, varies)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.article_slots import article_blocks
+from hourbook.llm.article_slots import article_text
 from hourbook.llm.batches import Batches, Columns, map_chunks, map_partitions
 from hourbook.llm.frames import one_row_per_id, working_table
 from hourbook.llm.wrappers import Wrapper
@@ -116,6 +116,5 @@ def _extract(chunk: pa.RecordBatch) -> Columns:
     read, texts = lru_cache(maxsize=_WRAPPERS_AT_ONCE)(Wrapper.from_json), []
     for html, site in zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist()):
         page, blocks = Wrapper.of_page(html)
-        numbers = article_blocks(page.aligned(read(site), grow=False) if site else page)
-        texts.append(" ".join([blocks[number] for number in numbers]))
+        texts.append(article_text(page.aligned(read(site), grow=False) if site else page, blocks))
     return {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}

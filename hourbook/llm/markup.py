@@ -54,7 +54,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING = re.compile(r"class|\bid\b|role|hidden|style", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
+# What numbers a post or a comment, as opposed to the digits of names such as col-8 or box2.
+_SERIAL_NUMBERS = {"class": re.compile(r"[-_][0-9]{3,}"), "id": re.compile(r"[-_][0-9]+|[0-9]{3,}")}
 _DESCRIBES_CONTENT = ("tag-", "category-", "has-", "with-", "no-")
 
 
@@ -166,8 +168,9 @@ def is_furniture(label: str) -> bool:
 
 @lru_cache(maxsize=4096)
 def _label(tag: str, rest: str) -> str:
-    """The tag and the words of its names. Digits and headings' ids differ from page to page."""
+    """The tag and the words of its names. Serial numbers and headings' ids vary by page."""
     found = attributes(rest)
+    found |= {key: serial.sub("", found.get(key, "")) for key, serial in _SERIAL_NUMBERS.items()}
     naming = ("class", "role", "itemprop", *(() if tag[1:].isdigit() else ("id",)))
     names = [name for key in naming for name in found.get(key, "").split()]
     if "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower():

@@ -8,8 +8,8 @@ An element occurs once in its parent's expression, which lets alignment work wit
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 from typing import NamedTuple, Self
 
@@ -17,14 +17,21 @@ from xxhash import xxh32_intdigest
 
 from hourbook.llm.markup import REGION_TAGS, Element, outline
 
+# So many pages of a site do not open or close a list with the same text by chance.
+_PAGES_FOR_FIXED_ITEM = 8
+
 
 class Part(NamedTuple):
-    """Elements in a row, by their keys. If the part is ``loose``, each is optional in it."""
+    """Elements in a row, by their keys. If the part is ``loose``, each is optional in it.
+
+    ``items`` are those that a page had more than once.
+    """
 
     keys: tuple[str, ...]
     optional: bool = False
     repeated: bool = False
     loose: bool = False
+    items: tuple[str, ...] = ()
 
 
 Pattern = tuple[Part, ...]
@@ -34,13 +41,15 @@ class Text(NamedTuple):
     """What pages had at one place for text.
 
     ``constant`` is a hash of it while all agree, and None once it is a slot. ``story`` does the
-    same for their three longest blocks. ``blocks`` are those of a page that is being extracted.
+    same for their three longest blocks. ``edges`` are the hashes that all had among the first and
+    last two items of a list. ``blocks`` are those of a page that is being extracted.
     """
 
     pages: int
     chars: int
     constant: int | None
     story: int | None
+    edges: Sequence[int]
     blocks: tuple[int, ...] = ()
 
     @property
@@ -48,12 +57,18 @@ class Text(NamedTuple):
         """Whether pages that are no copies of each other all have the same text here."""
         return self.constant is not None and self.story is None
 
+    def is_fixed_item(self, block: str) -> bool:
+        """Whether one block of a slot is template, such as a notice after every article."""
+        is_known = self.pages >= _PAGES_FOR_FIXED_ITEM and self.constant is self.story is None
+        return is_known and len(self.edges) in (1, 2) and _hash(block) in self.edges
+
     def joined(self, other: Self) -> Self:
         return Text(
             self.pages + other.pages,
             self.chars + other.chars,
             self.constant if self.constant == other.constant else None,
             self.story if self.story == other.story else None,
+            [edge for edge in self.edges if edge in other.edges],
             self.blocks,
         )
 
@@ -106,7 +121,7 @@ class Wrapper(NamedTuple):
 
     def repeats(self, key: str) -> bool:
         """Whether a child is an item of a list."""
-        return any(part.repeated and not part.loose and key in part.keys for part in self.pattern)
+        return any(key in part.items for part in self.pattern)
 
     def expression(self) -> str:
         """The wrapper to read, such as ``<h1>#slot</h1>(<p>#slot</p>)+(<div.ad>#fixed</div>)?``."""
@@ -165,10 +180,12 @@ def align(left: Pattern, right: Pattern) -> Pattern:
 
 def _reconciled(sides: tuple[Pattern, Pattern], keys: tuple[str, ...]) -> Part:
     """One part for two stretches that share elements. If they disagree, it repeats in any order."""
-    _, optional, repeated, loose = map(any, zip(*sides[0], *sides[1]))
+    parts = (*sides[0], *sides[1])
+    _, optional, repeated, loose, _ = map(any, zip(*parts))
+    items = tuple(sorted({key for part in parts for key in part.items}))
     once = tuple(Part((key,)) for key in keys)
     mixed = any(side != once and side[0].keys != keys for side in sides)
-    return Part(keys, optional, repeated or mixed, loose or mixed)
+    return Part(keys, optional, repeated or mixed, loose or mixed, items)
 
 
 @lru_cache(maxsize=256)
@@ -179,9 +196,10 @@ def _pattern(keys: tuple[str, ...]) -> Pattern:
     for place, key in enumerate(keys):
         if place == (end := max(end, last[key])):
             stretch, first = keys[first : end + 1], end + 1
-            body = tuple(dict.fromkeys(stretch))
+            counts = Counter(stretch)
+            body, items = tuple(counts), tuple(item for item in counts if counts[item] > 1)
             square = stretch == body * (len(stretch) // len(body))
-            parts.append(Part(body, repeated=len(stretch) > 1, loose=not square))
+            parts.append(Part(body, repeated=bool(items), loose=not square, items=items))
     return tuple(parts)
 
 
@@ -191,7 +209,8 @@ def _fold(elements: list[Element], blocks: list[str], story: int) -> Wrapper:
         numbers = tuple(element.block for element in elements)
         texts = [blocks[number] for number in numbers]
         constant = _hash("\n".join(dict.fromkeys(texts)))
-        return Wrapper((), {}, Text(1, sum(map(len, texts)), constant, story, numbers))
+        edges = sorted(set(map(_hash, texts[:2] + texts[-2:])))
+        return Wrapper((), {}, Text(1, sum(map(len, texts)), constant, story, edges, numbers))
     occurrences, streams = defaultdict(list), {}
     for element in elements:
         keys = tuple(map(_key, element.children))
@@ -205,7 +224,7 @@ def _fold(elements: list[Element], blocks: list[str], story: int) -> Wrapper:
 def _key(element: Element) -> str:
     """What tells an element from its siblings. A region without a name goes by how it opens."""
     if element.label in REGION_TAGS and element.children:
-        return f"{element.label}>{element.children[0].label}"
+        return f"{element.label}>{_key(element.children[0])}"
     return element.label
 
 
@@ -221,7 +240,7 @@ def _encoded(wrapper: Wrapper) -> list:
 def _decoded(fields: list) -> Wrapper:
     pattern, children, text = fields
     return Wrapper(
-        tuple(Part(tuple(keys), *flags) for keys, *flags in pattern),
+        tuple(Part(tuple(keys), *flags, tuple(items)) for keys, *flags, items in pattern),
         {key: _decoded(child) for key, child in children.items()},
         text and Text(*text),
     )

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourbook.llm.article_slots import article_blocks
+from hourbook.llm.article_slots import article_text
 from hourbook.llm.main_text import extract_main_text, infer_wrappers
 from hourbook.llm.queries import page_texts
 from hourbook.llm.wrappers import Wrapper
@@ -33,6 +33,8 @@ LAYOUTS = {
     "remarks inside": f"""<div class=a>{MENU}</div><div class=b><h1>{{title}}</h1>{{body}}
         <div class=c><h3>Readers say</h3><div class=d><b>Ann</b><p>{{other}}</div>
         <div class=d><b>Bo</b><p>{{other}}</div></div></div><div class=e>{LEGAL}</div>""",
+    "numbered": f"""<div class=c1>{MENU}</div><div class="c2 post-1234"><h1>{{title}}</h1>{{body}}
+        <p>Sign up for more of this.</p></div><div class=c3><p>{{other}}</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{other}}
         <tr><td>{LEGAL}</table>""",
     "in a form": f"""<form id=page><div class=menu>{MENU}</div><div><h1>{{title}}</h1>{{body}}</div>
@@ -54,8 +56,7 @@ def wrapper_of(*pages):
 
 def article_of(html, *same_site):
     page, blocks = Wrapper.of_page(html)
-    aligned = page.aligned(wrapper_of(html, *same_site), grow=False)
-    return " ".join(blocks[number] for number in article_blocks(aligned))
+    return article_text(page.aligned(wrapper_of(html, *same_site), grow=False), blocks)
 
 
 def pages_frame(spark, rows):
@@ -83,7 +84,7 @@ def test_a_wrapper_accepts_every_page_that_it_was_aligned_with(levels):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    pages = dict(page_in(layout, number) for number in range(4))
+    pages = dict(page_in(layout, number) for number in range(8))
     assert {html: article_of(html, *pages) for html in pages} == pages
 
 
