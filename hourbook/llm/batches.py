@@ -58,14 +58,15 @@ def map_chunks(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Applies ``work`` to each group. The caller must have bounded the size of a group."""
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_table(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(dict(work(group)), arrow_schema)
+        columns = work(pa.concat_batches(group.to_batches()))
+        return pa.Table.from_pydict(dict(columns), arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(as_table, schema)
 

@@ -4,6 +4,10 @@ A unit vector ``x`` is kept as ``scale * codes``, and ``e`` is the length of wha
 By the Cauchy-Schwarz inequality, the cosine of ``x`` and ``y`` is at most their quantised product
 plus ``e(x) + e(y) + e(x) e(y)``. Only pairs whose bound reaches the threshold are computed again in
 double precision, so no link is missed and none is false.
+
+Tiles are cut from regions, as in Das Sarma, He and Chaudhuri, "ClusterJoin" (2014). A vector lives
+in the region of its nearest pivot. Of two linked vectors in different regions, one lies within half
+a link's length of the plane between their pivots, so a vector visits only regions that near.
 """
 
 from collections.abc import Iterator
@@ -12,20 +16,29 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.batches import Columns, map_groups
+from hourbook.llm.arrays import even_slices, offsets_of
+from hourbook.llm.batches import Batches, Columns, map_groups, map_partitions
 from hourbook.llm.components import Links, as_stars, smallest_reachable
 from hourbook.llm.frames import one_row_per_id, working_table
+from hourbook.llm.grids import in_cells
+from hourbook.llm.texts import binary_column, flat_bytes
 from hourbook.operators.joins import lookup
 
 _COMPARABLE = """forall(vector, x -> coalesce(abs(x) < double('infinity'), false))
     AND exists(vector, x -> x <> 0)"""
-_TILE = "dims int, tile long, nodes binary, codes binary, scales binary, errors binary"
-_TILE_PAIR = ["dims", "low", "high"]
-# Far above the rounding of the bound itself, and far below any quantisation error.
-_ROUNDING = 1e-9
+_PLACED = """
+    node long, copies long, vector array<double>, home int, visits array<int>,
+    codes binary, scale double, error double
+"""
+_TILE_PAIR = ["region", "tiles"]
+# The pivots, which are collected and broadcast, never take more than 32 MB.
+_MOST_PIVOT_NUMBERS = 1 << 22
+# Far above the rounding of the bounds themselves, and far below any quantisation error.
+_ROUNDING = 1e-7
 _CELLS_AT_ONCE = 1 << 19
 
 
@@ -38,7 +51,7 @@ class Quantised(NamedTuple):
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> Self:
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = _units(vectors)
         scales = np.abs(units).max(axis=1) / 127
         codes = np.rint(units / scales[:, None]).astype(np.int8)
         return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
@@ -62,7 +75,7 @@ class Quantised(NamedTuple):
 
 
 def embedding_classes(
-    vectors: DataFrame, *, threshold: float = 0.95, tile_rows: int = 8192
+    vectors: DataFrame, *, threshold: float = 0.95, tile_rows: int = 4096
 ) -> DataFrame:
     """Links rows whose ``embedding`` has a cosine of ``threshold`` or more.
 
@@ -70,9 +83,9 @@ def embedding_classes(
     ``component_id``, and whether it is the one ``kept``. Null, empty and zero vectors, and those
     with null or non-finite parts, link with nothing; nor do vectors of different lengths link.
 
-    Equal vectors are compared once. The others are dealt to tiles of about ``tile_rows``, and each
-    pair of tiles is one unit of work that returns counts and a spanning forest, never pairs. The
-    work grows with the square of the distinct vectors; only int8 codes are replicated for it.
+    Equal vectors are compared once. A unit of work is a tile of at most about ``tile_rows``
+    residents of a region and one of its visitors; it returns counts and a spanning forest, never
+    pairs. Only int8 codes go visiting. The pivots are a sample, which affects only the cost.
     """
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
@@ -81,7 +94,9 @@ def embedding_classes(
     comparable = F.coalesce(F.expr(_COMPARABLE), F.lit(False))
     equal = rows.where(comparable).groupBy("vector")
     distinct = working_table(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    found = working_table(_link_tiles(distinct, threshold, distinct.count() // tile_rows + 1))
+    place = partial(_place, pivots=_pivots(distinct, tile_rows), threshold=threshold)
+    placed = working_table(map_partitions(distinct, place, _PLACED))
+    found = working_table(_link_tiles(placed, threshold, tile_rows))
     components = smallest_reachable(found.selectExpr("node AS a", "centre AS b").where("a <> b"))
     classes = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -101,67 +116,87 @@ def embedding_classes(
     )
 
 
-def _link_tiles(distinct: DataFrame, threshold: float, tiles: int) -> DataFrame:
+def regions(units: np.ndarray, pivots: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """Each unit vector's home, and for every region whether it must visit it; its own it does."""
+    nearness = units @ pivots.T
+    homes = nearness.argmax(axis=1)
+    pivots_apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
+    half_link = np.sqrt(max(2 - 2 * threshold, 0)) / 2
+    shortfall = nearness.max(axis=1, keepdims=True) - nearness
+    return homes, shortfall <= half_link * pivots_apart + _ROUNDING
+
+
+def _pivots(distinct: DataFrame, tile_rows: int) -> Broadcast:
+    """By their length, unit vectors that make regions of half a tile on average."""
+    count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    wanted = min(2 * count // tile_rows, _MOST_PIVOT_NUMBERS // (longest or 1)) + 1
+    chosen = distinct.where(f"pmod(xxhash64(node, 0), {count // wanted + 1}) = 0").limit(wanted)
+    batches = chosen.toArrow().combine_chunks().to_batches()
+    pivots = {dims: _units(_matrix(rows)) for dims, rows in _by_length(batches)}
+    return distinct.sparkSession.sparkContext.broadcast(pivots)
+
+
+def _place(batches: Batches, pivots: Broadcast, threshold: float) -> Iterator[Columns]:
+    """Adds each vector's regions and quantised form. A length without pivots is one region."""
+    for dims, rows in _by_length(batches):
+        own_pivots = pivots.value.get(dims, np.eye(1, dims))
+        for part in even_slices(np.full(rows.num_rows, len(own_pivots)), _CELLS_AT_ONCE):
+            vectors = _matrix(rows[part])
+            homes, visits = regions(_units(vectors), own_pivots, threshold)
+            codes, scales, errors = Quantised.of(vectors)
+            yield {
+                **{name: rows[part][name] for name in ("node", "copies", "vector")},
+                "home": homes,
+                "visits": pa.ListArray.from_arrays(offsets_of(visits.sum(1)), visits.nonzero()[1]),
+                "codes": binary_column(codes.ravel(), np.arange(len(codes) + 1) * dims),
+                "scale": scales,
+                "error": errors,
+            }
+
+
+def _link_tiles(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Per pair of tiles, each linked ``node`` with its ``links`` and its tree's ``centre``."""
-    dealt = distinct.selectExpr(
-        "*", "size(vector) AS dims", f"pmod(xxhash64(node), {tiles}) AS tile"
-    )
-    paired = (
-        map_groups(dealt, ["dims", "tile"], _pack_tile, _TILE)
-        .withColumn("other", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    stays = placed.selectExpr("*", "posexplode(array_prepend(visits, home)) AS (turn, pivot)")
+    rows = stays.selectExpr(
+        "shiftleft(bigint(length(codes)), 32) + pivot AS region",
+        "turn > 0 AS visitor",
+        "node",
+        "codes",
+        "scale",
+        "error",
     )
     screen, verify = partial(_screen, threshold=threshold), partial(_verify, threshold=threshold)
-    suspects = map_groups(paired, _TILE_PAIR, screen, "low long, high long, node long")
-    return map_groups(
-        suspects.join(dealt, "node"), _TILE_PAIR, verify, "node long, links long, centre long"
-    )
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two so that no square overflows or vanishes."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _pack_tile(rows: pa.Table) -> Columns:
-    arrays = {"nodes": rows["node"].to_numpy(), **Quantised.of(_matrix(rows))._asdict()}
-    packed = {name: [values.tobytes()] for name, values in arrays.items()}
-    return {"dims": rows["dims"][:1], "tile": rows["tile"][:1], **packed}
-
+    tiles = in_cells(rows, ["region"], tile_rows, 4 * tile_rows).withColumnRenamed("cell", "tiles")
+    named = "region long, tiles long, visitor boolean, node long"
+    suspects = working_table(map_groups(tiles, _TILE_PAIR, screen, named))
+    # Among many near copies every pair is a possible one, so their tiles are cut much smaller.
+    side = tile_rows // 16 + 1
+    small = in_cells(suspects, _TILE_PAIR, side, side).join(placed, "node")
+    return map_groups(small, [*_TILE_PAIR, "cell"], verify, "node long, links long, centre long")
 
-def _unpack_tile(tile: dict) -> tuple[np.ndarray, Quantised]:
-    codes = np.frombuffer(tile["codes"], np.int8).reshape(-1, tile["dims"])
-    quantised = Quantised(codes, np.frombuffer(tile["scales"]), np.frombuffer(tile["errors"]))
-    return np.frombuffer(tile["nodes"], np.int64), quantised
 
+def _screen(rows: pa.RecordBatch, threshold: float) -> Columns:
+    """The rows of a pair of tiles that are in a possible pair."""
+    is_suspect = np.zeros(rows.num_rows, bool)
+    for visitors, residents in _possible_pairs(rows, threshold):
+        is_suspect[visitors] = is_suspect[residents] = True
+    return {name: rows[name].filter(is_suspect) for name in (*_TILE_PAIR, "visitor", "node")}
 
-def _screen(pair: pa.Table, threshold: float) -> Columns:
-    """The nodes of two tiles, or of one with itself, that are in a possible pair."""
-    tiles = pair.to_pylist()
-    low, high = tiles[0]["low"], tiles[0]["high"]
-    (own_nodes, own), (other_nodes, other) = _unpack_tile(tiles[0]), _unpack_tile(tiles[-1])
-    here, there = np.zeros(len(own_nodes), bool), np.zeros(len(other_nodes), bool)
-    if len(tiles) == len({low, high}):
-        for a, b in own.possible_pairs(other, threshold):
-            two = own_nodes[a] != other_nodes[b]
-            here[a[two]] = there[b[two]] = True
-    nodes = np.union1d(own_nodes[here], other_nodes[there])
-    return {"low": np.full(len(nodes), low), "high": np.full(len(nodes), high), "node": nodes}
 
-
-def _verify(rows: pa.Table, threshold: float) -> Columns:
+def _verify(rows: pa.RecordBatch, threshold: float) -> Columns:
     """Computes the possible pairs among the suspects of two tiles in full precision."""
-    vectors, nodes, copies = _matrix(rows), rows["node"].to_numpy(), rows["copies"].to_numpy()
-    tiles, lengths = rows["tile"].to_numpy(), np.linalg.norm(vectors, axis=1)
-    own, other = ((tiles == rows[side][0].as_py()).nonzero()[0] for side in ("low", "high"))
-    possible = Quantised.of(vectors[own]).possible_pairs(Quantised.of(vectors[other]), threshold)
-    links = np.zeros(len(nodes), np.int64)
+    nodes, copies, homes = (rows[name].to_numpy() for name in ("node", "copies", "home"))
+    vectors, links = _matrix(rows), np.zeros(rows.num_rows, np.int64)
+    lengths = np.linalg.norm(vectors, axis=1)
+    travellers = np.arange(rows.num_rows).repeat(rows["visits"].value_lengths())
+    journeys = travellers << 32 | rows["visits"].flatten().to_numpy()
 
     def confirmed() -> Iterator[Links]:
-        for here, there in possible:
-            pairs = np.stack((own[here], other[there]))
-            pairs = pairs[:, (pairs[0] < pairs[1]) | (tiles[pairs[0]] != tiles[pairs[1]])]
+        for visitor, resident in _possible_pairs(rows, threshold):
+            # Two vectors that visit each other meet twice. The visit of the lower id counts.
+            back = resident << 32 | homes[visitor]
+            returns = journeys.take(journeys.searchsorted(back), mode="clip") == back
+            pairs = np.stack((visitor, resident))[:, ~returns | (nodes[visitor] < nodes[resident])]
             parts = pairs.size * vectors.shape[1] // _CELLS_AT_ONCE + 1
             for a, b in np.array_split(pairs, parts, axis=1):
                 close = np.vecdot(vectors[a], vectors[b]) / (lengths[a] * lengths[b]) >= threshold
@@ -173,3 +208,34 @@ def _verify(rows: pa.Table, threshold: float) -> Columns:
     centre = nodes.copy()
     centre[members] = nodes[centres]
     return {"node": nodes[links > 0], "links": links[links > 0], "centre": centre[links > 0]}
+
+
+def _possible_pairs(rows: pa.RecordBatch, threshold: float) -> Iterator[Links]:
+    """The places of each visitor and other resident whose codes do not rule out a link."""
+    is_visitor, nodes = rows["visitor"].to_numpy(zero_copy_only=False), rows["node"].to_numpy()
+    visitors, residents = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
+    if not len(residents):
+        return
+    codes = flat_bytes(rows["codes"])[0].view(np.int8).reshape(rows.num_rows, -1)
+    parts = (codes, rows["scale"].to_numpy(), rows["error"].to_numpy())
+    left, right = (Quantised(*(part[side] for part in parts)) for side in (visitors, residents))
+    for here, there in left.possible_pairs(right, threshold):
+        a, b = visitors[here], residents[there]
+        yield a[nodes[a] != nodes[b]], b[nodes[a] != nodes[b]]
+
+
+def _by_length(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for dims in np.unique(lengths).tolist():
+            yield dims, batch.filter(lengths == dims)
+
+
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    """The vectors, each scaled by a power of two so that no square overflows or vanishes."""
+    vectors = rows["vector"].flatten().to_numpy().reshape(rows.num_rows, -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

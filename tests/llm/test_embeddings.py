@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hourbook.llm.embeddings import Quantised, embedding_classes
+from hourbook.llm.embeddings import Quantised, embedding_classes, regions
 from hourbook.llm.queries import embedding_duplicates
 from tests.llm.support import by_id, smallest_linked, table_rows
 
@@ -46,6 +46,16 @@ def test_the_bound_keeps_every_close_pair_and_few_others(dims, threshold):
     assert not possible[cosines < threshold - 0.2].any()
 
 
+def test_of_two_linked_vectors_one_visits_the_other_and_few_regions_besides():
+    random = np.random.default_rng(2)
+    points = random.normal(size=(5000, 64))
+    pivots, left = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [4000])
+    right = np.array([at_cosine(random, vector, 0.95) for vector in left])
+    (home, visits), (other_home, other_visits) = (regions(x, pivots, 0.95) for x in (left, right))
+    assert (visits[range(1000), other_home] | other_visits[range(1000), home]).all()
+    assert (home != other_home).any() and visits.mean() < 0.06
+
+
 def test_links_are_exact_at_the_threshold_across_tiles_and_among_copies(spark, as_if_large):
     random = np.random.default_rng(1)
     centres = list(random.normal(size=(60, 16)))
