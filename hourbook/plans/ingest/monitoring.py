@@ -141,7 +141,7 @@ def mailbox_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(stored)
         .groupBy("user_email")
         .agg(F.bool_or("listed").alias("listed"), F.count_if("active").alias("active_events"))
-        .join(latest_usable_fetches(read_pages(inputs)), "user_email", "left")
+        .join(latest_usable_fetches(page_outcomes(read_pages(inputs))), "user_email", "left")
     )
     runs = number_rows(_runs(inputs), [F.desc("run_id")])
     behind = F.coalesce(F.col("row_no") - 1, runs.agg(F.count("*")).scalar())

@@ -90,11 +90,6 @@ def entries_of(decoded: DataFrame) -> DataFrame:
     return decoded.select("*", entries).drop("is_good", "entries")
 
 
-def page_entries(pages: DataFrame, *fields: str) -> DataFrame:
-    """The entries of all good pages, straight from their payloads."""
-    return entries_of(decode(pages, *fields))
-
-
 def fetches_of(outcomes: DataFrame) -> DataFrame:
     """One row per fetch of pages with ``is_good``: if it is ``usable``, when it began and ended."""
     return outcomes.groupBy(*FETCH_KEY).agg(
@@ -104,14 +99,9 @@ def fetches_of(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def fetches(pages: DataFrame) -> DataFrame:
-    """As :func:`fetches_of`, straight from the payloads."""
-    return fetches_of(page_outcomes(pages))
-
-
-def latest_usable_fetches(pages: DataFrame) -> DataFrame:
-    """Each mailbox's usable fetch with the highest run, if it has one."""
-    usable = fetches(pages).where("usable")
+def latest_usable_fetches(outcomes: DataFrame) -> DataFrame:
+    """From pages with ``is_good``: each mailbox's usable fetch with the highest run, if any."""
+    usable = fetches_of(outcomes).where("usable")
     return usable.groupBy("user_email").agg(
         *(F.max_by(name, "run_id").alias(name) for name in ("run_id", "began_at", "ended_at"))
     )

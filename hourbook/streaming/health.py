@@ -8,7 +8,7 @@ from hourbook.sources.pages import (
     FETCH_KEY,
     STATUS_THROTTLED,
     distinct_pages,
-    fetches,
+    fetches_of,
     page_outcomes,
     spread_pages,
 )
@@ -90,7 +90,8 @@ def stream_failure_alerts(
     """
 
     def step(pages: DataFrame, current: Store) -> Store:
-        landed = materialize(fetches(spread_pages(pages)).select(*FETCH_HISTORY.columns))
+        outcomes = page_outcomes(spread_pages(pages))
+        landed = materialize(fetches_of(outcomes).select(*FETCH_HISTORY.columns))
         # A success matters only to an alert that it comes in time to end or to split.
         in_time = F.expr("user_email = alerted AND coalesce(run_id < recovered_run_id, true)")
         alerts = current.read(FAILURE_ALERTS).withColumnRenamed("user_email", "alerted")
