@@ -79,7 +79,8 @@ def approx_frequent_subjects(
         raise ValueError("The sketch can vouch for shares from 0.003 to 1")
     cut_off = 0.9 * least_share
     calendar = Store.open(spark, data_dir).calendar()
-    # Sketches are merged in two steps, so that no task receives those of all others.
+    # Sketches are merged in two steps, so that no task receives those of all others. The second
+    # step groups by a constant, because Spark fails on a merge of no sketches.
     mergers = isqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))
     merged = f"approx_top_k_combine(sketch, {_SUBJECTS_TRACKED})"
     return (
@@ -91,9 +92,10 @@ def approx_frequent_subjects(
             F.expr(f"approx_top_k_accumulate(subject_key, {_SUBJECTS_TRACKED}) AS sketch"),
             F.count("*").alias("events"),
         )
-        .selectExpr(
-            f"approx_top_k_estimate({merged}, {int(2 / cut_off)}) AS commonest",
-            "sum(events) AS total",
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {int(2 / cut_off)}) AS commonest"),
+            F.sum("events").alias("total"),
         )
         .selectExpr("inline(commonest) AS (subject_key, events)", "total")
         .where(F.col("events") >= cut_off * F.col("total"))

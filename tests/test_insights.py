@@ -79,7 +79,7 @@ def test_duration_quantiles_are_within_half_a_percent_of_their_rank(spark, organ
             assert ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, count) - 1]
 
 
-def test_frequent_subjects_miss_none_and_invent_none(spark, organisation):
+def test_frequent_subjects_miss_none_and_invent_none(spark, organisation, as_if_large):
     data, events = organisation
     keys = [(row["subject"] or "").strip(" ").lower() for row in events if not row["projects"]]
     exact = Counter(filter(None, keys))
