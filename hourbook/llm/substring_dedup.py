@@ -1,5 +1,7 @@
 """Removing every occurrence of long repeated word sequences, found with an FM-index per shard."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,11 +53,11 @@ def _cut_words(chunk: pa.RecordBatch) -> Columns:
     totals, removed, kept = [], [], []
     for text, spans in zip(chunk["text"].cast(pa.binary()).to_pylist(), chunk["spans"].to_pylist()):
         words = text.split()
+        edges = [0, *(edge for span in spans for edge in span.values()), len(words)]
+        left = list(chain.from_iterable(words[a:b] for a, b in zip(edges[::2], edges[1::2])))
         totals.append(len(words))
-        for span in reversed(spans):
-            del words[span["start"] : span["end"]]
-        removed.append(totals[-1] - len(words))
-        kept.append(b" ".join(words))
+        removed.append(len(words) - len(left))
+        kept.append(b" ".join(left))
     return {
         "doc_id": chunk["doc_id"],
         "n_words": totals,
