@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key
 from hourbook.functions.times import as_utc, instant, lies_within
-from hourbook.operators.joins import lookup, measured
+from hourbook.operators.joins import fits_broadcast, lookup, measured
 from hourbook.sources.store import Store
 from hourbook.sources.tables import EVENT_FIELDS, EVENTS, Calendar
 
@@ -75,7 +75,8 @@ def _keys_among(calendar: Calendar, names: list[str]) -> DataFrame:
     keyed = calendar.categories.select("category_id", category_key().alias("key"))
     named = measured(keyed.where(F.col("key").isin([category_key(F.lit(name)) for name in names])))
     links = lookup(calendar.links, named, "category_id", spread_by="event_id")
-    return measured(links.groupBy("event_id").agg(F.collect_set("key").alias("category_keys")))
+    keys = links.groupBy("event_id").agg(F.collect_set("key").alias("category_keys"))
+    return keys if fits_broadcast(calendar.events) else measured(keys)
 
 
 def _within(start: datetime, end: datetime) -> Column:

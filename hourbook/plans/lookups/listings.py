@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourbook.functions import ColumnOrName
 from hourbook.functions.times import as_utc, instant, minute_label, overlaps, to_local
 from hourbook.operators.categories import list_for, names_as_json, names_as_text
-from hourbook.operators.joins import lookup
+from hourbook.operators.joins import lookup, measured
 from hourbook.operators.lookups import active, starting_between, wholly_inside
 from hourbook.operators.ordering import number_in_groups, top_per_group
 from hourbook.plans.defaults import REPORT_ZONE, TODAY
@@ -70,7 +70,7 @@ def events_in_range(
 ) -> DataFrame:
     """The events that lie wholly inside a range, with their categories. Logs how many there are."""
     store = Store.open(spark, data_dir)
-    events = materialize(wholly_inside(store.read(EVENTS, start), start, end).select(*EVENT_FIELDS))
+    events = measured(wholly_inside(store.read(EVENTS, start), start, end).select(*EVENT_FIELDS))
     count, listed = _counted_and_listed(store, events)
     log.info("%d events lie between %s and %s", count, start, end)
     return listed.fillna(NO_CATEGORIES, "categories").orderBy(*START_ORDER)
