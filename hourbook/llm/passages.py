@@ -108,7 +108,7 @@ def _suspects(texts: DataFrame, windows: Windows) -> DataFrame:
             .agg(F.min(block).alias("shard"), F.sum("places").alias("total"))
             .where("total > 1")
         )
-        # No more than four anchors per partition can be this common, so they fit a broadcast.
+        # At most eight anchors per partition can be this common, so they fit a broadcast.
         hot = F.broadcast(shards.where(F.col("total") > anchors.count() / partitions / 4))
         others = anchors.join(hot, "anchor", "left_anti")
         others = others.join(shards.hint("shuffle_hash"), "anchor")
