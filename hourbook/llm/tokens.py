@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,8 +19,9 @@ from hourbook.llm.texts import SPACE, binary_column, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The more text is encoded together, the smaller is the share of words that are new.
-_ENCODE_BYTES = 20 << 20
+_ENCODE_BYTES = 12 << 20
+# A worker remembers the ids of the words that it meets first, which include all common ones.
+_REMEMBERED_BYTES = 48 << 20
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -83,6 +85,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
         settings = json.loads(definition)
         self._by_word = _splits_before_spaces(settings)
         vocabulary = self._tokenizer.get_vocab()
@@ -100,7 +104,7 @@ class Encoder:
         if not self._by_word or not len(data):
             return self._encode_whole(data, offsets)
         words, first_words = self._split(data, offsets)
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words].astype(np.int64)
 
     def _split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -116,6 +120,19 @@ class Encoder:
         np.logical_and(data[:-1] == SPACE, self._opens_word[data[1:]], out=is_cut[:-2])
         return is_cut
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words. Only those that are not remembered are encoded."""
+        found = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = words.filter(places < 0)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        places[places < 0] = np.arange(len(found), len(ids))
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encodes words in lines, which is faster, and parts the ids by their byte lengths."""
         data, offsets = flat_bytes(words)
