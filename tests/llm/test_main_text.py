@@ -122,9 +122,9 @@ def test_each_host_has_its_own_wrapper_and_odd_pages_a_result(spark, as_if_large
     pages = [
         (f"https://U@{name[-3:]}.Example:80/{n}", *page_in(name, n))
         for name in LAYOUTS
-        for n in range(3)
+        for n in range(8)
     ]
-    pages += [(f"//ess.example/{n}", *page_in("nameless", n)) for n in range(3, 80)]
+    pages += [(f"//ess.example/{n}", *page_in("nameless", n)) for n in range(8, 80)]
     long = prose(1, 60_000)
     pages += [(None, "<p>no address", "no address"), ("?", f"<p>{long}", long)]
     pages += [("//ess.example", None, ""), ("//ess.example", "", "")]
