@@ -144,11 +144,12 @@ class _Plan:
     def _actual_lengths(self, slots: list[int], size_below: dict[int, int]) -> list[int]:
         """The longest waiting piece for each slot, or nothing if a slot's group has run out.
 
-        What a piece leaves of its slot is added to the next, which wins back most of the rounding.
+        A later slot also gets all room that no other needs, which wins back most of the rounding.
         """
         lengths: list[int] = []
         for place, slot in enumerate(slots):
-            fitting = range(sum(slots[: place + 1]) - sum(lengths), size_below[slot], -1)
+            room = self._capacity - sum(lengths) - sum(slots[place + 1 :])
+            fitting = range(room if place else slot, size_below[slot], -1)
             if not (length := next((n for n in fitting if self._waiting[n] > lengths.count(n)), 0)):
                 return []
             lengths.append(length)
