@@ -37,6 +37,8 @@ def map_partitions(
             batch = pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
             if batch.num_rows:
                 yield batch
+        # The worker lives on, and Arrow's allocator would keep what this task has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(as_batches, schema)
 

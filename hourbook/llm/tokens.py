@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ENCODE_BYTES = 12 << 20
 # A worker remembers the ids of the words that it meets first, which include all common ones.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
