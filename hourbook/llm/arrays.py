@@ -1,13 +1,15 @@
 """NumPy idioms for many short sequences that lie end to end in one array."""
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = 0xD6E8FEB86659FD93
+_BLOCK_BITS = 16
+_BLOCK = 1 << _BLOCK_BITS
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -70,27 +72,51 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class SliceHashes:
-    """Polynomial hashes of any slices of one array, each in constant time."""
+    """Polynomial hashes of any slices of one array, each in constant time.
+
+    A power of the base is that of a place within its block times that of the block, so the tables
+    that a worker keeps do not grow with the longest array that it has met.
+    """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        powers, self._inverses = _powers(max(len(symbols).bit_length(), 19))
+        powers, self._inverses = _within_block()
+        blocks = len(symbols) // _BLOCK + 1
+        self._block_inverses = _powers(-_BLOCK, blocks)
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * powers[: len(symbols)], out=self._sums[1:])
+        self._sums[1:] = symbols
+        _scale(self._sums[1:], powers, _powers(_BLOCK, blocks))
+        np.cumsum(self._sums, out=self._sums)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hashes of the given slices."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+        hashes = self._sums[ends] - self._sums[starts]
+        hashes *= self._inverses[starts & _BLOCK - 1]
+        hashes *= self._block_inverses[starts >> _BLOCK_BITS]
+        return mix(hashes)
 
     def sliding(self, width: int) -> np.ndarray:
         """The hashes of all slices of one width. Only their high bits are well mixed."""
         hashes = self._sums[width:] - self._sums[:-width]
-        hashes *= self._inverses[: len(hashes)]
+        _scale(hashes, self._inverses, self._block_inverses)
         return hashes
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2**bits`` powers of the base, and the factors that shift them back."""
-    powers = np.full(1 << bits, _BASE, np.uint64).cumprod()
-    inverses = np.full(1 << bits, pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
-    return powers, inverses * np.uint64(_MIXER)
+def _scale(values: np.ndarray, by_place: np.ndarray, by_block: np.ndarray) -> None:
+    """Multiplies each value, in place, by the factors of its block and of its place there."""
+    for first, factor in zip(range(0, len(values), _BLOCK), by_block):
+        block = values[first : first + _BLOCK]
+        block *= by_place[: len(block)]
+        block *= factor
+
+
+def _powers(step: int, count: int) -> np.ndarray:
+    """The base to the power of 0, ``step``, twice that and so on, modulo ``2**64``."""
+    factors = np.full(count, pow(_BASE, step, 1 << 64), np.uint64)
+    factors[0] = 1
+    return factors.cumprod()
+
+
+@cache
+def _within_block() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base for the places of one block, and the factors that shift them back."""
+    return _powers(1, _BLOCK + 1)[1:], _powers(-1, _BLOCK + 1)[1:] * np.uint64(_MIXER)

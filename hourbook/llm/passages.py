@@ -34,6 +34,7 @@ RepeatFinder = Callable[[pa.RecordBatch, int], np.ndarray]
 
 _PASSAGES = "shard long, text binary, one_anchor boolean, doc_id long, start int, copies long"
 _BYTES_AT_ONCE = 3 << 20
+_WINDOWS_AT_ONCE = 1 << 18
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -64,21 +65,34 @@ class Windows:
     def anchored(self, units: Bytes | Words, length: int) -> tuple[np.ndarray, ...]:
         """The runs of windows that pick one anchor: its hash, their first start and their number.
 
-        This is the mod-minimizer of Groot Koerkamp and Pibiri (2024). A window finds its probe
-        with the lowest hash; that offset, modulo the number of choices, is its anchor's.
+        A long text is read a stretch at a time, and runs that a border has cut are joined again.
         """
         fits = window_starts(units.offsets, self.width)
         if not fits.any():
             return (np.empty(0, np.int64),) * 3
-        hashes, choices = SliceHashes(units.hashes()), self.width - length + 1
+        symbols, runs = units.hashes(), []
+        for first in range(0, len(fits) - self.width + 1, _WINDOWS_AT_ONCE):
+            stretch = slice(first, first + _WINDOWS_AT_ONCE + self.width - 1)
+            anchors, picks, starts, counts = self._picked(symbols[stretch], fits[stretch], length)
+            runs.append((anchors, picks + first, starts + first, counts))
+        anchors, picks, starts, counts = map(np.concatenate, zip(*runs))
+        whole, _ = runs_of(picks)
+        return anchors[whole], starts[whole], np.add.reduceat(counts, whole)
+
+    def _picked(self, symbols: np.ndarray, fits: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """The runs of one stretch, each with its anchor's hash and place.
+
+        This is the mod-minimizer of Groot Koerkamp and Pibiri (2024). A window finds its probe
+        with the lowest hash; that offset, modulo the number of choices, is its anchor's.
+        """
+        hashes, choices = SliceHashes(symbols), self.width - length + 1
         probe = min(length, self.probe + (length - self.probe) % choices)
         lowest = _places_of_minima(hashes.sliding(probe), self.width - probe + 1)
         picks = lowest - (lowest - np.arange(len(lowest), dtype=np.uint32)) // choices * choices
-        opens = np.ones(len(picks), bool)
-        opens[1:] = (picks[1:] != picks[:-1]) | (fits[1 : len(picks)] != fits[: len(picks) - 1])
-        starts, counts = runs_from(opens)
+        starts, counts = runs_of(picks, fits[: len(picks)])
         starts, counts = starts[fits[starts]], counts[fits[starts]]
-        return hashes.between(picks[starts], picks[starts] + length).view(np.int64), starts, counts
+        picks = picks[starts]
+        return hashes.between(picks, picks + length).view(np.int64), picks, starts, counts
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, find_repeats: RepeatFinder) -> DataFrame:

@@ -12,7 +12,7 @@ joined on its own with that smaller threshold, and whole fingerprints are compar
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 from operator import xor
 
 import numpy as np
@@ -41,6 +41,7 @@ _BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 _VISITORS_PER_RESIDENT = 32
 _PAIRS_AT_ONCE = 1 << 20
+_SHINGLES_AT_ONCE = 1 << 15
 
 
 def simhash_classes(
@@ -94,8 +95,10 @@ def _fingerprint_chunk(chunk: pa.RecordBatch, shingle_words: int) -> Columns:
     lengths = np.diff(words.offsets)
     counts = np.maximum(lengths - shingle_words + 1, lengths > 0)
     firsts = spread(words.offsets[:-1], counts)
-    shingles = words.joined(firsts, firsts + np.minimum(lengths, shingle_words).repeat(counts))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(shingles))
+    ends = firsts + np.minimum(lengths, shingle_words).repeat(counts)
+    cuts = range(_SHINGLES_AT_ONCE, len(firsts), _SHINGLES_AT_ONCE)
+    shingles = chain.from_iterable(map(words.joined, np.split(firsts, cuts), np.split(ends, cuts)))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(firsts))
     first_bin = (256 * np.arange(len(counts))).repeat(counts)
     votes = [
         np.bincount(first_bin + byte, minlength=256 * len(counts)).reshape(-1, 256) @ _BITS_OF_BYTES
