@@ -18,13 +18,21 @@ _ID_LIST_BYTES = 16 << 20
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leaves out rows without an id; of rows that share one, keeps that whose content sorts last.
 
-    Only the ids are shuffled, unless some do repeat.
+    Only ids are shuffled, and the rows that share one; all rows only if the shared ids are too many
+    to broadcast.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return named
-    order = F.struct(content, F.struct("*").cast("string"))
-    return named.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
+    repeated = working_table(repeated)
+    if not fits_broadcast(repeated):
+        return _last_of_each(named, key, content)
+    single, shared = (
+        named.join(F.broadcast(repeated), named[key] == repeated[key], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(working_table(_last_of_each(shared, key, content)))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -73,3 +81,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     if fits_broadcast(ids, _ID_LIST_BYTES):
         return docs.join(F.broadcast(ids), "doc_id", "left_anti")
     return join_findings(docs, ids, "left_anti")
+
+
+def _last_of_each(rows: DataFrame, key: str, content: str) -> DataFrame:
+    order = F.struct(content, F.struct("*").cast("string"))
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
