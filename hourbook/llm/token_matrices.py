@@ -46,8 +46,9 @@ def pack_token_matrices(
 ) -> DataFrame:
     """Tokenises documents and packs them; returns each ``row`` of each ``shard``'s matrix.
 
-    A document is its ids and ``end_token``, so a null or empty text is one token. One that is
-    longer than ``width`` is split into full pieces and a rest, and nothing is dropped. A row has:
+    A document is its ids and ``end_token``, so a null or empty text is one token. Within a text,
+    the name of a special token is ordinary text. A document that is longer than ``width`` is split
+    into full pieces and a rest, and nothing is dropped. A row has:
 
     * ``input_ids``: ``width`` little-endian unsigned integers, of 16 bits if the vocabulary and
       width allow and else of 32. After ``n_tokens`` they are padded with ``end_token``;

@@ -52,7 +52,7 @@ def token_pieces(texts: DataFrame, definition: str, form: PieceFormat) -> DataFr
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = _encoder(shared.value, form.id_type).encode(chunk["text"])
+        ids, offsets = _encoder(shared.value, form.id_type, form.end_id).encode(chunk["text"])
         ids = np.insert(ids, offsets[1:], form.end_id)
         totals = np.diff(offsets) + 1
         counts = -(-totals // form.capacity)
@@ -77,9 +77,12 @@ class Encoder:
 
     A byte-level tokenizer never merges across a space that precedes a word. Texts are cut there,
     and each distinct word is encoded once. Any other tokenizer is given the whole texts.
+
+    If ``end_id`` is a special token, the names of special tokens are read as ordinary text, so
+    that no text can end its own document.
     """
 
-    def __init__(self, definition: str, id_type: str) -> None:
+    def __init__(self, definition: str, id_type: str, end_id: int | None = None) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -88,6 +91,8 @@ class Encoder:
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
         settings = json.loads(definition)
+        special_ids = [token["id"] for token in settings["added_tokens"] if token["special"]]
+        self._tokenizer.encode_special_tokens = end_id in special_ids
         self._by_word = _splits_before_spaces(settings)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -156,8 +161,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, id_type: str) -> Encoder:
-    return Encoder(definition, id_type)
+def _encoder(definition: str, id_type: str, end_id: int) -> Encoder:
+    return Encoder(definition, id_type, end_id)
 
 
 def _splits_before_spaces(settings: dict) -> bool:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from hourbook.llm.__main__ import main
 from hourbook.llm.token_matrices import (
@@ -13,6 +14,7 @@ from hourbook.llm.token_matrices import (
     pack_token_matrices,
     write_token_matrices,
 )
+from hourbook.llm.tokens import tokenizer_definition
 from tests.llm.support import ODD_ROWS, documents, prose, table_rows
 from tests.support import values
 
@@ -56,6 +58,14 @@ def test_written_shards_give_back_every_document(spark, token_ids, tmp_path):
     assert whole == {doc_id: [*token_ids(text), END] for doc_id, text in ROWS}
 
 
+def test_a_text_that_names_the_end_token_does_not_end_there(spark):
+    text = "Documents end in <|endoftext|>, as in a<|endoftext|>b."
+    rows = pack_token_matrices(documents(spark, [(1, text)])).toArrow()
+    *ids, last = as_matrices(rows).input_ids[0][: rows["n_tokens"][0].as_py()].tolist()
+    assert last == END and END not in ids
+    assert Tokenizer.from_str(tokenizer_definition()).decode(ids) == text
+
+
 def test_rows_do_not_depend_on_the_layout_of_the_input(spark):
     first, second = (
         values(pack_token_matrices(documents(spark, rows), width=64, shard_bytes=9_000))
