@@ -1,5 +1,6 @@
 """Turning archived responses into linked metadata (WAT) and plain text (WET) records."""
 
+import codecs
 import json
 import re
 import zlib
@@ -30,6 +31,10 @@ _COLUMNS = {
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "form": "action"}
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
+_GZIP_OPENING = b"\x1f\x8b"
+# Byte order marks with their encodings, and the charsets that browsers read as Windows-1252.
+_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_LE: "utf-16", codecs.BOM_BE: "utf-16"}
+_WESTERN = ("ascii", "iso8859-1")
 
 
 class UnreadableError(ValueError):
@@ -49,8 +54,8 @@ def derive_records(
     Each row has the new ``record`` and its main headers, and the ``carry`` columns in the struct
     ``source``. Other types of record give no row, and repeated ones repeat theirs. A null, cut or
     malformed record gives one row with only a ``problem``. A payload that cannot be decoded, or
-    inflates beyond the limit, gives only the metadata; that and a wrong digest are problems too.
-    Nothing is shuffled.
+    inflates beyond the limit, gives only the metadata; that and a wrong digest are problems too. So
+    is a compressed payload that breaks off, whose text is kept up to there. Nothing is shuffled.
     """
     source = F.struct(*carry) if carry else F.lit(0)
     record = F.coalesce(F.col("record").cast("binary"), F.lit(b"")).alias("record")
@@ -103,7 +108,8 @@ def _derivatives(record: bytes, most_bytes: int) -> Iterator[dict]:
     }
     problem = "digest mismatch" if False in checks.values() else None
     try:
-        text, page = _read_payload(payload, headers, most_bytes)
+        text, page, is_whole = _read_payload(payload, headers, most_bytes)
+        problem = problem or (None if is_whole else "compressed payload breaks off")
     except UnreadableError as error:
         text, page, problem = None, None, problem or str(error)
     envelope = {
@@ -167,40 +173,54 @@ def _dechunked(body: bytes) -> bytes:
 
 def _read_payload(
     payload: bytes, headers: dict[str, str], most_bytes: int
-) -> tuple[str | None, dict | None]:
-    """The plain text and the HTML metadata of a payload, as far as it has them."""
+) -> tuple[str | None, dict | None, bool]:
+    """A payload's plain text and HTML metadata, as far as it has them, and whether it is whole."""
     content_type = headers.get("content-type", "").lower()
     if content_type and not content_type.startswith(("text/", "application/xhtml")):
-        return None, None
-    payload = _inflated(payload, headers.get("content-encoding", "").lower(), most_bytes)
+        return None, None, True
+    payload, is_whole = _inflated(payload, headers.get("content-encoding", "").lower(), most_bytes)
     if "html" in content_type or not content_type and payload.lstrip().startswith(b"<"):
-        return _read_html(_decoded(payload, content_type))
-    return (_decoded(payload, content_type) if content_type else None), None
+        return *_read_html(_decoded(payload, content_type)), is_whole
+    return (_decoded(payload, content_type) if content_type else None), None, is_whole
 
 
-def _inflated(payload: bytes, coding: str, most_bytes: int) -> bytes:
-    if coding in ("", "identity"):
-        return payload
+def _inflated(payload: bytes, coding: str, most_bytes: int) -> tuple[bytes, bool]:
+    """The payload without its content encoding, and whether that came to its proper end."""
+    if coding in ("", "identity") or not payload:
+        return payload, True
     if coding in ("gzip", "x-gzip", "deflate"):
         for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
             try:
-                inflated = zlib.decompressobj(framing).decompress(payload, most_bytes + 1)
+                return _all_members(payload, framing, most_bytes)
             except zlib.error:
                 continue
-            if len(inflated) > most_bytes:
-                raise UnreadableError("inflates beyond the limit")
-            return inflated
     raise UnreadableError("unreadable content encoding")
 
 
+def _all_members(payload: bytes, framing: int, most_bytes: int) -> tuple[bytes, bool]:
+    """Inflates a stream and the gzip members that follow it."""
+    inflated = bytearray()
+    while True:
+        member = zlib.decompressobj(framing)
+        inflated += member.decompress(payload, most_bytes + 1 - len(inflated))
+        if len(inflated) > most_bytes:
+            raise UnreadableError("inflates beyond the limit")
+        if not (payload := member.unused_data).startswith(_GZIP_OPENING):
+            return bytes(inflated), member.eof
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
-    """Uses the charset of the header, else one declared where browsers look for it, else UTF-8."""
+    """Goes by a byte order mark, else the header's charset, else the page's own, else UTF-8."""
+    for mark, encoding in _MARKS.items():
+        if payload.startswith(mark):
+            return payload.decode(encoding, "replace")
     for declared in _CHARSET.finditer(b"%b %b" % (content_type.encode(), payload[:1024])):
         try:
-            return payload.decode(declared[1].decode(), "replace").removeprefix("\N{BOM}")
+            encoding = codecs.lookup(declared[1].decode()).name
+            return payload.decode("cp1252" if encoding in _WESTERN else encoding, "replace")
         except (LookupError, UnicodeError):
             continue
-    return payload.decode("utf-8-sig", "replace")
+    return payload.decode(errors="replace")
 
 
 def _read_html(html: str) -> tuple[str, dict]:

@@ -86,6 +86,13 @@ def test_every_kind_of_record_has_a_defined_result(spark):
         (response(chunked, html, "Transfer-Encoding: chunked", gzipped), TEXT, None),
         (response(PAGE.encode("latin-1"), f"{html}; charset=ISO-8859-1"), TEXT, None),
         (response(b"<meta charset=cp1252>\x80", f"{html}; charset=nonsense"), "€", None),
+        (response(b"\x93quoted\x94", f"{html}; charset=latin1"), "“quoted”", None),
+        (response(PAGE.encode("utf-16"), html), TEXT, None),
+        (response(PAGE.encode("utf-8-sig"), f"{html}; charset=latin1"), TEXT, None),
+        (response(zipped + gzip.compress(b"ing"), html, gzipped), f"{TEXT}ing", None),
+        (response(zipped[:-8], html, gzipped), TEXT, "compressed payload breaks off"),
+        (response(b"", html, gzipped), "", None),
+        (response(gzip.compress(b"x" * 600) * 2, gzipped), None, "inflates beyond the limit"),
         (response(b"a <b>\xff", "Content-Type: text/plain"), "a <b>\ufffd", None),
         (response(long.encode(), html), long.strip(), None),
         (response(b"", html), "", None),
