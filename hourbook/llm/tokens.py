@@ -19,7 +19,7 @@ from hourbook.llm.texts import SPACE, binary_column, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_ENCODE_BYTES = 12 << 20
+_ENCODE_BYTES = 3 << 20
 # A worker remembers the ids of the words that it meets first, which include all common ones.
 _REMEMBERED_BYTES = 24 << 20
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
