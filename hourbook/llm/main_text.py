@@ -1,7 +1,8 @@
 """Extracting the article from web pages, with a wrapper inferred from all pages of their host."""
 
+import pickle
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,13 +13,22 @@ from pyspark.sql import functions as F
 from hourbook.llm.article_slots import article_text
 from hourbook.llm.batches import Batches, Columns, map_chunks, map_partitions
 from hourbook.llm.frames import one_row_per_id, working_table
-from hourbook.llm.wrappers import Wrapper
-from hourbook.operators.joins import fan_out, lookup
+from hourbook.llm.site_elements import (
+    PAGE_BYTES_AT_ONCE,
+    elements_of_pages,
+    elements_of_wrappers,
+    layout_of,
+    read_site,
+    shared_elements,
+    with_sites,
+)
+from hourbook.llm.wrappers import Site, Wrapper, path_to
+from hourbook.operators.joins import fan_out
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _WRAPPERS = "host string, part long, wrapper string"
+_PARSED = "page_id long, url string, host string, layout binary, page binary"
 _PARTS_PER_HOST = 64
-_PAGE_BYTES_AT_ONCE = 1 << 23
 _WRAPPERS_AT_ONCE = 256
 
 
@@ -26,31 +36,38 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """Each page's ``page_id``, ``url`` and the ``text`` of its article, title included.
 
     Character references are decoded, white space becomes single spaces and blocks are joined by
-    one. A null or empty page has an empty text. A page is aligned with its host's wrapper, from
-    :func:`infer_wrappers` unless given, and judged on its own where that says nothing: if it has
-    no host, or parts that the wrapper lacks. Pages are shuffled only if the wrappers are too large
-    to broadcast, and large hosts are then salted.
+    one. A null or empty page has an empty text. A page is aligned with its host's wrapper, inferred
+    from all the host's pages unless given, and judged on its own where that says nothing: if it has
+    no host, or parts that no other page has. It is joined only to its own paths, so a wrapper may
+    have any size. Pages are shuffled only if what is known of their layouts is too large to
+    broadcast, and common layouts are then salted.
     """
-    hosted = _with_hosts(pages)
-    wrappers = _infer(hosted) if wrappers is None else wrappers
-    wrappers = working_table(wrappers.select("host", "wrapper"))
     return map_chunks(
-        lookup(hosted, wrappers, "host", "left", spread_by="page_id"),
+        _parsed_with_sites(pages, wrappers),
         _extract,
         "page_id long, url string, text string",
-        text="html",
-        chunk_bytes=_PAGE_BYTES_AT_ONCE,
+        text="page",
+        chunk_bytes=PAGE_BYTES_AT_ONCE,
     )
 
 
-def infer_wrappers(pages: DataFrame, *, most_elements: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """For each ``host``, the ``wrapper`` of all its pages, as JSON for ``Wrapper.from_json``.
 
-    Pages of one shape are merged where they are read. The shapes of a host are then aligned one by
-    one, in a fixed order, first in parts and then the parts. A wrapper that has ``most_elements``
-    takes no more, though every page still counts for those that it has.
+    It has every element that is on more than one page, in one value to read or to keep for later
+    pages. Pages of one shape are merged first. The shapes of a host are then aligned one by one, in
+    a fixed order, first in parts and then the parts.
     """
-    return _infer(_with_hosts(pages), most_elements)
+    parsed = _parsed_with_sites(pages).where("host IS NOT NULL")
+    rows = map_chunks(parsed, _merge_shapes, _WRAPPERS, text="page", chunk_bytes=PAGE_BYTES_AT_ONCE)
+    for parts in (_PARTS_PER_HOST, 1):
+        ordered = (
+            rows.selectExpr("host", f"part % {parts} AS whole", "part", "wrapper")
+            .repartition("host", "whole")
+            .sortWithinPartitions("host", "whole", "part")
+        )
+        rows = map_partitions(ordered, _align_parts, _WRAPPERS)
+    return rows.drop("part")
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -61,39 +78,45 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return fan_out(one_row_per_id(rows, "page_id", "html"), "page_id").withColumn("host", host)
 
 
-def _infer(hosted: DataFrame, most_elements: int = 1000) -> DataFrame:
-    pages = hosted.where("host IS NOT NULL").select("host", "html")
-    rows = map_chunks(pages, _merge_shapes, _WRAPPERS, text="html", chunk_bytes=_PAGE_BYTES_AT_ONCE)
-    for parts in (_PARTS_PER_HOST, 1):
-        ordered = (
-            rows.selectExpr("host", f"part % {parts} AS whole", "part", "wrapper")
-            .repartition("host", "whole")
-            .sortWithinPartitions("host", "whole", "part")
-        )
-        align = partial(_align_parts, most_elements=most_elements)
-        rows = map_partitions(ordered, align, _WRAPPERS)
-    return rows.drop("part")
+def _parsed_with_sites(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    hosted = _with_hosts(pages)
+    seen = working_table(elements_of_pages(hosted.where("host IS NOT NULL").select("host", "html")))
+    elements = shared_elements(seen) if wrappers is None else elements_of_wrappers(wrappers)
+    return with_sites(map_chunks(hosted, _parse, _PARSED, text="html"), seen, elements)
+
+
+def _parse(chunk: pa.RecordBatch) -> Columns:
+    layouts, pages = [], []
+    for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
+        page, blocks = Wrapper.of_page(html)
+        layouts.append(host and layout_of(host, page))
+        pages.append(pickle.dumps((page, blocks)))
+    kept = {name: chunk[name] for name in ("page_id", "url", "host")}
+    return {**kept, "layout": layouts, "page": pages}
+
+
+def _unpacked(chunk: pa.RecordBatch) -> Iterator[tuple[str | None, Site, Wrapper, list[str]]]:
+    read = lru_cache(maxsize=_WRAPPERS_AT_ONCE)(read_site)
+    for host, site, page in zip(*(chunk[name].to_pylist() for name in ("host", "site", "page"))):
+        yield host, read(site), *pickle.loads(page)
 
 
 def _merge_shapes(chunk: pa.RecordBatch) -> Columns:
     merged: dict[tuple[str, int], Wrapper] = {}
-    for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
-        page, _ = Wrapper.of_page(html)
+    for host, site, page, _ in _unpacked(chunk):
+        page = page.shared(path_to(host), site)
         key = host, page.shape()
         merged[key] = merged[key].aligned(page) if key in merged else page
     return _as_columns(merged)
 
 
-def _align_parts(batches: Batches, most_elements: int) -> Iterator[Columns]:
+def _align_parts(batches: Batches) -> Iterator[Columns]:
     """Streams sorted partial wrappers, and holds one for each whole that they are parts of."""
     rows = (row for batch in batches for row in batch.to_pylist())
     done: dict[tuple[str, int], Wrapper] = {}
     for key, own_rows in groupby(rows, itemgetter("host", "whole")):
         parts = (_merged(equal) for _, equal in groupby(own_rows, itemgetter("part")))
-        whole = next(parts)
-        for part in parts:
-            whole = whole.aligned(part, grow=sum(1 for _ in whole.walk()) < most_elements)
-        done[key] = whole
+        done[key] = reduce(Wrapper.aligned, parts)
         if len(done) == _WRAPPERS_AT_ONCE:
             yield _as_columns(done)
             done = {}
@@ -113,8 +136,8 @@ def _as_columns(wrappers: dict[tuple[str, int], Wrapper]) -> Columns:
 
 
 def _extract(chunk: pa.RecordBatch) -> Columns:
-    read, texts = lru_cache(maxsize=_WRAPPERS_AT_ONCE)(Wrapper.from_json), []
-    for html, site in zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist()):
-        page, blocks = Wrapper.of_page(html)
-        texts.append(article_text(page.aligned(read(site), grow=False) if site else page, blocks))
+    texts = [
+        article_text(page.on_site(path_to(host), site) if site else page, blocks)
+        for host, site, page, blocks in _unpacked(chunk)
+    ]
     return {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}

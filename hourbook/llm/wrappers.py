@@ -9,11 +9,11 @@ An element occurs once in its parent's expression, which lets alignment work wit
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from functools import lru_cache, reduce
 from typing import NamedTuple, Self
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from hourbook.llm.markup import REGION_TAGS, Element, outline
 
@@ -73,6 +73,10 @@ class Text(NamedTuple):
         )
 
 
+# A site's elements by their paths: whether each is an item of a list, and its text if it is one.
+Site = Mapping[bytes, tuple[bool, Text | None]]
+
+
 class Wrapper(NamedTuple):
     """The expression for an element's content: a pattern over its children, or a text."""
 
@@ -104,8 +108,7 @@ class Wrapper(NamedTuple):
             elif grow:
                 children[key] = child
         if not other.children.keys() <= children.keys():
-            known = (p._replace(keys=tuple(k for k in p.keys if k in children)) for p in pattern)
-            pattern = tuple(part for part in known if part.keys)
+            pattern = _restricted(pattern, children)
         return Wrapper(align(self.pattern, pattern), children)
 
     def shape(self) -> int:
@@ -119,6 +122,34 @@ class Wrapper(NamedTuple):
             yield (wrapper := waiting.pop())
             waiting.extend(wrapper.children.values())
 
+    def elements(self, path: bytes, repeated: bool = False) -> Iterator[tuple[bytes, bool, Self]]:
+        """This wrapper and all inside it, each with its path and whether it is a list's item."""
+        yield path, repeated, self
+        items = {key for part in self.pattern for key in part.items}
+        for key, child in self.children.items():
+            yield from child.elements(path_to(key, path), key in items)
+
+    def on_site(self, path: bytes, site: Site) -> Self:
+        """A page's wrapper with the slots and lists that its site has at the same paths."""
+        if self.text:
+            return Wrapper((), {}, self.text.joined(site[path][1]))
+        children, listed = dict(self.children), set()
+        for key, child in self.children.items():
+            if (inner := path_to(key, path)) in site:
+                children[key] = child.on_site(inner, site)
+                if site[inner][0]:
+                    listed.add(key)
+        return Wrapper(tuple(_with_items(part, listed) for part in self.pattern), children)
+
+    def shared(self, path: bytes, site: Site) -> Self:
+        """A page's wrapper without the elements that its site lacks."""
+        children = {
+            key: child.shared(inner, site)
+            for key, child in self.children.items()
+            if (inner := path_to(key, path)) in site
+        }
+        return Wrapper(_restricted(self.pattern, children), children, self.text)
+
     def repeats(self, key: str) -> bool:
         """Whether a child is an item of a list."""
         return any(key in part.items for part in self.pattern)
@@ -140,6 +171,11 @@ class Wrapper(NamedTuple):
         return inner if child.text else f"<{label_of(key)}>{inner}</{tag_of(key)}>"
 
 
+def path_to(key: str, parent: bytes = b"") -> bytes:
+    """A hash of the keys that lead to an element. The first is the name of its host."""
+    return xxh3_128_digest(parent + key.encode())
+
+
 def label_of(key: str) -> str:
     """An element's tag and names."""
     return key.partition(">")[0]
@@ -188,6 +224,18 @@ def _reconciled(sides: tuple[Pattern, Pattern], keys: tuple[str, ...]) -> Part:
     return Part(keys, optional, repeated or mixed, loose or mixed, items)
 
 
+def _restricted(pattern: Pattern, keys: Container[str]) -> Pattern:
+    known = (part._replace(keys=tuple(k for k in part.keys if k in keys)) for part in pattern)
+    return tuple(part for part in known if part.keys)
+
+
+def _with_items(part: Part, listed: set[str]) -> Part:
+    if listed.isdisjoint(part.keys):
+        return part
+    items = listed.intersection(part.keys).union(part.items)
+    return part._replace(repeated=True, items=tuple(sorted(items)))
+
+
 @lru_cache(maxsize=256)
 def _pattern(keys: tuple[str, ...]) -> Pattern:
     """Folds each stretch in which elements recur into a repeated group."""

@@ -1,6 +1,7 @@
 import re
 from functools import reduce
 from html import unescape
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -135,12 +136,39 @@ def test_each_host_has_its_own_wrapper_and_odd_pages_a_result(spark, as_if_large
 
 def test_wrappers_stay_bounded_and_still_serve_every_page(spark):
     rows = [(n, "//a.example", f"<div class='{prose(n, 3)}'><p>{n}") for n in range(99)]
-    wrappers = infer_wrappers(pages_frame(spark, rows), most_elements=10)
+    wrappers = infer_wrappers(pages_frame(spark, rows))
     assert len(list(Wrapper.from_json(wrappers.first().wrapper).walk())) < 30
     found = extract_main_text(pages_frame(spark, rows), wrappers)
     assert by_id(found, "text") == {n: (str(n),) for n in range(99)}
 
 
+@pytest.mark.parametrize("layout, pages_each", [("nameless", 2), ("numbered", 8)])
+def test_fixed_notices_go_on_a_host_with_thousands_of_elements(spark, layout, pages_each):
+    rows, expected = [], {}
+    for n in range(150 * pages_each):
+        html, article = page_in(layout, n)
+        rows.append((n, "//a.example", f"<div class=s{n % 150}>{html}</div><div class=u{n}></div>"))
+        expected[n] = (article,)
+    pages = pages_frame(spark, rows)
+    assert by_id(extract_main_text(pages), "text") == expected
+    wrappers = infer_wrappers(pages)
+    assert len(list(Wrapper.from_json(wrappers.first().wrapper).walk())) > 1500
+    assert by_id(extract_main_text(pages, wrappers), "text") == expected
+
+
+def test_a_page_s_own_paths_give_the_same_as_the_whole_wrapper(spark, as_if_large):
+    random = Random(1)
+    parts = "<div> <div> </div> <p> <h1> <section> <ul><li> one two three".split()
+    pages = ["".join(random.choices(parts, k=14)) for _ in range(400)]
+    whole = wrapper_of(*pages)
+    expected = {
+        n: (article_text(page.aligned(whole, grow=False), blocks),)
+        for n, (page, blocks) in enumerate(map(Wrapper.of_page, pages))
+    }
+    rows = [(n, "//a.example", html) for n, html in enumerate(pages)]
+    assert by_id(extract_main_text(pages_frame(spark, rows)), "text") == expected
+
+
 def test_the_sample_gives_the_text_of_its_article_elements(spark, sample_dir):
     expected = {}
     for page_id, html in table_rows(sample_dir, "pages", "page_id", "html"):
