@@ -1,6 +1,7 @@
 """A forgiving reader of HTML: its tags, its blocks of text and their nesting."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -38,7 +39,7 @@ _ENDS_OPEN = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements nested deeper than this only break the text, which keeps recursion bounded.
+# A tree keeps so many levels below its root and above its leaves, which keeps recursion bounded.
 _DEEPEST = 60
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -93,7 +94,8 @@ def squeezed(text: str) -> str:
 def outline(html: str) -> tuple[Element, list[str]]:
     """A page as well-nested block elements, and its non-empty blocks of text in order.
 
-    Inline elements dissolve into their text, unless they are named as furniture.
+    Inline elements dissolve into their text, unless they are named as furniture. Tags are matched
+    at any depth, but the middle levels of a very deep tree are flattened.
     """
     page = _Outline()
     for text, name, rest in tokens(html):
@@ -104,13 +106,15 @@ def outline(html: str) -> tuple[Element, list[str]]:
         elif name:
             page.open(name, rest)
     page.end_block()
+    if page.depth > 2 * _DEEPEST:
+        _flatten_middle(page.root)
     return page.root, page.blocks
 
 
 class _Outline:
     def __init__(self) -> None:
-        self.root, self.blocks = Element("", []), []
-        self._tags, self._elements = [""], [self.root]
+        self.root, self.blocks, self.depth = Element("", []), [], 0
+        self._tags, self._elements, self._open = [""], [self.root], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
 
     def write(self, text: str) -> None:
@@ -136,13 +140,13 @@ class _Outline:
         elif tag in BREAKING_TAGS:
             self.end_block()
         elif tag in ("a", "span", "small", "ins") and _NAMING.search(rest):
-            if is_furniture(_label(tag, rest)) and "pre" not in self._tags:
+            if is_furniture(_label(tag, rest)) and not self._open.get("pre"):
                 self.end_block()
                 self._enter(tag, rest)
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a"
-        if tag in self._tags:
+        if self._open.get(tag):
             self.end_block()
             while self._leave() != tag:
                 pass
@@ -150,17 +154,39 @@ class _Outline:
             self.end_block()
 
     def _enter(self, tag: str, rest: str) -> None:
-        if len(self._tags) <= _DEEPEST:
-            element = Element(_label(tag, rest) if rest else tag, [])
-            self._elements[-1].children.append(element)
-            self._elements.append(element)
-            self._tags.append(tag)
+        element = Element(_label(tag, rest) if rest else tag, [])
+        self.depth = max(self.depth, len(self._tags))
+        self._elements[-1].children.append(element)
+        self._elements.append(element)
+        self._tags.append(tag)
+        self._open[tag] += 1
 
     def _leave(self) -> str:
         self._elements.pop()
+        self._open[self._tags[-1]] -= 1
         return self._tags.pop()
 
 
+def _flatten_middle(root: Element) -> None:
+    """Dissolves the elements far from both root and leaves. Furniture moves up with its content."""
+    downwards, heights = [(root, 0)], {}
+    for element, depth in downwards:
+        downwards += [(child, depth + 1) for child in element.children]
+    for element, _ in reversed(downwards):
+        heights[id(element)] = max((heights[id(c)] + 1 for c in element.children), default=0)
+    for top in (element for element, depth in downwards if depth == _DEEPEST):
+        waiting = [(child, top) for child in reversed(top.children)]
+        top.children.clear()
+        while waiting:
+            element, parent = waiting.pop()
+            if heights[id(element)] <= _DEEPEST:
+                parent.children.append(element)
+                continue
+            if is_furniture(element.label):
+                top.children.append(parent := Element(element.label, []))
+            waiting += [(child, parent) for child in reversed(element.children)]
+
+
 def is_furniture(label: str) -> bool:
     """Whether an element's tag or names mark it as a menu, advert, notice, form or comment."""
     return not FURNITURE.isdisjoint(label.split("."))

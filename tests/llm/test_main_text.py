@@ -113,6 +113,20 @@ def test_careless_markup(html, text):
     assert article_of(html) == text
 
 
+@pytest.mark.parametrize("depth", [60, 119, 3000])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_below_any_number_of_unclosed_elements(layout, depth):
+    pages = {"<div>" * depth + html: text for html, text in (page_in(layout, n) for n in range(8))}
+    assert {html: article_of(html, *pages) for html in pages} == pages
+
+
+def test_deep_furniture_holds_its_text_and_deep_end_tags_close_their_own(spark):
+    down, up = "<div>" * 200, "</div>" * 200
+    html = f"{down}<p>before</p><div class=ad>{down}buy{up}now</div><p>after</p>"
+    found = extract_main_text(pages_frame(spark, [(n, "//a.example", html) for n in range(2)]))
+    assert by_id(found, "text") == {n: ("before after",) for n in range(2)}
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(re.findall("<[^>]*>|x", "".join(LAYOUTS.values()) + "x" * 50))))
 def test_no_soup_of_tags_is_an_error(parts):
