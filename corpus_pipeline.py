@@ -42,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives every piece of every document its place in a sequence of 1,024 tokens."""
-    return pack_documents(docs, with_ids=False)
+    """Every piece of every document, with its token ids and its place in a sequence of 1,024."""
+    return pack_documents(docs)
 
 
 STAGES = [

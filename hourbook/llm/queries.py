@@ -23,8 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
+    """The token ids of each piece of each document, and where it lies in sequences of 1,024."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,7 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, corp
     rows = table_rows(corpus_dir, "documents", "doc_id", "text")
     tokens = sum(piece.length for piece in pieces)
     assert assert_packs(pieces, rows, token_ids, 1024) <= 1.02 * tokens / 1024
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -1,5 +1,8 @@
+import numpy as np
+
 from corpus_pipeline import STAGES, run
 from hourbook.llm.frames import working_table
+from hourbook.llm.packing import as_sequences
 from tests.llm.support import CLASHING, ODD_ROWS, by_id, documents, prose, table_rows
 
 
@@ -46,6 +49,18 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert {row.doc_id for row in packed.collect()} == kept[-1].keys()
 
 
+def test_the_last_stage_gives_sequences_with_every_token(spark, corpus_dir, token_ids):
+    texts = {n: prose(n, 150 * n) for n in range(8)}
+    _, pack = STAGES[-1]
+    packed = working_table(pack(spark, documents(spark, list(texts.items())), corpus_dir))
+    sequences = by_id(as_sequences(packed), "ids")
+    found = {doc_id: [] for doc_id in texts}
+    for piece in packed.orderBy("doc_id", "start").collect():
+        ids = np.frombuffer(*sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    assert found == {doc_id: [*token_ids(text), 2] for doc_id, text in texts.items()}
+
+
 def test_the_sample_loses_its_junk_and_keeps_most_else(spark, corpus_dir):
     packed = {row.doc_id for row in run(spark, corpus_dir).collect()}
     labels = table_rows(corpus_dir, "labels", "doc_id", "quality")
