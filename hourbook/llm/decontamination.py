@@ -21,10 +21,13 @@ from hourbook.llm.templates import NAME, UNIT, WORD, Tokens
 from hourbook.operators.joins import lookup
 
 _WINDOWS = """
-    hash long, reading int, width int, doc_id long, place int, tokens int, slots array<long>
+    hash long, reading int, width int, doc_id long, place int, tokens int,
+    words_before int, words int, slots array<long>
 """
 # The filter that is broadcast has 128 bits per benchmark window, but never more than 32 MB.
 _FILTER_BITS = range(16, 29)
+# A template with fewer literal words, as of "2, 4, 6 or 8", fits any list of numbers or names.
+_LEAST_WORDS = 2
 
 
 def benchmark_matches(
@@ -44,6 +47,10 @@ def benchmark_matches(
     of the item, or all of a shorter one. ``matched_tokens`` is what they cover, and
     ``reparameterised`` says that a literal comparison would have covered less.
 
+    A window counts however many slots it has. So that a table of numbers gives nothing away, a
+    whole alignment needs a third of a window's width in literal words, or all that the item has. An
+    item with under two words besides its slots has no wording to know it by, and needs its values.
+
     Case, punctuation and spacing do not matter. Null and empty texts match nothing, and nor do
     items of fewer than ``shortest_item`` tokens, which any text could hold by chance. Items go by
     their text, so one counts even if its id is null or also that of another.
@@ -51,10 +58,11 @@ def benchmark_matches(
     named = working_table(benchmark.selectExpr("item_id", "xxhash64(text) AS item", "text"))
     items = texts_of(named.selectExpr("item AS doc_id", "text"))
     lengths = range(min(shortest_item, width), width + 1)
+    own = ("place", "tokens", "words_before", "words", "slots")
     known = working_table(
         map_partitions(items, partial(_windows, widths=lengths, wanted=None), _WINDOWS)
-        .where(f"width = least(tokens, {width}) AND 3 * size(slots) <= 2 * width")
-        .toDF("hash", "reading", "width", "item", "item_place", "item_tokens", "item_slots")
+        .where(f"width = least(tokens, {width}) AND words >= least(tokens, {_LEAST_WORDS})")
+        .toDF("hash", "reading", "width", "item", *(f"item_{name}" for name in own))
     )
     widths = [row.width for row in known.select("width").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
@@ -100,15 +108,21 @@ def _consistent_matches(hits: DataFrame, least_tokens: int, least_consistency: f
         least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))
         >= {least_consistency} * size(pairs)"""
     union = "array_distinct(flatten(collect_list({})))".format
-    pair = ["doc_id", "item"]
+    words = "slice(sequence(item_words_before, item_words_before + width), 1, width - size(slots))"
+    # An alignment's prose is also judged alone, so that new values in a list cannot hide it.
+    scope = "explode(if(3 * size(slots) <= 2 * width, array('all', 'prose'), array('all')))"
+    pair, shift = ["doc_id", "item"], F.col("place") - F.col("item_place")
     return (
         hits.repartition(*pair)
-        .groupBy(*pair, "reading", "item_tokens", F.col("place") - F.col("item_place"))
+        .withColumn("scope", F.expr(scope))
+        .groupBy(*pair, "reading", "item_tokens", "item_words", "width", "scope", shift)
         .agg(
             F.expr(union("sequence(item_place, item_place + width - 1)")).alias("covered"),
             F.expr(union("arrays_zip(item_slots, slots)")).alias("pairs"),
+            F.size(F.expr(union(words))).alias("matched_words"),
         )
         .where(consistent)
+        .where("3 * matched_words >= width OR matched_words = item_words")
         .groupBy(*pair, "reading", "item_tokens")
         .agg(F.size(F.expr(union("covered"))).alias("tokens"))
         .where(f"tokens >= least(item_tokens, {least_tokens})")
@@ -141,6 +155,8 @@ def _read(
 ) -> Iterator[Columns]:
     template = tokens.template(reading)
     sequences, offsets = template.window_hashes(), template.offsets
+    slots = (template.kinds != WORD).nonzero()[0]
+    word_offsets = offsets - slots.searchsorted(offsets)
     for width in widths:
         hashes = sequences.sliding(width)
         starts = np.arange(len(hashes)) if wanted is None else _passing(hashes, wanted.value)
@@ -156,6 +172,8 @@ def _read(
             "doc_id": ids[rows],
             "place": starts - offsets[rows],
             "tokens": offsets[rows + 1] - offsets[rows],
+            "words_before": starts - slots.searchsorted(starts) - word_offsets[rows],
+            "words": word_offsets[rows + 1] - word_offsets[rows],
             "slot_counts": is_slot.sum(axis=1),
             "slots": template.values[places[is_slot]].view(np.int64),
         }

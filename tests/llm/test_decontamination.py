@@ -47,6 +47,32 @@ def test_copies_and_variants_are_caught_and_lookalikes_are_not(spark, as_if_larg
     assert report(spark, [*ODD_ROWS, *enumerate(verdicts)]) == expected
 
 
+def test_items_dense_in_slots_are_caught_by_their_words_and_not_by_slots_alone(spark):
+    def listed(numbers):
+        return ", ".join(map(str, numbers))
+
+    mode = "Find the value that occurs most often in class {} among all of these marks: {}.".format
+    items = [
+        "Convert 3 hours 20 minutes 45 seconds into seconds.",
+        f"Find the mean of {listed(range(20))}.",
+        mode(9, listed([1, 2, 3, 4, 5] * 4)),
+        "2, 4, 6 or 8?",
+    ]
+    clean = (False, [], False)
+    verdicts = {
+        "Convert 5 hours 10 minutes 12 seconds into seconds.": (True, [0], True),
+        f"{prose(1, 50)} 7 kg, so convert 2 days 6 hours 9 minutes into minutes": (True, [0], True),
+        f"Find the mean of {listed(range(50, 70))}.": (True, [1], True),
+        mode(7, listed(range(30, 50))): (True, [2], True),
+        items[3]: (True, [3], False),
+        "It took 5 hours 10 minutes 12 seconds in all.": clean,
+        f"A table of {listed(range(100, 200))}": clean,
+        "Take 1, 3, 5 or 7.": clean,
+    }
+    found = report(spark, list(enumerate(verdicts)), list(enumerate(items)))
+    assert found == dict(enumerate(verdicts.values()))
+
+
 def test_items_without_an_id_of_their_own_count(spark):
     texts = [prose(n, 20) for n in range(3)]
     items = [(None, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[2])]
