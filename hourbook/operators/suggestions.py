@@ -9,6 +9,7 @@ lives in tables, so neither the number of labels nor that of words is limited.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.operators.evidence import weigh_evidence
 from hourbook.operators.joins import lookup, measured
 from hourbook.sources.scratch import materialize
 
@@ -29,21 +30,9 @@ def suggest_labels(examples: DataFrame, questions: DataFrame) -> DataFrame:
         "scope", "label", "uses", "uses / scope_uses AS prior"
     )
     cues = _telling_words(examples, measured(priors))
-    asked = questions.select("event_id", "scope", F.explode("words").alias("word"))
-    evidence = (
-        lookup(asked, cues, ["scope", "word"], spread_by="event_id")
-        .groupBy("event_id", "label", "uses")
-        .agg((F.col("uses") * F.max("ratio")).alias("odds"))
-        .groupBy("event_id")
-        .agg(
-            F.expr("min_by(label, struct(-odds, label)) AS hinted"),
-            F.max("odds").alias("odds"),
-            F.expr("sum(odds - uses) AS extra_odds"),
-        )
-    )
     return (
         lookup(questions.select("event_id", "scope"), scopes, "scope", spread_by="event_id")
-        .join(evidence, "event_id", "left")
+        .join(weigh_evidence(questions, cues), "event_id", "left")
         .selectExpr(
             "event_id",
             "IF(odds > usual_uses, hinted, usual) AS suggested",
