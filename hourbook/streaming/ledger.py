@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.joins import measured, of_events
-from hourbook.operators.merge import BatchMerge, merge_batch, replaced_events
-from hourbook.sources.scratch import materialize
+from hourbook.operators.joins import measured, near_events, of_events
+from hourbook.operators.merge import BatchMerge, merge_matched, with_replaced
+from hourbook.sources.scratch import COMPACT, materialize
 from hourbook.sources.store import Merge, Store
 from hourbook.sources.tables import EVENTS, Table
 
@@ -38,25 +38,25 @@ class OrderedMerge:
 def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMerge:
     """Merges those of a batch's winners that arrived after whatever the ledger has seen."""
     events = store.read(EVENTS)
-    known = of_events(store.read_or_empty(ledger), winners)
-    stored = replaced_events(events, winners)
+    known = near_events(store.read_or_empty(ledger), winners)
     seen = materialize(
-        winners.join(known.selectExpr("event_id", "struct(*) AS known"), "event_id", "left")
-        .join(stored.selectExpr("event_id", "true AS is_stored"), "event_id", "left")
+        with_replaced(events, winners)
+        .join(known.selectExpr("event_id", "struct(*) AS known"), "event_id", "left")
         .withColumns(
             {
                 "is_news": F.expr("known IS NULL OR arrival > known.arrival"),
                 "is_backdated": F.expr("known.inserted AND created_at < known.first_seen_at"),
             }
-        )
+        ),
+        COMPACT,
     )
-    news = merge_batch(store, seen.where("is_news"), stored)
+    news = merge_matched(store, seen.where("is_news"))
     changed = seen.where("is_news OR is_backdated")
     entries = changed.selectExpr(
         "event_id",
         "greatest(arrival, known.arrival) AS arrival",
         "least(created_at, known.first_seen_at) AS first_seen_at",
-        "coalesce(known.inserted, is_stored IS NULL) AS inserted",
+        "coalesce(known.inserted, replaced IS NULL) AS inserted",
     )
     outdated = changed.where("known IS NOT NULL").select("event_id", "known.first_seen_at")
     merged = _with_backdating(news, events, seen.where("is_backdated"))
@@ -65,6 +65,9 @@ def merge_in_order(store: Store, ledger: Table, winners: DataFrame) -> OrderedMe
 
 def _with_backdating(news: BatchMerge, stored: DataFrame, backdated: DataFrame) -> BatchMerge:
     """A late version, even a superseded one, can show that an id came into being earlier."""
+    if backdated.isEmpty():
+        return news
+    backdated = measured(backdated.select("event_id", "created_at", "is_news"))
     superseded = measured(of_events(stored, backdated.where("NOT is_news")))
     events = (
         news.events.unionByName(superseded)

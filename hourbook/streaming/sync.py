@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.times import instant, parse_day
 from hourbook.operators.categories import keys_as_text, list_all, list_for
 from hourbook.operators.intake import DAMAGED_LINES, page_verdicts, take_in, worst_outcomes
+from hourbook.operators.joins import near_events
 from hourbook.operators.sync_windows import RADIUS_DAYS, SyncDays
 from hourbook.sources.pages import FETCH_KEY, page_outcomes
 from hourbook.sources.scratch import materialize
@@ -166,9 +167,10 @@ def _write_journal(store: Store) -> Store:
         return store
     damaged = store.read_or_empty(DAMAGED_LINES).groupBy(*FETCH_KEY)
     damage = damaged.agg(F.count_distinct("page_no").alias("damaged_pages"))
+    arrivals = store.read_or_empty(_CONTINUOUS_ARRIVALS)
+    events = near_events(store.read(EVENTS).select("event_id", "is_deleted"), arrivals)
     winners = (
-        store.read_or_empty(_CONTINUOUS_ARRIVALS)
-        .join(store.read(EVENTS).select("event_id", "is_deleted"), "event_id")
+        arrivals.join(events, "event_id")
         .groupBy("arrival.run_id", "arrival.user_email")
         .agg(F.count("*").alias("current_events"), F.count_if("is_deleted").alias("deleted_events"))
     )
