@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from hourbook.operators import colleagues
+from hourbook.operators import colleagues, propagation
 from hourbook.operators.components import connected_components
 from hourbook.operators.meetings import meeting_seats
 from hourbook.operators.propagation import UnsettledError
@@ -25,6 +25,7 @@ from tests.support import (
     assert_matches_definition,
     defined_rows,
     event,
+    executed_plans,
     rows_written_so_far,
     stored,
     values,
@@ -154,6 +155,23 @@ def test_groups_of_any_size_are_one_team_each_and_nobody_is_left_out(spark, fold
     ]
 
 
+def test_passes_take_no_labels_through_the_driver(spark, folder):
+    seats = meeting_seats(Store.open(spark, folder(**meetings([[1, 2, 3], [4, 5]]))).read(EVENTS))
+    with executed_plans(spark) as plans:
+        labels = propagation.propagate_labels(seats, most_passes=10)
+    assert partition(values(labels)) == [["m001", "m002", "m003"], ["m004", "m005"]]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_teams_are_the_same_whichever_rosters_count_as_large(spark, folder, monkeypatch):
+    random = Random(7)
+    rosters = [random.sample(range(n % 3 * 6, n % 3 * 6 + 7), 2 + n % 4) for n in range(30)]
+    seats = meeting_seats(Store.open(spark, folder(**meetings(rosters))).read(EVENTS))
+    expected = values(propagation.propagate_labels(seats, most_passes=30))
+    monkeypatch.setattr(propagation, "SMALL_ROSTER", 3)
+    assert values(propagation.propagate_labels(seats, most_passes=30)) == expected
+
+
 def test_teams_that_have_not_settled_are_not_returned(spark, folder):
     with pytest.raises(UnsettledError):
         meeting_communities(spark, folder(**meetings([[1, 2, 3]])), most_passes=1)
