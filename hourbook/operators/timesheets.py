@@ -15,7 +15,7 @@ from hourbook.functions.aggregates import sums
 from hourbook.functions.names import is_activity, is_project
 from hourbook.functions.times import local_date, minutes_between, quarter_hours
 from hourbook.operators.categories import activity_links, key_links, project_links
-from hourbook.operators.joins import matching, measured
+from hourbook.operators.joins import candidates, matching, measured
 from hourbook.operators.lookups import active
 from hourbook.operators.merge import BatchMerge
 from hourbook.sources.scratch import materialize
@@ -104,7 +104,8 @@ class Timesheet:
             .agg(*sums("entries", "total_minutes"))
             .where("entries <> 0 OR total_minutes <> 0")
         )
-        published = matching(store.read(self.table(zone)), shifts.select(*self.line))
+        altered = shifts.select(*self.line)
+        published = matching(candidates(store.read(self.table(zone)), altered), altered)
         corrected = (
             published.withColumn("old_minutes", F.col("total_minutes"))
             .unionByName(shifts, allowMissingColumns=True)

@@ -32,6 +32,7 @@ FIRST_MERGE, TIMESHEET, ACTIVITIES, KEYS = 6, 3, 1, 1
 ROWS_PER_EVENT = {
     "sync_service": FIRST_MERGE,
     "continuous_sync": FIRST_MERGE,
+    "refresh_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES,
 }
 
 
