@@ -33,6 +33,7 @@ ROWS_PER_EVENT = {
     "sync_service": FIRST_MERGE,
     "continuous_sync": FIRST_MERGE,
     "refresh_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES,
+    "stream_timesheet": FIRST_MERGE + TIMESHEET + KEYS,
 }
 
 
