@@ -34,6 +34,7 @@ ROWS_PER_EVENT = {
     "continuous_sync": FIRST_MERGE,
     "refresh_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES,
     "stream_timesheet": FIRST_MERGE + TIMESHEET + KEYS,
+    "stream_apply_changes": FIRST_MERGE,
 }
 
 
