@@ -35,6 +35,7 @@ ROWS_PER_EVENT = {
     "refresh_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES,
     "stream_timesheet": FIRST_MERGE + TIMESHEET + KEYS,
     "stream_apply_changes": FIRST_MERGE,
+    "sync_to_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES + KEYS,
 }
 
 
