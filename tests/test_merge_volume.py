@@ -36,6 +36,7 @@ ROWS_PER_EVENT = {
     "stream_timesheet": FIRST_MERGE + TIMESHEET + KEYS,
     "stream_apply_changes": FIRST_MERGE,
     "sync_to_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES + KEYS,
+    "sync_calendars": FIRST_MERGE,
 }
 
 
