@@ -37,6 +37,7 @@ ROWS_PER_EVENT = {
     "stream_apply_changes": FIRST_MERGE,
     "sync_to_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES + KEYS,
     "sync_calendars": FIRST_MERGE,
+    "backfill_sync": FIRST_MERGE,
 }
 
 
