@@ -38,6 +38,7 @@ ROWS_PER_EVENT = {
     "sync_to_timesheet": FIRST_MERGE + TIMESHEET + ACTIVITIES + KEYS,
     "sync_calendars": FIRST_MERGE,
     "backfill_sync": FIRST_MERGE,
+    "apply_batch": FIRST_MERGE,
 }
 
 
