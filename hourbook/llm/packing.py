@@ -9,6 +9,7 @@ from hourbook.llm.frames import texts_of, working_table
 from hourbook.llm.packing_plan import Placement, plan_packing
 from hourbook.llm.tokens import PieceFormat, token_pieces, tokenizer_definition
 from hourbook.operators.ordering import number_rows
+from hourbook.sources.scratch import COMPACT
 
 _PIECE_KEY = ["doc_id", "piece"]
 
@@ -47,7 +48,8 @@ def pack_pieces(
     Only the count of each length is collected, and the plan that is broadcast is bounded by the
     capacity. Pieces find their place by rank, and a range sort spreads even the commonest length.
     """
-    pieces = working_table(pieces)
+    # Half the bytes of 32-bit ids are mostly zero, which the default compression hardly exploits.
+    pieces = working_table(pieces, COMPACT)
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count

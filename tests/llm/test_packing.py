@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hourbook.llm.packing import as_sequences, pack_documents
+from hourbook.llm.packing import as_sequences, pack_documents, pack_pieces
 from hourbook.llm.packing_plan import plan_packing, round_up_in_groups
 from hourbook.llm.queries import packed_sequences
 from hourbook.llm.token_matrices import best_fit
@@ -119,5 +120,13 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, corp
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_ids_wait_on_disk_in_under_three_bytes_each(spark):
+    ids = np.random.default_rng(1).integers(50_000, size=(400, 1000), dtype="<u4")
+    rows = [(doc_id, 0, len(own), own.tobytes()) for doc_id, own in enumerate(ids)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, ids binary")
+    files = pack_pieces(pieces, 1024).inputFiles()
+    assert ids.size < sum(os.path.getsize(urlparse(file).path) for file in files) < 3 * ids.size
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
