@@ -1,20 +1,29 @@
 """What a small batch costs against tables that are too large to broadcast."""
 
+from random import Random
+
 import pytest
 
 from hourbook.jobs import all_jobs
 from hourbook.operators import joins
+from hourbook.operators.sync_windows import SyncDays
+from hourbook.operators.versions import page_versions, screen, screen_pages
 from hourbook.plans.maintenance.storage import write_tables
+from hourbook.sources.pages import decode
+from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Merge, Overwrite, Store
-from hourbook.sources.tables import EVENTS
+from hourbook.sources.tables import EVENTS, PAGE_LINES
 from tests.support import (
     ANN,
+    at,
+    bytes_shuffled_so_far,
     column,
     directory,
     entry,
     event,
     page,
     rows_written_so_far,
+    session_settings,
     staged,
     stored,
     values,
@@ -24,6 +33,7 @@ from tests.support import (
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 STORED = 10_000
+TEXTS = 100
 
 # Rows per stored event. A first merge sorts and writes it and its link, and joins the two for the
 # link's month. A timesheet looks up the link's project and joins the two once more; activities and
@@ -42,6 +52,11 @@ ROWS_PER_EVENT = {
 }
 
 
+def noise(seed):
+    """A long made-up description that a shuffle cannot compress."""
+    return Random(seed).randbytes(4000).hex()
+
+
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
     return write_folder(
@@ -91,3 +106,28 @@ def test_a_sieve_loses_no_match_however_full_it_is(spark, monkeypatch, words):
     doubtful, clear = joins.sift(rows, keys)
     assert values(doubtful.union(clear)) == values(rows)
     assert joins.matching(clear, keys).isEmpty() and not clear.isEmpty()
+
+
+def test_superseded_versions_are_not_shuffled_with_their_texts(spark, folder):
+    def fetched(run):
+        entries = [entry(f"e{n}", body={"content": noise(f"{run} {n}")}) for n in range(TEXTS)]
+        return page(run, 0, [*entries, entry("e0", start="never")])
+
+    runs = [fetched(run) for run in (*range(8), 0)]
+    inputs = Store.open(spark, folder(event_pages=runs))
+    pages = materialize(decode(inputs.read(PAGE_LINES).repartition(len(runs))))
+    fetches = spark.range(-8000, 8).selectExpr(
+        "id AS run_id", f"'{ANN}' AS user_email", "'UTC' AS zone_name"
+    )
+    feed = (pages, materialize(fetches), inputs, SyncDays.around(at("2025-01-15").date(), 1))
+    before = bytes_shuffled_so_far(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = screen_pages(*feed)
+    # One text in nine is shuffled, twice: to meet its fetch and its tally.
+    assert (bytes_shuffled_so_far(spark) - before).total() < 2.5 * TEXTS * len(noise(0))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        expected = screen(page_versions(*feed))
+    assert values(found.winners) == values(expected.winners)
+    assert values(found.rejects) == values(expected.rejects)
+    assert column(found.winners, "versions") == [9] * TEXTS and found.rejects.count() == 8
