@@ -46,7 +46,8 @@ def activity_links(calendar: Calendar) -> DataFrame:
 
 def key_links(calendar: Calendar, only: Column, column: str) -> DataFrame:
     """Each event's distinct category keys, so that two spellings of a name count once."""
-    linked = linked_categories(calendar, only)
+    # One shuffle by event serves both to drop the repeats and to join the events afterwards.
+    linked = linked_categories(calendar, only).repartition("event_id")
     return linked.select("event_id", F.col("category_key").alias(column)).distinct()
 
 

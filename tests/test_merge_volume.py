@@ -7,6 +7,7 @@ import pytest
 from hourbook.jobs import all_jobs
 from hourbook.operators import joins
 from hourbook.operators.sync_windows import SyncDays
+from hourbook.operators.timesheets import PROJECT_DAYS
 from hourbook.operators.versions import page_versions, screen, screen_pages
 from hourbook.plans.maintenance.storage import write_tables
 from hourbook.sources.pages import decode
@@ -131,3 +132,10 @@ def test_superseded_versions_are_not_shuffled_with_their_texts(spark, folder):
     assert values(found.winners) == values(expected.winners)
     assert values(found.rejects) == values(expected.rejects)
     assert column(found.winners, "versions") == [9] * TEXTS and found.rejects.count() == 8
+
+
+def test_project_keys_are_shuffled_once_on_their_way_to_the_events(spark, data):
+    before = rows_written_so_far(spark)
+    lines = PROJECT_DAYS.lines(Store.open(spark, data).calendar(), "UTC")
+    assert column(lines, "total_minutes") == [60 * STORED]
+    assert (rows_written_so_far(spark) - before).total() < (TIMESHEET + 0.5) * STORED
