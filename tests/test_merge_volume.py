@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourbook.jobs import all_jobs
 from hourbook.operators import joins
@@ -139,3 +140,14 @@ def test_project_keys_are_shuffled_once_on_their_way_to_the_events(spark, data):
     lines = PROJECT_DAYS.lines(Store.open(spark, data).calendar(), "UTC")
     assert column(lines, "total_minutes") == [60 * STORED]
     assert (rows_written_so_far(spark) - before).total() < (TIMESHEET + 0.5) * STORED
+
+
+def test_a_first_merge_copies_the_base_table_without_a_shuffle(spark, data, store_dir):
+    store = Store.open(spark, data).continued_in(store_dir)
+    moved = store.read(EVENTS).where("event_id = 'e1'")
+    moved = moved.withColumn("start_date", F.expr("start_date + INTERVAL 31 DAYS"))
+    before = rows_written_so_far(spark)
+    after = store.commit(Merge(EVENTS, moved))
+    assert (rows_written_so_far(spark) - before).total() < 1.1 * STORED
+    assert column(after.read(EVENTS, since=at("2025-02-01")), "event_id") == ["e1"]
+    assert after.read(EVENTS).count() == STORED
