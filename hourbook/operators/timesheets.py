@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.aggregates import sums
-from hourbook.functions.names import is_activity, is_project
+from hourbook.functions.names import is_project
 from hourbook.functions.times import local_date, minutes_between, quarter_hours
-from hourbook.operators.categories import activity_links, key_links, project_links
+from hourbook.operators.categories import activity_links, key_links, key_pairs, project_links
 from hourbook.operators.joins import candidates, matching, measured
 from hourbook.operators.lookups import active
 from hourbook.operators.merge import BatchMerge
@@ -48,8 +48,7 @@ def project_key_entries(calendar: Calendar, zone: str) -> DataFrame:
 
 def keyed_entries(calendar: Calendar, zone: str) -> DataFrame:
     """As :func:`named_entries`, with categories told apart by key rather than by spelling."""
-    activities = key_links(calendar, is_activity(), "activity_key")
-    return project_key_entries(calendar, zone).join(activities, "event_id", "left")
+    return timed_events(calendar.events, zone).join(key_pairs(calendar), "event_id")
 
 
 @dataclass(frozen=True)

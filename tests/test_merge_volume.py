@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.jobs import all_jobs
 from hourbook.operators import joins
 from hourbook.operators.sync_windows import SyncDays
-from hourbook.operators.timesheets import PROJECT_DAYS
+from hourbook.operators.timesheets import PROJECT_DAYS, keyed_entries
 from hourbook.operators.versions import page_versions, screen, screen_pages
 from hourbook.plans.maintenance.storage import write_tables
 from hourbook.sources.pages import decode
@@ -151,3 +151,18 @@ def test_a_first_merge_copies_the_base_table_without_a_shuffle(spark, data, stor
     assert (rows_written_so_far(spark) - before).total() < 1.1 * STORED
     assert column(after.read(EVENTS, since=at("2025-02-01")), "event_id") == ["e1"]
     assert after.read(EVENTS).count() == STORED
+
+
+def test_projects_and_activities_reach_the_events_in_one_join(spark, folder):
+    names = ["[PROJECT] A", "[project] a ", "[PROJECT] [ACTIVITY] B", "[ACTIVITY] C"]
+    lists = {"all": names, "project": names[:2], "activity": names[3:]}
+    data = folder(**stored([event(name, categories=own) for name, own in lists.items()]))
+    entries = keyed_entries(Store.open(spark, data).calendar(), "UTC")
+    assert values(entries, "event_id", "project_key", "activity_key") == [
+        ("all", "[project] [activity] b", "[activity] c"),
+        ("all", "[project] [activity] b", "[project] [activity] b"),
+        ("all", "[project] a", "[activity] c"),
+        ("all", "[project] a", "[project] [activity] b"),
+        ("project", "[project] a", None),
+    ]
+    assert entries._jdf.queryExecution().executedPlan().toString().count("Join [event_id") == 1
