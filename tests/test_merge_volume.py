@@ -166,3 +166,15 @@ def test_projects_and_activities_reach_the_events_in_one_join(spark, folder):
         ("project", "[project] a", None),
     ]
     assert entries._jdf.queryExecution().executedPlan().toString().count("Join [event_id") == 1
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_rows_that_a_merge_removes_are_not_shuffled_whole(spark, folder, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows = [event(f"e{n}", description=noise(n)) for n in range(TEXTS)]
+    events = Store.open(spark, folder(**stored([*rows, rows[0], event(None)]))).read(EVENTS)
+    gone = events.where("event_id NOT LIKE '%0'").select("event_id", "start_date")
+    before = bytes_shuffled_so_far(spark)
+    left = values(Merge(EVENTS, events.limit(0), removing=gone).applied_to(events))
+    assert (bytes_shuffled_so_far(spark) - before).total() < 0.3 * TEXTS * len(noise(0))
+    assert left == values(events.where("event_id IS NULL OR event_id LIKE '%0'"))
