@@ -108,10 +108,10 @@ def backfill_sync(
     ledger = ledger_table(f"backfill_{centre:%Y%m%d}_{radius_days}_arrivals", _PAGE_ARRIVAL)
     pace = Pace(interval_minutes=None, files_per_batch=files_per_batch)
     store = _follow_pages(inputs, store_dir, ledger, _merging(inputs, ledger, days, pace), pace)
-    calendar = store.calendar()
+    calendar, touched = store.calendar(), store.read(ledger)
     return (
-        list_for(store.read(ledger), calendar, keys_as_text())
-        .join(calendar.events, "event_id")
+        list_for(touched, calendar, keys_as_text())
+        .join(near_events(calendar.events, touched), "event_id")
         .selectExpr(
             "event_id",
             "IF(inserted, 'inserted', 'updated') AS action",

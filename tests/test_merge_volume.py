@@ -178,3 +178,10 @@ def test_rows_that_a_merge_removes_are_not_shuffled_whole(spark, folder, monkeyp
     left = values(Merge(EVENTS, events.limit(0), removing=gone).applied_to(events))
     assert (bytes_shuffled_so_far(spark) - before).total() < 0.3 * TEXTS * len(noise(0))
     assert left == values(events.where("event_id IS NULL OR event_id LIKE '%0'"))
+
+
+def test_a_backfill_reports_without_shuffling_untouched_events(spark, data):
+    report = all_jobs()["backfill_sync"](spark, data)
+    before = rows_written_so_far(spark)
+    assert values(report, "event_id", "action") == [("e1", "updated"), ("new", "inserted")]
+    assert (rows_written_so_far(spark) - before).total() < 0.1 * STORED
