@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.names import category_key, is_activity, is_project
-from hourbook.operators.joins import lookup, of_events
+from hourbook.operators.joins import fits_broadcast, lookup, of_events
 from hourbook.sources.tables import PUBLISHED_TABLES, Calendar, Table
 
 NAME_SEPARATOR = ", "
@@ -29,8 +29,7 @@ def linked_categories(calendar: Calendar, only: Column | None = None) -> DataFra
     ``only`` is a condition on the name. It is tested once per category, not once per link.
     """
     categories = calendar.categories if only is None else calendar.categories.where(only)
-    named = categories.select("category_id", "name", category_key().alias("category_key"))
-    return lookup(calendar.links, named, "category_id", spread_by="event_id")
+    return lookup(calendar.links, _named(categories), "category_id", spread_by="event_id")
 
 
 def project_links(calendar: Calendar) -> DataFrame:
@@ -98,7 +97,12 @@ def keys_as_text() -> Column:
 
 def list_all(calendar: Calendar, listing: Column) -> DataFrame:
     """Every event with a listing of its categories, which is null if it has none."""
-    return _attach(calendar.events, linked_categories(calendar), listing)
+    links, named = calendar.links, _named(calendar.categories)
+    if fits_broadcast(named) and not fits_broadcast(links):
+        # Bare links are shuffled, so that no task sorts a whole file of them with their names.
+        links = links.repartition("event_id")
+    linked = lookup(links, named, "category_id", spread_by="event_id")
+    return _attach(calendar.events, linked, listing)
 
 
 def list_for(events: DataFrame, calendar: Calendar, listing: Column) -> DataFrame:
@@ -106,6 +110,10 @@ def list_for(events: DataFrame, calendar: Calendar, listing: Column) -> DataFram
     return _attach(events, of_events(linked_categories(calendar), events), listing)
 
 
+def _named(categories: DataFrame) -> DataFrame:
+    return categories.select("category_id", "name", category_key().alias("category_key"))
+
+
 def _attach(events: DataFrame, linked: DataFrame, listing: Column) -> DataFrame:
     # Links are aggregated before the join, so descriptions are never repeated or grouped on.
     return events.join(linked.groupBy("event_id").agg(listing), "event_id", "left")

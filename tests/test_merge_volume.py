@@ -1,5 +1,6 @@
 """What a small batch costs against tables that are too large to broadcast."""
 
+import re
 from random import Random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourbook.jobs import all_jobs
 from hourbook.operators import joins
+from hourbook.operators.categories import list_all, names_as_text
 from hourbook.operators.sync_windows import SyncDays
 from hourbook.operators.timesheets import PROJECT_DAYS, keyed_entries
 from hourbook.operators.versions import page_versions, screen, screen_pages
@@ -23,6 +25,7 @@ from tests.support import (
     directory,
     entry,
     event,
+    executed_plans,
     page,
     rows_written_so_far,
     session_settings,
@@ -185,3 +188,13 @@ def test_a_backfill_reports_without_shuffling_untouched_events(spark, data):
     before = rows_written_so_far(spark)
     assert values(report, "event_id", "action") == [("e1", "updated"), ("new", "inserted")]
     assert (rows_written_so_far(spark) - before).total() < 0.1 * STORED
+
+
+def test_many_links_are_shuffled_without_their_names(spark, data):
+    calendar = Store.open(spark, data).calendar()
+    only_categories_fit = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    with only_categories_fit, executed_plans(spark) as plans:
+        listed = list_all(calendar, names_as_text())
+        assert column(listed, "categories") == ["[PROJECT] A"] * STORED
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    assert set(re.findall(r"(\w+)#", "".join(shuffled))) == {"event_id", "category_id"}
