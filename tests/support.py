@@ -173,21 +173,25 @@ def session_settings(spark, settings):
 
 
 def rows_written_so_far(spark):
-    """The rows that each of the latest stages wrote, to files and to shuffles."""
-    latest = _latest_stages(spark)
-    return Counter({s.stageId(): s.outputRecords() + s.shuffleWriteRecords() for s in latest})
+    """The rows that each stage wrote, to files and to shuffles."""
+    stages = _known_stages(spark)
+    return Counter({s.stageId(): s.outputRecords() + s.shuffleWriteRecords() for s in stages})
 
 
 def bytes_shuffled_so_far(spark):
-    """The bytes that each of the latest stages wrote to shuffles."""
-    return Counter({s.stageId(): s.shuffleWriteBytes() for s in _latest_stages(spark)})
+    """The bytes that each stage wrote to shuffles."""
+    return Counter({s.stageId(): s.shuffleWriteBytes() for s in _known_stages(spark)})
 
 
-def _latest_stages(spark):
+def _known_stages(spark):
+    """Every stage that Spark still remembers.
+
+    It forgets skipped stages first, so the latest few may reach further back on a second look.
+    """
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     return map(stages.apply, range(stages.size()))
 
 
