@@ -208,7 +208,15 @@ def executed_plans(spark):
     last = max(executions(), default=-1)
     with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         yield plans
-    plans += [run.physicalPlanDescription() for key, run in executions().items() if key > last]
+    plans += [_plan_of(history, run) for key, run in executions().items() if key > last]
+
+
+def _plan_of(history, run):
+    """Metrics that arrive after a query's end blank its plan's text, but leave its graph."""
+    if text := run.physicalPlanDescription():
+        return text
+    nodes = history.planGraph(run.executionId()).allNodes()
+    return "\n".join(node.desc() for node in map(nodes.apply, range(nodes.size())))
 
 
 def _comparable(table):
